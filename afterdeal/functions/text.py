@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
 _WHOLE_NUMBER = r"\A([0-9]++)(?:\.0+)?\z"
-_BLANKS = r"[ \t\n\r ]+"
+_BLANKS = r"[ \t\n\r\xA0]+"
 
 
 def tidy_name(name: Column | str) -> Column:

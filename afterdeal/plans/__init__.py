@@ -1,0 +1 @@
+"""The batch jobs, by subject, with the DataFrame steps that they are built from."""

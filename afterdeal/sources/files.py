@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterdeal.workspace import materialize, qualified_path
+from afterdeal.workspace import make_folder, materialize, qualified_path
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -58,6 +58,7 @@ class FileSet:
 
 def unpack_files(archive: DataFrame, folder: str) -> int:
     """Write a table of ``file_path`` and ``file_bytes`` out below ``folder``; count the files."""
+    make_folder(archive.sparkSession, folder)
     root = qualified_path(archive.sparkSession, folder)
     return _spread(archive).mapInArrow(partial(_write_files, root), "file_path string").count()
 
@@ -103,8 +104,6 @@ def _write_files(root: str, batches: Batches) -> Batches:
                 raise ValueError(f"{path!r} is no plain path inside the delivery.")
             if folder := posixpath.dirname(path):
                 tree.create_dir(folder)
-            else:
-                tree.base_fs.create_dir(tree.base_path)
             with tree.open_output_stream(path, compression=None) as stream:
                 stream.write(content.as_py())
         yield batch.select(["file_path"])

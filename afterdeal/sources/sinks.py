@@ -19,7 +19,7 @@ _CSV_DIALECT = {
 }
 # Unless told of some other null marker, Spark would read "" as null too. This one is a
 # Unicode noncharacter, which no workbook can hold.
-_UNUSED_NULL_MARKER = "￿"
+_UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
 def write_export(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:

@@ -1,0 +1 @@
+"""Structured Streaming jobs over posted figures and arriving workbooks."""

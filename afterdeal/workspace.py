@@ -1,5 +1,6 @@
 """Where jobs keep checkpoints and results, and small helpers for running them."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -12,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
@@ -38,7 +41,9 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     """``output_dir`` if given, else a new folder inside the shared one."""
     if output_dir:
         return output_dir.rstrip("/")
-    return f"{shared_folder(spark)}/afterdeal/{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/afterdeal/{uuid.uuid4().hex}"
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -53,6 +58,12 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents, unless they exist."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob ``pattern``, on any Hadoop file system."""
     literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
