@@ -1,7 +1,7 @@
 """Summaries of short arrays, such as the months of one series."""
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,9 +18,12 @@ def array_count(values: Column | str) -> Column:
 
 def array_median(values: Column) -> Column:
     """The exact median of a non-empty array without nulls."""
-    size = F.array_size(values)
-    middle = F.slice(F.sort_array(values), F.shiftright(size + 1, 1), 2 - size % 2)
-    return array_total(middle) / (2 - size % 2)
+
+    def middle(ordered: Column) -> Column:
+        size = F.array_size(ordered)
+        return (ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2
+
+    return F.transform(F.array(F.sort_array(values)), middle)[0]
 
 
 def array_literal(values: np.ndarray) -> Column:
@@ -30,3 +33,13 @@ def array_literal(values: np.ndarray) -> Column:
         return f"array({', '.join(map(sql, part))})" if part.ndim else f"{float(part)!r}D"
 
     return F.expr(sql(values))
+
+
+def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns in a way that evaluates them exactly once per row.
+
+    Spark may copy an ordinary column's expression into a later filter, or into a lambda
+    that runs for every element of an array. The output of a generator is never copied.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))

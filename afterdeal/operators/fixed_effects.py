@@ -24,12 +24,13 @@ class PeriodEffect:
 def period_effects(panel: DataFrame) -> list[PeriodEffect]:
     """Fit ``value = entity effect + period effect`` by least squares.
 
-    ``panel`` has one row per entity, with non-empty arrays of its distinct ``periods`` and
-    their ``values``. Effects have mean 0 within each set of periods that entities connect.
+    ``panel`` has one row per entity, with an array of ``values`` that begins at its
+    ``first_period`` and is null where there is none. Effects have mean 0 within each set of
+    periods that entities connect.
     """
-    schema = "period int, other int, overlap double, deviation double, n_entities bigint"
+    schema = "period bigint, other bigint, overlap double, deviation double, n_entities bigint"
     terms = (
-        panel.select("periods", "values")
+        panel.select("first_period", "values")
         .mapInArrow(_equation_terms, schema)
         .groupBy("period", "other")
         .agg(*(F.sum(name).alias(name) for name in ("overlap", "deviation", "n_entities")))
@@ -57,13 +58,17 @@ def period_effects(panel: DataFrame) -> list[PeriodEffect]:
 def _equation_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What a batch of entities adds to the equations, for each pair of periods they share."""
     for batch in batches:
-        entity = batch["periods"].value_parent_indices().to_numpy()
-        periods, column = np.unique(batch["periods"].flatten(), return_inverse=True)
-        values = batch["values"].flatten().to_numpy()
+        series = batch["values"]
+        row = series.value_parent_indices().to_numpy()
+        values = series.flatten().to_numpy(zero_copy_only=False)
+        period = batch["first_period"].to_numpy()[row] + np.arange(len(row)) - np.searchsorted(row, row)
+        known = ~np.isnan(values)
+        _, entity = np.unique(row[known], return_inverse=True)
+        periods, column = np.unique(period[known], return_inverse=True)
         lengths = np.bincount(entity)
-        deviations = values - (np.bincount(entity, values) / lengths)[entity]
+        deviations = values[known] - (np.bincount(entity, values[known]) / lengths)[entity]
 
-        present = np.zeros((len(batch), len(periods)))
+        present = np.zeros((len(lengths), len(periods)))
         present[entity, column] = 1
         overlap = present.T @ (present / lengths[:, None])
         i, j = np.nonzero(np.triu(overlap))

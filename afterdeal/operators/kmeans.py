@@ -6,8 +6,10 @@ one aggregate over all points.
 """
 
 import logging
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -42,26 +44,26 @@ def cluster_points(
         settling = len(centres) == len(seeds)
     else:
         log.warning("K-means had not settled after %d iterations.", max_iterations)
+    squares = F.zip_with("point", "centre", lambda a, b: (a - b) * (a - b))
     return (
-        points.withColumn("cluster", _nearest(seeds))
+        _assign(points, cluster=seeds)
         .withColumn("centre", array_literal(centres)[F.col("cluster")])
-        .withColumn("distance", F.sqrt(_squared_distance(F.col("centre"))))
+        .withColumn("distance", F.sqrt(array_total(squares)))
     )
 
 
-def _squared_distance(centre: Column) -> Column:
-    return array_total(F.zip_with("point", centre, lambda a, b: (a - b) * (a - b)))
+def _assign(points: DataFrame, **centres: np.ndarray) -> DataFrame:
+    """Add a column per set of centres, with the index of the one nearest to each point."""
 
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coordinates = batch["point"].flatten().to_numpy().reshape(len(batch), 1, -1)
+            for name, options in centres.items():
+                nearest = ((coordinates - options) ** 2).sum(axis=2).argmin(axis=1)
+                batch = batch.append_column(name, pa.array(nearest, pa.int32()))
+            yield batch
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The index of the nearest centre, written out so that it runs as generated code."""
-
-    def option(index: int, centre: np.ndarray) -> str:
-        squares = " + ".join(f"pow(point[{i}] - {float(x)!r}D, 2)" for i, x in enumerate(centre))
-        return f"named_struct('distance', {squares}, 'index', {index})"
-
-    options = ", ".join(option(index, centre) for index, centre in enumerate(centres))
-    return F.expr(f"array_min(array({options})).index")
+    return points.mapInArrow(label, points.schema.toDDL() + "".join(f", {n} int" for n in centres))
 
 
 def _summarize(points: DataFrame, centres: np.ndarray, seeds: np.ndarray) -> list[Row]:
@@ -69,7 +71,7 @@ def _summarize(points: DataFrame, centres: np.ndarray, seeds: np.ndarray) -> lis
         coordinates = range(centres.shape[1])
         return F.expr(f"array({', '.join(f'{aggregate}(point[{i}])' for i in coordinates)})")
 
-    assigned = points.withColumns({"cluster": _nearest(centres), "earlier": _nearest(seeds)})
+    assigned = _assign(points.select("point"), cluster=centres, earlier=seeds)
     clusters = assigned.groupBy("cluster").agg(
         F.count("*").alias("size"),
         F.count_if(F.col("cluster") != F.col("earlier")).alias("moved"),

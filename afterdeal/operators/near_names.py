@@ -5,11 +5,11 @@ deleting the same position from both gives equal texts. Each name is expanded in
 variants, and equal variants are true matches, so no pair of names is ever compared.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterdeal.functions.text import tidy_name
-from afterdeal.operators.skew import lookup
+from afterdeal.operators.skew import broadcast_if_small, lookup, never_broadcast, spread
 
 # How two variants match. A substitution is given by its position, which counts from 1.
 _EQUAL, _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER = 0, -1, -2
@@ -21,17 +21,18 @@ def nearest_names(asked: DataFrame, known: DataFrame) -> DataFrame:
     Each asked name with a match gets the smallest ``edit_distance`` (0 or 1), the number
     ``n_tied`` of known names at that distance, and the first of them as ``suggestion``.
     """
-    key = ["edit", "variant"]
+    key = ["digest", "edit", "variant"]
     wanted = _variants(asked, whole=_KNOWN_IS_LONGER, shortened=_KNOWN_IS_SHORTER)
     offered = _variants(known, whole=_KNOWN_IS_SHORTER, shortened=_KNOWN_IS_LONGER)
+    digests = broadcast_if_small(wanted.select("digest").distinct())
     # Known names are counted per variant first, so many similar names never multiply.
     offers = (
-        lookup(offered, wanted.select(key).distinct(), key, "left_semi")
+        lookup(offered, digests, ["digest"], "left_semi")
         .groupBy(key)
         .agg(F.min("name").alias("suggestion"), F.count("*").alias("n_known"))
     )
     equal = F.col("edit") == _EQUAL
-    matches = lookup(wanted, offers, key).withColumn("distance", (~equal).cast("int"))
+    matches = lookup(never_broadcast(wanted), offers, key).withColumn("distance", (~equal).cast("int"))
     return matches.groupBy("name").agg(
         F.min(F.struct("distance", "suggestion"))["suggestion"].alias("suggestion"),
         F.min("distance").alias("edit_distance"),
@@ -44,15 +45,18 @@ def _variants(names: DataFrame, whole: int, shortened: int) -> DataFrame:
     tidy, at = F.col("tidy"), F.col("at")
     # Deleting any character of a run gives the same text, so only its last one is used.
     ends_run = tidy.substr(at, F.lit(1)) != tidy.substr(at + 1, F.lit(1))
-    edits: Column = (
+    edits = (
         F.when(at == 0, F.lit([_EQUAL, whole]))
         .when(ends_run, F.array(at, F.lit(shortened)))
         .otherwise(F.array(at))
     )
     variant = F.when(at == 0, tidy).otherwise(F.overlay(tidy, F.lit(""), at, 1))
     return (
-        names.withColumn("tidy", tidy_name("name"))
+        spread(names)
+        .withColumn("tidy", tidy_name("name"))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(tidy))))
         .withColumn("variant", variant)
         .select("name", F.explode(edits).alias("edit"), "variant")
+        # A leading number makes the keys quick to sort; the text still decides a match.
+        .withColumn("digest", F.xxhash64("edit", "variant"))
     )

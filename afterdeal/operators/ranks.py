@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterdeal.operators.split_window import SLICE, SplitWindow, group_sum, sum_before
 from afterdeal.operators.tallies import COPIES, tally
 
+# An approximate percentile is at most one part in this many off its rank.
+_ACCURACY = 1000
+
 
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null ``value``. ``rows`` may be a tally.
@@ -30,3 +33,18 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -
     in_middle = (2 * below <= total) & (2 * (below + F.col("n_equal")) >= total)
     middle = value_ranks(rows, group, value).where(in_middle)
     return middle.groupBy(*group).agg(F.avg(value).alias(name))
+
+
+def median_bounds(value: str) -> Column:
+    """An aggregate of two values between which a group's middle values are certain to lie.
+
+    Clamping the group to them keeps its exact median, and leaves so few distinct values
+    that finding it shuffles about a hundredth of the rows.
+    """
+    slack = 5 / _ACCURACY
+    return F.percentile_approx(value, [0.5 - slack, 0.5 + slack], _ACCURACY)
+
+
+def clamp(value: Column, bounds: Column) -> Column:
+    """``value``, or the nearer of two ``bounds`` if it lies outside them."""
+    return F.when(value < bounds[0], bounds[0]).when(value > bounds[1], bounds[1]).otherwise(value)

@@ -5,10 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 # The salts that a group uses are recorded as the bits of one 64-bit integer.
 _SALTS = 64
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share rows out over all cores, for when each means far more work than its size suggests."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join whose size Spark underestimates, so that it is always shuffled.
+
+    Spark takes any array to have one element, and any generator to give one row.
+    """
+    return rows.hint("merge")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure ``rows``, and mark them to be broadcast if they are small and shuffled if not."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else never_broadcast(rows)
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table that was just aggregated to one row per key.
 

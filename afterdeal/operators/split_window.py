@@ -1,9 +1,9 @@
 """Ordered window functions over groups of any size.
 
 An ordinary window sorts a whole group in one task. Here the rows are cut into ranges of
-the sort order, called slices. Each slice of a group is summarized in one row, a window
-over those few rows finds what each slice needs to know about the others, and a window
-within the slice finishes the job.
+the sort order, called slices. Only the first and last group of a slice can continue in
+another. Each such piece is summarized in one row, a window over those few rows finds what
+a piece needs to know about the others, and a window within the slice finishes the job.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,7 +25,8 @@ class SplitFunction:
     """A window function in three steps.
 
     ``summarize`` aggregates a slice, given its sort key. ``carry`` runs over the summaries
-    of a group. ``finish`` runs over the rows of a slice, given the carried value.
+    of a group. ``finish`` runs over the rows of a slice, given the carried value, which is
+    null for a group that lies wholly inside the slice.
     """
 
     summarize: Callable[[Column], Column]
@@ -55,13 +56,17 @@ class SplitWindow:
         within = Window.partitionBy(*keys).orderBy(*self.order)
         steps = functions.items()
 
-        summaries = sliced.groupBy(*keys).agg(
+        # There are at most two edges, and so two carried rows, per shuffle partition.
+        piece = F.struct(*keys)
+        edges = sliced.groupBy(SLICE).agg(F.array(F.min(piece), F.max(piece)).alias("edges"))
+        pieces = sliced.join(F.broadcast(edges.select(F.inline("edges"))), keys, "left_semi")
+        summaries = pieces.groupBy(*keys).agg(
             *(step.summarize(F.struct(*self.order)).alias(name) for name, step in steps)
         )
         carried = summaries.select(
             *keys, *(step.carry(F.col(name), across).alias(name) for name, step in steps)
         )
-        return sliced.join(carried, keys).withColumns(
+        return sliced.join(F.broadcast(carried), keys, "left").withColumns(
             {name: step.finish(F.col(name), within) for name, step in steps}
         )
 
@@ -70,21 +75,25 @@ def sum_before(value: Column) -> SplitFunction:
     """The sum of ``value`` over the earlier rows of the group; 0 for its first row."""
 
     def earlier(summand: Column, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(summand).over(window.rowsBetween(*_EARLIER_ROWS)), F.lit(0))
+        return F.zeroifnull(F.sum(summand).over(window.rowsBetween(*_EARLIER_ROWS)))
 
     return SplitFunction(
         summarize=lambda _: F.sum(value),
         carry=earlier,
-        finish=lambda carried, window: carried + earlier(value, window),
+        finish=lambda carried, window: F.zeroifnull(carried) + earlier(value, window),
     )
 
 
 def group_sum(value: Column) -> SplitFunction:
     """The sum of ``value`` over the whole group."""
+
+    def whole(summand: Column, window: WindowSpec) -> Column:
+        return F.sum(summand).over(window.rowsBetween(*_ALL_ROWS))
+
     return SplitFunction(
         summarize=lambda _: F.sum(value),
-        carry=lambda subtotal, window: F.sum(subtotal).over(window.rowsBetween(*_ALL_ROWS)),
-        finish=lambda carried, _: carried,
+        carry=whole,
+        finish=lambda carried, window: F.coalesce(carried, whole(value, window)),
     )
 
 

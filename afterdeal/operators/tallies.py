@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from afterdeal.operators.skew import spread
+
 COPIES = "copies"
 
 # A row with more copies than this is expanded by several tasks.
@@ -47,7 +49,7 @@ def expand(
         sort_key = dict.fromkeys([*order_by, *chunks.columns])
         chunks = chunks.orderBy(*map(F.asc_nulls_last, sort_key))
     else:
-        chunks = chunks.repartition(tallied.sparkSession.sparkContext.defaultParallelism)
+        chunks = spread(chunks)
     numbers = F.sequence("_first", F.least(F.col("_first") + step - 1, last))
     rows = chunks.withColumn("_copy", F.explode(numbers)).drop(COPIES, "_first")
     return rows.withColumnRenamed("_copy", number_as) if number_as else rows.drop("_copy")

@@ -73,39 +73,30 @@ def split_at_anniversary(blocks: DataFrame, columns: Sequence[str]) -> DataFrame
 
 
 def to_series(blocks: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """One row per key with ``series``: its figures as ``(month, amount)`` in time order.
+    """One row per key with its ``series`` of consecutive months, null where not reported.
 
-    ``month`` is a month number. The blocks must be unique per key and year, so that the
-    calendar bounds the length of a series.
+    ``first_month`` is the month number at which it begins. The blocks must be unique per
+    key and year, so that the calendar bounds the length of a series.
     """
-    dated = F.transform(
-        column,
-        lambda amount, i: F.struct((F.col("year") * 12 + i).alias("month"), amount.alias("amount")),
+    grouped = blocks.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("year", column))).alias("_blocks"),
+        F.min("year").alias("_first"),
+        F.max("year").alias("_last"),
     )
-    figures = F.filter(dated, lambda figure: figure["amount"].isNotNull())
-    return (
-        blocks.repartition(*keys)
-        .groupBy(*keys)
-        .agg(F.flatten(F.sort_array(F.collect_list(figures))).alias("series"))
+    blank = F.array_repeat(F.lit(None).cast("double"), 12)
+    years = F.transform(
+        F.sequence("_first", "_last"),
+        lambda year: F.coalesce(F.try_element_at("_blocks", year), blank),
     )
+    first_month = (F.col("_first") * 12).alias("first_month")
+    return grouped.select(*keys, first_month, F.flatten(years).alias("series"))
 
 
-def to_span(
-    blocks: DataFrame, keys: Sequence[str], column: str, first_month: Column, length: int
-) -> DataFrame:
-    """One row per key with ``span``: ``length`` consecutive months, null where not reported.
+def amount_in(month: Column) -> Column:
+    """What a row of ``to_series`` has for a month number; null outside its series."""
+    return F.get("series", month - F.col("first_month"))
 
-    ``first_month`` is a month number that may depend on the keys. The blocks must be unique
-    per key and year.
-    """
-    n_years = (length + 22) // 12
-    offset = (F.col("year") - F.floor(first_month / 12)).cast("int")
-    grouped = (
-        blocks.where(offset.between(0, n_years - 1))
-        .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct(offset, column))).alias("_years"))
-    )
-    blank = F.array_repeat(F.lit(None).cast("double"), 12)
-    years = (F.coalesce(F.try_element_at("_years", F.lit(i)), blank) for i in range(n_years))
-    span = F.slice(F.concat(*years), first_month % 12 + 1, length)
-    return grouped.select(*keys, span.alias("span"))
+
+def amounts_from(month: Column, length: int) -> Column:
+    """``amount_in`` for ``length`` consecutive months, as an array."""
+    return F.transform(F.sequence(month, month + length - 1), amount_in)

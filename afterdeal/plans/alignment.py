@@ -13,6 +13,7 @@ from afterdeal.domain import MEASURES
 from afterdeal.functions.arrays import array_total
 from afterdeal.functions.dates import months_apart, relative_date
 from afterdeal.functions.finance import cagr
+from afterdeal.operators.hot_keys import HotKeys
 from afterdeal.operators.tallies import COPIES, expand
 from afterdeal.operators.year_blocks import split_at_anniversary, sum_blocks, to_blocks, to_months
 from afterdeal.plans.deals import practice_links
@@ -21,9 +22,14 @@ from afterdeal.sources.portfolio import Portfolio
 
 def year_parts(portfolio: Portfolio, links: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Amounts that add up to the totals per practice, deal_id, measure and rel_year."""
-    lines = portfolio.monthly_lines(*measures)
-    blocks = sum_blocks(to_blocks(lines), ["practice", "measure"], ["amounts"])
-    parts = split_at_anniversary(blocks.join(_dated(links), "practice"), ["amounts"])
+
+    def consolidate(lines: DataFrame) -> DataFrame:
+        return sum_blocks(to_blocks(lines), ["practice", "measure"], ["amounts"])
+
+    lines = portfolio.named_lines(*measures)
+    by_practice = HotKeys.find("practice", lines, portfolio.name_map)
+    linked = by_practice.join(by_practice.reduce(lines, consolidate), _dated(links))
+    parts = split_at_anniversary(linked, ["amounts"])
     return parts.where(F.array_max("amounts").isNotNull()).select(
         "practice",
         "deal_id",
@@ -44,9 +50,10 @@ def align_to_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     a revenue line or a dated deal is left out.
     """
     portfolio = Portfolio.read(spark, data_dir)
-    lines = portfolio.monthly_lines(*MEASURES).join(_dated(practice_links(portfolio)), "practice")
+    lines, links = portfolio.named_lines(*MEASURES), _dated(practice_links(portfolio))
+    linked = HotKeys.find("practice", lines, portfolio.name_map).join(lines, links)
     rel_month = months_apart("deal_date", "month_start")
-    return to_months(to_blocks(expand(lines)), ["amounts"]).select(
+    return to_months(to_blocks(expand(linked)), ["amounts"]).select(
         "practice",
         "deal_id",
         "deal_date",

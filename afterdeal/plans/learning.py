@@ -17,6 +17,7 @@ from afterdeal.domain import COHORT_BEFORE, DEAL_ATTRIBUTES, SHOCK_START, TARGET
 from afterdeal.functions.arrays import array_literal
 from afterdeal.operators.ranks import value_ranks
 from afterdeal.operators.scaling import column_moments
+from afterdeal.operators.skew import spread
 from afterdeal.operators.tallies import COPIES
 from afterdeal.plans.deals import unique_deals
 from afterdeal.plans.growth import cohort_entries, to_drivers
@@ -127,8 +128,7 @@ def nonlinear_driver_importance(
     drivers = to_drivers(cohort_entries(Portfolio.read(spark, data_dir), cohort_before))
     rows = drivers.select("deal_id", *FOREST_FEATURES, *TARGETS, COPIES).dropna()
     # A fixed order makes the forest's own resampling repeatable.
-    cores = spark.sparkContext.defaultParallelism
-    rows = materialize(rows.repartition(cores, "deal_id").sortWithinPartitions(rows.columns))
+    rows = materialize(spread(rows, "deal_id").sortWithinPartitions(rows.columns))
     is_test = F.col("deal_id") % TEST_EVERY == 0
     ranking = []
     if all(rows.agg(F.count_if(is_test), F.count_if(~is_test)).first()):

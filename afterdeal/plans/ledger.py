@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from afterdeal.domain import MEASURES
 from afterdeal.functions.arrays import array_count, array_total
 from afterdeal.functions.dates import month_label, months_apart, relative_year
+from afterdeal.operators.hot_keys import HotKeys
 from afterdeal.operators.year_blocks import (
     by_month,
     split_at_anniversary,
@@ -29,15 +30,14 @@ LEDGER_KEY = ["practice", "measure", "month_start"]
 DEAL = ["deal_id", "deal_date", "total_consideration"]
 
 
-def line_blocks(portfolio: Portfolio, measures: Sequence[str]) -> DataFrame:
-    """The year blocks of all distinct lines that name a practice."""
-    lines = portfolio.monthly_lines(*measures).where(F.col("practice").isNotNull())
-    return to_blocks(lines.distinct())
+def practice_blocks(portfolio: Portfolio, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """One block of ``amounts`` per practice, measure and year, partitioned by practice."""
 
+    def consolidate(lines: DataFrame) -> DataFrame:
+        return sum_blocks(to_blocks(lines.distinct()), ["practice", "measure"], ["amounts"])
 
-def practice_blocks(portfolio: Portfolio, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One block of ``amounts`` per practice, measure and year."""
-    return sum_blocks(line_blocks(portfolio, measures), ["practice", "measure"], ["amounts"])
+    lines = portfolio.named_lines(*measures)
+    return HotKeys.find("practice", lines).reduce(lines, consolidate)
 
 
 def practice_months(blocks: DataFrame) -> DataFrame:
@@ -46,14 +46,20 @@ def practice_months(blocks: DataFrame) -> DataFrame:
 
 
 def deal_blocks(portfolio: Portfolio, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One block per dated deal and year, with an array per measure.
+    """One block per dated deal and year, with an array per measure, partitioned by deal.
 
     A practice counts fully in each of its deals. Its lines are summed before the join, so
     many lines under many deals never multiply.
     """
-    lines = _measures_side_by_side(line_blocks(portfolio, measures), measures)
-    practices = sum_blocks(lines, ["practice"], measures)
-    return sum_blocks(practices.join(owned_practices(portfolio), "practice"), DEAL, measures)
+
+    def consolidate(lines: DataFrame) -> DataFrame:
+        blocks = _measures_side_by_side(to_blocks(lines.distinct()), measures)
+        return sum_blocks(blocks, ["practice"], measures)
+
+    lines, name_map = portfolio.named_lines(*measures), portfolio.name_map
+    by_practice, by_deal = HotKeys.find("practice", lines, name_map), HotKeys.find("deal_id", name_map)
+    owned = by_practice.join(by_practice.reduce(lines, consolidate), owned_practices(portfolio))
+    return by_deal.reduce(owned, lambda blocks: sum_blocks(blocks, DEAL, measures))
 
 
 def deal_months(blocks: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -66,11 +72,8 @@ def deal_months(blocks: DataFrame, measures: Sequence[str] = MEASURES) -> DataFr
 
 
 def deal_years(blocks: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """``deal_blocks`` summed by deal and ``rel_year``; ``<measure>_months`` counts the figures.
-
-    The result is partitioned by deal, ready for comparing a deal's years.
-    """
-    parts = split_at_anniversary(blocks.repartition("deal_id"), measures)
+    """``deal_blocks`` summed by deal and ``rel_year``; ``<measure>_months`` counts the figures."""
+    parts = split_at_anniversary(blocks, measures)
     years = parts.groupBy(*DEAL, "rel_year").agg(
         *(F.sum(array_total(name)).alias(name) for name in measures),
         *(F.sum(array_count(name)).cast("int").alias(f"{name}_months") for name in measures),

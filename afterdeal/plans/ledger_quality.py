@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterdeal.functions.arrays import array_median
+from afterdeal.functions.arrays import array_median, with_evaluated
 from afterdeal.functions.dates import month_start
 from afterdeal.functions.distributions import NORMAL_MAD
 from afterdeal.functions.finance import cents
-from afterdeal.operators.year_blocks import to_series
+from afterdeal.operators.year_blocks import amount_in, to_series
 from afterdeal.plans.deals import dated_deals
 from afterdeal.plans.ledger import deal_blocks, deal_years, practice_blocks
 from afterdeal.plans.sheets import by_year, mapped_sheets
@@ -23,14 +23,20 @@ def ledger_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     A zero is a figure, and months before the first or after the last figure are no gap.
     """
     series = to_series(practice_blocks(Portfolio.read(spark, data_dir)), SERIES_KEY, "amounts")
-    figures = series.select(*SERIES_KEY, "series", F.posexplode("series.month").alias("i", "month"))
-    first = F.col("month") + 1
-    last = F.get("series", F.col("i") + 1)["month"] - 1
-    return figures.where(last >= first).select(
-        *SERIES_KEY,
-        month_start(first).alias("gap_start"),
-        month_start(last).alias("gap_end"),
-        (last - first + 1).alias("n_months"),
+    month, first = F.col("month"), F.col("first_month")
+    last = first + F.array_size("series") - 1
+    breaks_off = amount_in(month).isNull() & amount_in(month - 1).isNotNull()
+    reported_later = F.filter(F.sequence(month, last), lambda later: amount_in(later).isNotNull())
+    return (
+        series.withColumn("month", F.explode(F.sequence(first, last)))
+        .where(breaks_off)
+        .withColumn("resumed", F.explode(F.slice(reported_later, 1, 1)))
+        .select(
+            *SERIES_KEY,
+            month_start(month).alias("gap_start"),
+            month_start(F.col("resumed") - 1).alias("gap_end"),
+            (F.col("resumed") - month).alias("n_months"),
+        )
     )
 
 
@@ -46,17 +52,16 @@ def ledger_outliers(
     median = F.col("median_amount")
     distances = F.transform("amounts", lambda amount: F.abs(amount - median))
     figures = (
-        series.where(F.array_size("series") >= min_months)
-        .withColumn("amounts", F.col("series.amount"))
-        .withColumn("median_amount", array_median(F.col("amounts")))
-        .withColumn("distances", distances)
-        .withColumn("mad", array_median(F.col("distances")))
-        .select(*SERIES_KEY, "median_amount", "mad", F.inline("series"))
+        series.transform(with_evaluated, amounts=F.array_compact("series"))
+        .where(F.array_size("amounts") >= min_months)
+        .transform(with_evaluated, median_amount=array_median(F.col("amounts")))
+        .transform(with_evaluated, mad=array_median(distances))
+        .select("*", F.posexplode("series").alias("offset", "amount"))
     )
     score = F.try_divide(NORMAL_MAD * (F.col("amount") - median), "mad")
     return figures.where(F.abs(score) > max_score).select(
         *SERIES_KEY,
-        month_start(F.col("month")).alias("month_start"),
+        month_start(F.col("first_month") + F.col("offset")).alias("month_start"),
         "amount",
         "median_amount",
         "mad",

@@ -7,11 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterdeal.domain import SHOCK_START
-from afterdeal.functions.arrays import array_total
+from afterdeal.functions.arrays import array_total, with_evaluated
 from afterdeal.functions.dates import month_number_of, month_start
 from afterdeal.operators.fixed_effects import period_effects
-from afterdeal.operators.year_blocks import sum_blocks, to_blocks, to_months, to_series
-from afterdeal.plans.ledger import line_blocks, practice_blocks
+from afterdeal.operators.year_blocks import (
+    amount_in,
+    amounts_from,
+    sum_blocks,
+    to_blocks,
+    to_months,
+    to_series,
+)
+from afterdeal.plans.ledger import practice_blocks
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.workspace import small_frame
 
@@ -20,7 +27,7 @@ _SKETCH_BITS = 14
 
 
 def revenue_series(portfolio: Portfolio) -> DataFrame:
-    """One row per practice with its ledger revenue as a ``series`` of (month, amount)."""
+    """One row per practice with its ledger revenue as a ``series``."""
     return to_series(practice_blocks(portfolio, ["revenue"]), ["practice"], "amounts")
 
 
@@ -35,7 +42,7 @@ def like_for_like_growth(
     The months reported should lie from a year after the ledger begins to where it ends.
     Outside them every practice would seem added or lost.
     """
-    blocks = line_blocks(Portfolio.read(spark, data_dir), ["revenue"])
+    blocks = practice_blocks(Portfolio.read(spark, data_dir), ["revenue"])
     # Each block serves its own year as the current figures and the next as the prior ones.
     both_roles = blocks.withColumn("age", F.explode(F.lit([0, 1]))).select(
         "practice",
@@ -74,24 +81,22 @@ def shock_recovery(
     """
     shock = month_number_of(shock_start)
 
-    def in_base(figure: Column) -> Column:
-        return figure["month"].between(shock - 12, shock - 1) & (figure["amount"] > 0)
-
-    def against_base(figure: Column) -> Column:
-        usual = F.get("base", (figure["month"] - shock) % 12)
-        return F.struct((figure["amount"] / usual).alias("ratio"), figure["month"].alias("month"))
+    def against_base(month: Column) -> Column:
+        ratio = amount_in(month) / F.col("base")[(month - shock) % 12]
+        return F.when(amount_in(month).isNotNull(), F.struct(ratio.alias("ratio"), month.alias("month")))
 
     def recovered(later: Column) -> Column:
         return (later["month"] > F.col("trough.month")) & (later["ratio"] >= 1)
 
-    since_shock = F.filter("series", lambda figure: figure["month"] >= shock)
+    last_month = F.col("first_month") + F.array_size("series") - 1
+    since_shock = F.sequence(F.lit(shock), F.greatest(last_month, F.lit(shock)))
     return (
         revenue_series(Portfolio.read(spark, data_dir))
-        .where(F.try_element_at("series", F.lit(-1))["month"] >= shock)
-        .withColumn("base", F.filter("series", in_base)["amount"])
-        .where(F.array_size("base") == 12)
-        .withColumn("ratios", F.transform(since_shock, against_base))
-        .withColumn("trough", F.array_min("ratios"))
+        .transform(with_evaluated, base=amounts_from(F.lit(shock - 12), 12))
+        .where(F.forall("base", lambda amount: amount > 0))
+        .transform(with_evaluated, ratios=F.transform(since_shock, against_base))
+        .transform(with_evaluated, trough=F.array_min("ratios"))
+        .where(F.col("trough").isNotNull())
         .select(
             "practice",
             array_total("base").alias("base_revenue"),
@@ -108,16 +113,9 @@ def calendar_month_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     Log revenue is modelled as one effect per practice plus one per month. The index has a
     geometric mean of 1.
     """
-    trading = F.filter("series", lambda figure: figure["amount"] > 0)
-    panel = (
-        revenue_series(Portfolio.read(spark, data_dir))
-        .where(F.array_max("series.amount") > 0)
-        .select(trading.alias("trading"))
-        .select(
-            F.col("trading.month").alias("periods"),
-            F.transform("trading.amount", lambda amount: F.ln(amount)).alias("values"),
-        )
-    )
+    logs = F.transform("series", lambda amount: F.when(amount > 0, F.ln(amount)))
+    series = revenue_series(Portfolio.read(spark, data_dir))
+    panel = series.select(F.col("first_month").alias("first_period"), logs.alias("values"))
     rows = [(fit.period, fit.n_entities, math.exp(fit.effect)) for fit in period_effects(panel)]
     index = small_frame(spark, rows, "month int, n_practices bigint, month_index double")
     first_day = month_start(F.col("month")).alias("month_start")

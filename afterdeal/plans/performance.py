@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from afterdeal.domain import MEASURES, SHOCK_START
 from afterdeal.functions.finance import cents, margin
-from afterdeal.operators.ranks import exact_median
+from afterdeal.operators.ranks import clamp, exact_median, median_bounds
 from afterdeal.plans.ledger import deal_blocks, deal_months, deal_years
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.workspace import materialize
@@ -31,8 +31,14 @@ def event_time_curve(
         F.avg("revenue").alias("mean_revenue"),
         F.avg("ebitda").alias("mean_ebitda"),
         margin(F.sum("ebitda"), F.sum("revenue")).alias("margin"),
+        median_bounds("revenue").alias("bounds"),
     )
-    medians = exact_median(months, ["rel_month"], "revenue", "median_revenue")
+    # The calendar limits the number of month offsets, so their summary is small.
+    means = materialize(means)
+    narrowed = months.join(F.broadcast(means), "rel_month").withColumn(
+        "revenue", clamp(F.col("revenue"), F.col("bounds"))
+    )
+    medians = exact_median(narrowed, ["rel_month"], "revenue", "median_revenue")
     return means.join(medians, "rel_month").select(
         "rel_month", "n_deals", "mean_revenue", "median_revenue", "mean_ebitda", "margin"
     )
@@ -75,7 +81,7 @@ def trailing_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Missing months shrink the window. The multiple needs all twelve, and a profit.
     """
-    blocks = deal_blocks(Portfolio.read(spark, data_dir), MARGIN_MEASURES).repartition("deal_id")
+    blocks = deal_blocks(Portfolio.read(spark, data_dir), MARGIN_MEASURES)
     year = Window.partitionBy("deal_id").orderBy("rel_month").rangeBetween(-11, 0)
     sums = {
         "n_months": F.count("*").over(year).cast("int"),

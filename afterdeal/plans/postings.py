@@ -12,6 +12,8 @@ from afterdeal.domain import MEASURES
 from afterdeal.functions.arrays import array_total
 from afterdeal.functions.dates import months_apart, relative_year
 from afterdeal.functions.finance import cents
+from afterdeal.operators.hot_keys import HotKeys
+from afterdeal.operators.skew import never_broadcast
 from afterdeal.operators.split_window import SplitWindow, following, previous, sum_before
 from afterdeal.operators.year_blocks import by_month, split_at_anniversary
 from afterdeal.plans.deals import owned_practices
@@ -125,7 +127,8 @@ def changed_totals(
         .agg(latest_by_month().alias("posted"))
     )
     overlaid = by_month("nvl2(posted[{month}], posted[{month}].amount, amounts[{month}])")
-    updated = needed.join(blocks, BLOCK_KEY, "left").join(posted, BLOCK_KEY, "left")
+    stored = needed.join(never_broadcast(blocks), BLOCK_KEY, "left")
+    updated = stored.join(never_broadcast(posted), BLOCK_KEY, "left")
     recomputed = _annual_totals(updated.withColumn("amounts", overlaid))
 
     old, new = F.col("old_amount"), F.col("new_amount")
@@ -175,7 +178,7 @@ def incremental_annual_refresh(
     portfolio, folder = Portfolio.read(spark, data_dir), output_folder(spark, output_dir)
     blocks, owners = materialize(practice_blocks(portfolio)), materialize(owned_practices(portfolio))
     totals = annual_totals_table(spark, folder)
-    totals.replace(_annual_totals(blocks.join(owners, "practice")))
+    totals.replace(_annual_totals(HotKeys.find("practice", owners).join(blocks, owners)))
     changes = changed_totals(totals.read(), blocks, owners, portfolio.ledger_feed)
     changes = write_table(changes, folder, "deal_annual_changes")
     apply_changes(totals, changes)

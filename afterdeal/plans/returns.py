@@ -13,7 +13,7 @@ def deal_payback(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Losses count, and nothing is discounted.
     """
-    blocks = deal_blocks(Portfolio.read(spark, data_dir), ["ebitda"]).repartition("deal_id")
+    blocks = deal_blocks(Portfolio.read(spark, data_dir), ["ebitda"])
     so_far = Window.partitionBy("deal_id").orderBy("rel_month")
     covered = cents("earned") >= F.col("total_consideration")
     deals = (

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterdeal.domain import SHOCK_START
-from afterdeal.functions.arrays import array_count, array_median, array_total
+from afterdeal.functions.arrays import array_count, array_median, array_total, with_evaluated
 from afterdeal.functions.dates import month_number, month_number_of
 from afterdeal.operators.kmeans import cluster_points
-from afterdeal.operators.year_blocks import by_month, to_span
+from afterdeal.operators.year_blocks import amounts_from, by_month, to_series
 from afterdeal.plans.ledger import deal_blocks, practice_blocks
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.sources.sinks import write_export, write_table
@@ -40,15 +40,17 @@ def trajectory_clusters(
     A shape is the twelve quarterly medians over their mean, so neither a deal's size nor a
     single slip matters. The table ``cluster_shapes`` gets each cluster's mean shape and size.
     """
-    n_months, first_month = 3 * SHAPE_QUARTERS, month_number("deal_date")
+    n_months, deal_month = 3 * SHAPE_QUARTERS, month_number("deal_date")
     blocks = deal_blocks(Portfolio.read(spark, data_dir), ["revenue"])
-    blocks = blocks.where(first_month + n_months - 1 < _months_begun(months_before))
-    medians = (F.sort_array(F.slice("span", 3 * i + 1, 3))[1] for i in range(SHAPE_QUARTERS))
+    blocks = blocks.where(deal_month + n_months - 1 < _months_begun(months_before))
+    starts = F.lit(list(range(1, n_months, 3)))
+    medians = F.transform(starts, lambda start: array_median(F.slice("span", start, 3)))
     shapes = (
-        to_span(blocks, ["deal_id", "deal_date"], "revenue", first_month, n_months)
+        to_series(blocks, ["deal_id", "deal_date"], "revenue")
+        .transform(with_evaluated, span=amounts_from(deal_month, n_months))
         .where(F.forall("span", lambda revenue: revenue > 0))
-        .withColumn("levels", F.array(*medians))
-        .withColumn("mean_level", array_total("levels") / SHAPE_QUARTERS)
+        .transform(with_evaluated, levels=medians)
+        .transform(with_evaluated, mean_level=array_total("levels") / SHAPE_QUARTERS)
         .withColumn("point", F.transform("levels", lambda level: level / F.col("mean_level")))
     )
     points = materialize(shapes.select("deal_id", "mean_level", "point"))
@@ -88,11 +90,15 @@ def revenue_forecast(
     latest = shock_start.replace(day=1)
     origins = [latest.replace(year=latest.year - 1), latest]
     blocks = practice_blocks(Portfolio.read(spark, data_dir), ["revenue"])
-    blocks = blocks.withColumn("origin", F.explode(F.lit(origins)))
-    spans = to_span(blocks, ["origin", "practice"], "amounts", month_number("origin") - 24, 36)
-    years = {"earlier": 1, "recent": 13, "actuals": 25}
-    histories = spans.withColumns({name: F.slice("span", at, 12) for name, at in years.items()})
-    histories = materialize(histories.where(array_count("recent") == 12).drop("span"))
+    offsets = {"earlier": -24, "recent": -12, "actuals": 0}
+    years = {name: amounts_from(month_number("origin") + at, 12) for name, at in offsets.items()}
+    histories = materialize(
+        to_series(blocks, ["practice"], "amounts")
+        .withColumn("origin", F.explode(F.lit(origins)))
+        .transform(with_evaluated, **years)
+        .where(array_count("recent") == 12)
+        .select("origin", "practice", *years)
+    )
 
     month = F.col("month")
     forecasts = (
@@ -124,7 +130,7 @@ def _market_pattern(histories: DataFrame) -> DataFrame:
         return by_month(f"coalesce(avg({ratio}) FILTER (WHERE {ratio} {_PLAUSIBLE}), 1D)")
 
     return (
-        histories.withColumn("usual", array_median(F.col("recent")))
+        with_evaluated(histories, usual=array_median(F.col("recent")))
         .groupBy("origin")
         .agg(
             typical("try_divide(recent[{month}], usual)").alias("seasons"),
@@ -143,7 +149,7 @@ def _with_level(histories: DataFrame) -> DataFrame:
         return F.greatest(usual - band, F.least(usual + band, amount)) * weight / sum(weights)
 
     return (
-        histories.withColumn("adjusted", F.zip_with("recent", "seasons", lambda a, b: a / b))
-        .withColumn("usual", array_median(F.col("adjusted")))
+        with_evaluated(histories, adjusted=F.zip_with("recent", "seasons", lambda a, b: a / b))
+        .transform(with_evaluated, usual=array_median(F.col("adjusted")))
         .withColumn("level", array_total(F.zip_with("adjusted", F.lit(weights), contribution)))
     )

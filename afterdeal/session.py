@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting where every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write a few partitions of a table at once instead of sorting the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of each column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -17,6 +17,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterdeal.operators.skew import spread
 from afterdeal.workspace import make_folder, materialize, qualified_path
 
 Batches = Iterator[pa.RecordBatch]
@@ -39,18 +40,18 @@ class FileSet:
     def in_table(cls, archive: DataFrame) -> "FileSet":
         """The files held in a table of ``file_path`` and ``file_bytes``."""
         size = F.length("file_bytes").cast("bigint").alias("size_bytes")
-        return cls(archive.select("file_path", size), lambda which: _spread(archive.where(which)))
+        return cls(archive.select("file_path", size), lambda which: spread(archive.where(which), "file_path"))
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "FileSet":
         """The files below ``folder`` at this moment."""
         root = qualified_path(spark, folder)
         start = spark.sql("SELECT '' AS file_path, bigint(NULL) AS size_bytes")
-        top_level = _spread(start.mapInArrow(partial(_open_folders, root, False), _LISTING))
+        top_level = spread(start.mapInArrow(partial(_open_folders, root, False), _LISTING))
         listing = materialize(top_level.mapInArrow(partial(_open_folders, root, True), _LISTING))
 
         def read(which: Column) -> DataFrame:
-            paths = _spread(listing.where(which))
+            paths = spread(listing.where(which))
             return paths.mapInArrow(partial(_read_files, root), "file_path string, file_bytes binary")
 
         return cls(listing, read)
@@ -60,13 +61,7 @@ def unpack_files(archive: DataFrame, folder: str) -> int:
     """Write a table of ``file_path`` and ``file_bytes`` out below ``folder``; count the files."""
     make_folder(archive.sparkSession, folder)
     root = qualified_path(archive.sparkSession, folder)
-    return _spread(archive).mapInArrow(partial(_write_files, root), "file_path string").count()
-
-
-def _spread(files: DataFrame) -> DataFrame:
-    """Share files out by number, since the work on each far exceeds what its size suggests."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_path")
+    return spread(archive, "file_path").mapInArrow(partial(_write_files, root), "file_path string").count()
 
 
 def _connect(root: str) -> fs.FileSystem:

@@ -84,6 +84,10 @@ class Portfolio:
         """
         return reduce(DataFrame.unionByName, map(self._lines, measures))
 
+    def named_lines(self, *measures: str) -> DataFrame:
+        """The ``monthly_lines`` that name a practice."""
+        return self.monthly_lines(*measures).where(F.col("practice").isNotNull())
+
     def _lines(self, measure: str) -> DataFrame:
         wide = self._table(f"{measure}_wide")
         columns = wide.columns

@@ -67,10 +67,11 @@ class Workbooks:
             required = (F.when(has_name(file), name) for name, (file, _) in items.items())
             return F.array_except(F.array_compact(F.array(*required)), "found")
 
+        texts = self.cells.where(sheet.isin([r.sheet for r in requirements]) & F.isnotnull("text_value"))
         status = F.when(F.size(lacking(sheets)) > 0, "missing_sheet").otherwise("missing_header")
         incomplete = (
             found(self.sheets, sheets)
-            .union(found(self.cells, headers).dropna())
+            .union(found(texts, headers).dropna())
             .groupBy("workbook")
             .agg(F.collect_set("item").alias("found"))
             .withColumn("lacking", lacking(sheets | headers))
@@ -89,17 +90,18 @@ class Workbooks:
 
     def monthly_figures(self) -> DataFrame:
         """One row per number that stands under a month in a monthly block."""
-        return self._block_cells().dropna(subset=["month_start", "amount"])
+        figures = self._block_lines().select(*_LINE, F.inline("figures"))
+        return figures.select(*_LINE[:2], "col_idx", *_LINE[2:], "month_start", "amount")
 
     def monthly_lines(self) -> DataFrame:
         """One row per line of a block with a name or a figure, its figures packed in ``years``."""
-        is_figure = F.col("month_start").isNotNull() & F.col("amount").isNotNull()
         amounts = by_month("sum(amount) FILTER (WHERE month(month_start) = {month} + 1)")
         block = F.when(F.col("year").isNotNull(), F.struct("year", "amounts"))
         return (
-            self._block_cells()
-            .where(is_figure | F.col("practice").isNotNull())
-            .groupBy(*_LINE, F.when(is_figure, F.year("month_start")).alias("year"))
+            self._block_lines()
+            .select(*_LINE, F.inline_outer("figures"))
+            .dropna(how="all", subset=["practice", "amount"])
+            .groupBy(*_LINE, F.year("month_start").alias("year"))
             .agg(amounts.alias("amounts"))
             .groupBy(_LINE)
             .agg(F.sort_array(F.collect_list(block)).alias("years"))
@@ -108,39 +110,58 @@ class Workbooks:
     def _table(self, table: SheetTable) -> DataFrame:
         return read_sheet_table(self.cells.where(file_name("workbook") == table.file), table)
 
-    def _block_cells(self) -> DataFrame:
-        """The cells below the block headers, each with its line's labels and its month."""
+    def _block_rows(self) -> DataFrame:
+        """Each row of a monthly block with its ``practice``, and its ``dates`` and ``numbers``."""
         cells = self.cells.where(
             (file_name("workbook") == MONTHLY_DATA.file) & (F.col("sheet") == MONTHLY_DATA.sheet)
         )
         measure = F.coalesce(*(F.when(a.holds_cell(), name) for name, a in MONTHLY_BLOCKS.items()))
-        in_header = F.col("row_idx").isin([area.rows[0] for area in MONTHLY_BLOCKS.values()])
-        column, day = F.col("col_idx"), F.col("date_value")
         label = F.coalesce(*(F.when(_is_label(MONTHLY_DATA, t), t) for t in MONTHLY_DATA.labels))
-        month = F.when(in_header & (column >= FIRST_MONTH_COLUMN), F.trunc(day, "month"))
-        practice = F.when(column == PRACTICE_COLUMN, F.col("text_value"))
-        reported = F.when((column == REPORTED_DATE_COLUMN) & (F.col("measure") == "revenue"), day)
-
-        # The blocks of a workbook have fewer than 70,000 cells, so these windows are bounded
-        # and share a single shuffle.
-        same_column = Window.partitionBy("workbook", "measure", "col_idx")
-        same_row = Window.partitionBy("workbook", "row_idx")
+        practice = F.when(F.col("col_idx") == PRACTICE_COLUMN, F.col("text_value"))
+
+        def filled(column: str) -> Column:
+            return F.collect_list(F.when(F.isnotnull(column), F.struct("col_idx", column)))
+
         return (
             cells.withColumn("measure", measure)
             .where(F.col("measure").isNotNull())
-            .withColumn("n_labels", F.count(label).over(Window.partitionBy("workbook")))
-            .where(F.col("n_labels") == len(MONTHLY_DATA.labels))
-            .select(
-                "workbook",
-                "row_idx",
-                "col_idx",
-                "measure",
-                F.max(practice).over(same_row).alias("practice"),
-                F.max(reported).over(same_row).alias("reported_date"),
-                F.max(month).over(same_column).alias("month_start"),
-                F.col("num_value").alias("amount"),
+            .groupBy("row_idx", "workbook", "measure")
+            .agg(
+                F.max(practice).alias("practice"),
+                F.count(label).alias("n_labels"),
+                F.map_from_entries(filled("date_value")).alias("dates"),
+                filled("num_value").alias("numbers"),
             )
-            .where(~in_header)
+        )
+
+    def _block_lines(self) -> DataFrame:
+        """The rows below the block headers, with their ``figures``: the numbers under a month."""
+
+        def month_over(column: Column) -> Column:
+            month = F.trunc(F.try_element_at("dates", column), "month")
+            return F.when(column >= FIRST_MONTH_COLUMN, month)
+
+        def figure(number: Column) -> Column:
+            return F.struct(
+                number["col_idx"].alias("col_idx"),
+                F.get("months", number["col_idx"]).alias("month_start"),
+                number["num_value"].alias("amount"),
+            )
+
+        is_header = F.col("n_labels") > 0
+        width = max(area.cols.stop for area in MONTHLY_BLOCKS.values())
+        months = F.when(is_header, F.transform(F.sequence(F.lit(0), F.lit(width)), month_over))
+        reported = F.try_element_at("dates", F.lit(REPORTED_DATE_COLUMN))
+        figures = F.filter(F.transform("numbers", figure), lambda f: f["month_start"].isNotNull())
+        # The layout limits these windows to a few hundred rows per workbook.
+        return (
+            self._block_rows()
+            .withColumn("n_headers", F.sum("n_labels").over(Window.partitionBy("workbook")))
+            .where(F.col("n_headers") == len(MONTHLY_BLOCKS))
+            .withColumn("months", F.max(months).over(Window.partitionBy("workbook", "measure")))
+            .where(~is_header)
+            .withColumn("reported_date", F.when(F.col("measure") == "revenue", reported))
+            .select(*_LINE, figures.alias("figures"))
         )
 
 

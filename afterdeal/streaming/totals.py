@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from afterdeal.functions.arrays import array_count, array_total
 from afterdeal.functions.finance import plan_variance
+from afterdeal.operators.skew import broadcast_if_small
 from afterdeal.plans.deals import owned_practices
 from afterdeal.plans.postings import BLOCK_KEY, latest_by_month, valid_postings
 from afterdeal.plans.sheets import by_year, mapped_sheets
@@ -80,7 +81,7 @@ def stream_annual_rollup(
     """
     folder = output_folder(spark, output_dir)
     table = practice_totals_table(spark, folder)
-    owners = materialize(owned_practices(Portfolio.read(spark, data_dir)))
+    owners = broadcast_if_small(materialize(owned_practices(Portfolio.read(spark, data_dir))))
     spans = _two_year_spans(valid_postings(feed_stream(spark, data_dir, folder, landing_dir)))
     run_stream(spans, partial(_merge_totals, table, owners), folder, "annual_rollup", interval)
     return table.read()
@@ -108,6 +109,7 @@ def stream_shortfall_alerts(
         .where(F.col("expected_ebitda") > 0)
         .join(owners.groupBy("deal_id").agg(F.count("*").alias("n_practices")), "deal_id")
     )
+    owners = broadcast_if_small(owners)
 
     def review(spans: DataFrame, batch_id: int) -> None:
         _merge_totals(totals, owners, spans, batch_id)

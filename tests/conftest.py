@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from afterdeal.operators import hot_keys, skew
 from afterdeal.session import build_session
 from tests.portfolios import awkward_tables, write_portfolio
 from tests.support import settings
@@ -29,8 +30,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def scattered(spark):
-    """Make small data behave like large: many partitions and batches, and no broadcast joins."""
+def scattered(spark, monkeypatch):
+    """Make small data behave like large: hot keys, many batches, and no broadcast joins."""
+    monkeypatch.setattr(hot_keys, "HOT_FROM_ROWS", 4)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     with settings(
         spark,
         {
