@@ -6,8 +6,7 @@ many rows are found first, from the key column alone, and are treated apart.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,24 +16,34 @@ from pyspark.sql import functions as F
 HOT_FROM_ROWS = 200
 MAX_HOT_KEYS = 1000
 
-# Each side of a join divides the rows of a hot key into this many parts.
-_PARTS = 32
+# A join divides a hot key into this many parts; adaptive execution can split them further.
+_PARTS = 128
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot ``values`` of the key ``column``. Results never depend on which they are."""
+    """The values of a key ``column`` that are hot in some rows, and in their join partners.
+
+    Results never depend on which values these are.
+    """
 
     column: str
-    values: tuple
+    in_rows: tuple
+    in_partners: tuple
 
     @classmethod
-    def find(cls, column: str, *tables: DataFrame) -> "HotKeys":
-        """The keys that are hot in ``tables`` taken together."""
-        keys = reduce(DataFrame.union, (table.select(column) for table in tables)).dropna()
-        large = keys.groupBy(column).count().where(F.col("count") >= HOT_FROM_ROWS)
-        largest = large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return cls(column, tuple(row[column] for row in largest))
+    def find(cls, column: str, rows: DataFrame, partners: DataFrame | None = None) -> "HotKeys":
+        """Count the keys of both tables in one aggregate."""
+        keys = rows.select(column, F.lit(False).alias("is_partner"))
+        if partners is not None:
+            keys = keys.union(partners.select(column, F.lit(True)))
+        counts = keys.dropna().groupBy(column, "is_partner").count()
+        hot = counts.where(F.col("count") >= HOT_FROM_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        return cls(
+            column,
+            in_rows=tuple(row[column] for row in hot if not row["is_partner"]),
+            in_partners=tuple(row[column] for row in hot if row["is_partner"]),
+        )
 
     def reduce(self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply ``aggregate``, whose groupings all include the key, and partition by the key.
@@ -42,29 +51,42 @@ class HotKeys:
         Ordinary keys are shuffled first and aggregated in place. Hot keys are aggregated
         first, across the cluster, and only what is left of them is brought together.
         """
-        if not self.values:
+        if not self.in_rows:
             return aggregate(rows.repartition(self.column))
-        ordinary = aggregate(rows.where(~self._is_hot()).repartition(self.column))
-        return ordinary.union(aggregate(rows.where(self._is_hot())).repartition(self.column))
+        is_hot = self._is_among(self.in_rows)
+        ordinary = aggregate(rows.where(~is_hot).repartition(self.column))
+        return ordinary.union(aggregate(rows.where(is_hot)).repartition(self.column))
+
+    def reduce_and_join(
+        self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame], partners: DataFrame
+    ) -> DataFrame:
+        """``reduce`` and then ``join``, for which only hot partners still need dividing."""
+        return replace(self, in_rows=()).join(self.reduce(rows, aggregate), partners)
 
-    def join(self, heavy: DataFrame, light: DataFrame) -> DataFrame:
-        """An inner join on the key, in which each part of a hot key meets each on the other side.
+    def join(self, rows: DataFrame, partners: DataFrame) -> DataFrame:
+        """An inner join in which a side's hot keys are divided, and repeated on the other side.
 
         The strategy is fixed because Spark takes any array to have one element. It would
-        otherwise broadcast ``heavy`` rows of series far beyond its own size limit.
+        otherwise broadcast ``rows`` of series far beyond its own size limit.
         """
         keys = [self.column]
-        if self.values:
-            keys += ["_heavy_part", "_light_part"]
-            heavy = self._salted(heavy, own="_heavy_part", other="_light_part")
-            light = self._salted(light, own="_light_part", other="_heavy_part")
-        return heavy.join(light.hint("shuffle_hash"), keys).drop(*keys[1:])
+        if self.in_rows or self.in_partners:
+            keys += ["_row_part", "_partner_part"]
+            rows = rows.withColumn("_row_part", self._own_part(rows, self.in_rows))
+            rows = rows.withColumn("_partner_part", self._every_part(self.in_partners))
+            partners = partners.withColumn("_partner_part", self._own_part(partners, self.in_partners))
+            partners = partners.withColumn("_row_part", self._every_part(self.in_rows))
+        return rows.join(partners.hint("shuffle_hash"), keys).drop(*keys[1:])
 
-    def _is_hot(self) -> Column:
+    def _is_among(self, hot: tuple) -> Column:
         key = F.col(self.column)
-        return key.isNotNull() & key.isin(*self.values)
+        return key.isNotNull() & key.isin(list(hot))
+
+    def _parts(self, hot: tuple) -> Column:
+        return F.when(self._is_among(hot), _PARTS).otherwise(1)
+
+    def _own_part(self, rows: DataFrame, hot: tuple) -> Column:
+        return F.pmod(F.hash(*rows.columns), self._parts(hot))
 
-    def _salted(self, rows: DataFrame, own: str, other: str) -> DataFrame:
-        parts = F.when(self._is_hot(), _PARTS).otherwise(1)
-        own_part = F.pmod(F.hash(*rows.columns), parts).alias(own)
-        return rows.select("*", own_part, F.explode(F.sequence(F.lit(0), parts - 1)).alias(other))
+    def _every_part(self, hot: tuple) -> Column:
+        return F.explode(F.sequence(F.lit(0), self._parts(hot) - 1))

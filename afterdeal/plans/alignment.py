@@ -28,7 +28,7 @@ def year_parts(portfolio: Portfolio, links: DataFrame, measures: Sequence[str])
 
     lines = portfolio.named_lines(*measures)
     by_practice = HotKeys.find("practice", lines, portfolio.name_map)
-    linked = by_practice.join(by_practice.reduce(lines, consolidate), _dated(links))
+    linked = by_practice.reduce_and_join(lines, consolidate, _dated(links))
     parts = split_at_anniversary(linked, ["amounts"])
     return parts.where(F.array_max("amounts").isNotNull()).select(
         "practice",

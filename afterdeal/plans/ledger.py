@@ -58,7 +58,7 @@ def deal_blocks(portfolio: Portfolio, measures: Sequence[str] = MEASURES) -> Dat
 
     lines, name_map = portfolio.named_lines(*measures), portfolio.name_map
     by_practice, by_deal = HotKeys.find("practice", lines, name_map), HotKeys.find("deal_id", name_map)
-    owned = by_practice.join(by_practice.reduce(lines, consolidate), owned_practices(portfolio))
+    owned = by_practice.reduce_and_join(lines, consolidate, owned_practices(portfolio))
     return by_deal.reduce(owned, lambda blocks: sum_blocks(blocks, DEAL, measures))
 
 

@@ -178,7 +178,7 @@ def incremental_annual_refresh(
     portfolio, folder = Portfolio.read(spark, data_dir), output_folder(spark, output_dir)
     blocks, owners = materialize(practice_blocks(portfolio)), materialize(owned_practices(portfolio))
     totals = annual_totals_table(spark, folder)
-    totals.replace(_annual_totals(HotKeys.find("practice", owners).join(blocks, owners)))
+    totals.replace(_annual_totals(HotKeys.find("practice", blocks, owners).join(blocks, owners)))
     changes = changed_totals(totals.read(), blocks, owners, portfolio.ledger_feed)
     changes = write_table(changes, folder, "deal_annual_changes")
     apply_changes(totals, changes)
