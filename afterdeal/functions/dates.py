@@ -19,6 +19,11 @@ def month_number_of(day: date) -> int:
     return day.year * 12 + day.month - 1
 
 
+def first_month_from(day: date) -> int:
+    """The number of the first month that begins on or after ``day``."""
+    return month_number_of(day) + (day.day > 1)
+
+
 def month_start(number: Column) -> Column:
     """The first day of the month that has this ``month_number``."""
     return F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1))

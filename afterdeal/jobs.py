@@ -89,10 +89,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ledger.calendar_month_totals,
         performance.event_time_curve,
         performance.pre_post_uplift,
+        performance.acquisition_effect,
         performance.trailing_twelve_months,
         performance.ebitda_bridge,
         performance.approx_margin_quantiles,
         returns.deal_payback,
+        returns.payback_curve,
         returns.deal_irr,
         market.like_for_like_growth,
         market.shock_recovery,

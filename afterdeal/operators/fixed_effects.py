@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class PeriodEffect:
+    """A period's effect. ``linked_from`` is the first period that entities connect it with."""
+
     period: int
     n_entities: int
     effect: float
+    linked_from: int
 
 
 def period_effects(panel: DataFrame) -> list[PeriodEffect]:
@@ -47,11 +50,11 @@ def period_effects(panel: DataFrame) -> list[PeriodEffect]:
     counts, overlap = matrix("n_entities"), matrix("overlap")
     # The system fixes effects only up to a shift of each connected set. Adding the sum of
     # the set to each of its equations makes it regular, and makes that sum zero.
-    system = counts - overlap + _connected(overlap > 0)
-    effects = np.linalg.solve(system, np.diag(matrix("deviation")))
+    linked = _connected(overlap > 0)
+    effects = np.linalg.solve(counts - overlap + linked, np.diag(matrix("deviation")))
     return [
-        PeriodEffect(int(period), int(count), float(effect))
-        for period, count, effect in zip(periods, np.diag(counts), effects)
+        PeriodEffect(int(period), int(count), float(effect), int(periods[links].min()))
+        for period, count, effect, links in zip(periods, np.diag(counts), effects, linked)
     ]
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from afterdeal.workspace import is_local
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 # The salts that a group uses are recorded as the bits of one 64-bit integer.
@@ -13,7 +15,12 @@ _SALTS = 64
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share rows out over all cores, for when each means far more work than its size suggests."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    if not is_local(spark):
+        # A cluster may not have been given its executors yet.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ from afterdeal.sources.layout import (
     REGISTER_FILE,
     SUMMARIES_FILE,
 )
-from afterdeal.sources.portfolio import Portfolio, read_table
-from afterdeal.sources.sinks import write_tables
+from afterdeal.sources.portfolio import Portfolio, read_table, workbook_table
+from afterdeal.sources.sinks import write_table, write_tables
 from afterdeal.sources.workbooks import Workbooks
 from afterdeal.workspace import concurrently, materialize, output_folder
 
@@ -114,12 +114,27 @@ def _store(output_dir: str | None, **tables: DataFrame) -> DataFrame:
     return next(iter(write_tables(tables, output_dir).values()))
 
 
+def _store_by_workbook(books: Workbooks, rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Replace what the table ``name`` holds of these workbooks, and keep all others."""
+    spark = rows.sparkSession
+    folder = output_folder(spark, output_dir)
+    table = workbook_table(spark, folder, name)
+    if table.exists():
+        # A deletion for each file also clears one that has become empty or unreadable.
+        cleared = rows.unionByName(books.paths(), allowMissingColumns=True)
+        table.merge(cleared, deleted=F.col("sheet").isNull())
+    else:
+        table.replace(rows)
+    write_table(books.unreadable(), folder, "rejected_files")
+    return table.read()
+
+
 def ingest_workbook_sheets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, input_dir: str | None = None
 ) -> DataFrame:
     """Store every sheet of every workbook in a folder tree, with its position and visibility."""
     books = Workbooks.among(_open_as_tree(spark, data_dir, input_dir))
-    return _store(output_dir, sheets=books.sheets, rejected_files=books.unreadable())
+    return _store_by_workbook(books, books.sheets, output_dir, "sheets")
 
 
 def ingest_workbook_cells(
@@ -127,11 +142,11 @@ def ingest_workbook_cells(
 ) -> DataFrame:
     """Turn a folder tree of workbooks into one table of typed cells.
 
-    A formula gives its stored result. Each run replaces the table, so a workbook that is
-    loaded again keeps none of its earlier cells.
+    A formula gives its stored result. A workbook that is loaded again replaces its earlier
+    cells and leaves those of others alone, so a later delivery may hold just the changes.
     """
     books = Workbooks.among(_open_as_tree(spark, data_dir, input_dir))
-    return _store(output_dir, cells=books.cells, rejected_files=books.unreadable())
+    return _store_by_workbook(books, books.cells, output_dir, "cells")
 
 
 def validate_source_files(

@@ -199,7 +199,7 @@ def driver_cross_validation(
     if len(parts) > 1:
         errors = [sum(held_out_errors(p, fold) for fold in range(len(parts))) for p in PENALTIES]
         for target, rmse in zip(TARGETS, np.sqrt(np.array(errors) / n_rows).T):
-            best = int(rmse.argmin())
+            best = int(np.isclose(rmse, rmse.min(), rtol=1e-12, atol=0).argmax())
             rows += [(target, p, n_rows, rmse[i], i == best) for i, p in enumerate(PENALTIES)]
     schema = "target string, penalty double, n_rows bigint, rmse double, is_best boolean"
     return small_frame(spark, rows, schema)

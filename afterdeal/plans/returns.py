@@ -4,31 +4,59 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterdeal.functions.finance import cents, internal_rate
-from afterdeal.plans.ledger import deal_blocks, deal_months, deal_years
+from afterdeal.plans.ledger import DEAL, deal_blocks, deal_months, deal_years
 from afterdeal.sources.portfolio import Portfolio
 
 
-def deal_payback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the month in which each deal's accumulated EBITDA first covered its price.
-
-    Losses count, and nothing is discounted.
-    """
-    blocks = deal_blocks(Portfolio.read(spark, data_dir), ["ebitda"])
+def _payback(portfolio: Portfolio) -> DataFrame:
+    """Per deal, its months with EBITDA since acquisition and when they covered its price."""
     so_far = Window.partitionBy("deal_id").orderBy("rel_month")
     covered = cents("earned") >= F.col("total_consideration")
-    deals = (
-        deal_months(blocks, ["ebitda"])
+    return (
+        deal_months(deal_blocks(portfolio, ["ebitda"]), ["ebitda"])
         .where(F.col("rel_month") >= 0)
-        .withColumn("earned", F.sum("ebitda").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("deal_id", "total_consideration")
+        .withColumn("earned", F.sum("ebitda").over(so_far))
+        .groupBy(DEAL)
         .agg(
             F.count("*").cast("int").alias("n_months"),
+            F.max("rel_month").alias("last_month"),
             F.min(F.when(covered, F.col("rel_month"))).alias("payback_month"),
             cents(F.max_by("earned", "rel_month")).alias("total_ebitda"),
         )
     )
-    share = F.try_divide("total_ebitda", "total_consideration")
-    return deals.withColumn("recovered_share", share).drop("total_consideration")
+
+
+def deal_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the month in which each deal's accumulated EBITDA first covered its price.
+
+    Losses count, and nothing is discounted.
+    """
+    deals = _payback(Portfolio.read(spark, data_dir))
+    share = F.try_divide("total_ebitda", "total_consideration").alias("recovered_share")
+    return deals.select("deal_id", "n_months", "payback_month", "total_ebitda", share)
+
+
+def payback_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the share of each vintage's deals that have paid back by each month.
+
+    A deal whose figures end before it pays back has not failed to. This Kaplan-Meier
+    estimate counts each deal for as long as it was observed, which makes young and old
+    vintages comparable. There is a row for each month in which some deal paid back.
+    """
+    last_seen = F.coalesce("payback_month", "last_month").alias("rel_month")
+    exits = (
+        _payback(Portfolio.read(spark, data_dir))
+        .groupBy(F.year("deal_date").alias("vintage"), last_seen)
+        .agg(F.count("*").alias("n_leaving"), F.count("payback_month").alias("n_paid_back"))
+    )
+    months = Window.partitionBy("vintage").orderBy("rel_month")
+    n_open = F.sum("n_leaving").over(months.rowsBetween(0, Window.unboundedFollowing))
+    still_open = F.product(1 - F.col("n_paid_back") / F.col("n_open")).over(months)
+    return (
+        exits.withColumn("n_open", n_open)
+        .where(F.col("n_paid_back") > 0)
+        .select("vintage", "rel_month", "n_open", "n_paid_back", (1 - still_open).alias("paid_back_share"))
+    )
 
 
 def deal_irr(spark: SparkSession, data_dir: str) -> DataFrame:

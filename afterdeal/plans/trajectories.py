@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from afterdeal.domain import SHOCK_START
 from afterdeal.functions.arrays import array_count, array_median, array_total, with_evaluated
-from afterdeal.functions.dates import month_number, month_number_of
+from afterdeal.functions.dates import first_month_from, month_number
 from afterdeal.operators.kmeans import cluster_points
 from afterdeal.operators.year_blocks import amounts_from, by_month, to_series
 from afterdeal.plans.ledger import deal_blocks, practice_blocks
@@ -42,7 +42,7 @@ def trajectory_clusters(
     """
     n_months, deal_month = 3 * SHAPE_QUARTERS, month_number("deal_date")
     blocks = deal_blocks(Portfolio.read(spark, data_dir), ["revenue"])
-    blocks = blocks.where(deal_month + n_months - 1 < _months_begun(months_before))
+    blocks = blocks.where(deal_month + n_months - 1 < first_month_from(months_before))
     starts = F.lit(list(range(1, n_months, 3)))
     medians = F.transform(starts, lambda start: array_median(F.slice("span", start, 3)))
     shapes = (
@@ -70,11 +70,6 @@ def trajectory_clusters(
     return clustered.join(profile, "cluster").select("deal_id", "mean_level", "cluster_no", "distance")
 
 
-def _months_begun(day: date) -> int:
-    """The number of the first month that does not begin before ``day``."""
-    return month_number_of(day) + (day.day > 1)
-
-
 def revenue_forecast(
     spark: SparkSession,
     data_dir: str,

@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterdeal.operators.skew import spread
-from afterdeal.workspace import make_folder, materialize, qualified_path
+from afterdeal.workspace import make_folder, materialize, qualified_path, small_frame
 
 Batches = Iterator[pa.RecordBatch]
 
 _LISTING = "file_path string, size_bytes bigint"
 
+# A delivery is usually a folder of folders, which one pass then lists completely.
+_LEVELS_PER_PASS = 2
+
 
 @dataclass(frozen=True)
 class FileSet:
@@ -46,9 +49,14 @@ class FileSet:
     def in_folder(cls, spark: SparkSession, folder: str) -> "FileSet":
         """The files below ``folder`` at this moment."""
         root = qualified_path(spark, folder)
-        start = spark.sql("SELECT '' AS file_path, bigint(NULL) AS size_bytes")
-        top_level = spread(start.mapInArrow(partial(_open_folders, root, False), _LISTING))
-        listing = materialize(top_level.mapInArrow(partial(_open_folders, root, True), _LISTING))
+        descend = partial(_open_folders, root)
+        listing = small_frame(spark, [("", None)], _LISTING)
+        while True:
+            for _ in range(_LEVELS_PER_PASS):
+                listing = spread(listing).mapInArrow(descend, _LISTING)
+            listing = materialize(listing)
+            if listing.where(F.col("size_bytes").isNull()).isEmpty():
+                break
 
         def read(which: Column) -> DataFrame:
             paths = spread(listing.where(which))
@@ -71,14 +79,13 @@ def _connect(root: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(path, file_system)
 
 
-def _open_folders(root: str, recursive: bool, batches: Batches) -> Batches:
+def _open_folders(root: str, batches: Batches) -> Batches:
     """Replace each folder, which is an entry without a size, by what it holds."""
     tree = _connect(root)
     for batch in batches:
         yield batch.filter(batch["size_bytes"].is_valid())
         for folder in batch.filter(batch["size_bytes"].is_null())["file_path"].to_pylist():
-            entries = tree.get_file_info(fs.FileSelector(folder, recursive=recursive))
-            entries = [entry for entry in entries if entry.is_file or not recursive]
+            entries = tree.get_file_info(fs.FileSelector(folder))
             sizes = [entry.size if entry.is_file else None for entry in entries]
             yield pa.record_batch([[entry.path for entry in entries], sizes], schema=batch.schema)
 

@@ -4,7 +4,7 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,10 @@ class KeyedTable:
     keys: Sequence[str]
     snapshot_every: int = 16
 
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return self._next_version() > 0
+
     def read(self) -> DataFrame:
         """The current rows."""
         snapshot, versions = self._history()
@@ -38,9 +42,9 @@ class KeyedTable:
         if not versions:
             return rows
         changes = self.changes(*versions)
-        values = F.struct(*(name for name in changes.columns if name not in self.keys))
-        latest = changes.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("_latest"))
-        alive = latest.select(*self.keys, "_latest.*").where(~F.col("_deleted"))
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        ranked = changes.withColumn("_age", F.rank().over(newest_first))
+        alive = ranked.where((F.col("_age") == 1) & ~F.col("_deleted"))
         untouched = rows.join(changes, list(self.keys), "left_anti")
         return untouched.select(rows.columns).union(alive.select(rows.columns))
 
@@ -56,7 +60,7 @@ class KeyedTable:
     def merge(
         self, rows: DataFrame, version: int | None = None, deleted: Column | None = None
     ) -> None:
-        """Insert or update ``rows``, one per key, and delete those for which ``deleted`` holds.
+        """Replace all that is stored under the keys of ``rows`` by those that are not ``deleted``.
 
         A stream passes its batch number as ``version``, so a repeated batch changes nothing.
         """

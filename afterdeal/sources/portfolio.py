@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from afterdeal.domain import DEAL_ATTRIBUTES
 from afterdeal.operators.year_blocks import pack_month_columns
+from afterdeal.sources.keyed_table import KeyedTable
 
 # The monthly tables are not listed: their month columns are taken from the files.
 SCHEMAS = {
@@ -29,8 +30,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def workbook_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
+    """The form of ``sheets`` or ``cells`` in which single workbooks can be replaced."""
+    return KeyedTable(spark, f"{folder}/{name}", SCHEMAS[name], ["workbook"])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, with its declared schema if it has one."""
+    if name in ("sheets", "cells") and (table := workbook_table(spark, data_dir, name)).exists():
+        return table.read()
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, name))
 

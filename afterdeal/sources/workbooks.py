@@ -41,6 +41,10 @@ class Workbooks:
         path = F.col("file_path")
         return cls(files.read(file_name(path).isin(*names) if names else path.endswith(".xlsx")))
 
+    def paths(self) -> DataFrame:
+        """Every ``workbook`` of the set, readable or not."""
+        return self._parts.select("workbook").distinct()
+
     def unreadable(self) -> DataFrame:
         """The file_path, status and detail of each file that is no workbook."""
         return self._parts.where(F.col("fault").isNotNull()).select(

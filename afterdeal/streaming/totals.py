@@ -17,7 +17,7 @@ from afterdeal.plans.postings import BLOCK_KEY, latest_by_month, valid_postings
 from afterdeal.plans.sheets import by_year, mapped_sheets
 from afterdeal.sources.keyed_table import KeyedTable
 from afterdeal.sources.portfolio import Portfolio
-from afterdeal.streaming.runtime import feed_stream, run_stream
+from afterdeal.streaming.runtime import computed, feed_stream, run_stream
 from afterdeal.workspace import materialize, output_folder
 
 _DEAL_YEAR = ["deal_id", "rel_year"]
@@ -58,14 +58,14 @@ def _two_year_spans(postings: DataFrame) -> DataFrame:
 
 def _merge_totals(table: KeyedTable, owners: DataFrame, spans: DataFrame, batch_id: int) -> None:
     months = F.slice("amounts", F.month("deal_date"), 12)
-    totals = owners.join(spans, "practice").withColumns(
-        {
-            "rel_year": F.col("year") - F.year("deal_date"),
-            "amount": array_total(months),
-            "n_months": array_count(months),
-        }
-    )
-    table.merge(totals, batch_id, deleted=F.col("n_months") == 0)
+    total = {
+        "rel_year": F.col("year") - F.year("deal_date"),
+        "amount": array_total(months),
+        "n_months": array_count(months),
+    }
+    with computed(spans):
+        totals = owners.join(spans, "practice").withColumns(total)
+        table.merge(totals, batch_id, deleted=F.col("n_months") == 0)
 
 
 def stream_annual_rollup(

@@ -1,12 +1,14 @@
 """A streaming job that extracts practice sheets from workbooks as they land in a folder."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterdeal.functions.text import file_name
 from afterdeal.plans.sheets import sheet_series
+from afterdeal.sources.files import FileSet, unpack_files
 from afterdeal.sources.layout import SUMMARIES_FILE
-from afterdeal.sources.files import unpack_files
 from afterdeal.sources.portfolio import read_table
 from afterdeal.sources.workbooks import Workbooks
 from afterdeal.streaming.runtime import (
@@ -25,6 +27,9 @@ SERIES_SCHEMA = (
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILES_PER_BATCH = 100_000
 
+# A replay escapes the names that Spark would hide or refuse, as in a URL.
+_PATH_ESCAPES = {"%": "%25", r"\+": "%2B", ":": "%3A", "(^|/)_": "$1%5F", r"(^|/)\.": "$1%2E"}
+
 
 def arriving_workbooks(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
     """The ``file_path`` and ``file_bytes`` of each summary workbook that lands in a folder tree.
@@ -46,6 +51,17 @@ def arriving_workbooks(spark: SparkSession, landing_dir: str, files_per_batch: i
     )
 
 
+def replayed_workbooks(packed: DataFrame, landing_dir: str) -> DataFrame:
+    """A table of summary workbooks as a stream, as if they landed in a few batches."""
+    path = F.col("file_path")
+    for pattern, escaped in _PATH_ESCAPES.items():
+        path = F.regexp_replace(path, pattern, escaped)
+    n_files = unpack_files(packed.withColumn("file_path", path), landing_dir)
+    files_per_batch = min(_FILES_PER_BATCH, max(1, math.ceil(n_files / REPLAY_BATCHES)))
+    files = arriving_workbooks(packed.sparkSession, landing_dir, files_per_batch)
+    return files.withColumn("file_path", F.url_decode("file_path"))
+
+
 def stream_workbook_series(
     spark: SparkSession,
     data_dir: str,
@@ -59,18 +75,22 @@ def stream_workbook_series(
     workbooks packed in the table ``source_files`` are replayed.
     """
     folder = output_folder(spark, output_dir)
-    files_per_batch = _FILES_PER_BATCH
-    if not landing_dir:
-        landing_dir = f"{folder}/replayed_workbooks"
-        packed = read_table(spark, data_dir, "source_files")
-        n_files = unpack_files(packed.where(file_name("file_path") == SUMMARIES_FILE), landing_dir)
-        files_per_batch = min(files_per_batch, max(1, -(-n_files // REPLAY_BATCHES)))
+    is_summary = file_name("file_path") == SUMMARIES_FILE
+    if landing_dir:
+        files = arriving_workbooks(spark, landing_dir, _FILES_PER_BATCH)
+    else:
+        packed = read_table(spark, data_dir, "source_files").where(is_summary)
+        files = replayed_workbooks(packed, f"{folder}/replayed_workbooks")
 
-    def extract(files: DataFrame, batch_id: int) -> None:
-        books = Workbooks(files)
+    def extract(batch: DataFrame, batch_id: int) -> None:
+        books = Workbooks(batch)
         append_batch(sheet_series(books.sheets, books.cells), f"{folder}/sheet_series", batch_id)
         append_batch(books.unreadable(), f"{folder}/rejected_workbooks", batch_id)
 
-    files = arriving_workbooks(spark, landing_dir, files_per_batch)
     run_stream(files, extract, folder, "workbook_series", interval)
+    # Spark's stream passes over empty files, so they are listed as a batch of their own.
+    landed = FileSet.in_folder(spark, landing_dir) if landing_dir else FileSet.in_table(packed)
+    empty = landed.listing.where(is_summary & (F.col("size_bytes") == 0)).drop("size_bytes")
+    reason = {"status": F.lit("unreadable"), "detail": F.lit("the file is empty")}
+    append_batch(empty.withColumns(reason), f"{folder}/rejected_workbooks", batch_id=-1)
     return read_appended(spark, f"{folder}/sheet_series", SERIES_SCHEMA)

@@ -20,6 +20,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 T = TypeVar("T")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 
@@ -29,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder shared by all executors.")
         folder = tempfile.mkdtemp(prefix="afterdeal-")
     if not context.getCheckpointDir():

@@ -3,26 +3,28 @@ from pathlib import Path
 
 import pytest
 
-from afterdeal.operators import hot_keys, skew
 from afterdeal.session import build_session
 from tests.portfolios import awkward_tables, write_portfolio
-from tests.support import settings
+from tests.support import as_if_large
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Nothing may depend on the time zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            # Many tiny jobs run fastest with small pages and little compiling.
+            # Many tiny jobs run fastest with small pages, few files and little compiling.
             "spark.buffer.pageSize": "1m",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m "
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:MetaspaceSize=400m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -30,18 +32,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def scattered(spark, monkeypatch):
-    """Make small data behave like large: hot keys, many batches, and no broadcast joins."""
-    monkeypatch.setattr(hot_keys, "HOT_FROM_ROWS", 4)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    with settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
-        },
-    ):
+def scattered(spark):
+    with as_if_large(spark):
         yield spark
 
 

@@ -7,8 +7,10 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 
 from afterdeal.definitions import definition
+from afterdeal.operators import hot_keys, skew
 
 
 @cache
@@ -63,6 +65,20 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def as_if_large(spark):
+    """Make small data behave like large: hot keys, many batches, and no broadcast joins."""
+    limits = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    }
+    with settings(spark, limits), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(hot_keys, "HOT_FROM_ROWS", 3)
+        patch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+        yield
+
+
 def final_plan(frame) -> str:
     """The physical plan as adaptive execution left it."""
     frame.collect()

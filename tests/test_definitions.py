@@ -1,10 +1,12 @@
 """Every job that has a SQL definition returns exactly what it defines."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from afterdeal.definitions import defined_results
 from afterdeal.jobs import JOBS
-from tests.support import assert_same_rows, defined
+from tests.support import as_if_large, assert_same_rows, defined
 
 DEFINED_JOBS = [name for name in JOBS if name in defined_results()]
 
@@ -17,9 +19,30 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+def run_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run side by side the jobs of all selected tests that use the requesting fixture."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name])
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    with as_if_large(spark):
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(scattered, awkward_dir, name):
-    actual, expected = JOBS[name](scattered, awkward_dir).toArrow(), defined(name, awkward_dir)
+def test_job_matches_its_definition(on_awkward_tables, awkward_dir, name):
+    actual, expected = on_awkward_tables[name].result(), defined(name, awkward_dir)
     assert len(expected) > 0
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
@@ -27,5 +50,5 @@ def test_job_matches_its_definition(scattered, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_job_copes_with_empty_tables(on_empty_tables, name):
+    assert len(on_empty_tables[name].result()) == ROWS_WITHOUT_DATA.get(name, 0)

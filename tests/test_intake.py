@@ -9,6 +9,7 @@ from pyspark.errors import PythonException
 from afterdeal.plans import intake
 from afterdeal.sources.files import unpack_files
 from afterdeal.sources.layout import CellRange
+from afterdeal.sources.portfolio import Portfolio
 from afterdeal.sources.workbooks import Workbooks
 from tests.deliveries import BLOCKS, DEAL_HEADERS, PlainDelivery, xlsx, zipped
 from tests.portfolios import write_portfolio
@@ -125,13 +126,19 @@ def test_every_file_of_a_folder_tree_counts(spark, tmp_path):
     assert rejected == [("a/empty.xlsx", "unreadable")]
 
 
-def test_loading_a_workbook_again_replaces_its_cells(spark, tmp_path):
-    tree = tmp_path / "delivery 100%"
-    tree.mkdir()
-    for grid in ({(0, 0): 1, (5, 5): 2}, {(0, 0): 3}):
-        (tree / "a.xlsx").write_bytes(xlsx({"S": grid}))
-        cells = intake.ingest_workbook_cells(spark, "", str(tmp_path / "out"), str(tree))
-    assert tuples(cells) == [("a.xlsx", "S", 0, 0, 3.0, None, None)]
+def test_loading_a_workbook_again_replaces_its_cells_and_no_others(spark, tmp_path):
+    book, out = xlsx({"S": {(5, 5): 1}}), str(tmp_path / "out")
+    deliveries = {
+        "first 100%": dict.fromkeys(["a.xlsx", "b.xlsx", "c.xlsx"], book),
+        "second": {"a.xlsx": xlsx({"S": {(0, 0): 3}}), "c.xlsx": book[:50]},
+    }
+    for name, files in deliveries.items():
+        (tmp_path / name).mkdir()
+        for path, content in files.items():
+            (tmp_path / name / path).write_bytes(content)
+        cells = intake.ingest_workbook_cells(spark, "", out, str(tmp_path / name))
+    assert [row[:5] for row in tuples(cells)] == [("a.xlsx", "S", 0, 0, 3), ("b.xlsx", "S", 5, 5, 1)]
+    assert tuples(Portfolio.read(spark, out).cells) == tuples(cells)
 
 
 def test_unpacking_never_writes_outside_its_folder(spark, tmp_path):

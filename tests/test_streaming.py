@@ -123,6 +123,17 @@ def test_workbooks_are_picked_up_as_they_land(spark, tmp_path):
     assert tuples(rejected.select("file_path")) == [("b/summaries.xlsx",)]
 
 
+def test_a_replay_keeps_workbooks_whose_paths_spark_would_hide(spark, tmp_path):
+    book = xlsx({f"Sheet {i}": {} for i in range(13)})
+    paths = [f"{folder}summaries.xlsx" for folder in (".a/_b/", "c:+%41 [*]/", "")]
+    files = [(path, book) for path in paths] + [("empty/summaries.xlsx", b"")]
+    data_dir = write_portfolio(tmp_path / "data", source_files=files)
+    series = workbooks.stream_workbook_series(spark, data_dir, str(tmp_path / "out"))
+    assert tuples(series.select("workbook").distinct()) == [(path,) for path in paths]
+    rejected = spark.read.parquet(str(tmp_path / "out" / "rejected_workbooks"))
+    assert tuples(rejected.select("file_path")) == [("empty/summaries.xlsx",)]
+
+
 def test_a_stopped_replay_of_workbooks_resumes(spark, sample_dir, tmp_path, monkeypatch):
     delivery, out = PlainDelivery.of(sample_dir), str(tmp_path / "out")
     sheets = [sheet for sheet in delivery.sheets if sheet[0].endswith("/summaries.xlsx")]

@@ -63,6 +63,26 @@ def test_unconnected_months_are_centred_separately(spark, tmp_path):
     assert index == pytest.approx([1 / 2, 2, 3, 1 / 3, 1])
 
 
+def test_acquisition_effect_is_found_beneath_seasons_and_growth(scattered, tmp_path):
+    # Made-up practices that follow the market, and gain a tenth with each year of ownership.
+    market_path = np.cumprod(np.random.default_rng(0).uniform(0.8, 1.3, len(MONTHS)))
+    bought = {deal_id: 6 * deal_id for deal_id in range(1, 9)} | {9: 0}
+
+    def revenue(deal_id: int) -> list:
+        years_owned = np.maximum((np.arange(len(MONTHS)) - bought[deal_id]) // 12 + 1, 0)
+        return [0.0, None, *(deal_id * market_path * 1.1**years_owned)[2:]]
+
+    data_dir = write_portfolio(
+        tmp_path,
+        deals=[deal(deal_id, MONTHS[at].replace(day=20)) for deal_id, at in bought.items()],
+        name_map=[(str(deal_id), deal_id) for deal_id in bought],
+        revenue_wide=[line(str(deal_id), MONTHS[0], revenue(deal_id)) for deal_id in bought],
+    )
+    found = tuples(performance.acquisition_effect(scattered, data_dir))
+    expected = [(year, 7 - 2 * year, 1.1 ** (year + 1) - 1, 1) for year in range(4)]
+    assert np.array(found) == pytest.approx(np.array(expected))
+
+
 def test_margin_quantiles_are_margins_of_about_the_right_rank(scattered, awkward_dir):
     months = defined("deal_monthly_ledger", awkward_dir).to_pandas().query("revenue > 0")
     margins = (months.ebitda / months.revenue).dropna().groupby(months.rel_year)
