@@ -64,7 +64,8 @@ def _equation_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         series = batch["values"]
         row = series.value_parent_indices().to_numpy()
         values = series.flatten().to_numpy(zero_copy_only=False)
-        period = batch["first_period"].to_numpy()[row] + np.arange(len(row)) - np.searchsorted(row, row)
+        offset = np.arange(len(row)) - np.searchsorted(row, row)
+        period = batch["first_period"].to_numpy()[row] + offset
         known = ~np.isnan(values)
         _, entity = np.unique(row[known], return_inverse=True)
         periods, column = np.unique(period[known], return_inverse=True)

@@ -38,7 +38,8 @@ class HotKeys:
         if partners is not None:
             keys = keys.union(partners.select(column, F.lit(True)))
         counts = keys.dropna().groupBy(column, "is_partner").count()
-        hot = counts.where(F.col("count") >= HOT_FROM_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        large = counts.where(F.col("count") >= HOT_FROM_ROWS)
+        hot = large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
         return cls(
             column,
             in_rows=tuple(row[column] for row in hot if not row["is_partner"]),
@@ -72,10 +73,16 @@ class HotKeys:
         keys = [self.column]
         if self.in_rows or self.in_partners:
             keys += ["_row_part", "_partner_part"]
-            rows = rows.withColumn("_row_part", self._own_part(rows, self.in_rows))
-            rows = rows.withColumn("_partner_part", self._every_part(self.in_partners))
-            partners = partners.withColumn("_partner_part", self._own_part(partners, self.in_partners))
-            partners = partners.withColumn("_row_part", self._every_part(self.in_rows))
+            rows = rows.select(
+                "*",
+                self._own_part(rows, self.in_rows).alias("_row_part"),
+                self._every_part(self.in_partners).alias("_partner_part"),
+            )
+            partners = partners.select(
+                "*",
+                self._every_part(self.in_rows).alias("_row_part"),
+                self._own_part(partners, self.in_partners).alias("_partner_part"),
+            )
         return rows.join(partners.hint("shuffle_hash"), keys).drop(*keys[1:])
 
     def _is_among(self, hot: tuple) -> Column:

@@ -92,4 +92,5 @@ def _next_centres(clusters: list[Row], k: int) -> np.ndarray:
     widest = np.argmax(sizes * variances.sum(axis=1))
     axis = variances[widest].argmax()
     shift = np.eye(means.shape[1])[axis] * np.sqrt(variances[widest, axis]) / 2
-    return np.vstack([np.delete(means, widest, axis=0), means[widest] - shift, means[widest] + shift])
+    halves = [means[widest] - shift, means[widest] + shift]
+    return np.vstack([np.delete(means, widest, axis=0), halves])

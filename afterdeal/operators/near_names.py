@@ -32,10 +32,11 @@ def nearest_names(asked: DataFrame, known: DataFrame) -> DataFrame:
         .agg(F.min("name").alias("suggestion"), F.count("*").alias("n_known"))
     )
     equal = F.col("edit") == _EQUAL
-    matches = lookup(never_broadcast(wanted), offers, key).withColumn("distance", (~equal).cast("int"))
+    distance = (~equal).cast("int")
+    matches = lookup(never_broadcast(wanted), offers, key)
     return matches.groupBy("name").agg(
-        F.min(F.struct("distance", "suggestion"))["suggestion"].alias("suggestion"),
-        F.min("distance").alias("edit_distance"),
+        F.min(F.struct(distance, "suggestion"))["suggestion"].alias("suggestion"),
+        F.min(distance).alias("edit_distance"),
         F.coalesce(F.sum(F.when(equal, F.col("n_known"))), F.sum("n_known")).alias("n_tied"),
     )
 

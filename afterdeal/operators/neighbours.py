@@ -56,7 +56,7 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
         return pa.table({"point": visitors["point"].take(rows), **found})
 
     def boxed() -> DataFrame:
-        return candidates.mapInArrow(locate, "id bigint, point array<double>, place int, box bigint")
+        return candidates.mapInArrow(locate, f"{candidates.schema.toDDL()}, box bigint")
 
     visits = boxed().groupBy("box").applyInArrow(plan_visits, "box bigint, point array<double>")
     nearest = (
@@ -146,7 +146,8 @@ def _search(askers: pa.Table, residents: pa.Table, k: int) -> tuple[np.ndarray,
     if not len(askers) or not len(residents):
         return distances, ids
     residents = residents.sort_by("id")
-    queries, points, point_ids = _coordinates(askers), _coordinates(residents), residents["id"].to_numpy()
+    queries, points = _coordinates(askers), _coordinates(residents)
+    point_ids = residents["id"].to_numpy()
     tree = _Box.around(points, _POINTS_PER_LEAF, k)
     leaf_of_point, home = tree.locate(points), tree.locate(queries)
     order = np.argsort(leaf_of_point, kind="stable")

@@ -38,7 +38,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else never_broadcast(rows)
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to a table that was just aggregated to one row per key.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle,

@@ -114,7 +114,9 @@ def _store(output_dir: str | None, **tables: DataFrame) -> DataFrame:
     return next(iter(write_tables(tables, output_dir).values()))
 
 
-def _store_by_workbook(books: Workbooks, rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+def _store_by_workbook(
+    books: Workbooks, rows: DataFrame, output_dir: str | None, name: str
+) -> DataFrame:
     """Replace what the table ``name`` holds of these workbooks, and keep all others."""
     spark = rows.sparkSession
     folder = output_folder(spark, output_dir)

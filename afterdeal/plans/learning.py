@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from afterdeal.domain import COHORT_BEFORE, DEAL_ATTRIBUTES, SHOCK_START, TARGETS
 from afterdeal.functions.arrays import array_literal
 from afterdeal.operators.ranks import value_ranks
-from afterdeal.operators.scaling import column_moments
+from afterdeal.operators.scaling import Moments, column_moments
 from afterdeal.operators.skew import spread
 from afterdeal.operators.tallies import COPIES
 from afterdeal.plans.deals import unique_deals
@@ -42,16 +42,11 @@ def train_shortfall_model(labelled: DataFrame) -> PipelineModel:
     """Fit a logistic model of ``missed`` on the deal attributes, a null counting as the mean."""
     spark = labelled.sparkSession
     profile = column_moments(labelled.withColumn(COPIES, F.lit(1)), DEAL_ATTRIBUTES)
-    scores = {
-        f"{name}_score": f"coalesce(({name} - {m.mean!r}D) / {m.deviation!r}D, 0D)"
-        if m.deviation
-        else "0D"
-        for name, m in profile.items()
-    }
-    clipped = (f"greatest(-{_MAX_SCORE}, least({_MAX_SCORE}, {s})) AS {n}" for n, s in scores.items())
+    scores = {f"{name}_score": _clipped_score(name, moments) for name, moments in profile.items()}
+    selected = ", ".join(f"{sql} AS {name}" for name, sql in scores.items())
     pipeline = Pipeline(
         stages=[
-            SQLTransformer(statement=f"SELECT *, {', '.join(clipped)} FROM __THIS__"),
+            SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
             VectorAssembler(inputCols=list(scores), outputCol="features"),
             LogisticRegression(regParam=0.01, tol=1e-8),
         ]
@@ -62,6 +57,14 @@ def train_shortfall_model(labelled: DataFrame) -> PipelineModel:
     return pipeline.fit(examples.unionByName(prior, allowMissingColumns=True))
 
 
+def _clipped_score(name: str, moments: Moments) -> str:
+    """An attribute's z-score as SQL, which is saved with the model."""
+    if not moments.deviation:
+        return "0D"
+    score = f"coalesce(({name} - {moments.mean!r}D) / {moments.deviation!r}D, 0D)"
+    return f"greatest(-{_MAX_SCORE}, least({_MAX_SCORE}, {score}))"
+
+
 def score_deals(model: PipelineModel, deals: DataFrame) -> DataFrame:
     """Add ``miss_probability`` to any rows that have the deal attributes."""
     probability = vector_to_array("probability")[1].alias("miss_probability")
@@ -111,7 +114,8 @@ def shortfall_classifier(
         quality = classifier_quality(scored.where(F.col("subset") == "test"))
         log.info("On test deals: %s", write_export(quality, folder, "shortfall_quality").first())
 
-    concurrently(spark, [partial(model.write().overwrite().save, f"{folder}/shortfall_model"), report])
+    save = partial(model.write().overwrite().save, f"{folder}/shortfall_model")
+    concurrently(spark, [save, report])
     return scored
 
 
@@ -168,18 +172,20 @@ def _rank(train: DataFrame, trials: DataFrame, target: str, trees: int) -> list[
     ).fit(train.withColumn("features", array_to_vector(F.array(FOREST_FEATURES))))
 
     actual, copies = F.col(target), F.col(COPIES)
+    variation = F.sum(copies * actual**2) - F.sum(copies * actual) ** 2 / F.sum(copies)
     scores = (
         forest.transform(trials)
         .groupBy("scrambled")
         .agg(
             F.sum(copies * (actual - F.col("prediction")) ** 2).alias("error"),
-            (F.sum(copies * actual**2) - F.sum(copies * actual) ** 2 / F.sum(copies)).alias("spread"),
+            variation.alias("variation"),
             (F.min(actual) < F.max(actual)).alias("varies"),
         )
     )
     intact, *scrambled = sorted(scores.collect())
-    r_squared = 1 - intact["error"] / intact["spread"] if intact["varies"] else None
-    growth = [trial["error"] / intact["error"] - 1 if intact["error"] else 0.0 for trial in scrambled]
+    error = intact["error"]
+    r_squared = 1 - error / intact["variation"] if intact["varies"] else None
+    growth = [trial["error"] / error - 1 if error else 0.0 for trial in scrambled]
     ranked = sorted(zip(growth, forest.featureImportances.toArray(), FOREST_FEATURES), reverse=True)
     return [
         (target, feature, place, importance, split_share, r_squared)

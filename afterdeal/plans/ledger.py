@@ -57,7 +57,8 @@ def deal_blocks(portfolio: Portfolio, measures: Sequence[str] = MEASURES) -> Dat
         return sum_blocks(blocks, ["practice"], measures)
 
     lines, name_map = portfolio.named_lines(*measures), portfolio.name_map
-    by_practice, by_deal = HotKeys.find("practice", lines, name_map), HotKeys.find("deal_id", name_map)
+    by_practice = HotKeys.find("practice", lines, name_map)
+    by_deal = HotKeys.find("deal_id", name_map)
     owned = by_practice.reduce_and_join(lines, consolidate, owned_practices(portfolio))
     return by_deal.reduce(owned, lambda blocks: sum_blocks(blocks, DEAL, measures))
 

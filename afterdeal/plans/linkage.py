@@ -50,8 +50,8 @@ def key_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     portfolio = Portfolio.read(spark, data_dir)
 
     def count(entries: DataFrame, item: list[str], n_rows: str, n_items: str) -> DataFrame:
-        items = tally(entries.dropna(subset=item), "deal_id", *item)
-        return items.groupBy("deal_id").agg(F.sum(COPIES).alias(n_rows), F.count("*").alias(n_items))
+        items = tally(entries.dropna(subset=item), "deal_id", *item).groupBy("deal_id")
+        return items.agg(F.sum(COPIES).alias(n_rows), F.count("*").alias(n_items))
 
     names = count(portfolio.name_map, ["practice"], "n_name_rows", "n_practices")
     sheets = count(portfolio.sheet_map, SHEET_KEY, "n_sheet_rows", "n_sheets")

@@ -83,7 +83,7 @@ def shock_recovery(
 
     def against_base(month: Column) -> Column:
         ratio = amount_in(month) / F.col("base")[(month - shock) % 12]
-        return F.when(amount_in(month).isNotNull(), F.struct(ratio.alias("ratio"), month.alias("month")))
+        return F.when(ratio.isNotNull(), F.struct(ratio.alias("ratio"), month.alias("month")))
 
     def recovered(later: Column) -> Column:
         return (later["month"] > F.col("trough.month")) & (later["ratio"] >= 1)

@@ -142,7 +142,7 @@ def changed_totals(
 
 
 def apply_changes(totals: KeyedTable, changes: DataFrame) -> None:
-    """Merge a log of ``changed_totals``. It holds amounts, not increments, so it may be reapplied."""
+    """Merge a log of ``changed_totals``. It holds whole amounts, so it may be reapplied."""
     rows = changes.withColumnRenamed("new_amount", "amount")
     totals.merge(rows, deleted=F.col("change_type") == "delete")
 
@@ -176,9 +176,11 @@ def incremental_annual_refresh(
     A posting that only confirms a figure changes nothing.
     """
     portfolio, folder = Portfolio.read(spark, data_dir), output_folder(spark, output_dir)
-    blocks, owners = materialize(practice_blocks(portfolio)), materialize(owned_practices(portfolio))
+    blocks = materialize(practice_blocks(portfolio))
+    owners = materialize(owned_practices(portfolio))
     totals = annual_totals_table(spark, folder)
-    totals.replace(_annual_totals(HotKeys.find("practice", blocks, owners).join(blocks, owners)))
+    owned_blocks = HotKeys.find("practice", blocks, owners).join(blocks, owners)
+    totals.replace(_annual_totals(owned_blocks))
     changes = changed_totals(totals.read(), blocks, owners, portfolio.ledger_feed)
     changes = write_table(changes, folder, "deal_annual_changes")
     apply_changes(totals, changes)

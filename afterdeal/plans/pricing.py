@@ -38,7 +38,8 @@ def _correlation(x: Column, y: Column) -> Column:
         return _mean(a * b) - _mean(a) * _mean(b)
 
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return F.when(both_vary, F.try_divide(covariance(x, y), F.sqrt(covariance(x, x) * covariance(y, y))))
+    deviations = F.sqrt(covariance(x, x) * covariance(y, y))
+    return F.when(both_vary, F.try_divide(covariance(x, y), deviations))
 
 
 def driver_correlations(
@@ -99,7 +100,8 @@ def growth_by_multiple_band(
         _mean((F.col("diff_ebitda") > 0).cast("int")).alias("share_growing"),
     )
     medians = exact_median(banded, ["band"], "cagr_ebitda", "median_cagr")
-    return summary.join(medians, "band").select(*summary.columns[:-1], "median_cagr", "share_growing")
+    columns = [*summary.columns[:-1], "median_cagr", "share_growing"]
+    return summary.join(medians, "band").select(columns)
 
 
 def comparable_deals(spark: SparkSession, data_dir: str, peers: int = 5) -> DataFrame:

@@ -29,6 +29,10 @@ log = logging.getLogger(__name__)
 
 GROWTH_MODEL = Model(FEATURES, TARGETS)
 COEFFICIENTS = "target string, term string, coefficient double"
+RESIDUALS = (
+    "deal_id bigint, target string, actual double, fitted double, residual double, "
+    "leverage double, cooks_distance double"
+)
 
 PENALTIES = (0.0, 0.01, 0.1, 1.0, 10.0)
 SMALLEST_P_VALUE = 1e-8
@@ -118,8 +122,7 @@ def driver_residuals(
     matrix = read_matrix(spark, data_dir, cohort_before)
     equations = GROWTH_MODEL.equations(matrix)
     if not (equations and equations.supports_inference):
-        scores = "actual double, fitted double, residual double, leverage double"
-        return small_frame(spark, [], f"deal_id bigint, target string, {scores}, cooks_distance double")
+        return small_frame(spark, [], RESIDUALS)
 
     def score(target: str, coefficients: np.ndarray, variance: float) -> Column:
         fitted, leverage = GROWTH_MODEL.combine(coefficients), F.col("leverage")

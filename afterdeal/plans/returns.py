@@ -51,11 +51,11 @@ def payback_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     months = Window.partitionBy("vintage").orderBy("rel_month")
     n_open = F.sum("n_leaving").over(months.rowsBetween(0, Window.unboundedFollowing))
-    still_open = F.product(1 - F.col("n_paid_back") / F.col("n_open")).over(months)
+    share = 1 - F.product(1 - F.col("n_paid_back") / F.col("n_open")).over(months)
     return (
         exits.withColumn("n_open", n_open)
         .where(F.col("n_paid_back") > 0)
-        .select("vintage", "rel_month", "n_open", "n_paid_back", (1 - still_open).alias("paid_back_share"))
+        .select("vintage", "rel_month", "n_open", "n_paid_back", share.alias("paid_back_share"))
     )
 
 

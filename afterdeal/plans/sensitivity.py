@@ -60,7 +60,7 @@ def robust_driver_importance(
     progress = [(target, fit.iterations, fit.converged) for target, fit in fits.items()]
     for target, iterations, converged in progress:
         level = logging.INFO if converged else logging.WARNING
-        log.log(level, "Huber fit of %s: %d iterations, converged: %s", target, iterations, converged)
+        log.log(level, "Fit of %s: %d iterations, converged: %s", target, iterations, converged)
     report = small_frame(spark, progress, "target string, iterations int, converged boolean")
     write_export(report, output_dir, "robust_convergence")
     rows = [
@@ -115,7 +115,8 @@ def imputed_driver_importance(
     if versions and all(version.supports_inference for version in versions):
         estimates = np.array([version.solve() for version in versions])
         between = (1 + 1 / imputations) * estimates.var(axis=0, ddof=1)
-        variance = between + np.mean([version.standard_errors() ** 2 for version in versions], axis=0)
+        within = np.mean([version.standard_errors() ** 2 for version in versions], axis=0)
+        variance = between + within
         share = np.divide(between, variance, out=np.zeros_like(between), where=variance > 0)
         dof = _pooled_dof(share, imputations, versions[0].degrees_of_freedom)
         pooled = GROWTH_MODEL.labelled(estimates.mean(axis=0), np.sqrt(variance), dof, share)

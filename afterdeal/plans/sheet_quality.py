@@ -110,7 +110,7 @@ def refresh_crosswalk(
         .when(F.col("in_conflict"), "conflict")
         .otherwise("kept")
     )
-    existing = lookup(entries, known, SHEET_KEY).select(*SHEET_KEY, "deal_id", status.alias("status"))
-    new = known.where(F.col("in_conflict").isNull()).select(*SHEET_KEY, F.lit("new").alias("status"))
+    existing = lookup(entries, known, SHEET_KEY).withColumn("status", status)
+    new = known.where(F.col("in_conflict").isNull()).withColumn("status", F.lit("new"))
     refreshed = existing.unionByName(new, allowMissingColumns=True)
-    return write_export(refreshed, output_dir, "crosswalk")
+    return write_export(refreshed.select(*SHEET_KEY, "deal_id", "status"), output_dir, "crosswalk")

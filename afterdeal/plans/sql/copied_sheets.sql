@@ -1,6 +1,7 @@
 -- uses: extract_sheet_series
 WITH contents AS (
-    SELECT workbook, sheet, flatten(list([revenue, ebitda, expected_ebitda] ORDER BY rel_year)) AS figures
+    SELECT workbook, sheet,
+           flatten(list([revenue, ebitda, expected_ebitda] ORDER BY rel_year)) AS figures
     FROM extract_sheet_series
     GROUP BY ALL
     HAVING bool_or(revenue <> 0 OR ebitda <> 0 OR expected_ebitda <> 0)

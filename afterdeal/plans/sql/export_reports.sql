@@ -1,5 +1,6 @@
--- uses: acquisition_date_audit, sheet_metrics_wide, ebitda_variance, correlation_extract, model_matrix
-SELECT 'acquisition_dates' AS export_name, count(*) AS row_count, count(DISTINCT deal_id) AS deal_count
+-- uses: sheet_metrics_wide, ebitda_variance, correlation_extract, model_matrix
+SELECT 'acquisition_dates' AS export_name,
+       count(*) AS row_count, count(DISTINCT deal_id) AS deal_count
 FROM acquisition_date_audit
 UNION ALL
 SELECT 'sheet_' || measure, count(deal_id), count(DISTINCT deal_id)

@@ -1,6 +1,7 @@
 -- uses: monthly_ledger
 WITH steps AS (
-    SELECT *, lead(month_start) OVER (PARTITION BY practice, measure ORDER BY month_start) AS resumed
+    SELECT *,
+           lead(month_start) OVER (PARTITION BY practice, measure ORDER BY month_start) AS resumed
     FROM monthly_ledger
 )
 SELECT practice, measure,

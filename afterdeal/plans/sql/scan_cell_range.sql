@@ -4,7 +4,8 @@ WITH titled AS (
     FROM (SELECT *, unnest([1, 2, 3, 4]) AS col_idx FROM select_practice_sheets)
     LEFT JOIN (SELECT * FROM cells WHERE row_idx = 7) USING (workbook, sheet, col_idx)
 ), counted AS (
-    SELECT *, row_number() OVER (PARTITION BY workbook, sheet, title ORDER BY col_idx) - 1 AS repeats
+    SELECT *,
+           row_number() OVER (PARTITION BY workbook, sheet, title ORDER BY col_idx) - 1 AS repeats
     FROM titled
 )
 SELECT workbook, sheet, row_idx - 8 AS row_no, col_idx,

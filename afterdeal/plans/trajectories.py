@@ -56,18 +56,19 @@ def trajectory_clusters(
     points = materialize(shapes.select("deal_id", "mean_level", "point"))
     clustered = cluster_points(points, SHAPE_QUARTERS, clusters)
 
-    groups = clustered.groupBy("cluster", "centre").agg(F.min("deal_id").alias("first"), F.count("*"))
+    groups = clustered.groupBy("cluster", "centre").agg(
+        F.min("deal_id").alias("first_deal"), F.count("*").alias("n_deals")
+    )
     numbered = [
-        (cluster, number, size, centre)
-        for number, (cluster, centre, _, size) in enumerate(
-            sorted(groups.collect(), key=lambda group: group["first"]), start=1
-        )
+        (group["cluster"], number, group["n_deals"], group["centre"])
+        for number, group in enumerate(groups.orderBy("first_deal").take(clusters), start=1)
     ]
     profile = small_frame(
         spark, numbered, "cluster int, cluster_no int, n_deals bigint, mean_shape array<double>"
     )
     write_table(profile.drop("cluster"), output_dir, "cluster_shapes")
-    return clustered.join(profile, "cluster").select("deal_id", "mean_level", "cluster_no", "distance")
+    deals = clustered.join(F.broadcast(profile), "cluster")
+    return deals.select("deal_id", "mean_level", "cluster_no", "distance")
 
 
 def revenue_forecast(
@@ -114,7 +115,8 @@ def revenue_forecast(
         F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("forecast_error"),
         F.avg(F.abs(F.col("last_year") - F.col("actual"))).alias("last_year_error"),
     )
-    log.info("Mean absolute errors: %s", write_export(backtest, output_dir, "forecast_backtest").first())
+    backtest = write_export(backtest, output_dir, "forecast_backtest")
+    log.info("Mean absolute errors: %s", backtest.first())
     return forecasts
 
 

@@ -23,6 +23,7 @@ from afterdeal.workspace import make_folder, materialize, qualified_path, small_
 Batches = Iterator[pa.RecordBatch]
 
 _LISTING = "file_path string, size_bytes bigint"
+_CONTENT = "file_path string, file_bytes binary"
 
 # A delivery is usually a folder of folders, which one pass then lists completely.
 _LEVELS_PER_PASS = 2
@@ -42,8 +43,12 @@ class FileSet:
     @classmethod
     def in_table(cls, archive: DataFrame) -> "FileSet":
         """The files held in a table of ``file_path`` and ``file_bytes``."""
+
+        def read(which: Column) -> DataFrame:
+            return spread(archive.where(which), "file_path")
+
         size = F.length("file_bytes").cast("bigint").alias("size_bytes")
-        return cls(archive.select("file_path", size), lambda which: spread(archive.where(which), "file_path"))
+        return cls(archive.select("file_path", size), read)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "FileSet":
@@ -60,7 +65,7 @@ class FileSet:
 
         def read(which: Column) -> DataFrame:
             paths = spread(listing.where(which))
-            return paths.mapInArrow(partial(_read_files, root), "file_path string, file_bytes binary")
+            return paths.mapInArrow(partial(_read_files, root), _CONTENT)
 
         return cls(listing, read)
 
@@ -69,7 +74,8 @@ def unpack_files(archive: DataFrame, folder: str) -> int:
     """Write a table of ``file_path`` and ``file_bytes`` out below ``folder``; count the files."""
     make_folder(archive.sparkSession, folder)
     root = qualified_path(archive.sparkSession, folder)
-    return spread(archive, "file_path").mapInArrow(partial(_write_files, root), "file_path string").count()
+    files = spread(archive, "file_path")
+    return files.mapInArrow(partial(_write_files, root), "file_path string").count()
 
 
 def _connect(root: str) -> fs.FileSystem:

@@ -71,7 +71,8 @@ class Workbooks:
             required = (F.when(has_name(file), name) for name, (file, _) in items.items())
             return F.array_except(F.array_compact(F.array(*required)), "found")
 
-        texts = self.cells.where(sheet.isin([r.sheet for r in requirements]) & F.isnotnull("text_value"))
+        on_required_sheet = sheet.isin([r.sheet for r in requirements])
+        texts = self.cells.where(on_required_sheet & F.isnotnull("text_value"))
         status = F.when(F.size(lacking(sheets)) > 0, "missing_sheet").otherwise("missing_header")
         incomplete = (
             found(self.sheets, sheets)

@@ -98,6 +98,7 @@ def cells_of(parts: DataFrame) -> DataFrame:
     day = F.when((kind == "n") & F.get("shows_date", "style"), _serial_date(number)).when(
         kind == "d", stored.try_cast("date")
     )
+    is_plain_number = F.isnull("date_value") & (F.abs(number) < float("inf"))
     return (
         parts.withColumn("shows_date", F.transform("formats", _is_date_format))
         .select("workbook", "sheet", "from_1904", "shows_date", F.inline("cells"))
@@ -107,7 +108,7 @@ def cells_of(parts: DataFrame) -> DataFrame:
             "sheet",
             "row_idx",
             "col_idx",
-            F.when(F.isnull("date_value") & (F.abs(number) < float("inf")), number).alias("num_value"),
+            F.when(is_plain_number, number).alias("num_value"),
             F.when(kind.isin("s", "str", "inlineStr"), stored).alias("text_value"),
             "date_value",
         )
@@ -157,9 +158,10 @@ def _parts(path: str, content: bytes) -> Iterator[dict]:
     styles = xml(members.get("styles"))
     codes = {f.get("numFmtId"): f.get("formatCode") for f in styles.iterfind("{*}numFmts/*")}
     format_ids = [style.get("numFmtId", "0") for style in styles.iterfind("{*}cellXfs/*")]
+    date_systems = {settings.get("date1904") for settings in book.iterfind("{*}workbookPr")}
     shared = {
         "workbook": path,
-        "from_1904": any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr")),
+        "from_1904": not date_systems.isdisjoint({"1", "true"}),
         "formats": [(int(format_id), codes.get(format_id)) for format_id in format_ids],
     }
     tabs = book.findall("{*}sheets/{*}sheet")

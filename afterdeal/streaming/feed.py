@@ -13,13 +13,12 @@ from afterdeal.plans.postings import BOOKING_ORDER, posting_fault, valid_posting
 from afterdeal.sources.keyed_table import KeyedTable
 from afterdeal.streaming.runtime import (
     append_batch,
-    computed,
     feed_stream,
     first_arrivals,
     read_appended,
     run_stream,
 )
-from afterdeal.workspace import output_folder
+from afterdeal.workspace import materialize, output_folder
 
 INTAKE_SCHEMA = (
     "posting_id bigint, practice string, measure string, month_start date, amount double, "
@@ -74,9 +73,9 @@ def stream_feed_intake(
 
     def route(batch: DataFrame, batch_id: int) -> None:
         is_accepted = F.col("status").isin("figure", "withdrawal")
-        with computed(batch):
-            append_batch(batch.where(is_accepted), accepted_dir, batch_id)
-            append_batch(batch.where(~is_accepted), quarantine_dir, batch_id)
+        batch = materialize(batch)
+        append_batch(batch.where(is_accepted), accepted_dir, batch_id)
+        append_batch(batch.where(~is_accepted), quarantine_dir, batch_id)
 
     run_stream(first_arrivals(postings, ["posting_id"]), route, folder, "feed_intake", interval)
     accepted = read_appended(spark, accepted_dir, INTAKE_SCHEMA)

@@ -7,7 +7,6 @@ is repeated replaces itself.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -85,20 +84,6 @@ def run_stream(
         query.stop()
 
 
-@contextmanager
-def computed(batch: DataFrame) -> Iterator[DataFrame]:
-    """Hold a batch that is read several times, or joined.
-
-    A stream saves its state only if the whole batch is computed, and Spark skips one side
-    of a join when the other turns out to be empty.
-    """
-    try:
-        batch.persist().count()
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 def append_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     """Add a batch to a Parquet table, as a partition of its own."""
     rows.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")

@@ -17,7 +17,7 @@ from afterdeal.plans.postings import BLOCK_KEY, latest_by_month, valid_postings
 from afterdeal.plans.sheets import by_year, mapped_sheets
 from afterdeal.sources.keyed_table import KeyedTable
 from afterdeal.sources.portfolio import Portfolio
-from afterdeal.streaming.runtime import computed, feed_stream, run_stream
+from afterdeal.streaming.runtime import feed_stream, run_stream
 from afterdeal.workspace import materialize, output_folder
 
 _DEAL_YEAR = ["deal_id", "rel_year"]
@@ -27,7 +27,9 @@ def practice_totals_table(
     spark: SparkSession, output_dir: str, name: str = "practice_annual_totals"
 ) -> KeyedTable:
     """The table that ``stream_annual_rollup`` keeps."""
-    schema = "practice string, deal_id bigint, measure string, rel_year int, amount double, n_months int"
+    schema = (
+        "practice string, deal_id bigint, measure string, rel_year int, amount double, n_months int"
+    )
     keys = ["practice", "deal_id", "measure", "rel_year"]
     return KeyedTable(spark, f"{output_dir}/{name}", schema, keys)
 
@@ -63,9 +65,9 @@ def _merge_totals(table: KeyedTable, owners: DataFrame, spans: DataFrame, batch_
         "amount": array_total(months),
         "n_months": array_count(months),
     }
-    with computed(spans):
-        totals = owners.join(spans, "practice").withColumns(total)
-        table.merge(totals, batch_id, deleted=F.col("n_months") == 0)
+    # The stream saves its state only if the batch is computed, which a join may never do.
+    totals = owners.join(materialize(spans), "practice").withColumns(total)
+    table.merge(totals, batch_id, deleted=F.col("n_months") == 0)
 
 
 def stream_annual_rollup(
@@ -100,7 +102,8 @@ def stream_shortfall_alerts(
     is retracted if a restatement closes the gap or a withdrawal reopens the year.
     """
     portfolio, folder = Portfolio.read(spark, data_dir), output_folder(spark, output_dir)
-    totals, alerts = practice_totals_table(spark, folder, "ebitda_totals"), alerts_table(spark, folder)
+    totals = practice_totals_table(spark, folder, "ebitda_totals")
+    alerts = alerts_table(spark, folder)
     owners = materialize(owned_practices(portfolio))
     plans = materialize(
         by_year(mapped_sheets(portfolio))

@@ -17,7 +17,9 @@ _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 DEAL_HEADERS = [field.header for field in DEAL_MASTER.fields.values()]
-BLOCKS = {3: ("REVENUE", "revenue"), 154: ("GROSS PROFIT", "gross_profit"), 306: ("EBITDA", "ebitda")}
+BLOCKS = {
+    3: ("REVENUE", "revenue"), 154: ("GROSS PROFIT", "gross_profit"), 306: ("EBITDA", "ebitda")
+}
 
 
 def xlsx(sheets: dict, states=None, strings="", formats=(0, 14), from_1904=False) -> bytes:
@@ -113,14 +115,18 @@ class PlainDelivery:
             return minidom.parseString(archive.read(member)).getElementsByTagName(tag)
 
         def text(node, tag: str) -> str:
-            return "".join(t.firstChild.data for t in node.getElementsByTagName(tag) if t.firstChild)
+            return "".join(
+                t.firstChild.data for t in node.getElementsByTagName(tag) if t.firstChild
+            )
 
         def attributes(member: str, tag: str, key: str, value: str) -> dict:
             return {node.getAttribute(key): node.getAttribute(value) for node in tags(member, tag)}
 
         targets = attributes("xl/_rels/workbook.xml.rels", "Relationship", "Id", "Target")
         codes = attributes("xl/styles.xml", "numFmt", "numFmtId", "formatCode")
-        formats = [s.getAttribute("numFmtId") for s in tags("xl/styles.xml", "cellXfs")[0].childNodes]
+        formats = [
+            s.getAttribute("numFmtId") for s in tags("xl/styles.xml", "cellXfs")[0].childNodes
+        ]
         strings = [text(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
         from_1904 = tags("xl/workbook.xml", "workbookPr")[0].getAttribute("date1904") == "1"
         columns = {_letters(column): column for column in range(702)}
@@ -168,7 +174,11 @@ class PlainDelivery:
             places = {grid.get((3, column)): column for column in reversed(columns)}
             if set(kinds) <= set(places):
                 found += [
-                    (path, row, *(_only(kind, grid.get((row, places[h]))) for h, kind in kinds.items()))
+                    (
+                        path,
+                        row,
+                        *(_only(kind, grid.get((row, places[h]))) for h, kind in kinds.items()),
+                    )
                     for row in rows
                 ]
         return found
@@ -188,12 +198,18 @@ class PlainDelivery:
                         and isinstance(grid.get((top, column)), date)
                     ]
                     reported = _only(date, grid.get((row, 2))) if measure == "revenue" else None
-                    found.append((path, row, measure, _only(str, grid.get((row, 1))), reported, figures))
+                    found.append(
+                        (path, row, measure, _only(str, grid.get((row, 1))), reported, figures)
+                    )
         return found
 
     def crosswalk(self) -> list[tuple]:
         return [
-            (path.replace("crosswalk.csv", "summaries.xlsx"), row["Name"] or None, int(float(number)))
+            (
+                path.replace("crosswalk.csv", "summaries.xlsx"),
+                row["Name"] or None,
+                int(float(number)),
+            )
             for path, content in self.files.items()
             if path.endswith("/crosswalk.csv")
             for row in csv.DictReader(io.StringIO(content.decode("utf-8-sig"), newline=""))
@@ -202,7 +218,11 @@ class PlainDelivery:
 
     def _sheets_called(self, file: str, sheet: str) -> list[tuple]:
         grids = self.grids.items()
-        return [(path, grid) for (path, name), grid in grids if path.endswith(f"/{file}") and name == sheet]
+        return [
+            (path, grid)
+            for (path, name), grid in grids
+            if path.endswith(f"/{file}") and name == sheet
+        ]
 
 
 def _only(kind: type, value):

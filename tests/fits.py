@@ -24,7 +24,9 @@ def least_squares(matrix: pd.DataFrame, target: str) -> np.ndarray:
 def coefficients(matrix: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(
         [
-            pd.DataFrame({"target": target, "term": TERMS, "coefficient": least_squares(matrix, target)})
+            pd.DataFrame(
+                {"target": target, "term": TERMS, "coefficient": least_squares(matrix, target)}
+            )
             for target in TARGETS
         ],
         ignore_index=True,

@@ -150,7 +150,9 @@ def _awkward_lines(rng: random.Random, practices: list, measure: str) -> list[di
         length = rng.choices([len(MONTHS) - start, 50, 7, 0], [12, 2, 1, 1])[0]
         amounts = [_or_null(rng, _money(rng, level), 0.01) for _ in range(length)]
         reported = {"reported_date": _or_null(rng, rng.choice(MONTHS[:70]), 0.1)}
-        whole = line(practice, MONTHS[start], amounts, rng.choice(["big", "big", "small"]), **reported)
+        whole = line(
+            practice, MONTHS[start], amounts, rng.choice(["big", "big", "small"]), **reported
+        )
         continued = [
             line(practice, MONTHS[start], amounts[:20], "big", **reported),
             line(practice, MONTHS[start + 18], amounts[18:], "other", **reported),
@@ -184,7 +186,9 @@ def _awkward_grid(rng: random.Random) -> dict:
     top = rng.choices([8, 10, 5], [20, 1, 1])[0]
     grid = {(4, 5): rng.choice([(_money(rng, 5000),)] * 5 + [(None, "tbc"), (0.0,)])}
     for column in range(1, 5):
-        grid[top - 1, column] = rng.choice([(None, "EBITDA"), (None, "Unnamed: 2"), (None, ""), (1.0,)])
+        grid[top - 1, column] = rng.choice(
+            [(None, "EBITDA"), (None, "Unnamed: 2"), (None, ""), (1.0,)]
+        )
     for year in range(rng.choices([5, 2, 0], [30, 1, 1])[0]):
         grid[top + year, 1] = grid[top + year + 20, 1] = (None, f"Year {year + 1}")
         for column, level in enumerate([7000, 1400, 1500], start=2):
@@ -194,7 +198,12 @@ def _awkward_grid(rng: random.Random) -> dict:
 
 
 def _awkward_feed(rng: random.Random, practices: list) -> list[tuple]:
-    figures = [(name, month, measure) for name in practices for month in MONTHS[50:76] for measure in MEASURES]
+    figures = [
+        (name, month, measure)
+        for name in practices
+        for month in MONTHS[50:76]
+        for measure in MEASURES
+    ]
     figures += rng.sample(figures, 300) + [figures[0]] * 1000
     feed = []
     for posting_id, (practice, month, measure) in enumerate(rng.sample(figures, len(figures)), -5):

@@ -50,7 +50,9 @@ def test_a_month_number_leads_back_to_its_month(spark, days):
 
 def test_compound_growth_and_changes_of_sign(spark):
     def rates(years, on_sign_change):
-        ends = [(100.0, 121.0), (-100.0, -400.0), (100.0, -800.0), (0.0, 5.0), (5.0, 0.0), (None, 5.0)]
+        ends = [
+            (100.0, 121.0), (-100.0, -400.0), (100.0, -800.0), (0.0, 5.0), (5.0, 0.0), (None, 5.0)
+        ]
         rate = finance.cagr(F.col(A), F.col(B), years, on_sign_change)
         return evaluate(spark, rate, ends, "a double, b double")
 
@@ -71,7 +73,9 @@ def test_a_shortfall_is_positive_and_a_zero_plan_has_no_percentage(spark):
 
 def test_only_plain_numbers_are_parsed(spark):
     numbers = {" 12.5 ": 12.5, "+.5": 0.5, "7.": 7.0, "-1E+2": -100.0, "1e-999": 0.0}
-    others = ["1,234", "(560)", "NaN", "Infinity", "1e999", "5d", "0x10", ".", "", "\t1", "1\n", "1e"]
+    others = [
+        "1,234", "(560)", "NaN", "Infinity", "1e999", "5d", "0x10", ".", "", "\t1", "1\n", "1e"
+    ]
     parsed = evaluate(spark, text.parse_number(F.col(A)), [*numbers, *others], "a string")
     assert parsed == [*numbers.values()] + [None] * len(others)
 
@@ -80,7 +84,9 @@ def test_only_plain_numbers_are_parsed(spark):
 @given(st.lists(st.lists(st.integers(-99, 99).map(float), min_size=1), min_size=1))
 def test_array_summaries(spark, lists):
     padded = F.array_append(A, F.lit(None).cast("double"))
-    summary = F.array(arrays.array_total(padded), arrays.array_count(padded), arrays.array_median(F.col(A)))
+    summary = F.array(
+        arrays.array_total(padded), arrays.array_count(padded), arrays.array_median(F.col(A))
+    )
     expected = [[sum(values), len(values), np.median(values)] for values in lists]
     assert evaluate(spark, summary, lists, "a array<double>") == expected
 

@@ -80,7 +80,8 @@ def test_number_formats_decide_what_is_a_date(spark):
     numbers = [0, 18, "General", '0.0" years"', "#,##0;[Red]\\-0", "0\\m", "0_m"]
     cells = "".join(f'<c s="{i}"><v>43831.9</v></c>' for i in range(len(dates + numbers)))
     book = xlsx({"S": f"<row>{cells}</row>"}, formats=dates + numbers)
-    expected = [(None, None, date(2020, 1, 1))] * len(dates) + [(43831.9, None, None)] * len(numbers)
+    expected = [(None, None, date(2020, 1, 1))] * len(dates)
+    expected += [(43831.9, None, None)] * len(numbers)
     assert values(parse(spark, book)) == expected
 
 
@@ -119,9 +120,9 @@ def test_every_file_of_a_folder_tree_counts(spark, tmp_path):
     book = xlsx({"A & <B>": {}, " x ": {}}, states={" x ": "veryHidden"})
     paths = [".old/_a.xlsx", "a/b/c/50% [x]: {y}*.xlsx", "top.xlsx", "\N{TOOTH} +/a#?.xlsx"]
     files = dict.fromkeys([*paths, "a/UPPER.XLSX"], book) | {"a/empty.xlsx": b""}
-    assert run(intake.ingest_workbook_sheets, spark, tmp_path, files) == [
-        (path, *sheet) for path in paths for sheet in [(0, "A & <B>", "visible"), (1, " x ", "veryHidden")]
-    ]
+    sheets = [(0, "A & <B>", "visible"), (1, " x ", "veryHidden")]
+    listed = run(intake.ingest_workbook_sheets, spark, tmp_path, files)
+    assert listed == [(path, *sheet) for path in paths for sheet in sheets]
     rejected = stored(spark, tmp_path, "rejected_files", "file_path", "status")
     assert rejected == [("a/empty.xlsx", "unreadable")]
 
@@ -137,7 +138,9 @@ def test_loading_a_workbook_again_replaces_its_cells_and_no_others(spark, tmp_pa
         for path, content in files.items():
             (tmp_path / name / path).write_bytes(content)
         cells = intake.ingest_workbook_cells(spark, "", out, str(tmp_path / name))
-    assert [row[:5] for row in tuples(cells)] == [("a.xlsx", "S", 0, 0, 3), ("b.xlsx", "S", 5, 5, 1)]
+    assert [row[:5] for row in tuples(cells)] == [
+        ("a.xlsx", "S", 0, 0, 3), ("b.xlsx", "S", 5, 5, 1)
+    ]
     assert tuples(Portfolio.read(spark, out).cells) == tuples(cells)
 
 
@@ -150,7 +153,9 @@ def test_unpacking_never_writes_outside_its_folder(spark, tmp_path):
 
 def test_deal_master_takes_only_its_range_and_the_right_kinds(spark, tmp_path):
     body = {(row, 5): 100 for row in (4, 5, 165, 166)} | {(6, 5): 0, (7, 5): "100", (8, 2): 9}
-    body |= {(5, 2): 7, (5, 3): "Elm", (5, 4): date(2015, 1, 2), (3, 20): "Acquisition #", (5, 20): 8}
+    body |= {
+        (5, 2): 7, (5, 3): "Elm", (5, 4): date(2015, 1, 2), (3, 20): "Acquisition #", (5, 20): 8
+    }
     body |= {(6, 2): 7.5, (6, 3): 1, (6, 4): 42000, (165, 2): 2.0**63}
     lacking = {place: text for place, text in MASTER_HEADERS.items() if text != "Deal date"}
     files = {
@@ -165,7 +170,9 @@ def test_deal_master_takes_only_its_range_and_the_right_kinds(spark, tmp_path):
         ("a/register.xlsx", 165, None, None, None, 100.0),
     ]
     header, sheet = stored(spark, tmp_path, "rejected_files", "file_path", "status", "detail")
-    assert header == ("b/register.xlsx", "missing_header", "lacks header 'Deal date' on 'Deal master'")
+    assert header == (
+        "b/register.xlsx", "missing_header", "lacks header 'Deal date' on 'Deal master'"
+    )
     assert sheet[:2] == ("c/register.xlsx", "missing_sheet")
 
 
@@ -178,8 +185,12 @@ def test_name_map_needs_only_its_own_sheet(spark, tmp_path):
 
 def test_monthly_blocks_take_numbers_under_dates(spark, tmp_path):
     day = date(2015, 6, 30)
-    grid = BLOCK_LABELS | {(3, 3): day, (3, 4): day, (3, 5): "Total", (306, 154): day, (306, 155): day}
-    grid |= {(4, 1): "Elm", (4, 2): day, (4, 3): 9, (4, 4): 0, (4, 5): 9, (5, 4): "n/a", (145, 4): 9}
+    grid = BLOCK_LABELS | {
+        (3, 3): day, (3, 4): day, (3, 5): "Total", (306, 154): day, (306, 155): day
+    }
+    grid |= {
+        (4, 1): "Elm", (4, 2): day, (4, 3): 9, (4, 4): 0, (4, 5): 9, (5, 4): "n/a", (145, 4): 9
+    }
     grid |= {(447, 1): 5, (447, 2): day, (447, 154): -3, (447, 155): 9}
     files = {
         "a/summaries.xlsx": xlsx({"Monthly data": grid}),
@@ -192,7 +203,8 @@ def test_monthly_blocks_take_numbers_under_dates(spark, tmp_path):
 
 
 def test_crosswalks_are_read_by_header_and_bad_records_quarantined(spark, tmp_path):
-    valid = '12.0,"x,\r\n""y""", Elm \r\n\r\n007,,\r\n,,Ash\r\n5\r\n5\r\n9223372036854775807,,"a\nb"\r\n'
+    valid = '12.0,"x,\r\n""y""", Elm \r\n\r\n007,,\r\n,,Ash\r\n5\r\n5\r\n'
+    valid += '9223372036854775807,,"a\nb"\r\n'
     invalid = ["-1", "12.", "12.5", "1e3", "3 ", "9223372036854775808", "tbc"]
     text = "Deal ID,Comment,Name\r\n" + valid + "".join(f"{number},,Oak\r\n" for number in invalid)
     files = {
@@ -204,7 +216,8 @@ def test_crosswalks_are_read_by_header_and_bad_records_quarantined(spark, tmp_pa
         ("a/summaries.xlsx", *entry)
         for entry in [(None, 5), (None, 5), (None, 7), (" Elm ", 12), ("a\nb", 2**63 - 1)]
     ]
-    assert stored(spark, tmp_path, "rejected_records", "id_text") == [(number,) for number in invalid]
+    quarantined = stored(spark, tmp_path, "rejected_records", "id_text")
+    assert quarantined == [(number,) for number in invalid]
     assert stored(spark, tmp_path, "rejected_files", "file_path", "status") == [
         ("b/crosswalk.csv", "missing_header"),
         ("c/crosswalk.csv", "unreadable"),

@@ -31,7 +31,9 @@ def test_classifier_ranks_unseen_deals_and_can_be_loaded_again(spark, sample_dir
 
     model = PipelineModel.load(str(tmp_path / "shortfall_model"))
     again = learning.score_deals(model, deal_dimension(spark, sample_dir))
-    assert_same_rows(again.select("deal_id", "miss_probability"), scored[["deal_id", "miss_probability"]])
+    assert_same_rows(
+        again.select("deal_id", "miss_probability"), scored[["deal_id", "miss_probability"]]
+    )
 
 
 def test_classifier_learns_nothing_from_test_deals(spark, tmp_path):

@@ -34,7 +34,9 @@ def lopsided(scattered):
     """2,000 numbered rows, three quarters of which have the key 0."""
     number = F.col("id")
     key = F.when(number % 4 == 0, number % 97).otherwise(0)
-    return scattered.range(2000).select("id", key.alias("key"), (number * 7919 % 101).alias("value"))
+    return scattered.range(2000).select(
+        "id", key.alias("key"), (number * 7919 % 101).alias("value")
+    )
 
 
 def largest_task_share(frame) -> float:
@@ -44,7 +46,9 @@ def largest_task_share(frame) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_joining_tallies_equals_joining_rows(scattered, how):
-    left = scattered.createDataFrame([(1, "a")] * 3 + [(1, "b"), (2, "c"), (None, "d")], "k int, x string")
+    left = scattered.createDataFrame(
+        [(1, "a")] * 3 + [(1, "b"), (2, "c"), (None, "d")], "k int, x string"
+    )
     right = scattered.createDataFrame([(1, "y")] * 2 + [(1, None), (None, "z")], "k int, y string")
     joined = join_tallies(tally(left, "k", "x"), tally(right, "k", "y"), "k", how)
     assert tuples(expand(joined)) == tuples(left.join(right, "k", how))
@@ -104,10 +108,14 @@ def test_split_window_equals_an_ordinary_one(lopsided):
 
 def test_exact_median_counts_copies_and_skips_nulls(scattered):
     rng = random.Random(0)
-    rows = [(min(rng.randrange(90), 60), rng.randrange(40) / 2, rng.randint(1, 3)) for _ in range(300)]
+    rows = [
+        (min(rng.randrange(90), 60), rng.randrange(40) / 2, rng.randint(1, 3)) for _ in range(300)
+    ]
     nulls = [(60, None, 500), (99, None, 1)]
     tallied = scattered.createDataFrame(rows + nulls, "key int, value double, copies long")
-    plain = pd.DataFrame([row[:2] for row in rows for _ in range(row[2])], columns=["key", "median"])
+    plain = pd.DataFrame(
+        [row[:2] for row in rows for _ in range(row[2])], columns=["key", "median"]
+    )
     expected = plain.groupby("key", as_index=False).median()
     assert_same_rows(exact_median(tallied, ["key"], "value", "median"), expected)
 
@@ -132,7 +140,9 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(scattered):
     edges = list(zip(chain, chain[1:])) + [(5000, node) for node in range(1000, 1200)]
     edges += [(9001, 9000), (9000, 9001), (9500, 9500)]
     roots = connected_components(scattered.createDataFrame(edges, "node long, other long"))
-    expected = dict.fromkeys(range(-149, 150), -150) | dict.fromkeys([*range(1001, 1200), 5000], 1000)
+    expected = dict.fromkeys(range(-149, 150), -150) | dict.fromkeys(
+        [*range(1001, 1200), 5000], 1000
+    )
     assert tuples(roots) == [*expected.items(), (9001, 9000)]
 
 
@@ -148,10 +158,14 @@ def nearest_by_brute_force(ids: np.ndarray, points: np.ndarray, k: int) -> pd.Da
 @pytest.mark.parametrize("size", [2, 4, 4000])
 def test_nearest_neighbours_are_exact_despite_ties_and_equal_points(scattered, size):
     rng = np.random.default_rng(size)
-    points = np.column_stack([rng.integers(0, 30, (size, 2)), np.round(rng.lognormal(size=size), 1)])
+    points = np.column_stack(
+        [rng.integers(0, 30, (size, 2)), np.round(rng.lognormal(size=size), 1)]
+    )
     points[: size // 3] = points[-1]
     ids = rng.permutation(size) - 5
-    rows = scattered.createDataFrame(zip(ids.tolist(), points.tolist()), "id long, point array<double>")
+    rows = scattered.createDataFrame(
+        zip(ids.tolist(), points.tolist()), "id long, point array<double>"
+    )
     assert_same_rows(nearest_neighbours(rows, 5), nearest_by_brute_force(ids, points, 5))
 
 
@@ -161,7 +175,9 @@ def test_comparable_deals(spark, sample_dir):
     scores = ((terms - terms.mean()) / terms.std(ddof=0)).to_numpy()
     expected = nearest_by_brute_force(deals["deal_id"].to_numpy(), scores, 5)
     expected["peer_multiple"] = expected["peer_id"].map(deals.set_index("deal_id")["multiple_paid"])
-    assert_same_rows(comparable_deals(spark, sample_dir), expected.rename(columns={"id": "deal_id"}))
+    assert_same_rows(
+        comparable_deals(spark, sample_dir), expected.rename(columns={"id": "deal_id"})
+    )
 
 
 def edit_distance(a: str, b: str) -> int:

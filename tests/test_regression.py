@@ -107,12 +107,15 @@ def test_each_horizon_has_its_own_cohort_and_scale(spark, awkward_dir):
     sheets = sheets.assign(margin=sheets.ebitda / sheets.revenue).drop(columns="expected_ebitda")
     fits = []
     for horizon in range(2, 6):
-        early, late = (sheets[sheets.rel_year == y].drop(columns="rel_year") for y in (0, horizon - 1))
+        early, late = (
+            sheets[sheets.rel_year == y].drop(columns="rel_year") for y in (0, horizon - 1)
+        )
         pairs = early.merge(late, on=["workbook", "sheet", "deal_id"], suffixes=("_1y", "_later"))
         pairs = pairs.merge(master[["deal_id"]])
+        ratio = pairs.ebitda_later / pairs.ebitda_1y
         pairs = pairs.drop(columns=["workbook", "sheet"]).assign(
             diff_ebitda=pairs.ebitda_later - pairs.ebitda_1y,
-            cagr_ebitda=np.real((pairs.ebitda_later / pairs.ebitda_1y + 0j) ** (1 / (horizon - 1))) - 1,
+            cagr_ebitda=np.real((ratio + 0j) ** (1 / (horizon - 1))) - 1,
         )
         mature = audit[pd.to_datetime(audit.deal_date) < f"{2020 - horizon}-03-01"].deal_id
         cohort = master.loc[master.deal_id.isin(mature), ["deal_id", *DEAL_ATTRIBUTES]]
@@ -136,6 +139,8 @@ def test_cross_validation(spark, awkward_dir):
                 predicted[held_out] = x[held_out] @ np.linalg.lstsq(*stacked)[0]
             errors[penalty] = np.sqrt(np.mean((y - predicted) ** 2))
         best = min(errors, key=errors.get)
-        expected += [(target, penalty, len(y), rmse, penalty == best) for penalty, rmse in errors.items()]
+        expected += [
+            (target, penalty, len(y), rmse, penalty == best) for penalty, rmse in errors.items()
+        ]
     result = regression.driver_cross_validation(spark, awkward_dir)
     assert_same_rows(result, pd.DataFrame(expected, columns=result.columns))

@@ -49,17 +49,23 @@ def test_variance_shows_sheet_figures_for_years_ended_strictly_before_the_cutoff
 
 def test_growth_compares_year_three_with_year_one(spark, two_deals):
     (row,) = tuples(growth.growth_metrics(spark, two_deals))
-    assert row == pytest.approx(("book", "Elm sheet", 1, 20, 200, 45, 250, 0.1, 0.18, 50, 0.08, 0.5, 25, 6))
+    assert row == pytest.approx(
+        ("book", "Elm sheet", 1, 20, 200, 45, 250, 0.1, 0.18, 50, 0.08, 0.5, 25, 6)
+    )
 
 
 def test_exports_keep_every_value(spark, tmp_path):
     numbers = [None, 0.1 + 0.2, -1e-300, 1.7e308]
     rows = [(name, number, None) for name in [*HARD_NAMES, None, '""', "\t"] for number in numbers]
-    frame = spark.createDataFrame([*rows, ("x", 1.0, date(1500, 2, 28))], "a string, b double, c date")
+    frame = spark.createDataFrame(
+        [*rows, ("x", 1.0, date(1500, 2, 28))], "a string, b double, c date"
+    )
     assert tuples(write_export(frame, str(tmp_path), "hard")) == tuples(frame)
 
 
-def test_the_nine_exports_hold_their_reports_and_replace_earlier_ones(scattered, awkward_dir, tmp_path):
+def test_the_nine_exports_hold_their_reports_and_replace_earlier_ones(
+    scattered, awkward_dir, tmp_path
+):
     # What a run with other cutoffs might have left behind when it was stopped.
     for leftover in ("ebitda_variance/_temporary/0/part-1.csv", "growth_metrics/part-9.csv"):
         (tmp_path / leftover).parent.mkdir(parents=True)
@@ -67,11 +73,15 @@ def test_the_nine_exports_hold_their_reports_and_replace_earlier_ones(scattered,
     portfolio = Portfolio.read(scattered, awkward_dir)
     exports = reports.write_reports(portfolio, str(tmp_path)).exports
 
-    wide, fit = defined("sheet_metrics_wide", awkward_dir).to_pandas(), coefficients(matrix_of(awkward_dir))
+    wide = defined("sheet_metrics_wide", awkward_dir).to_pandas()
+    fit = coefficients(matrix_of(awkward_dir))
     expected = {
         "acquisition_dates": defined("acquisition_date_audit", awkward_dir),
         **{f"sheet_{measure}": rows for measure, rows in wide.groupby("measure")},
-        **{n: defined(n, awkward_dir) for n in ("ebitda_variance", "growth_metrics", "correlation_extract")},
+        **{
+            n: defined(n, awkward_dir)
+            for n in ("ebitda_variance", "growth_metrics", "correlation_extract")
+        },
         **{f"importance_{target}": rows for target, rows in fit.groupby("target")},
     }
     assert {path.name for path in tmp_path.iterdir()} == set(expected)
@@ -90,7 +100,9 @@ def test_both_cutoffs_reach_the_exports(spark, two_deals):
     assert (rows["growth_metrics"], rows["ebitda_variance"]) == (2, 1)
 
 
-def test_analysis_from_files_equals_the_analysis_of_plainly_read_tables(spark, sample_dir, tmp_path):
+def test_analysis_from_files_equals_the_analysis_of_plainly_read_tables(
+    spark, sample_dir, tmp_path
+):
     delivery = PlainDelivery.of(sample_dir)
     lines = {}
     for path, _, measure, practice, reported, figures in delivery.lines():
@@ -113,5 +125,8 @@ def test_analysis_from_files_equals_the_analysis_of_plainly_read_tables(spark, s
     fit, matrix = reports.analysis_from_files(spark, sample_dir, str(out)), matrix_of(plain_dir)
     assert_same_rows(fit, coefficients(matrix).assign(n_rows=len(matrix)))
     for name, n_rows, _ in defined("export_reports", plain_dir).to_pandas().itertuples(index=False):
-        assert sum(len(pd.read_csv(part)) for part in (out / "reports" / name).glob("part-*")) == n_rows
-    assert_same_rows(monthly_ledger(spark, str(out / "tables")), defined("monthly_ledger", plain_dir))
+        parts = (out / "reports" / name).glob("part-*")
+        assert sum(len(pd.read_csv(part)) for part in parts) == n_rows
+    assert_same_rows(
+        monthly_ledger(spark, str(out / "tables")), defined("monthly_ledger", plain_dir)
+    )

@@ -47,7 +47,9 @@ def test_the_ledger_is_partitioned_and_a_rerun_replaces_it(spark, tmp_path):
     out = tmp_path / "out"
     for year in (2015, 2018):
         lines = [line("Elm", date(year, 12, 1), [1.0, 2.0])]
-        ledger.monthly_ledger(spark, write_portfolio(tmp_path / str(year), ebitda_wide=lines), str(out))
+        ledger.monthly_ledger(
+            spark, write_portfolio(tmp_path / str(year), ebitda_wide=lines), str(out)
+        )
     partitions = sorted(path.parts[-2:] for path in out.glob("monthly_ledger.parquet/*/*"))
     assert partitions == [("measure=ebitda", "year=2018"), ("measure=ebitda", "year=2019")]
 
@@ -71,7 +73,9 @@ def test_refreshing_a_refreshed_crosswalk_adds_nothing(spark, tmp_path):
 
 
 def test_any_range_can_be_scanned(spark, tmp_path):
-    data_dir = write_portfolio(tmp_path, **workbook_tables("book", {"Elm": [(1.0, 2.0), (3.0, 4.0)]}))
+    data_dir = write_portfolio(
+        tmp_path, **workbook_tables("book", {"Elm": [(1.0, 2.0), (3.0, 4.0)]})
+    )
     scanned = sheets.scan_cell_range(spark, data_dir, "D9:E10").select("header", "num_value")
     assert tuples(scanned) == [("Unnamed: 3", 4.0), ("Unnamed: 4", None)]
 

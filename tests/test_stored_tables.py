@@ -23,7 +23,9 @@ def merge(table, rows, version=None):
 
 def test_inserts_updates_and_deletes_across_snapshots(table, tmp_path):
     assert tuples(table.read()) == []
-    steps = [{1: "a", 2: "b"}, {1: None, 9: None}, {2: "c", 3: "d"}, {1: "e"}, {}, {3: None}, {2: "f"}]
+    steps = [
+        {1: "a", 2: "b"}, {1: None, 9: None}, {2: "c", 3: "d"}, {1: "e"}, {}, {3: None}, {2: "f"}
+    ]
     expected = {}
     for changes in steps:
         merge(table, list(changes.items()))

@@ -96,7 +96,9 @@ def test_intake_routes_postings_and_drops_a_repeat_however_late(spark, tmp_path)
     live.post([*first, posting(4, "Elm", 6, 5.0, booked_in=2001)])
 
     def statuses(table):
-        return tuples(spark.read.parquet(str(tmp_path / "out" / table)).select("posting_id", "status"))
+        return tuples(
+            spark.read.parquet(str(tmp_path / "out" / table)).select("posting_id", "status")
+        )
 
     assert statuses("accepted_postings") == [(1, "figure"), (3, "withdrawal"), (4, "figure")]
     assert statuses("quarantined_postings") == [(2, "no_practice")]
@@ -113,8 +115,14 @@ def test_workbooks_are_picked_up_as_they_land(spark, tmp_path):
     sheets = {f"Overview {i}": {(8, 2): 9} for i in range(13)}
     sheets["Elm"] = {(8, 2): 1, (8, 3): "2", (8, 4): date(2020, 1, 1), (12, 4): 0}
     book = xlsx(sheets, states={"Overview 2": "hidden"})
-    years = [(0, 1.0, None, None), *((year, None, None, None) for year in (1, 2, 3)), (4, None, None, 0.0)]
-    first, second = ([(f"{f}/summaries.xlsx", "Elm", *year) for year in years] for f in ("a +%20", "c/d"))
+    years = [
+        (0, 1.0, None, None),
+        *((year, None, None, None) for year in (1, 2, 3)),
+        (4, None, None, 0.0),
+    ]
+    first, second = (
+        [(f"{f}/summaries.xlsx", "Elm", *year) for year in years] for f in ("a +%20", "c/d")
+    )
 
     assert deliver("a +%20/summaries.xlsx", book) == first
     assert deliver("b/summaries.xlsx", book[:100]) == first

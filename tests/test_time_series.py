@@ -45,7 +45,9 @@ def test_irr_handles_extreme_rates_and_skipped_years(spark, tmp_path):
 
 def test_month_effects_match_a_regression_on_dummies(scattered, awkward_dir):
     rows = revenue_ledger(awkward_dir).query("amount > 0")
-    months, practices = (pd.get_dummies(rows[name], dtype=float) for name in ("month_start", "practice"))
+    months, practices = (
+        pd.get_dummies(rows[name], dtype=float) for name in ("month_start", "practice")
+    )
     fit = np.linalg.lstsq(np.hstack([months, practices]), np.log(rows.amount))[0]
     effects = fit[: months.shape[1]]
     expected = {
@@ -140,7 +142,9 @@ def test_clusters_are_tight_settled_and_repeatable(spark, sample_dir, tmp_path):
 def test_there_are_no_more_clusters_than_shapes(spark, tmp_path):
     in_time, too_late = date(2017, 3, 1), date(2017, 4, 1)
     flat, rising = [5.0] * 36, [float(month + 1) for month in range(36)]
-    cases = {1: (in_time, rising), 2: (in_time, flat), 3: (in_time, [7.0] * 36), 4: (too_late, flat)}
+    cases = {
+        1: (in_time, rising), 2: (in_time, flat), 3: (in_time, [7.0] * 36), 4: (too_late, flat)
+    }
     cases |= {5: (in_time, flat[:35]), 6: (in_time, [0.0, *flat])}
     data_dir = write_portfolio(
         tmp_path,
@@ -162,7 +166,9 @@ def test_forecast_beats_repeating_last_year(spark, sample_dir, tmp_path):
 
 
 def test_forecast_covers_every_practice_with_a_full_year(spark, awkward_dir):
-    ledger = revenue_ledger(awkward_dir).pivot(index="practice", columns="month_start", values="amount")
+    ledger = revenue_ledger(awkward_dir).pivot(
+        index="practice", columns="month_start", values="amount"
+    )
     expected = [
         (MONTHS[at], practice, MONTHS[month], amounts[MONTHS[month]], amounts[MONTHS[month - 12]])
         for at in (MONTHS.index(date(2019, 3, 1)), MONTHS.index(date(2020, 3, 1)))
@@ -177,8 +183,12 @@ def test_forecast_covers_every_practice_with_a_full_year(spark, awkward_dir):
 def test_forecast_does_not_see_past_its_origin(spark, tmp_path):
     def backtest(name: str, later: float):
         histories = {"busy": [100.0 + month for month in range(24)], "idle": [0.0] * 24}
-        lines = [line(p, date(2017, 3, 1), amounts + [later] * 12) for p, amounts in histories.items()]
-        result = trajectories.revenue_forecast(spark, write_portfolio(tmp_path / name, revenue_wide=lines))
+        lines = [
+            line(p, date(2017, 3, 1), amounts + [later] * 12) for p, amounts in histories.items()
+        ]
+        result = trajectories.revenue_forecast(
+            spark, write_portfolio(tmp_path / name, revenue_wide=lines)
+        )
         return to_pandas(result.where("origin = '2019-03-01'").drop("actual"))
 
     calm = backtest("calm", 120.0)
