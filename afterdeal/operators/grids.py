@@ -4,15 +4,68 @@ Cells are filtered by position at the scan, so the size of a range bounds every
 however large a sheet or workbook is.
 """
 
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterdeal.functions.text import whole_number
-from afterdeal.sources.layout import CellRange, Field, SheetTable
 
 SHEET_KEY = ["workbook", "sheet"]
 
 
+def column_index(letters: str) -> int:
+    """The 0-based index of a spreadsheet column: A is 0 and AA is 26."""
+    return reduce(lambda number, letter: number * 26 + int(letter, 36) - 9, letters, 0) - 1
+
+
+@dataclass(frozen=True)
+class CellRange:
+    """A rectangle of a sheet, as 0-based rows and columns."""
+
+    rows: range
+    cols: range
+
+    @classmethod
+    def of(cls, address: str) -> "CellRange":
+        """The range that a spreadsheet calls ``B8:E13``, or the single cell ``F5``."""
+        corners = re.fullmatch(r"([A-Z]+)(\d+)(?::([A-Z]+)(\d+))?", address)
+        if not corners:
+            raise ValueError(f"{address!r} is no cell range.")
+        left, top, right, bottom = corners.groups()
+        return cls(
+            range(int(top) - 1, int(bottom or top)),
+            range(column_index(left), column_index(right or left) + 1),
+        )
+
+    def holds_cell(self) -> Column:
+        """Whether a row of the cells table lies in this range."""
+        in_rows = F.col("row_idx").between(self.rows[0], self.rows[-1])
+        return in_rows & F.col("col_idx").between(self.cols[0], self.cols[-1])
+
+
+@dataclass(frozen=True)
+class Field:
+    """A column that is found by its exact header and takes one kind of cell."""
+
+    header: str
+    kind: Literal["id", "number", "text", "date"] = "number"
+
+
+@dataclass(frozen=True)
+class SheetTable:
+    """A table on a named sheet whose columns may come in any order."""
+
+    sheet: str
+    headers: CellRange
+    body: CellRange
+    fields: Mapping[str, Field]
+
+
 def scan_range(sheets: DataFrame, cells: DataFrame, area: CellRange) -> DataFrame:
     """Read ``area`` of each of ``sheets`` as a table whose first row names the columns.
 

@@ -24,7 +24,8 @@ def impute(rows: DataFrame, columns: Sequence[str], cluster: str, times: int) ->
     """A tally of standardized ``columns``, ``times`` over, with their nulls drawn anew.
 
     ``imputation`` numbers the versions. Each uses a model fitted with its own random
-    weights per ``cluster``, so that the draws also reflect doubt about the model.
+    weights per ``cluster``, so that the draws also reflect doubt about the model. A row's
+    64-bit ``seed`` column decides its draws.
     """
     models = _fit_models(rows, columns, cluster, times)
 
@@ -44,7 +45,7 @@ def impute(rows: DataFrame, columns: Sequence[str], cluster: str, times: int) ->
                     copies=np.tile(alike[COPIES], times),
                 )
 
-    marked = rows.withColumns({"pattern": _pattern(columns), "seed": F.xxhash64(cluster, *columns)})
+    marked = rows.withColumn("pattern", _pattern(columns))
     complete = _repeated(marked.where("pattern = 0"), times).select(*columns, "imputation", COPIES)
     incomplete = marked.where("pattern > 0").select(*columns, COPIES, "pattern", "seed")
     return complete.union(incomplete.mapInPandas(draw, complete.schema))

@@ -18,6 +18,9 @@ def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     ``n_below``, ``n_equal`` and ``n_total`` count the group's rows with a smaller value,
     with this value and with any value.
     """
+    if not group:
+        # Spark warns of any window without partitions, even the few rows of this one.
+        return value_ranks(rows.withColumn("_all", F.lit(0)), ["_all"], value).drop("_all")
     window = SplitWindow(group, [value])
     distinct = tally(rows.where(F.col(value).isNotNull()), *group, value)
     copies = F.col(COPIES)

@@ -17,6 +17,7 @@ from afterdeal.sources.files import FileSet, unpack_files
 from afterdeal.sources.layout import (
     CROSSWALK_FILE,
     DEAL_MASTER,
+    DEAL_TABLE,
     MONTHLY_DATA,
     NAME_MAP,
     REGISTER_FILE,
@@ -28,7 +29,7 @@ from afterdeal.sources.workbooks import Workbooks
 from afterdeal.workspace import concurrently, materialize, output_folder
 
 EXPECTED_FILES = [REGISTER_FILE, SUMMARIES_FILE, CROSSWALK_FILE]
-REQUIREMENTS = (DEAL_MASTER.requirement, NAME_MAP.requirement, MONTHLY_DATA)
+REQUIREMENTS = (DEAL_MASTER, NAME_MAP, MONTHLY_DATA)
 
 
 def delivery_folder(spark: SparkSession, data_dir: str, input_dir: str | None) -> str:
@@ -46,7 +47,7 @@ def store_portfolio(files: FileSet, tables_dir: str) -> Portfolio:
     books, records = _parse(files)
     lines = materialize(books.monthly_lines())
     # Line 0 of a register is its example row, just above the deals.
-    row_pos = F.col("row_idx") - DEAL_MASTER.body.rows[0] + 1
+    row_pos = F.col("row_idx") - DEAL_TABLE.body.rows[0] + 1
     deals = books.deal_master().withColumn("row_pos", row_pos).drop("row_idx")
     _store(
         tables_dir,
@@ -167,7 +168,7 @@ def load_deal_master(
 ) -> DataFrame:
     """Store the priced deals of every register. A cell of the wrong kind gives null."""
     books = Workbooks.among(_open(spark, data_dir, input_dir), DEAL_MASTER.file)
-    rejected = books.faults([DEAL_MASTER.requirement])
+    rejected = books.faults([DEAL_MASTER])
     return _store(output_dir, deal_master=books.deal_master(), rejected_files=rejected)
 
 
@@ -176,7 +177,7 @@ def load_name_map(
 ) -> DataFrame:
     """Store the map from practices to deals of every register, with names as they are typed."""
     books = Workbooks.among(_open(spark, data_dir, input_dir), NAME_MAP.file)
-    rejected = books.faults([NAME_MAP.requirement])
+    rejected = books.faults([NAME_MAP])
     return _store(output_dir, name_map=books.name_map(), rejected_files=rejected)
 
 

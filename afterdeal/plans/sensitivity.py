@@ -106,7 +106,9 @@ def imputed_driver_importance(
         raise ValueError("Pooling takes at least two imputations.")
     columns = [*FEATURES, *TARGETS, *AUXILIARY_COLUMNS]
     drivers = stored_drivers(Portfolio.read(spark, data_dir), cohort_before)
-    known = standardize(drivers, columns).dropna(subset=list(TARGETS))
+    # The seed comes from the raw values: the last bits of a z-score vary with partitioning.
+    seeded = drivers.withColumn("seed", F.xxhash64(*drivers.columns))
+    known = standardize(seeded, columns).dropna(subset=list(TARGETS))
     completed = impute(known, columns, "deal_id", imputations)
     summed = sorted(GROWTH_MODEL.sum_products(completed, ["imputation"]).collect())
     versions = [GROWTH_MODEL.unpack(row["sums"]) for row in summed]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterdeal.functions.finance import zero_to_null
-from afterdeal.operators.grids import SHEET_KEY, scan_range
+from afterdeal.operators.grids import SHEET_KEY, CellRange, scan_range
 from afterdeal.operators.skew import first_per_group, lookup
 from afterdeal.operators.split_window import SplitWindow, group_sum, sum_before
 from afterdeal.operators.tallies import COPIES, expand, tally
@@ -18,7 +18,6 @@ from afterdeal.sources.layout import (
     SHEET_YEARS,
     YEAR_FIGURES,
     YEAR_TABLE,
-    CellRange,
 )
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.sources.sinks import write_exports

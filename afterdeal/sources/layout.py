@@ -1,51 +1,9 @@
 """Where things are in the delivered files: names, ranges and headers."""
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from typing import Literal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def column_index(letters: str) -> int:
-    """The 0-based index of a spreadsheet column: A is 0 and AA is 26."""
-    return reduce(lambda number, letter: number * 26 + int(letter, 36) - 9, letters, 0) - 1
-
-
-@dataclass(frozen=True)
-class CellRange:
-    """A rectangle of a sheet, as 0-based rows and columns."""
-
-    rows: range
-    cols: range
-
-    @classmethod
-    def of(cls, address: str) -> "CellRange":
-        """The range that a spreadsheet calls ``B8:E13``, or the single cell ``F5``."""
-        corners = re.fullmatch(r"([A-Z]+)(\d+)(?::([A-Z]+)(\d+))?", address)
-        if not corners:
-            raise ValueError(f"{address!r} is no cell range.")
-        left, top, right, bottom = corners.groups()
-        return cls(
-            range(int(top) - 1, int(bottom or top)),
-            range(column_index(left), column_index(right or left) + 1),
-        )
-
-    def holds_cell(self) -> Column:
-        """Whether a row of the cells table lies in this range."""
-        in_rows = F.col("row_idx").between(self.rows[0], self.rows[-1])
-        return in_rows & F.col("col_idx").between(self.cols[0], self.cols[-1])
-
-
-@dataclass(frozen=True)
-class Field:
-    """A column that is found by its exact header and takes one kind of cell."""
-
-    header: str
-    kind: Literal["id", "number", "text", "date"] = "number"
+from afterdeal.operators.grids import CellRange, Field, SheetTable, column_index
 
 
 @dataclass(frozen=True)
@@ -56,21 +14,10 @@ class Requirement:
     sheet: str
     labels: Mapping[str, CellRange]
 
-
-@dataclass(frozen=True)
-class SheetTable:
-    """A table on a named sheet whose columns may come in any order."""
-
-    file: str
-    sheet: str
-    headers: CellRange
-    body: CellRange
-    fields: Mapping[str, Field]
-
-    @property
-    def requirement(self) -> Requirement:
-        labels = {field.header: self.headers for field in self.fields.values()}
-        return Requirement(self.file, self.sheet, labels)
+    @classmethod
+    def for_table(cls, file: str, table: SheetTable) -> "Requirement":
+        labels = {field.header: table.headers for field in table.fields.values()}
+        return cls(file, table.sheet, labels)
 
 
 # The three files of every delivered folder.
@@ -79,8 +26,7 @@ SUMMARIES_FILE = "summaries.xlsx"
 CROSSWALK_FILE = "crosswalk.csv"
 
 # The register. Row 5 of the deal master is a filled-in example, not a deal.
-DEAL_MASTER = SheetTable(
-    file=REGISTER_FILE,
+DEAL_TABLE = SheetTable(
     sheet="Deal master",
     headers=CellRange.of("C4:W4"),
     body=CellRange.of("C6:W166"),
@@ -98,13 +44,14 @@ DEAL_MASTER = SheetTable(
         "deferred_payment": Field("Deferred payment"),
     },
 )
-NAME_MAP = SheetTable(
-    file=REGISTER_FILE,
+NAME_TABLE = SheetTable(
     sheet="Name map",
     headers=CellRange.of("A4:FA4"),
     body=CellRange.of("A5:FA145"),
     fields={"practice": Field("REVENUE", "text"), "deal_id": Field("Deal ID", "id")},
 )
+DEAL_MASTER = Requirement.for_table(REGISTER_FILE, DEAL_TABLE)
+NAME_MAP = Requirement.for_table(REGISTER_FILE, NAME_TABLE)
 
 # The monthly sheet of a summary workbook stacks one block per measure. The first row of
 # a block has its label above the practice names, and the months above the figures.

@@ -6,19 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterdeal.functions.text import file_name
-from afterdeal.operators.grids import read_sheet_table
+from afterdeal.operators.grids import SheetTable, read_sheet_table
 from afterdeal.operators.year_blocks import by_month
 from afterdeal.sources.files import FileSet
 from afterdeal.sources.layout import (
-    DEAL_MASTER,
+    DEAL_TABLE,
     FIRST_MONTH_COLUMN,
     MONTHLY_BLOCKS,
     MONTHLY_DATA,
-    NAME_MAP,
+    NAME_TABLE,
     PRACTICE_COLUMN,
+    REGISTER_FILE,
     REPORTED_DATE_COLUMN,
     Requirement,
-    SheetTable,
 )
 from afterdeal.sources.xlsx import cells_of, parse_workbooks, sheets_of
 from afterdeal.workspace import materialize
@@ -87,11 +87,11 @@ class Workbooks:
 
     def deal_master(self) -> DataFrame:
         """The priced deals of all registers, with their workbook and row_idx."""
-        return self._table(DEAL_MASTER).where(F.col("total_consideration").isNotNull())
+        return self._register_table(DEAL_TABLE).where(F.col("total_consideration").isNotNull())
 
     def name_map(self) -> DataFrame:
         """The name map entries of all registers that have a practice or an id."""
-        return self._table(NAME_MAP).dropna(how="all", subset=list(NAME_MAP.fields))
+        return self._register_table(NAME_TABLE).dropna(how="all", subset=list(NAME_TABLE.fields))
 
     def monthly_figures(self) -> DataFrame:
         """One row per number that stands under a month in a monthly block."""
@@ -112,8 +112,8 @@ class Workbooks:
             .agg(F.sort_array(F.collect_list(block)).alias("years"))
         )
 
-    def _table(self, table: SheetTable) -> DataFrame:
-        return read_sheet_table(self.cells.where(file_name("workbook") == table.file), table)
+    def _register_table(self, table: SheetTable) -> DataFrame:
+        return read_sheet_table(self.cells.where(file_name("workbook") == REGISTER_FILE), table)
 
     def _block_rows(self) -> DataFrame:
         """Each row of a monthly block with its ``practice``, and its ``dates`` and ``numbers``."""

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from afterdeal.sources.layout import column_index
+from afterdeal.operators.grids import column_index
 
 # The built-in number formats that show a date.
 DATE_FORMAT_IDS = (14, 15, 16, 17, 22)

@@ -7,12 +7,13 @@ is repeated replaces itself.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from afterdeal.sources.portfolio import SCHEMAS, read_table
-from afterdeal.workspace import matching_paths, small_frame
+from afterdeal.workspace import is_local, matching_paths, small_frame
 
 # Stored history is replayed in at least this many batches, none much larger than this.
 REPLAY_BATCHES = 3
@@ -71,19 +72,36 @@ def run_stream(
     ``"5 minutes"`` it keeps looking for more until it is stopped.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
         .foreachBatch(store_batch)
         .trigger(**trigger)
-        .start()
     )
+    with _state_partitions_to_suit(updates.sparkSession):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _state_partitions_to_suit(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start a stream with no more state partitions than cores.
+
+    Each of them writes files in every batch, and Spark never merges small ones.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    if is_local(spark):
+        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def append_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     """Add a batch to a Parquet table, as a partition of its own."""
     rows.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")

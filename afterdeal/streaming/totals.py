@@ -114,7 +114,7 @@ def stream_shortfall_alerts(
     )
     owners = broadcast_if_small(owners)
 
-    def review(spans: DataFrame, batch_id: int) -> None:
+    def update_alerts(spans: DataFrame, batch_id: int) -> None:
         _merge_totals(totals, owners, spans, batch_id)
         touched = totals.changes(batch_id).select(_DEAL_YEAR).distinct()
         posted = (
@@ -124,15 +124,15 @@ def stream_shortfall_alerts(
             .groupBy(_DEAL_YEAR)
             .agg(F.sum("amount").alias("ebitda"), F.count("*").alias("n_complete"))
         )
-        reviewed = (
+        years = (
             touched.join(plans, _DEAL_YEAR)
             .join(posted, _DEAL_YEAR, "left")
             .withColumns({"year_no": F.col("rel_year") + 1, **plan_variance(to_cents=True)})
         )
         is_short = F.col("n_complete").eqNullSafe(F.col("n_practices")) & (F.col("delta") > 0)
-        alerts.merge(reviewed, batch_id, deleted=~is_short)
+        alerts.merge(years, batch_id, deleted=~is_short)
 
     postings = valid_postings(feed_stream(spark, data_dir, folder, landing_dir))
     spans = _two_year_spans(postings.where(F.col("measure") == "ebitda"))
-    run_stream(spans, review, folder, "shortfall_alerts", interval)
+    run_stream(spans, update_alerts, folder, "shortfall_alerts", interval)
     return alerts.read()

@@ -6,9 +6,9 @@ from datetime import date
 import pytest
 from pyspark.errors import PythonException
 
+from afterdeal.operators.grids import CellRange
 from afterdeal.plans import intake
 from afterdeal.sources.files import unpack_files
-from afterdeal.sources.layout import CellRange
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.sources.workbooks import Workbooks
 from tests.deliveries import BLOCKS, DEAL_HEADERS, PlainDelivery, xlsx, zipped

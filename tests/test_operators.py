@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from afterdeal.operators import skew
 from afterdeal.operators.components import connected_components
+from afterdeal.operators.hot_keys import HotKeys
 from afterdeal.operators.neighbours import nearest_neighbours
-from afterdeal.operators.ranks import exact_median
+from afterdeal.operators.ranks import clamp, exact_median, median_bounds
 from afterdeal.operators.scaling import Moments, column_moments, standardize
 from afterdeal.operators.skew import first_per_group, lookup, with_group_values
 from afterdeal.operators.split_window import (
@@ -69,6 +71,42 @@ def test_group_values_are_attached_without_gathering_the_group(lopsided):
     assert largest_task_share(attached) < 0.4
 
 
+def test_hot_keys_are_aggregated_before_they_are_gathered(lopsided):
+    def total(rows):
+        return rows.groupBy("key", "value").agg(F.sum("id"))
+
+    rows = lopsided.replace(4, None, "key")
+    hot = HotKeys.find("key", rows.where("key = 0 OR id < 100"))
+    assert hot.in_rows == (0,)
+    assert_same_rows(hot.reduce(rows, total), total(rows))
+
+
+def test_ordinary_keys_are_aggregated_and_joined_after_one_shuffle(lopsided):
+    partners = lopsided.sparkSession.range(97).toDF("key")
+    joined = HotKeys("key", (), ()).reduce_and_join(
+        lopsided, lambda rows: rows.distinct().groupBy("key", "value").count(), partners
+    )
+    assert final_plan(joined).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("hot_side", ["rows", "partners", "both"])
+def test_a_join_on_a_hot_key_is_spread_over_the_tasks(lopsided, hot_side):
+    many, few = lopsided.where("id < 200").drop("value"), lopsided.where("id IN (1, 4, 8)")
+    rows = few if hot_side == "partners" else many
+    partners = (few if hot_side == "rows" else many).select("key", F.col("id").alias("partner"))
+    joined = HotKeys.find("key", rows, partners).join(rows, partners)
+    assert_same_rows(joined, rows.join(partners, "key"))
+    assert largest_task_share(joined) < 0.4
+
+
+def test_only_a_small_table_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    for width, is_broadcast in {1: True, 500: False}.items():
+        texts = spark.range(5).withColumn("text", F.repeat(F.lit("x"), width))
+        joined = spark.range(9).join(skew.broadcast_if_small(texts), "id")
+        assert ("Broadcast" in final_plan(joined)) == is_broadcast
+
+
 def test_lookup_lets_adaptive_execution_split_a_hot_key(scattered, lopsided):
     limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -120,6 +158,19 @@ def test_exact_median_counts_copies_and_skips_nulls(scattered):
     assert_same_rows(exact_median(tallied, ["key"], "value", "median"), expected)
 
 
+def test_clamping_keeps_the_median_of_groups_of_any_size(scattered):
+    sizes = [1, 2, 3, 4, 198, 200, 202, 500, 1000, 1001, 2000, 100_000]
+    rows = scattered.range(100_000).select(
+        "id", F.explode(F.lit(sizes)).alias("size"), F.hash("id").cast("double").alias("value")
+    )
+    rows = rows.where("id < size")
+    bounds = rows.groupBy("size").agg(median_bounds("value").alias("bounds"))
+    clamped = rows.join(bounds, "size").withColumn("value", clamp(F.col("value"), F.col("bounds")))
+    expected = to_pandas(rows).groupby("size", as_index=False)["value"].median()
+    assert clamped.select("size", "value").distinct().count() < 2000
+    assert_same_rows(exact_median(clamped, ["size"], "value", "value"), expected)
+
+
 def test_z_scores_use_the_population_deviation_and_survive_a_large_offset(spark):
     counts = {2.0: 1, 4.0: 3, 5.0: 2, 7.0: 1, 9.0: 1, None: 2}
     tallied = spark.createDataFrame(list(counts.items()), "x double, copies long").withColumns(

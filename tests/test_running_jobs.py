@@ -1,6 +1,7 @@
 """The command line, job options, and where jobs keep their files."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,9 +14,10 @@ from tests.portfolios import deal, line, workbook_tables, write_portfolio
 from tests.support import final_plan, tuples
 
 
-def test_every_job_is_a_documented_command():
+def test_every_job_is_a_command_and_is_documented():
     overview = cli.build_parser().format_help()
-    assert all(name in overview for name in JOBS)
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if name not in overview or f"`{name}`" not in manual] == []
 
 
 def test_command_line_passes_options_and_saves_the_result(spark, tmp_path):

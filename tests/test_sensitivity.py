@@ -8,7 +8,7 @@ from afterdeal.operators.imputation import impute
 from afterdeal.operators.least_squares import Model
 from afterdeal.plans import sensitivity
 from tests.fits import by_term, design, least_squares, matrix_of
-from tests.support import assert_same_rows, defined, settings, to_pandas
+from tests.support import as_if_large, assert_same_rows, defined, to_pandas
 
 
 def huber_gradient(x, y, beta, threshold):
@@ -54,7 +54,7 @@ def test_bootstrap_matches_drawing_whole_deals_and_is_repeatable(spark, sample_d
         assert list(found["coefficient"]) == pytest.approx(least_squares(matrix, target))
         assert found["ci_low"].between(bounds[0], bounds[1]).all()
         assert found["ci_high"].between(bounds[2], bounds[3]).all()
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with as_if_large(spark):
         assert_same_rows(sensitivity.bootstrap_driver_intervals(spark, sample_dir), result)
 
 
@@ -64,14 +64,14 @@ def test_imputation_undoes_the_bias_of_dropping_incomplete_rows(spark):
     y = 0.8 * x + 0.6 * rng.normal(size=4000)
     lost = (y > 0) & (rng.random(4000) < 0.8)
     rows = [(i, None if lost[i] else float(x[i]), float(y[i]), 1) for i in range(4000)]
-    tallied = spark.createDataFrame(rows, "id long, x double, y double, copies long")
-    completed = to_pandas(impute(tallied, ["x", "y"], "id", times=5))
+    tallied = spark.createDataFrame(rows, "seed long, x double, y double, copies long")
+    completed = to_pandas(impute(tallied, ["x", "y"], "seed", times=5))
 
     assert list(completed.groupby("imputation").size()) == [4000] * 5
     assert np.polyfit(x[~lost], y[~lost], 1)[0] < 0.72
     assert np.polyfit(completed.x, completed.y, 1)[0] == pytest.approx(0.8, abs=0.03)
     assert completed.x.std() == pytest.approx(1, abs=0.04)
-    assert_same_rows(impute(tallied.repartition(3), ["x", "y"], "id", times=5), completed, 1e-7)
+    assert_same_rows(impute(tallied.repartition(3), ["x", "y"], "seed", times=5), completed, 1e-7)
 
 
 def test_imputed_fit_keeps_every_row_with_known_growth(spark, sample_dir):
@@ -84,3 +84,5 @@ def test_imputed_fit_keeps_every_row_with_known_growth(spark, sample_dir):
         found = by_term(result, target)
         distance = np.abs(found["coefficient"] - least_squares(matrix, target))
         assert (distance < 2 * found["std_error"]).all()
+    with as_if_large(spark):
+        assert_same_rows(sensitivity.imputed_driver_importance(spark, sample_dir), result, 1e-6)
