@@ -5,6 +5,7 @@ twice counts once here.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +46,8 @@ def practice_months(blocks: DataFrame) -> DataFrame:
     return to_months(blocks, ["amounts"]).select(*LEDGER_KEY, F.col("amounts").alias("amount"))
 
 
-def deal_blocks(portfolio: Portfolio, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One block per dated deal and year, with an array per measure, partitioned by deal.
+def owned_blocks(portfolio: Portfolio, measures: Sequence[str]) -> DataFrame:
+    """One block per dated deal, practice and year, with an array per measure.
 
     A practice counts fully in each of its deals. Its lines are summed before the join, so
     many lines under many deals never multiply.
@@ -56,10 +57,17 @@ def deal_blocks(portfolio: Portfolio, measures: Sequence[str] = MEASURES) -> Dat
         blocks = _measures_side_by_side(to_blocks(lines.distinct()), measures)
         return sum_blocks(blocks, ["practice"], measures)
 
-    lines, name_map = portfolio.named_lines(*measures), portfolio.name_map
-    by_practice = HotKeys.find("practice", lines, name_map)
-    by_deal = HotKeys.find("deal_id", name_map)
-    owned = by_practice.reduce_and_join(lines, consolidate, owned_practices(portfolio))
+    lines = portfolio.named_lines(*measures)
+    by_practice = HotKeys.find("practice", lines, portfolio.name_map)
+    return by_practice.reduce_and_join(lines, consolidate, owned_practices(portfolio))
+
+
+def deal_blocks(portfolio: Portfolio, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """``owned_blocks`` summed over the practices of each deal, and partitioned by deal."""
+    count_deals = partial(HotKeys.find, "deal_id", portfolio.name_map)
+    owned, by_deal = concurrently(
+        portfolio.name_map.sparkSession, [partial(owned_blocks, portfolio, measures), count_deals]
+    )
     return by_deal.reduce(owned, lambda blocks: sum_blocks(blocks, DEAL, measures))
 
 

@@ -11,7 +11,7 @@ from afterdeal.functions.finance import cents, margin
 from afterdeal.operators.fixed_effects import period_effects
 from afterdeal.operators.ranks import clamp, exact_median, median_bounds
 from afterdeal.operators.year_blocks import to_series
-from afterdeal.plans.ledger import deal_blocks, deal_months, deal_years
+from afterdeal.plans.ledger import deal_blocks, deal_months, deal_years, owned_blocks
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.workspace import materialize, small_frame
 
@@ -85,39 +85,39 @@ def acquisition_effect(
     """Estimate how far revenue after a deal lies from where the market alone would have led.
 
     ``pre_post_uplift`` also credits a deal with seasons and general growth. Here log revenue
-    before acquisition is fitted with an effect per deal and per calendar month, so the deals
+    before acquisition is fitted with an effect per practice and per calendar month, so those
     not yet bought show what would have happened (Borusyak, Jaravel and Spiess, 2024).
     ``effect_pct`` is the typical excess over that path in each year of ownership.
     """
-    blocks = materialize(deal_blocks(Portfolio.read(spark, data_dir), ["revenue"]))
-    month = F.col("month")
+    blocks = materialize(owned_blocks(Portfolio.read(spark, data_dir), ["revenue"]))
+    purchase, month = ["practice", "deal_id", "deal_date"], F.col("month")
 
     def log_if_not_yet_bought(amount: Column, i: Column) -> Column:
         cutoff = F.least(month_number("deal_date"), F.lit(first_month_from(months_before)))
         return F.when((amount > 0) & (F.col("first_month") + i < cutoff), F.ln(amount))
 
-    panel = to_series(blocks, ["deal_id", "deal_date"], "revenue").select(
+    panel = to_series(blocks, purchase, "revenue").select(
         F.col("first_month").alias("first_period"),
         F.transform("series", log_if_not_yet_bought).alias("values"),
     )
     fitted = [(fit.period, fit.effect, fit.linked_from) for fit in period_effects(panel)]
     market = small_frame(spark, fitted, "month int, market double, linked_from int")
 
-    # Months can be compared only if a chain of deals links them.
-    comparable = Window.partitionBy("deal_id", "linked_from")
+    # Months can be compared only if a chain of practices links them.
+    comparable = Window.partitionBy(*purchase, "linked_from")
     own = F.ln("revenue") - F.col("market")
     excess = own - F.avg(F.when(F.col("rel_month") < 0, own)).over(comparable)
     return (
-        deal_months(blocks.repartition("deal_id"), ["revenue"])
+        deal_months(blocks.repartition(*purchase), ["revenue"])
         .where(F.col("revenue") > 0)
         .join(F.broadcast(market), month == month_number("month_start"))
         .withColumn("excess", excess)
         .where((F.col("rel_month") >= 0) & F.col("excess").isNotNull())
-        .groupBy("deal_id", "rel_year")
+        .groupBy(*purchase, "rel_year")
         .agg(F.avg("excess").alias("excess"))
         .groupBy("rel_year")
         .agg(
-            F.count("*").alias("n_deals"),
+            F.count("*").alias("n_practices"),
             F.expm1(F.avg("excess")).alias("effect_pct"),
             F.avg((F.col("excess") > 0).cast("int")).alias("share_ahead"),
         )

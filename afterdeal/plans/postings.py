@@ -147,8 +147,8 @@ def apply_changes(totals: KeyedTable, changes: DataFrame) -> None:
     totals.merge(rows, deleted=F.col("change_type") == "delete")
 
 
-def _annual_totals(owned_blocks: DataFrame) -> DataFrame:
-    parts = split_at_anniversary(owned_blocks, ["amounts"])
+def _annual_totals(owned: DataFrame) -> DataFrame:
+    parts = split_at_anniversary(owned, ["amounts"])
     totals = parts.groupBy(TOTAL_KEY).agg(cents(F.sum(array_total("amounts"))).alias("amount"))
     return totals.where(F.col("amount").isNotNull())
 
@@ -179,8 +179,8 @@ def incremental_annual_refresh(
     blocks = materialize(practice_blocks(portfolio))
     owners = materialize(owned_practices(portfolio))
     totals = annual_totals_table(spark, folder)
-    owned_blocks = HotKeys.find("practice", blocks, owners).join(blocks, owners)
-    totals.replace(_annual_totals(owned_blocks))
+    owned = HotKeys.find("practice", blocks, owners).join(blocks, owners)
+    totals.replace(_annual_totals(owned))
     changes = changed_totals(totals.read(), blocks, owners, portfolio.ledger_feed)
     changes = write_table(changes, folder, "deal_annual_changes")
     apply_changes(totals, changes)

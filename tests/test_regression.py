@@ -88,10 +88,17 @@ def test_residuals_and_influence_match_leaving_each_row_out(spark, awkward_dir):
     assert_same_rows(result, pd.concat(expected, ignore_index=True))
 
 
-def test_each_vintage_is_fitted_on_its_own_however_small(spark, awkward_dir):
-    vintages = defined("deal_dimension", awkward_dir).to_pandas()[["deal_id", "vintage"]]
-    groups = matrix_of(awkward_dir).merge(vintages.dropna().astype("int64")).groupby("vintage")
-    assert groups.size().min() < len(TERMS)
+def by_vintage(data_dir: str):
+    vintages = defined("deal_dimension", data_dir).to_pandas()[["deal_id", "vintage"]]
+    return matrix_of(data_dir).merge(vintages.dropna().astype("int64")).groupby("vintage")
+
+
+def test_some_awkward_vintage_has_fewer_rows_than_terms(awkward_dir):
+    assert by_vintage(awkward_dir).size().min() < len(TERMS)
+
+
+def test_each_vintage_is_fitted_on_its_own(spark, awkward_dir):
+    groups = by_vintage(awkward_dir)
     fits = [coefficients(rows).assign(vintage=year, n_rows=len(rows)) for year, rows in groups]
     result = regression.driver_importance_by_vintage(spark, awkward_dir)
     assert_same_rows(result, pd.concat(fits, ignore_index=True)[result.columns], tolerance=1e-7)

@@ -1,6 +1,7 @@
 """The ledger analyses that have no SQL definition, against direct computation."""
 
 from datetime import date
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,11 @@ def revenue_ledger(data_dir: str) -> pd.DataFrame:
     return defined("monthly_ledger", data_dir).to_pandas().query("measure == 'revenue'")
 
 
+def worth(flows: pd.Series, growth: Fraction) -> Fraction:
+    """The exact present value. In floating point, large discounted flows would cancel badly."""
+    return sum(Fraction(f"{flow:.2f}") / growth ** (year + 1) for year, flow in flows.items())
+
+
 def test_irr_discounts_the_flows_to_the_price(spark, awkward_dir):
     months = defined("deal_monthly_ledger", awkward_dir).to_pandas().dropna(subset="ebitda")
     flows = months[months.rel_year >= 0].groupby(["deal_id", "rel_year"]).ebitda.sum()
@@ -27,7 +33,8 @@ def test_irr_discounts_the_flows_to_the_price(spark, awkward_dir):
         is_unique = price > 0 and own.max() > 0 and own.loc[(own > 0).idxmax() :].min() >= 0
         assert (rate is not None) == is_unique
         if is_unique:
-            assert (own / (1 + rate) ** (own.index + 1)).sum() == pytest.approx(price, rel=1e-9)
+            growth, error = 1 + Fraction(rate), Fraction(1, 10**12)
+            assert worth(own, growth * (1 + error)) < price < worth(own, growth * (1 - error))
 
 
 def test_irr_handles_extreme_rates_and_skipped_years(spark, tmp_path):
@@ -77,8 +84,9 @@ def test_acquisition_effect_is_found_beneath_seasons_and_growth(scattered, tmp_p
     data_dir = write_portfolio(
         tmp_path,
         deals=[deal(deal_id, MONTHS[at].replace(day=20)) for deal_id, at in bought.items()],
-        name_map=[(str(deal_id), deal_id) for deal_id in bought],
-        revenue_wide=[line(str(deal_id), MONTHS[0], revenue(deal_id)) for deal_id in bought],
+        name_map=[(str(deal_id), deal_id) for deal_id in bought] + [("no history", 1)],
+        revenue_wide=[line(str(deal_id), MONTHS[0], revenue(deal_id)) for deal_id in bought]
+        + [line("no history", MONTHS[bought[1]], [50.0] * 40)],
     )
     found = tuples(performance.acquisition_effect(scattered, data_dir))
     expected = [(year, 7 - 2 * year, 1.1 ** (year + 1) - 1, 1) for year in range(4)]
