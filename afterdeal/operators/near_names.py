@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from afterdeal.functions.text import tidy_name
 from afterdeal.operators.skew import broadcast_if_small, lookup, never_broadcast, spread
+from afterdeal.workspace import materialize
 
 # How two variants match. A substitution is given by its position, which counts from 1.
 _EQUAL, _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER = 0, -1, -2
@@ -24,12 +25,16 @@ def nearest_names(asked: DataFrame, known: DataFrame) -> DataFrame:
     key = ["digest", "edit", "variant"]
     wanted = _variants(asked, whole=_KNOWN_IS_LONGER, shortened=_KNOWN_IS_SHORTER)
     offered = _variants(known, whole=_KNOWN_IS_SHORTER, shortened=_KNOWN_IS_LONGER)
-    digests = broadcast_if_small(wanted.select("digest").distinct())
+
+    # Digests alone show which few variants can match, so most texts need not be moved.
+    asked_digests, known_digests = (side.select("digest").distinct() for side in (wanted, offered))
+    shared = materialize(asked_digests.join(never_broadcast(known_digests), "digest", "left_semi"))
+    shared = broadcast_if_small(shared)
+    wanted, offered = (side.join(shared, "digest", "left_semi") for side in (wanted, offered))
+
     # Known names are counted per variant first, so many similar names never multiply.
-    offers = (
-        lookup(offered, digests, ["digest"], "left_semi")
-        .groupBy(key)
-        .agg(F.min("name").alias("suggestion"), F.count("*").alias("n_known"))
+    offers = offered.groupBy(key).agg(
+        F.min("name").alias("suggestion"), F.count("*").alias("n_known")
     )
     equal = F.col("edit") == _EQUAL
     distance = (~equal).cast("int")
@@ -42,7 +47,7 @@ def nearest_names(asked: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _variants(names: DataFrame, whole: int, shortened: int) -> DataFrame:
-    """Rows of name, edit and variant. Two names that are one edit apart share exactly one."""
+    """Rows of name, edit, variant and digest. Names one edit apart share exactly one variant."""
     tidy, at = F.col("tidy"), F.col("at")
     # Deleting any character of a run gives the same text, so only its last one is used.
     ends_run = tidy.substr(at, F.lit(1)) != tidy.substr(at + 1, F.lit(1))
@@ -58,6 +63,5 @@ def _variants(names: DataFrame, whole: int, shortened: int) -> DataFrame:
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(tidy))))
         .withColumn("variant", variant)
         .select("name", F.explode(edits).alias("edit"), "variant")
-        # A leading number makes the keys quick to sort; the text still decides a match.
         .withColumn("digest", F.xxhash64("edit", "variant"))
     )

@@ -24,6 +24,7 @@ from afterdeal.operators.year_blocks import (
 from afterdeal.plans.deals import owned_practices
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.sources.sinks import write_table
+from afterdeal.workspace import concurrently
 
 LEDGER_KEY = ["practice", "measure", "month_start"]
 

@@ -96,7 +96,8 @@ class Workbooks:
     def monthly_figures(self) -> DataFrame:
         """One row per number that stands under a month in a monthly block."""
         figures = self._block_lines().select(*_LINE, F.inline("figures"))
-        return figures.select(*_LINE[:2], "col_idx", *_LINE[2:], "month_start", "amount")
+        cell = ["workbook", "row_idx", "col_idx"]
+        return figures.select(*cell, *(name for name in figures.columns if name not in cell))
 
     def monthly_lines(self) -> DataFrame:
         """One row per line of a block with a name or a figure, its figures packed in ``years``."""

@@ -260,3 +260,14 @@ def test_name_suggestions_match_comparing_every_pair(scattered, tmp_path):
     )
     assert {row[2] for row in expected} == {0, 1, None}
     assert tuples(suggest_name_matches(scattered, data_dir)) == expected
+
+
+def test_a_slip_is_found_anywhere_in_a_very_long_name(spark, tmp_path):
+    # A made-up name, as if a whole note had been pasted into the cell.
+    name = "".join(random.Random(0).choices("abcdefgh", k=10_000))
+    near, far = name[:9000] + name[9001:], f"x{name}x"
+    lines = [(near, "book"), (far, "book")]
+    data_dir = write_portfolio(tmp_path, name_map=[(name, 1)], revenue_wide=lines)
+    assert tuples(suggest_name_matches(spark, data_dir)) == [
+        (near, name, 1, 1), (far, None, None, 0)
+    ]
