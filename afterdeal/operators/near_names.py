@@ -25,20 +25,15 @@ def nearest_names(asked: DataFrame, known: DataFrame) -> DataFrame:
     key = ["digest", "edit", "variant"]
     wanted = _variants(asked, whole=_KNOWN_IS_LONGER, shortened=_KNOWN_IS_SHORTER)
     offered = _variants(known, whole=_KNOWN_IS_SHORTER, shortened=_KNOWN_IS_LONGER)
-
-    # Digests alone show which few variants can match, so most texts need not be moved.
-    asked_digests, known_digests = (side.select("digest").distinct() for side in (wanted, offered))
-    shared = materialize(asked_digests.join(never_broadcast(known_digests), "digest", "left_semi"))
-    shared = broadcast_if_small(shared)
-    wanted, offered = (side.join(shared, "digest", "left_semi") for side in (wanted, offered))
-
     # Known names are counted per variant first, so many similar names never multiply.
-    offers = offered.groupBy(key).agg(
-        F.min("name").alias("suggestion"), F.count("*").alias("n_known")
+    offers = materialize(
+        _with_digest_in(offered, wanted)
+        .groupBy(key)
+        .agg(F.min("name").alias("suggestion"), F.count("*").alias("n_known"))
     )
     equal = F.col("edit") == _EQUAL
     distance = (~equal).cast("int")
-    matches = lookup(never_broadcast(wanted), offers, key)
+    matches = lookup(never_broadcast(_with_digest_in(wanted, offers)), offers, key)
     return matches.groupBy("name").agg(
         F.min(F.struct(distance, "suggestion"))["suggestion"].alias("suggestion"),
         F.min(distance).alias("edit_distance"),
@@ -46,6 +41,12 @@ def nearest_names(asked: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _with_digest_in(variants: DataFrame, others: DataFrame) -> DataFrame:
+    """Drop the many variants that cannot match, if possible before their texts are shuffled."""
+    digests = broadcast_if_small(materialize(others.select("digest").distinct()))
+    return variants.join(digests, "digest", "left_semi")
+
+
 def _variants(names: DataFrame, whole: int, shortened: int) -> DataFrame:
     """Rows of name, edit, variant and digest. Names one edit apart share exactly one variant."""
     tidy, at = F.col("tidy"), F.col("at")

@@ -26,7 +26,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark one side of a join whose size Spark underestimates, so that it is always shuffled.
 
-    Spark takes any array to have one element, and any generator to give one row.
+    Spark takes any array to have one element, any generator to give one row, and repetitive
+    text to be as small as it is in Parquet.
     """
     return rows.hint("merge")
 

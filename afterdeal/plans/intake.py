@@ -45,7 +45,8 @@ def store_portfolio(files: FileSet, tables_dir: str) -> Portfolio:
     """Parse a whole delivery into the tables that every analysis reads, and its audit trail."""
     spark = files.listing.sparkSession
     books, records = _parse(files)
-    lines = materialize(books.monthly_lines())
+    reused = [books.monthly_lines(), _validate(files, books, records)]
+    lines, report = concurrently(spark, (partial(materialize, rows) for rows in reused))
     # Line 0 of a register is its example row, just above the deals.
     row_pos = F.col("row_idx") - DEAL_TABLE.body.rows[0] + 1
     deals = books.deal_master().withColumn("row_pos", row_pos).drop("row_idx")
@@ -57,7 +58,8 @@ def store_portfolio(files: FileSet, tables_dir: str) -> Portfolio:
         cells=books.cells,
         sheet_map=assignments(records),
         **{f"{name}_wide": lines.where(F.col("measure") == name) for name in MEASURES},
-        validation_report=_validate(files, books, records),
+        validation_report=report,
+        rejected_files=report.where(F.col("status") != "ok").drop("size_bytes"),
         rejected_records=rejected_records(records),
     )
     return Portfolio.read(spark, tables_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from afterdeal.functions.finance import zero_to_null
 from afterdeal.operators.grids import SHEET_KEY, CellRange, scan_range
-from afterdeal.operators.skew import first_per_group, lookup
+from afterdeal.operators.skew import first_per_group, lookup, never_broadcast
 from afterdeal.operators.split_window import SplitWindow, group_sum, sum_before
 from afterdeal.operators.tallies import COPIES, expand, tally
 from afterdeal.plans.deals import priced_deals
@@ -31,7 +31,7 @@ def practice_sheets(sheets: DataFrame, overviews: int = OVERVIEW_SHEETS) -> Data
     """
     visible = sheets.where(F.col("sheet_state") == "visible").select(*SHEET_KEY, "sheet_pos")
     leading = first_per_group(visible, ["workbook"], ["sheet_pos", "sheet"], overviews)
-    return visible.join(leading, SHEET_KEY, "left_anti")
+    return visible.join(never_broadcast(leading), SHEET_KEY, "left_anti")
 
 
 def with_figures(sheets: DataFrame, cells: DataFrame) -> DataFrame:

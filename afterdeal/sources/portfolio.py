@@ -20,7 +20,7 @@ SCHEMAS = {
     "num_value double, text_value string, date_value date",
     "sheet_map": "workbook string, sheet string, deal_id bigint",
     "ledger_feed": "posting_id bigint, posted_at timestamp_ntz, practice string, "
-    "period_date date, measure string, amount double",
+    "period_date date, measure string, amount double, memo string",
     "source_files": "file_path string, file_bytes binary",
 }
 

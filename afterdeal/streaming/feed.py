@@ -11,6 +11,7 @@ from afterdeal.domain import MEASURES
 from afterdeal.functions.dates import months_apart
 from afterdeal.plans.postings import BOOKING_ORDER, posting_fault, valid_postings
 from afterdeal.sources.keyed_table import KeyedTable
+from afterdeal.sources.portfolio import SCHEMAS
 from afterdeal.streaming.runtime import (
     append_batch,
     feed_stream,
@@ -20,10 +21,7 @@ from afterdeal.streaming.runtime import (
 )
 from afterdeal.workspace import materialize, output_folder
 
-INTAKE_SCHEMA = (
-    "posting_id bigint, practice string, measure string, month_start date, amount double, "
-    "status string"
-)
+INTAKE_SCHEMA = f"{SCHEMAS['ledger_feed']}, month_start date, status string"
 
 # A posting for a month this long ago reopens books that should have been closed.
 REOPENING_DELAY = 2
@@ -63,11 +61,8 @@ def stream_feed_intake(
     accepted_dir, quarantine_dir = f"{folder}/accepted_postings", f"{folder}/quarantined_postings"
     kind = F.when(F.col("amount").isNull(), "withdrawal").otherwise("figure")
     postings = feed_stream(spark, data_dir, folder, landing_dir).select(
-        "posting_id",
-        "practice",
-        "measure",
+        "*",
         F.trunc("period_date", "month").alias("month_start"),
-        "amount",
         F.coalesce(posting_fault(), kind).alias("status"),
     )
 
@@ -79,7 +74,8 @@ def stream_feed_intake(
 
     run_stream(first_arrivals(postings, ["posting_id"]), route, folder, "feed_intake", interval)
     accepted = read_appended(spark, accepted_dir, INTAKE_SCHEMA)
-    return accepted.union(read_appended(spark, quarantine_dir, INTAKE_SCHEMA))
+    routed = accepted.union(read_appended(spark, quarantine_dir, INTAKE_SCHEMA))
+    return routed.select("posting_id", "practice", "measure", "month_start", "amount", "status")
 
 
 def stream_month_close(

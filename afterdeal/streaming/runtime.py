@@ -28,7 +28,8 @@ def feed_stream(
 ) -> DataFrame:
     """Postings as a stream: the Parquet files that land in ``landing_dir``.
 
-    Without one, the stored table ``ledger_feed`` is replayed, as for a backfill.
+    Without one, the stored table ``ledger_feed`` is replayed, as for a backfill. It is copied
+    only once for each ``output_dir``, so that a resumed replay sees the same files.
     """
     reader = spark.readStream.schema(SCHEMAS["ledger_feed"])
     if landing_dir:

@@ -9,13 +9,12 @@ from tests.support import as_if_large
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Nothing may depend on the time zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             # Many tiny jobs run fastest with small pages, few files and little compiling.

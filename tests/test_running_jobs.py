@@ -33,7 +33,8 @@ def test_command_line_passes_options_and_saves_the_result(spark, tmp_path):
 
 
 def test_checkpoints_and_default_outputs_go_to_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
+    shared = shared_folder(spark)
+    assert shared == spark.conf.get("spark.checkpoint.dir", shared).rstrip("/")
     assert materialize(spark.range(3)).count() == 3
     assert shared in spark.sparkContext.getCheckpointDir()
     assert output_folder(spark).startswith(shared) and output_folder(spark) != output_folder(spark)
