@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterdeal.operators.skew import first_per_group, lookup
+from afterdeal.operators.skew import first_per_group, with_group_values
 from afterdeal.workspace import materialize
 
 _POINTS_PER_BOX = 50_000
@@ -64,12 +64,18 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
         .cogroup(boxed().groupBy("box"))
         .applyInArrow(visit, "point array<double>, distance double, peer_id bigint")
         .groupBy("point")
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "peer_id"))).alias("peers"))
-        .withColumn("peers", F.slice("peers", 1, wanted))
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "peer_id"))).alias("found"))
+        .withColumn("found", F.slice("found", 1, wanted))
+    )
+    answered = with_group_values(
+        points.unionByName(nearest, allowMissingColumns=True),
+        keys=["point"],
+        spread_by=["id"],
+        peers=F.max("found"),
     )
     others = F.slice(F.filter("peers", lambda peer: peer["peer_id"] != F.col("id")), 1, k)
     return (
-        lookup(points, nearest, ["point"])
+        answered.where(F.col("id").isNotNull())
         .select("id", F.posexplode(others).alias("i", "peer"))
         .select("id", (F.col("i") + 1).alias("place"), "peer.peer_id", "peer.distance")
     )

@@ -39,18 +39,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else never_broadcast(rows)
 
 
-def lookup(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a table that was just aggregated to one row per key.
+def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join whose hot keys adaptive execution is able to split.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle,
-    and an aggregate on the join key does not. Passing its keys through a generator makes
-    Spark shuffle that smaller side again. This costs nothing if it is broadcast instead.
+    It does so only if both sides come straight from a shuffle, and the result of an earlier
+    aggregate or join on the same keys does not. Passing the keys through a generator makes
+    Spark shuffle such a side again. That costs nothing if a side is broadcast instead.
     """
-    values = [name for name in per_key.columns if name not in keys]
-    rekeyed = per_key.select(F.inline(F.array(F.struct(*keys))), *values)
-    return rows.join(rekeyed, list(keys), how)
+
+    def rekeyed(side: DataFrame) -> DataFrame:
+        values = [name for name in side.columns if name not in keys]
+        return side.select(F.inline(F.array(F.struct(*keys))), *values)
+
+    return rekeyed(rows).join(rekeyed(other), list(keys), how)
 
 
 def with_group_values(

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterdeal.operators.skew import spread
+from afterdeal.operators.skew import lookup, spread
 
 COPIES = "copies"
 
@@ -26,10 +26,10 @@ def tally(frame: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def join_tallies(
-    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """The tally of the inner or left join of the rows that two tallies stand for."""
-    joined = left.join(right.withColumnRenamed(COPIES, "_matches"), on, how)
+    joined = lookup(left, right.withColumnRenamed(COPIES, "_matches"), on, how)
     copies = F.col(COPIES) * F.coalesce("_matches", F.lit(1))
     return joined.withColumn(COPIES, copies).drop("_matches")
 

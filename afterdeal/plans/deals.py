@@ -70,7 +70,7 @@ def practice_links(portfolio: Portfolio) -> DataFrame:
 def audited_dates(portfolio: Portfolio) -> DataFrame:
     """A tally of deal_id, practice, reported_date and deal_date."""
     reported = tally(portfolio.reported_dates, "practice", "reported_date")
-    audit = join_tallies(reported, _mapped_dates(portfolio), "practice")
+    audit = join_tallies(reported, _mapped_dates(portfolio), ["practice"])
     return audit.select("deal_id", "practice", "reported_date", "deal_date", "copies")
 
 
@@ -91,7 +91,8 @@ def cohort_deals(portfolio: Portfolio, before: date) -> DataFrame:
 
 def _mapped_dates(portfolio: Portfolio) -> DataFrame:
     names = tally(portfolio.name_map, "practice", "deal_id")
-    return join_tallies(names, tally(priced_deals(portfolio), "deal_id", "deal_date"), "deal_id")
+    dates = tally(priced_deals(portfolio), "deal_id", "deal_date")
+    return join_tallies(names, dates, ["deal_id"])
 
 
 def clean_deal_master(spark: SparkSession, data_dir: str) -> DataFrame:

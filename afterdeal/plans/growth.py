@@ -1,5 +1,6 @@
 """Growth of the mature cohort from year one to year three, and the table of its drivers."""
 
+from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import date
 
@@ -61,25 +62,36 @@ def growth_columns(horizon: int = 3) -> list[Column]:
 
 def growth_report(portfolio: Portfolio, cohort: DataFrame, mapped: DataFrame) -> DataFrame:
     """The rows of ``growth_metrics``."""
-    multiples = tally(priced_deals(portfolio), "deal_id", "multiple_paid")
-    rows = expand(join_tallies(_year_pairs(cohort, mapped), multiples, "deal_id"))
+    multiples = _cohort_terms(portfolio, cohort, ["multiple_paid"])
+    rows = expand(join_tallies(_year_pairs(mapped), multiples, ["deal_id"]))
     return rows.select(*SHEET_KEY, "deal_id", *growth_columns(), "multiple_paid")
 
 
 def entries_with_figures(portfolio: Portfolio, cohort: DataFrame, mapped: DataFrame) -> DataFrame:
     """A tally of the cohort's priced entries, each with the figures of each growth report row."""
-    entries = tally(priced_deals(portfolio), "deal_id", *DEAL_ATTRIBUTES)
-    entries = lookup(entries, cohort, ["deal_id"])
-    report_rows = _year_pairs(cohort, mapped).select(
-        "deal_id", "sheet", "figures", (F.col(COPIES) * F.col("n_entries")).alias(COPIES)
+    # A left join could not split a deal with very many sheets, so deals without any get a blank.
+    priced, with_sheet = (
+        rows.select("deal_id").distinct() for rows in (priced_deals(portfolio), mapped)
     )
-    return join_tallies(entries, report_rows, "deal_id", "left")
+    blanks = priced.join(with_sheet, "deal_id", "left_anti").withColumn(COPIES, F.lit(1))
+    sheets = _year_pairs(mapped).select("deal_id", "sheet", "figures", COPIES)
+    entries = join_tallies(
+        _cohort_terms(portfolio, cohort, DEAL_ATTRIBUTES),
+        sheets.unionByName(blanks, allowMissingColumns=True),
+        ["deal_id"],
+    )
+    # The growth report itself repeats a sheet for every entry of its deal.
+    repeats = F.nvl2("sheet", "n_entries", F.lit(1))
+    return entries.withColumn(COPIES, F.col(COPIES) * repeats)
+
+
+def _cohort_terms(portfolio: Portfolio, cohort: DataFrame, terms: Sequence[str]) -> DataFrame:
+    return lookup(tally(priced_deals(portfolio), "deal_id", *terms), cohort, ["deal_id"])
 
 
-def _year_pairs(cohort: DataFrame, mapped: DataFrame) -> DataFrame:
-    """The cohort's sheets. Each copy's first year pairs with each copy's later year."""
-    sheets = lookup(mapped, cohort, ["deal_id"])
-    return sheets.withColumn(COPIES, F.col(COPIES) * F.col(COPIES))
+def _year_pairs(mapped: DataFrame) -> DataFrame:
+    """The first year of each copy of a sheet pairs with the later year of each copy."""
+    return mapped.withColumn(COPIES, F.col(COPIES) * F.col(COPIES))
 
 
 def to_drivers(entries: DataFrame, horizon: int = 3) -> DataFrame:

@@ -26,7 +26,7 @@ from afterdeal.sources.layout import (
 from afterdeal.sources.portfolio import Portfolio, read_table, workbook_table
 from afterdeal.sources.sinks import write_table, write_tables
 from afterdeal.sources.workbooks import Workbooks
-from afterdeal.workspace import concurrently, materialize, output_folder
+from afterdeal.workspace import concurrently, materialize, materialize_all, output_folder
 
 EXPECTED_FILES = [REGISTER_FILE, SUMMARIES_FILE, CROSSWALK_FILE]
 REQUIREMENTS = (DEAL_MASTER, NAME_MAP, MONTHLY_DATA)
@@ -45,8 +45,7 @@ def store_portfolio(files: FileSet, tables_dir: str) -> Portfolio:
     """Parse a whole delivery into the tables that every analysis reads, and its audit trail."""
     spark = files.listing.sparkSession
     books, records = _parse(files)
-    reused = [books.monthly_lines(), _validate(files, books, records)]
-    lines, report = concurrently(spark, (partial(materialize, rows) for rows in reused))
+    lines, report = materialize_all(books.monthly_lines(), _validate(files, books, records))
     # Line 0 of a register is its example row, just above the deals.
     row_pos = F.col("row_idx") - DEAL_TABLE.body.rows[0] + 1
     deals = books.deal_master().withColumn("row_pos", row_pos).drop("row_idx")

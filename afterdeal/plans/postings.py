@@ -21,7 +21,7 @@ from afterdeal.plans.ledger import LEDGER_KEY, practice_blocks, practice_months
 from afterdeal.sources.keyed_table import KeyedTable
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.sources.sinks import write_table
-from afterdeal.workspace import materialize, output_folder
+from afterdeal.workspace import materialize, materialize_all, output_folder
 
 BLOCK_KEY = ["practice", "measure", "year"]
 TOTAL_KEY = ["deal_id", "measure", "rel_year"]
@@ -176,8 +176,7 @@ def incremental_annual_refresh(
     A posting that only confirms a figure changes nothing.
     """
     portfolio, folder = Portfolio.read(spark, data_dir), output_folder(spark, output_dir)
-    blocks = materialize(practice_blocks(portfolio))
-    owners = materialize(owned_practices(portfolio))
+    blocks, owners = materialize_all(practice_blocks(portfolio), owned_practices(portfolio))
     totals = annual_totals_table(spark, folder)
     owned = HotKeys.find("practice", blocks, owners).join(blocks, owners)
     totals.replace(_annual_totals(owned))

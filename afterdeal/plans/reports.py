@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from afterdeal.plans.variance import variance_report
 from afterdeal.sources.files import FileSet
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.sources.sinks import write_exports
-from afterdeal.workspace import concurrently, materialize, output_folder
+from afterdeal.workspace import concurrently, materialize, materialize_all, output_folder
 
 
 @dataclass(frozen=True)
@@ -43,11 +43,11 @@ def write_reports(
 ) -> Reports:
     """Write the nine standard reports. The cells, the largest table, are scanned only once."""
     spark = portfolio.deals.sparkSession
-    shared = [mapped_sheets(portfolio), cohort_deals(portfolio, cohort_before)]
-    mapped, cohort = concurrently(spark, (partial(materialize, rows) for rows in shared))
+    mapped, links, cohort = materialize_all(
+        mapped_sheets(portfolio), practice_links(portfolio), cohort_deals(portfolio, cohort_before)
+    )
 
     def write_tables() -> dict[str, DataFrame]:
-        links = practice_links(portfolio)
         reports = {
             "acquisition_dates": expand(audited_dates(portfolio)),
             **measure_exports(mapped),

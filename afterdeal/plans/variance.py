@@ -131,7 +131,7 @@ def ebitda_change(
         rows = report.where(F.col("year_no") == number)
         return rows.select("deal_id", F.col("ebitda").alias(f"ebitda_{number}y"), COPIES)
 
-    pairs = expand(join_tallies(year(3), year(1), "deal_id"))
+    pairs = expand(join_tallies(year(3), year(1), ["deal_id"]))
     return pairs.withColumn("diff_ebitda", F.col("ebitda_3y") - F.col("ebitda_1y"))
 
 

@@ -91,7 +91,8 @@ def _open_folders(root: str, batches: Batches) -> Batches:
     for batch in batches:
         yield batch.filter(batch["size_bytes"].is_valid())
         for folder in batch.filter(batch["size_bytes"].is_null())["file_path"].to_pylist():
-            entries = tree.get_file_info(fs.FileSelector(folder))
+            found = tree.get_file_info(fs.FileSelector(folder))
+            entries = [e for e in found if e.type in (fs.FileType.File, fs.FileType.Directory)]
             sizes = [entry.size if entry.is_file else None for entry in entries]
             yield pa.record_batch([[entry.path for entry in entries], sizes], schema=batch.schema)
 

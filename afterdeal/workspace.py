@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -57,6 +58,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames side by side."""
+    return concurrently(frames[0].sparkSession, (partial(materialize, frame) for frame in frames))
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority that Spark takes it to have."""
     file_system, hadoop_path = _resolve(spark, path)

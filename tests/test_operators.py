@@ -52,7 +52,7 @@ def test_joining_tallies_equals_joining_rows(scattered, how):
         [(1, "a")] * 3 + [(1, "b"), (2, "c"), (None, "d")], "k int, x string"
     )
     right = scattered.createDataFrame([(1, "y")] * 2 + [(1, None), (None, "z")], "k int, y string")
-    joined = join_tallies(tally(left, "k", "x"), tally(right, "k", "y"), "k", how)
+    joined = join_tallies(tally(left, "k", "x"), tally(right, "k", "y"), ["k"], how)
     assert tuples(expand(joined)) == tuples(left.join(right, "k", how))
 
 
@@ -112,10 +112,12 @@ def test_lookup_lets_adaptive_execution_split_a_hot_key(scattered, lopsided):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with settings(scattered, limits):
         joined = lookup(lopsided, lopsided.groupBy("key").count(), ["key"])
-        assert "skew=true" in final_plan(joined)
+        joined = lookup(joined, lopsided.groupBy("key").agg(F.max("id").alias("last")), ["key"])
+        assert final_plan(joined).count("skew=true") == 2
 
 
 def test_first_rows_are_picked_before_the_shuffle(lopsided):

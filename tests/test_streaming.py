@@ -1,3 +1,5 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -104,6 +106,26 @@ def test_intake_routes_postings_and_drops_a_repeat_however_late(spark, tmp_path)
     assert statuses("quarantined_postings") == [(2, "no_practice")]
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    table, deadline = feed.month_close_table(spark, out), time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(feed.stream_month_close, spark, "", out, str(landing), "1 second")
+        try:
+            for month in (1, 2):
+                write_rows(tmp_path / "upload", "ledger_feed", [posting(month, "Elm", month, 1.0)])
+                (tmp_path / "upload").rename(landing / f"{month}.parquet")
+                while table.read().count() < month:
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 2
+
+
 def test_workbooks_are_picked_up_as_they_land(spark, tmp_path):
     landing, out = tmp_path / "landing 100%", tmp_path / "out"
 
