@@ -3,7 +3,7 @@
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -40,7 +40,10 @@ _ENDED_BY = {
 
 @dataclass(eq=False)
 class TagPath:
-    """All elements that are reached from the root through the same tags and names."""
+    """All elements that are reached from the root through the same tags and names.
+
+    A nameless ``div`` that holds blocks has a path of its own, as nothing else tells it from others.
+    """
 
     tag: str
     names: str
@@ -73,7 +76,7 @@ def read_page(markup: str) -> Page:
         tag = tag.lower()
         if tag in _BREAKS:
             reader.text(" ")
-        elif tag in _VOID or tag in ("", "html", "head", "body"):
+        elif tag in _VOID or tag in ("", "html", "head", "body") or (is_end and tag in _RAW):
             continue
         elif is_end:
             reader.end(tag)
@@ -89,10 +92,18 @@ def read_page(markup: str) -> Page:
     return reader.page
 
 
+@dataclass(eq=False)
+class _Box:
+    """An open block element."""
+
+    path: TagPath
+    holds_blocks: bool = False
+
+
 @dataclass(frozen=True)
 class _Open:
     tag: str
-    path: TagPath
+    box: _Box
     hidden: bool
 
 
@@ -101,7 +112,7 @@ class _Reader:
 
     def __init__(self):
         self.page = Page()
-        self._open = [_Open("", self.page.paths[0], False)]
+        self._open = [_Open("", _Box(self.page.paths[0]), False)]
         self._open_tags: Counter[str] = Counter()
         self._paths: dict[tuple, TagPath] = {}
         self._parts: list[str] = []
@@ -118,15 +129,15 @@ class _Reader:
             self.end(tag)
         in_line = tag in _INLINE or tag in _UNSHOWN or self._in_control()
         if not in_line:
-            while (inner := self._open[-1].path.tag) == "p" or inner in _ENDED_BY.get(tag, ()):
+            while (inner := self._open[-1].box.path.tag) in ("p", *_ENDED_BY.get(tag, ())):
                 self.end(inner)
             self.end_block()
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         hidden = tag in _UNSHOWN or "hidden" in values or values.get("aria-hidden") == "true"
         hidden = hidden or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
         outer = self._open[-1]
-        path = outer.path if in_line else self._path(outer.path, tag, values)
-        self._open.append(_Open(tag, path, outer.hidden or hidden))
+        box = outer.box if in_line else _Box(self._path_in(outer.box, tag, values))
+        self._open.append(_Open(tag, box, outer.hidden or hidden))
         self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -134,21 +145,25 @@ class _Reader:
             self.end_block()
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > remaining >= 0:
-            if self._open[-1].path is not self._open[-2].path:
+            if self._open[-1].box is not self._open[-2].box:
                 self.end_block()
             self._open_tags[self._open.pop().tag] -= 1
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.page.blocks.append(Block(self._open[-1].path, text, min(self._linked, len(text))))
+            path = self._open[-1].box.path
+            self.page.blocks.append(Block(path, text, min(self._linked, len(text))))
         self._parts, self._linked = [], 0
 
     def _in_control(self) -> bool:
         return self._open[-1].hidden and any(self._open_tags[tag] for tag in _UNSHOWN)
 
-    def _path(self, parent: TagPath, tag: str, values: dict[str, str]) -> TagPath:
+    def _path_in(self, outer: _Box, tag: str, values: dict[str, str]) -> TagPath:
+        if not outer.holds_blocks and outer.path.tag == "div" and not outer.path.names:
+            outer.path, outer.holds_blocks = replace(outer.path), True
+            self.page.paths.append(outer.path)
         names = " ".join(values[name] for name in ("role", "id", "class") if name in values)
-        key = (tag, re.sub(r"\d+", "", names), parent)
+        key = (tag, re.sub(r"\d+", "", names), outer.path)
         if key not in self._paths:
             self._paths[key] = TagPath(*key)
             self.page.paths.append(self._paths[key])

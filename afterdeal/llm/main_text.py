@@ -7,7 +7,7 @@ headings and lists gain from the paragraphs beside them, and the paths near the
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -127,14 +127,16 @@ def _smooth(
 ) -> dict[TagPath, float]:
     """A score passes whole to all inside the path's parent, and fades with each level beyond.
 
-    Nothing passes through the root, or across the edge of furniture or of a marked article.
+    An element that only wraps one block is no level. Nothing passes through the root, or across
+    the edge of furniture or of a marked article.
     """
-    root, scores = page.paths[0], defaultdict(float, fused)
+    root, scores, best = page.paths[0], defaultdict(float, fused), max(fused.values(), default=0)
+    n_blocks = _sum_below(page, Counter(block.path for block in page.blocks))
     inner = [p for p in page.paths[1:] if p.parent is not root and priors[p] == priors[p.parent]]
     for path in reversed(inner):
-        passed = max(fused.get(path, 0), _PER_LEVEL * scores[path])
-        scores[path.parent] = max(scores[path.parent], passed)
+        passed = scores[path] * (_PER_LEVEL if n_blocks[path] > 1 else 1)
+        scores[path.parent] = max(scores[path.parent], passed, fused.get(path, 0))
     for path in inner:
-        is_box = path.tag in ("div", "td") and scores[path.parent] < max(fused.values(), default=0)
+        is_box = path.tag in ("div", "td") and scores[path.parent] < best
         scores[path] = max(scores[path], scores[path.parent] * (_PER_LEVEL if is_box else 1))
     return scores
