@@ -1,33 +1,18 @@
 """Tail probabilities for the few statistics that a fitted model reports."""
 
-import math
+import numpy as np
 
 # The median absolute deviation of normal data, in standard deviations.
 NORMAL_MAD = 0.6745
 
-# Beyond this many degrees of freedom the gamma terms lose more than the normal limit does.
-_NORMAL_FROM = 1e7
-
 
 def student_t_two_sided(t: float, dof: float) -> float:
-    """The chance of a Student's t value at least as far from zero as ``t``."""
-    if dof > _NORMAL_FROM:
-        z = abs(t) * (1 - 1 / (4 * dof)) / math.sqrt(1 + t * t / (2 * dof))
-        return math.erfc(z / math.sqrt(2))
-    inside, outside = dof / (dof + t * t), t * t / (dof + t * t)
-    if inside < (dof + 2) / (dof + 5):
-        return _incomplete_beta(inside, dof / 2, 0.5)
-    return 1 - _incomplete_beta(outside, 0.5, dof / 2)
-
+    """The chance of a Student's t value at least as far from zero as ``t``.
 
-def _incomplete_beta(x: float, a: float, b: float, depth: int = 2000) -> float:
-    """The regularized incomplete beta function by its continued fraction (DLMF 8.17.22)."""
-    if x == 0:
-        return 0.0
-    tail = 1.0
-    for m in range(depth, -1, -1):
-        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
-        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
-        tail = 1 + odd / (1 + even / tail)
-    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / (a * tail)
+    That is the mean of ``(1 + t**2 / (dof * sin(a)**2)) ** (-dof / 2)`` over all angles ``a``
+    (Craig's form), in which nothing cancels for any ``dof``. With ``tan(a) = exp(u)`` the integrand
+    is smooth and dies away, so a plain sum over ``u`` is exact to rounding.
+    """
+    u = np.linspace(-40, 40, 5121)
+    tails = np.exp(-dof / 2 * np.log1p(t * t / dof * (1 + np.exp(-2 * u))))
+    return float(np.average(tails, weights=1 / np.cosh(u)))

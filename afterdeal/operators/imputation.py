@@ -16,7 +16,6 @@ from afterdeal.functions.draws import normal_draws
 from afterdeal.operators.least_squares import Model
 from afterdeal.operators.tallies import COPIES
 
-_MAX_ITERATIONS = 500
 _TOLERANCE = 1e-8
 
 
@@ -76,16 +75,15 @@ def _fit_models(rows: DataFrame, columns: Sequence[str], cluster: str, times: in
 
 def _expected_moments(by_pattern: Mapping[int, np.ndarray], size: int) -> np.ndarray:
     """The mean products of a constant and the columns that make the known values most likely."""
-    moments = np.eye(size)
-    for _ in range(_MAX_ITERATIONS):
+    moments, change = np.eye(size), np.inf
+    while change >= _TOLERANCE:
         # One row's worth of unit variance keeps the model regular on very little data.
         total = np.eye(size)
         for pattern, products in by_pattern.items():
             predict, spread = _conditional(moments, pattern)
             total += predict @ products @ predict.T + products[0, 0] * spread
         moments, earlier = total / total[0, 0], moments
-        if np.abs(moments - earlier).max() < _TOLERANCE:
-            break
+        change = np.abs(moments - earlier).max()
     return moments
 
 

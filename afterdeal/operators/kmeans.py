@@ -5,24 +5,18 @@ there are enough (Su and Dy, 2007). Then it moves the centres as usual. Every it
 one aggregate over all points.
 """
 
-import logging
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from afterdeal.functions.arrays import array_literal, array_total
 
-log = logging.getLogger(__name__)
-
 # Points whose variance is below this differ only by rounding.
 _NO_VARIANCE = 1e-24
 
 
 def cluster_points(
-    points: DataFrame, dimensions: int, k: int, tolerance: float = 0.002, max_iterations: int = 300
+    points: DataFrame, dimensions: int, k: int, tolerance: float = 0.002
 ) -> DataFrame:
     """Add ``cluster``, its mean ``centre`` and the ``distance`` to it, to materialized points.
 
@@ -31,8 +25,12 @@ def cluster_points(
     """
     # ``centres`` are the means of the clusters that ``seeds`` attract, once settling begins.
     seeds = centres = np.zeros((1, dimensions))
-    settling = False
-    for _ in range(max_iterations):
+    settling, tried = False, set()
+    while True:
+        # Each step lowers the squared distances, so only rounding could bring a state back.
+        if (state := (centres.tobytes(), seeds.tobytes(), settling)) in tried:
+            raise ArithmeticError("K-means goes round in a circle and cannot settle.")
+        tried.add(state)
         clusters = _summarize(points, centres, seeds)
         if not clusters:
             break
@@ -42,28 +40,27 @@ def cluster_points(
         seeds = centres[[cluster["cluster"] for cluster in clusters]]
         centres = _next_centres(clusters, k)
         settling = len(centres) == len(seeds)
-    else:
-        log.warning("K-means had not settled after %d iterations.", max_iterations)
-    squares = F.zip_with("point", "centre", lambda a, b: (a - b) * (a - b))
     return (
         _assign(points, cluster=seeds)
         .withColumn("centre", array_literal(centres)[F.col("cluster")])
-        .withColumn("distance", F.sqrt(array_total(squares)))
+        .withColumn("distance", F.sqrt(_squared_distance(F.col("centre"))))
     )
 
 
+def _squared_distance(centre: Column) -> Column:
+    return array_total(F.zip_with("point", centre, lambda a, b: (a - b) * (a - b)))
+
+
 def _assign(points: DataFrame, **centres: np.ndarray) -> DataFrame:
     """Add a column per set of centres, with the index of the one nearest to each point."""
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            coordinates = batch["point"].flatten().to_numpy().reshape(len(batch), 1, -1)
-            for name, options in centres.items():
-                nearest = ((coordinates - options) ** 2).sum(axis=2).argmin(axis=1)
-                batch = batch.append_column(name, pa.array(nearest, pa.int32()))
-            yield batch
+    def nearest(options: np.ndarray) -> Column:
+        ranked = F.transform(
+            array_literal(options), lambda centre, i: F.struct(_squared_distance(centre), i.alias("i"))
+        )
+        return F.array_min(ranked)["i"]
 
-    return points.mapInArrow(label, points.schema.toDDL() + "".join(f", {n} int" for n in centres))
+    return points.withColumns({name: nearest(options) for name, options in centres.items()})
 
 
 def _summarize(points: DataFrame, centres: np.ndarray, seeds: np.ndarray) -> list[Row]:

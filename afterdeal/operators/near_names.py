@@ -3,14 +3,16 @@
 Two names are one edit apart if deleting a character from one gives the other, or if
 deleting the same position from both gives equal texts. Each name is expanded into those
 variants, and equal variants are true matches, so no pair of names is ever compared.
+One edit leaves a half of a name as it was, so a name that shares none is not expanded.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afterdeal.functions.arrays import with_evaluated
 from afterdeal.functions.text import tidy_name
 from afterdeal.operators.skew import broadcast_if_small, lookup, never_broadcast, spread
-from afterdeal.workspace import materialize
+from afterdeal.workspace import materialize, materialize_all
 
 # How two variants match. A substitution is given by its position, which counts from 1.
 _EQUAL, _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER = 0, -1, -2
@@ -23,6 +25,7 @@ def nearest_names(asked: DataFrame, known: DataFrame) -> DataFrame:
     ``n_tied`` of known names at that distance, and the first of them as ``suggestion``.
     """
     key = ["digest", "edit", "variant"]
+    asked, known = materialize_all(sharing_a_half(asked, known), sharing_a_half(known, asked))
     wanted = _variants(asked, whole=_KNOWN_IS_LONGER, shortened=_KNOWN_IS_SHORTER)
     offered = _variants(known, whole=_KNOWN_IS_SHORTER, shortened=_KNOWN_IS_LONGER)
     # Known names are counted per variant first, so many similar names never multiply.
@@ -41,6 +44,23 @@ def nearest_names(asked: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def sharing_a_half(names: DataFrame, others: DataFrame) -> DataFrame:
+    """The names that begin or end like one of ``others`` of about their length."""
+    digests = _halves(others).select("digest").distinct()
+    return lookup(_halves(names), digests, ["digest"], "left_semi").select("name").distinct()
+
+
+def _halves(names: DataFrame) -> DataFrame:
+    """A ``digest`` of each end of a name, for a pair in which it is the shorter or the longer."""
+    tidied = with_evaluated(names, tidy=tidy_name("name"))
+    digests = (
+        F.xxhash64(F.lit(end.__name__), shorter, end("tidy", F.shiftright(shorter, 1)))
+        for end in (F.left, F.right)
+        for shorter in (F.length("tidy"), F.length("tidy") - 1)
+    )
+    return tidied.select("name", F.explode(F.array(*digests)).alias("digest"))
+
+
 def _with_digest_in(variants: DataFrame, others: DataFrame) -> DataFrame:
     """Drop the many variants that cannot match, if possible before their texts are shuffled."""
     digests = broadcast_if_small(materialize(others.select("digest").distinct()))

@@ -128,19 +128,30 @@ def nonlinear_driver_importance(
     attribute is replaced by unrelated values, and ``place`` ranks by it. ``split_share`` is
     the attribute's part of the forest's own gains. Trust neither unless ``test_r_squared``
     shows that the forest predicts at all. There are no rows without test and training deals.
+
+    All ``n_rows`` with known growth count. In ``n_filled`` of them a missing attribute is taken
+    to be the mean of the training deals.
     """
     drivers = to_drivers(cohort_entries(Portfolio.read(spark, data_dir), cohort_before))
-    rows = drivers.select("deal_id", *FOREST_FEATURES, *TARGETS, COPIES).dropna()
+    rows = drivers.select("deal_id", *FOREST_FEATURES, *TARGETS, COPIES).dropna(subset=TARGETS)
     # A fixed order makes the forest's own resampling repeatable.
     rows = materialize(spread(rows, "deal_id").sortWithinPartitions(rows.columns))
     is_test = F.col("deal_id") % TEST_EVERY == 0
+    has_gap = F.array_contains(F.array(*map(F.isnull, FOREST_FEATURES)), True)
+    groups = (F.when(rule, F.col(COPIES)) for rule in (is_test, ~is_test, has_gap))
+    n_test, n_train, n_filled = rows.agg(*(F.zeroifnull(F.sum(g)) for g in groups)).first()
     ranking = []
-    if all(rows.agg(F.count_if(is_test), F.count_if(~is_test)).first()):
+    if n_test and n_train:
+        profile = column_moments(rows.where(~is_test), FOREST_FEATURES)
+        rows = rows.fillna({name: moments.mean or 0.0 for name, moments in profile.items()})
         train, trials = rows.where(~is_test), _with_one_feature_scrambled(rows.where(is_test))
         rankings = concurrently(spark, (partial(_rank, train, trials, t, trees) for t in TARGETS))
-        ranking = [row for of_target in rankings for row in of_target]
-    measures = "importance double, split_share double, test_r_squared double"
-    return small_frame(spark, ranking, f"target string, feature string, place int, {measures}")
+        ranking = [(*row, n_test + n_train, n_filled) for ranked in rankings for row in ranked]
+    schema = (
+        "target string, feature string, place int, importance double, split_share double, "
+        "test_r_squared double, n_rows bigint, n_filled bigint"
+    )
+    return small_frame(spark, ranking, schema)
 
 
 def _with_one_feature_scrambled(test: DataFrame) -> DataFrame:

@@ -88,6 +88,8 @@ def acquisition_effect(
     before acquisition is fitted with an effect per practice and per calendar month, so those
     not yet bought show what would have happened (Borusyak, Jaravel and Spiess, 2024).
     ``effect_pct`` is the typical excess over that path in each year of ownership.
+    ``n_excluded`` counts the practices with revenue in that year for which there is no such path,
+    for lack of months before the deal or of unbought practices to compare with.
     """
     blocks = materialize(owned_blocks(Portfolio.read(spark, data_dir), ["revenue"]))
     purchase, month = ["practice", "deal_id", "deal_date"], F.col("month")
@@ -109,15 +111,15 @@ def acquisition_effect(
     excess = own - F.avg(F.when(F.col("rel_month") < 0, own)).over(comparable)
     return (
         deal_months(blocks.repartition(*purchase), ["revenue"])
-        .where(F.col("revenue") > 0)
-        .join(F.broadcast(market), month == month_number("month_start"))
+        .join(F.broadcast(market), month == month_number("month_start"), "left")
         .withColumn("excess", excess)
-        .where((F.col("rel_month") >= 0) & F.col("excess").isNotNull())
+        .where(F.col("rel_month") >= 0)
         .groupBy(*purchase, "rel_year")
         .agg(F.avg("excess").alias("excess"))
         .groupBy("rel_year")
         .agg(
-            F.count("*").alias("n_practices"),
+            F.count("excess").alias("n_practices"),
+            F.count_if(F.isnull("excess")).alias("n_excluded"),
             F.expm1(F.avg("excess")).alias("effect_pct"),
             F.avg((F.col("excess") > 0).cast("int")).alias("share_ahead"),
         )

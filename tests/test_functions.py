@@ -95,7 +95,7 @@ def test_array_summaries(spark, lists):
 def test_student_t_matches_its_closed_forms(t):
     assert student_t_two_sided(t, 1) == pytest.approx(1 - 2 * math.atan(abs(t)) / math.pi)
     assert student_t_two_sided(t, 2) == pytest.approx(1 - abs(t) / math.sqrt(2 + t * t))
-    assert student_t_two_sided(t, 1e7) == pytest.approx(student_t_two_sided(t, 1e7 + 1))
+    assert student_t_two_sided(t, 1e7) == pytest.approx(student_t_two_sided(t, 1e7 + 1), abs=1e-13)
     assert student_t_two_sided(t, 1e13) == pytest.approx(math.erfc(abs(t) / math.sqrt(2)))
 
 

@@ -57,6 +57,8 @@ def test_forest_finds_an_effect_that_a_straight_line_misses(spark, tmp_path):
         deal(i, date(2015, 1, 1), **{name: rng.uniform(0, 9) for name in DEAL_ATTRIBUTES})
         for i in range(1, 301)
     ]
+    for row in deals[::6]:
+        row["sites"] = None
 
     def years(chairs: float) -> list[tuple]:
         return [(500.0, 100.0)] * 2 + [(500.0, rng.gauss(200 if 3 < chairs < 6 else 100, 5))]
@@ -74,3 +76,4 @@ def test_forest_finds_an_effect_that_a_straight_line_misses(spark, tmp_path):
     assert list(first["feature"]) == ["chairs", "chairs"]
     assert first["importance"].min() > 10 * others["importance"].max()
     assert ranking["test_r_squared"].min() > 0.7
+    assert set(zip(ranking["n_rows"], ranking["n_filled"])) == {(300, 50)}

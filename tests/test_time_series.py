@@ -90,7 +90,8 @@ def test_acquisition_effect_is_found_beneath_seasons_and_growth(scattered, tmp_p
     )
     found = tuples(performance.acquisition_effect(scattered, data_dir))
     expected = [(year, 7 - 2 * year, 1.1 ** (year + 1) - 1, 1) for year in range(4)]
-    assert np.array(found) == pytest.approx(np.array(expected))
+    assert np.delete(found[:4], 2, axis=1) == pytest.approx(np.array(expected))
+    assert [row[1:3] for row in found[:5]] == [(7, 3), (5, 5), (3, 7), (1, 9), (0, 9)]
 
 
 def test_margin_quantiles_are_margins_of_about_the_right_rank(scattered, awkward_dir):
