@@ -2,12 +2,23 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from dataclasses import is_dataclass
 from datetime import date
+from pathlib import Path
 
 from afterdeal.jobs import JOBS
+from afterdeal.plans.scenarios import Scenario
 from afterdeal.session import build_session
+from afterdeal.sources.layout import Layout
+
+_PARSERS = {
+    date: date.fromisoformat,
+    Layout: lambda path: Layout(**json.loads(Path(path).read_text())),
+    Scenario: lambda path: Scenario.from_json(Path(path).read_text()),
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -34,8 +45,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif default is False:
         command.add_argument(flag, action="store_true")
     else:
-        parse = date.fromisoformat if isinstance(default, date) else type(default)
-        command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
+        several = isinstance(default, tuple)
+        kind = type(default[0] if several else default)
+        command.add_argument(
+            flag,
+            type=_PARSERS.get(kind, kind),
+            nargs="+" if several else None,
+            default=default,
+            help="as a JSON file" if is_dataclass(kind) else f"default: {default}",
+        )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

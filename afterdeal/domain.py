@@ -8,6 +8,11 @@ SHOCK_START = date(2020, 3, 1)
 # A deal closed before this day had three full years before the shock.
 COHORT_BEFORE = date(2017, 3, 1)
 
+# Years of ownership count from 1. Growth is measured between the two of this pair, and plans
+# are checked from the first to the last of this range.
+YEAR_PAIR = (1, 3)
+YEAR_RANGE = (1, 5)
+
 # What practices report every month.
 MEASURES = ("revenue", "gross_profit", "ebitda")
 

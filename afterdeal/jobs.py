@@ -24,6 +24,7 @@ from afterdeal.plans import (
     regression,
     reports,
     returns,
+    scorecard,
     sensitivity,
     sheet_quality,
     sheets,
@@ -37,6 +38,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for job in (
         reports.export_reports,
         reports.analysis_from_files,
+        reports.analysis_scenarios,
+        scorecard.deal_scorecard,
         intake.ingest_workbook_sheets,
         intake.ingest_workbook_cells,
         intake.validate_source_files,
@@ -113,6 +116,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         sheet_quality.recover_shifted_sheets,
         sheet_quality.refresh_crosswalk,
         ledger_quality.ledger_gaps,
+        ledger_quality.fill_ledger_gaps,
         ledger_quality.ledger_outliers,
         ledger_quality.ledger_sheet_reconciliation,
         postings.ledger_upsert,

@@ -11,6 +11,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from afterdeal.operators.skew import broadcast_if_small, never_broadcast
+from afterdeal.operators.tallies import expand, tally
+
 # A key is hot if it has this many rows and is among this many largest. Any other key thus
 # has few rows, or less than a thousandth of all.
 HOT_FROM_ROWS = 200
@@ -64,11 +67,23 @@ class HotKeys:
         """``reduce`` and then ``join``, for which only hot partners still need dividing."""
         return replace(self, in_rows=()).join(self.reduce(rows, aggregate), partners)
 
+    def join_repeats(self, rows: DataFrame, partners: DataFrame) -> DataFrame:
+        """``join`` for rows that may be identical. Stored ``partners`` are broadcast if small.
+
+        The rows of hot keys are tallied first, and their copies numbered so that they can part.
+        """
+        if not self.in_rows and not self.in_partners:
+            return rows.join(broadcast_if_small(partners), self.column)
+        is_hot = self._is_among(self.in_rows + self.in_partners)
+        ordinary = rows.join(broadcast_if_small(partners.where(~is_hot)), self.column)
+        numbered = expand(tally(rows.where(is_hot), *rows.columns), number_as="_repeat")
+        return ordinary.union(self.join(numbered, partners.where(is_hot)).drop("_repeat"))
+
     def join(self, rows: DataFrame, partners: DataFrame) -> DataFrame:
         """An inner join in which a side's hot keys are divided, and repeated on the other side.
 
-        The strategy is fixed because Spark takes any array to have one element. It would
-        otherwise broadcast ``rows`` of series far beyond its own size limit.
+        Rows are divided by their content, so they should be distinct. Neither side is broadcast,
+        because Spark takes any array to have one element and would go far beyond its size limit.
         """
         keys = [self.column]
         if self.in_rows or self.in_partners:
@@ -83,7 +98,7 @@ class HotKeys:
                 self._every_part(self.in_rows).alias("_row_part"),
                 self._own_part(partners, self.in_partners).alias("_partner_part"),
             )
-        return rows.join(partners.hint("shuffle_hash"), keys).drop(*keys[1:])
+        return rows.join(never_broadcast(partners), keys).drop(*keys[1:])
 
     def _is_among(self, hot: tuple) -> Column:
         key = F.col(self.column)

@@ -13,10 +13,10 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _SALTS = 64
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     """Share rows out over all cores, for when each means far more work than its size suggests."""
     spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
+    tasks = max(spark.sparkContext.defaultParallelism, at_least)
     if not is_local(spark):
         # A cluster may not have been given its executors yet.
         tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))

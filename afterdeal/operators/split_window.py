@@ -66,7 +66,10 @@ class SplitWindow:
         carried = summaries.select(
             *keys, *(step.carry(F.col(name), across).alias(name) for name, step in steps)
         )
-        return sliced.join(F.broadcast(carried), keys, "left").withColumns(
+        # A task for each slice: hashing could bring the slices of one group together again.
+        tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = sliced.join(F.broadcast(carried), keys, "left").repartitionById(tasks, SLICE)
+        return rows.withColumns(
             {name: step.finish(F.col(name), within) for name, step in steps}
         )
 

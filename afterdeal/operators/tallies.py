@@ -6,6 +6,7 @@ counts instead of the rows, statistics use them as weights, and only row-level r
 expand them at the very end.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 
 from afterdeal.operators.skew import lookup, spread
 
+log = logging.getLogger(__name__)
+
 COPIES = "copies"
 
 # A row with more copies than this is expanded by several tasks.
 _COPIES_PER_CHUNK = 10_000
+ROWS_PER_TASK = 10_000_000
 
 
 def tally(frame: DataFrame, *columns: Column | str) -> DataFrame:
@@ -34,22 +38,34 @@ def join_tallies(
     return joined.withColumn(COPIES, copies).drop("_matches")
 
 
+def measure_expansion(tallied: DataFrame, key: str, name: str) -> int:
+    """The number of rows that a stored tally stands for. It is logged with the largest keys."""
+    by_key = tallied.rollup(key).agg(F.sum(COPIES).alias(COPIES), F.grouping(key).alias("is_total"))
+    ranked = by_key.orderBy(F.desc("is_total"), F.desc(COPIES), key).take(4)
+    n_rows, largest = ranked[0][COPIES] if ranked else 0, dict(row[:2] for row in ranked[1:])
+    log.info("%s has %d rows. The most by %s: %s", name, n_rows, key, largest)
+    return n_rows
+
+
 def expand(
-    tallied: DataFrame, order_by: Sequence[str] = (), number_as: str | None = None
+    tallied: DataFrame, order_by: Sequence[str] = (), number_as: str | None = None, n_rows: int = 0
 ) -> DataFrame:
     """Write each row out as often as it occurs, spread evenly or sorted by ``order_by``.
 
-    ``number_as`` names an extra column that numbers the copies of a row from 0.
+    ``number_as`` names an extra column that numbers the copies of a row from 0. If the result is
+    known to have ``n_rows``, it gets enough tasks for them however small the tally is.
     """
     last = F.col(COPIES) - 1
     step = F.lit(_COPIES_PER_CHUNK).cast("bigint")
     chunks = tallied.withColumn("_first", F.explode(F.sequence(F.lit(0), last, step)))
+    tasks = n_rows // ROWS_PER_TASK
     if order_by:
         # Sorting on every column lets range partitioning divide the rows of one key.
-        sort_key = dict.fromkeys([*order_by, *chunks.columns])
-        chunks = chunks.orderBy(*map(F.asc_nulls_last, sort_key))
+        sort_key = [*map(F.asc_nulls_last, dict.fromkeys([*order_by, *chunks.columns]))]
+        ranged = chunks.repartitionByRange(tasks + 1, *sort_key).sortWithinPartitions(*sort_key)
+        chunks = ranged if tasks else chunks.orderBy(*sort_key)
     else:
-        chunks = spread(chunks)
+        chunks = spread(chunks, at_least=tasks)
     numbers = F.sequence("_first", F.least(F.col("_first") + step - 1, last))
     rows = chunks.withColumn("_copy", F.explode(numbers)).drop(COPIES, "_first")
     return rows.withColumnRenamed("_copy", number_as) if number_as else rows.drop("_copy")

@@ -45,6 +45,12 @@ def sum_blocks(blocks: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     return blocks.groupBy(*keys, "year").agg(*sums)
 
 
+def reported_months(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and ``year``, the ``months`` that have a figure, as bits from January upwards."""
+    bits = " + ".join(f"nvl2(amounts[{month}], {1 << month}, 0)" for month in range(12))
+    return blocks.groupBy(*keys, "year").agg(F.bit_or(F.expr(bits)).alias("months"))
+
+
 def to_months(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ``month_start`` with a figure; each array becomes that month's amount."""
     months = blocks.withColumn("_month", F.explode(F.sequence(F.lit(0), F.lit(11))))

@@ -18,6 +18,7 @@ from afterdeal.operators.tallies import COPIES, expand
 from afterdeal.operators.year_blocks import split_at_anniversary, sum_blocks, to_blocks, to_months
 from afterdeal.plans.deals import practice_links
 from afterdeal.sources.portfolio import Portfolio
+from afterdeal.workspace import materialize
 
 
 def year_parts(portfolio: Portfolio, links: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -51,9 +52,11 @@ def align_to_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     portfolio = Portfolio.read(spark, data_dir)
     lines, links = portfolio.named_lines(*MEASURES), _dated(practice_links(portfolio))
-    linked = HotKeys.find("practice", lines, portfolio.name_map).join(lines, links)
+    # Repeating the narrow links instead of the joined lines spares those a second shuffle.
+    links = materialize(expand(links, number_as="link_no"))
+    linked = HotKeys.find("practice", lines, links).join_repeats(lines, links)
     rel_month = months_apart("deal_date", "month_start")
-    return to_months(to_blocks(expand(linked)), ["amounts"]).select(
+    return to_months(to_blocks(linked), ["amounts"]).select(
         "practice",
         "deal_id",
         "deal_date",

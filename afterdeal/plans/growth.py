@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterdeal.domain import COHORT_BEFORE, DEAL_ATTRIBUTES
+from afterdeal.domain import COHORT_BEFORE, DEAL_ATTRIBUTES, YEAR_PAIR
 from afterdeal.functions.finance import cagr, margin, zero_to_null
 from afterdeal.operators.grids import SHEET_KEY
 from afterdeal.operators.scaling import column_moments, standardize
@@ -15,6 +15,7 @@ from afterdeal.operators.skew import lookup
 from afterdeal.operators.tallies import COPIES, expand, join_tallies, tally
 from afterdeal.plans.deals import cohort_deals, priced_deals
 from afterdeal.plans.sheets import figure, mapped_sheets
+from afterdeal.sources.layout import SHEET_YEARS, STANDARD_LAYOUT, Layout
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.sources.sinks import write_export
 from afterdeal.workspace import materialize, small_frame
@@ -35,14 +36,22 @@ DRIVER_COLUMNS = (*DEAL_ATTRIBUTES, *GROWTH_METRICS)
 EXTRACT_COLUMNS = ("multiple_paid", "cagr_ebitda", "ebitda_3y", "diff_ebitda")
 
 
-def growth_columns(horizon: int = 3) -> list[Column]:
+def check_year_pair(year_pair: tuple[int, int]) -> None:
+    """Raise ValueError unless these are an earlier and a later year of a practice sheet."""
+    if len(year_pair) != 2 or not 1 <= year_pair[0] < year_pair[1] <= SHEET_YEARS:
+        raise ValueError(f"{year_pair} is no ascending pair of years from 1 to {SHEET_YEARS}.")
+
+
+def growth_columns(year_pair: tuple[int, int] = YEAR_PAIR) -> list[Column]:
     """``GROWTH_METRICS`` from a sheet's figures, in which a zero counts as not reported.
 
-    The columns that end in ``_3y`` describe year number ``horizon``.
+    The columns that end in ``_1y`` and ``_3y`` describe the first and second of ``year_pair``.
     """
+    check_year_pair(year_pair)
+    first, last = year_pair
     ebitda_1y, revenue_1y, ebitda_3y, revenue_3y = (
         zero_to_null(figure(measure, rel_year))
-        for rel_year in (0, horizon - 1)
+        for rel_year in (first - 1, last - 1)
         for measure in ("ebitda", "revenue")
     )
     margin_1y, margin_3y = margin(ebitda_1y, revenue_1y), margin(ebitda_3y, revenue_3y)
@@ -55,16 +64,18 @@ def growth_columns(horizon: int = 3) -> list[Column]:
         margin_3y.alias("margin_3y"),
         (revenue_3y - revenue_1y).alias("abs_revenue_growth"),
         (margin_3y - margin_1y).alias("margin_expansion"),
-        cagr(ebitda_1y, ebitda_3y, horizon - 1, "real_part").alias("cagr_ebitda"),
+        cagr(ebitda_1y, ebitda_3y, last - first, "real_part").alias("cagr_ebitda"),
         (ebitda_3y - ebitda_1y).alias("diff_ebitda"),
     ]
 
 
-def growth_report(portfolio: Portfolio, cohort: DataFrame, mapped: DataFrame) -> DataFrame:
+def growth_report(
+    portfolio: Portfolio, cohort: DataFrame, mapped: DataFrame, year_pair: tuple[int, int]
+) -> DataFrame:
     """The rows of ``growth_metrics``."""
     multiples = _cohort_terms(portfolio, cohort, ["multiple_paid"])
     rows = expand(join_tallies(_year_pairs(mapped), multiples, ["deal_id"]))
-    return rows.select(*SHEET_KEY, "deal_id", *growth_columns(), "multiple_paid")
+    return rows.select(*SHEET_KEY, "deal_id", *growth_columns(year_pair), "multiple_paid")
 
 
 def entries_with_figures(portfolio: Portfolio, cohort: DataFrame, mapped: DataFrame) -> DataFrame:
@@ -94,9 +105,9 @@ def _year_pairs(mapped: DataFrame) -> DataFrame:
     return mapped.withColumn(COPIES, F.col(COPIES) * F.col(COPIES))
 
 
-def to_drivers(entries: DataFrame, horizon: int = 3) -> DataFrame:
+def to_drivers(entries: DataFrame, year_pair: tuple[int, int] = YEAR_PAIR) -> DataFrame:
     """A tally of deal_id and ``DRIVER_COLUMNS``, from ``entries_with_figures``."""
-    return entries.select("deal_id", *DEAL_ATTRIBUTES, *growth_columns(horizon), COPIES)
+    return entries.select("deal_id", *DEAL_ATTRIBUTES, *growth_columns(year_pair), COPIES)
 
 
 def cohort_entries(portfolio: Portfolio, cohort_before: date = COHORT_BEFORE) -> DataFrame:
@@ -105,9 +116,13 @@ def cohort_entries(portfolio: Portfolio, cohort_before: date = COHORT_BEFORE) ->
     return entries_with_figures(portfolio, cohort, mapped_sheets(portfolio))
 
 
-def stored_drivers(portfolio: Portfolio, cohort_before: date = COHORT_BEFORE) -> DataFrame:
+def stored_drivers(
+    portfolio: Portfolio,
+    cohort_before: date = COHORT_BEFORE,
+    year_pair: tuple[int, int] = YEAR_PAIR,
+) -> DataFrame:
     """The tally of growth drivers, materialized for jobs that pass over it several times."""
-    return materialize(to_drivers(cohort_entries(portfolio, cohort_before)))
+    return materialize(to_drivers(cohort_entries(portfolio, cohort_before), year_pair))
 
 
 def to_matrix(drivers: DataFrame) -> DataFrame:
@@ -125,25 +140,32 @@ def growth_metrics(
     data_dir: str,
     output_dir: str | None = None,
     cohort_before: date = COHORT_BEFORE,
+    year_pair: tuple[int, int] = YEAR_PAIR,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Export margins and growth from year one to year three for the cohort's sheets.
 
     EBITDA that changes sign has a ``cagr_ebitda`` of -1. Repeated keys multiply rows.
     """
-    portfolio = Portfolio.read(spark, data_dir)
+    portfolio = Portfolio.read(spark, data_dir, layout)
     cohort = cohort_deals(portfolio, cohort_before)
-    report = growth_report(portfolio, cohort, mapped_sheets(portfolio))
+    report = growth_report(portfolio, cohort, mapped_sheets(portfolio), year_pair)
     return write_export(report, output_dir, "growth_metrics")
 
 
 def driver_table(
-    spark: SparkSession, data_dir: str, cohort_before: date = COHORT_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    cohort_before: date = COHORT_BEFORE,
+    year_pair: tuple[int, int] = YEAR_PAIR,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Combine the cohort's deal terms and growth metrics, unscaled.
 
     A deal without a sheet stays, with null metrics.
     """
-    return expand(to_drivers(cohort_entries(Portfolio.read(spark, data_dir), cohort_before)))
+    entries = cohort_entries(Portfolio.read(spark, data_dir, layout), cohort_before)
+    return expand(to_drivers(entries, year_pair))
 
 
 def correlation_extract(
@@ -151,9 +173,12 @@ def correlation_extract(
     data_dir: str,
     output_dir: str | None = None,
     cohort_before: date = COHORT_BEFORE,
+    year_pair: tuple[int, int] = YEAR_PAIR,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Export the multiple paid beside the EBITDA outcomes of the mature cohort."""
-    drivers = to_drivers(cohort_entries(Portfolio.read(spark, data_dir), cohort_before))
+    entries = cohort_entries(Portfolio.read(spark, data_dir, layout), cohort_before)
+    drivers = to_drivers(entries, year_pair)
     return write_export(extract_report(drivers), output_dir, "correlation_extract")
 
 
@@ -171,10 +196,15 @@ def driver_moments(
 
 
 def model_matrix(
-    spark: SparkSession, data_dir: str, cohort_before: date = COHORT_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    cohort_before: date = COHORT_BEFORE,
+    year_pair: tuple[int, int] = YEAR_PAIR,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Standardize the growth drivers and keep the rows that have all of them.
 
     A column that is constant has no z-scores and so empties the result.
     """
-    return expand(to_matrix(stored_drivers(Portfolio.read(spark, data_dir), cohort_before)))
+    drivers = stored_drivers(Portfolio.read(spark, data_dir, layout), cohort_before, year_pair)
+    return expand(to_matrix(drivers))

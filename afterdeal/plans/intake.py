@@ -5,63 +5,71 @@ that is packed in the table ``source_files``. No faulty file stops a job: it is
 with the reason in the table ``rejected_files``, and the rest of its folder still counts.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterdeal.domain import MEASURES
 from afterdeal.functions.text import file_name, folder_prefix
 from afterdeal.sources.crosswalks import assignments, parse_crosswalks, rejected_records
-from afterdeal.sources.files import FileSet, unpack_files
-from afterdeal.sources.layout import (
-    CROSSWALK_FILE,
-    DEAL_MASTER,
-    DEAL_TABLE,
-    MONTHLY_DATA,
-    NAME_MAP,
-    REGISTER_FILE,
-    SUMMARIES_FILE,
-)
+from afterdeal.sources.files import FileSet
+from afterdeal.sources.layout import STANDARD_LAYOUT, Layout
 from afterdeal.sources.portfolio import Portfolio, read_table, workbook_table
 from afterdeal.sources.sinks import write_table, write_tables
-from afterdeal.sources.workbooks import Workbooks
-from afterdeal.workspace import concurrently, materialize, materialize_all, output_folder
-
-EXPECTED_FILES = [REGISTER_FILE, SUMMARIES_FILE, CROSSWALK_FILE]
-REQUIREMENTS = (DEAL_MASTER, NAME_MAP, MONTHLY_DATA)
+from afterdeal.sources.workbooks import ALL_CELLS, Workbooks
+from afterdeal.sources.xlsx import Selection
+from afterdeal.workspace import (
+    concurrently,
+    matching_paths,
+    materialize,
+    materialize_all,
+    output_folder,
+)
 
 
-def delivery_folder(spark: SparkSession, data_dir: str, input_dir: str | None) -> str:
-    """``input_dir``, or else a new shared folder with the packed delivery unpacked in it."""
+def open_delivery(
+    spark: SparkSession, data_dir: str, input_dir: str | None, needed: Column | bool = True
+) -> FileSet:
+    """The tree ``input_dir``, or else a new one with the ``needed`` files of the packed delivery."""
     if input_dir:
-        return input_dir
-    folder = output_folder(spark)
-    unpack_files(read_table(spark, data_dir, "source_files"), folder)
-    return folder
+        return FileSet.in_folder(spark, input_dir)
+    packed = read_table(spark, data_dir, "source_files").where(F.lit(needed))
+    return FileSet.unpacked(packed, output_folder(spark))
 
 
-def store_portfolio(files: FileSet, tables_dir: str) -> Portfolio:
+def store_portfolio(files: FileSet, tables_dir: str, layout: Layout = STANDARD_LAYOUT) -> Portfolio:
     """Parse a whole delivery into the tables that every analysis reads, and its audit trail."""
     spark = files.listing.sparkSession
-    books, records = _parse(files)
-    lines, report = materialize_all(books.monthly_lines(), _validate(files, books, records))
+    books, records = _parse(files, ALL_CELLS, layout)
     # Line 0 of a register is its example row, just above the deals.
-    row_pos = F.col("row_idx") - DEAL_TABLE.body.rows[0] + 1
+    row_pos = F.col("row_idx") - layout.deal_table.body.rows[0] + 1
     deals = books.deal_master().withColumn("row_pos", row_pos).drop("row_idx")
-    _store(
-        tables_dir,
-        deals=deals.withColumnRenamed("workbook", "register_book"),
-        name_map=books.name_map(),
-        sheets=books.sheets,
-        cells=books.cells,
-        sheet_map=assignments(records),
-        **{f"{name}_wide": lines.where(F.col("measure") == name) for name in MEASURES},
-        validation_report=report,
-        rejected_files=report.where(F.col("status") != "ok").drop("size_bytes"),
-        rejected_records=rejected_records(records),
-    )
-    return Portfolio.read(spark, tables_dir)
+
+    def store_registers() -> None:
+        _store(
+            tables_dir,
+            deals=deals.withColumnRenamed("workbook", "register_book"),
+            name_map=books.name_map(),
+            sheet_map=assignments(records, layout.summaries_file),
+            rejected_records=rejected_records(records),
+        )
+
+    def store_lines_and_report() -> None:
+        report = _validate(files, books, records, layout)
+        lines, report = materialize_all(books.monthly_lines(), report)
+        _store(
+            tables_dir,
+            **{f"{name}_wide": lines.where(F.col("measure") == name) for name in MEASURES},
+            validation_report=report,
+            rejected_files=report.where(F.col("status") != "ok").drop("size_bytes"),
+        )
+
+    sheets = partial(workbook_table(spark, tables_dir, "sheets").replace, books.sheets)
+    cells = partial(workbook_table(spark, tables_dir, "cells").replace, books.cells)
+    concurrently(spark, [store_lines_and_report, store_registers, sheets, cells])
+    return Portfolio.read(spark, tables_dir, layout)
 
 
 def _open(spark: SparkSession, data_dir: str, input_dir: str | None) -> FileSet:
@@ -70,17 +78,25 @@ def _open(spark: SparkSession, data_dir: str, input_dir: str | None) -> FileSet:
     return FileSet.in_table(read_table(spark, data_dir, "source_files"))
 
 
-def _open_as_tree(spark: SparkSession, data_dir: str, input_dir: str | None) -> FileSet:
-    return FileSet.in_folder(spark, delivery_folder(spark, data_dir, input_dir))
+def _all_workbooks(spark: SparkSession, data_dir: str, input_dir: str | None) -> DataFrame:
+    is_workbook = F.col("file_path").endswith(".xlsx")
+    return open_delivery(spark, data_dir, input_dir, is_workbook).read(is_workbook)
 
 
-def _crosswalk_records(files: FileSet) -> DataFrame:
-    return materialize(parse_crosswalks(files.read(file_name("file_path") == CROSSWALK_FILE)))
+def _is_crosswalk(layout: Layout) -> Column:
+    return file_name("file_path") == layout.crosswalk_file
 
 
-def _parse(files: FileSet) -> tuple[Workbooks, DataFrame]:
-    books = partial(Workbooks.among, files, REGISTER_FILE, SUMMARIES_FILE)
-    records = partial(_crosswalk_records, files)
+def _crosswalk_records(files: FileSet, layout: Layout) -> DataFrame:
+    return materialize(parse_crosswalks(files.read(_is_crosswalk(layout))))
+
+
+def _parse(
+    files: FileSet, selections: Sequence[Selection], layout: Layout
+) -> tuple[Workbooks, DataFrame]:
+    is_workbook = file_name("file_path").isin(layout.register_file, layout.summaries_file)
+    books = partial(Workbooks, files.read(is_workbook), selections, layout)
+    records = partial(_crosswalk_records, files, layout)
     return tuple(concurrently(files.listing.sparkSession, [books, records]))
 
 
@@ -88,15 +104,15 @@ def _crosswalk_faults(records: DataFrame) -> DataFrame:
     return records.where(F.col("status").isNotNull()).select("file_path", "status", "detail")
 
 
-def _validate(files: FileSet, books: Workbooks, records: DataFrame) -> DataFrame:
+def _validate(files: FileSet, books: Workbooks, records: DataFrame, layout: Layout) -> DataFrame:
     expected = (
         files.listing.select(folder_prefix("file_path").alias("folder"))
         .distinct()
-        .withColumn("name", F.explode(F.lit(EXPECTED_FILES)))
+        .withColumn("name", F.explode(F.lit(layout.file_names)))
         .select(F.concat("folder", "name").alias("file_path"))
     )
-    faults = books.faults(REQUIREMENTS).union(_crosswalk_faults(records))
-    absent, stray = F.col("size_bytes").isNull(), ~file_name("file_path").isin(EXPECTED_FILES)
+    faults = books.faults(layout.requirements).union(_crosswalk_faults(records))
+    absent, stray = F.col("size_bytes").isNull(), ~file_name("file_path").isin(layout.file_names)
     status = F.when(absent, "missing_file").when(stray, "unexpected_file")
     detail = F.when(absent, "the folder lacks this file").when(stray, "no job reads this file")
     return (
@@ -123,6 +139,9 @@ def _store_by_workbook(
     spark = rows.sparkSession
     folder = output_folder(spark, output_dir)
     table = workbook_table(spark, folder, name)
+    if not table.exists() and matching_paths(spark, folder, f"{name}.parquet"):
+        # A plain table that someone else put there is taken over, since it is no longer read.
+        table.replace(read_table(spark, folder, name))
     if table.exists():
         # A deletion for each file also clears one that has become empty or unreadable.
         cleared = rows.unionByName(books.paths(), allowMissingColumns=True)
@@ -137,7 +156,7 @@ def ingest_workbook_sheets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, input_dir: str | None = None
 ) -> DataFrame:
     """Store every sheet of every workbook in a folder tree, with its position and visibility."""
-    books = Workbooks.among(_open_as_tree(spark, data_dir, input_dir))
+    books = Workbooks(_all_workbooks(spark, data_dir, input_dir), selections=())
     return _store_by_workbook(books, books.sheets, output_dir, "sheets")
 
 
@@ -148,60 +167,88 @@ def ingest_workbook_cells(
 
     A formula gives its stored result. A workbook that is loaded again replaces its earlier
     cells and leaves those of others alone, so a later delivery may hold just the changes.
+    Of cells with one address the first counts, and a damaged sheet loses only its own cells.
     """
-    books = Workbooks.among(_open_as_tree(spark, data_dir, input_dir))
+    books = Workbooks(_all_workbooks(spark, data_dir, input_dir))
     return _store_by_workbook(books, books.cells, output_dir, "cells")
 
 
 def validate_source_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, input_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    input_dir: str | None = None,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Check each delivered folder for the files, sheets and headers that the analysis needs.
 
     The report has a row for every file that is present or should be.
     """
     files = _open(spark, data_dir, input_dir)
-    return _store(output_dir, validation_report=_validate(files, *_parse(files)))
+    labels = [Selection(r.file, r.sheet, (*r.labels.values(),)) for r in layout.requirements]
+    damage_only = Selection(layout.summaries_file, areas=())
+    books, records = _parse(files, [*labels, damage_only], layout)
+    return _store(output_dir, validation_report=_validate(files, books, records, layout))
 
 
 def load_deal_master(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, input_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    input_dir: str | None = None,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Store the priced deals of every register. A cell of the wrong kind gives null."""
-    books = Workbooks.among(_open(spark, data_dir, input_dir), DEAL_MASTER.file)
-    rejected = books.faults([DEAL_MASTER])
+    files = _open(spark, data_dir, input_dir)
+    books = Workbooks.for_requirement(files, layout.deal_master, layout)
+    rejected = books.faults([layout.deal_master])
     return _store(output_dir, deal_master=books.deal_master(), rejected_files=rejected)
 
 
 def load_name_map(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, input_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    input_dir: str | None = None,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Store the map from practices to deals of every register, with names as they are typed."""
-    books = Workbooks.among(_open(spark, data_dir, input_dir), NAME_MAP.file)
-    rejected = books.faults([NAME_MAP])
+    files = _open(spark, data_dir, input_dir)
+    books = Workbooks.for_requirement(files, layout.name_map, layout)
+    rejected = books.faults([layout.name_map])
     return _store(output_dir, name_map=books.name_map(), rejected_files=rejected)
 
 
 def load_monthly_blocks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, input_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    input_dir: str | None = None,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Store the three stacked monthly blocks of every summary workbook as one long table."""
-    books = Workbooks.among(_open(spark, data_dir, input_dir), MONTHLY_DATA.file)
-    rejected = books.faults([MONTHLY_DATA])
+    files = _open(spark, data_dir, input_dir)
+    books = Workbooks.for_requirement(files, layout.monthly_data, layout)
+    rejected = books.faults([layout.monthly_data])
     return _store(output_dir, monthly_figures=books.monthly_figures(), rejected_files=rejected)
 
 
 def load_sheet_crosswalk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, input_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    input_dir: str | None = None,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Store the crosswalks of a folder tree, which assign sheets to deals.
 
     Records without an id are dropped. Those with an invalid one go to ``rejected_records``.
     """
-    records = _crosswalk_records(_open_as_tree(spark, data_dir, input_dir))
+    files = open_delivery(spark, data_dir, input_dir, _is_crosswalk(layout))
+    records = _crosswalk_records(files, layout)
     return _store(
         output_dir,
-        sheet_map=assignments(records),
+        sheet_map=assignments(records, layout.summaries_file),
         rejected_files=_crosswalk_faults(records),
         rejected_records=rejected_records(records),
     )

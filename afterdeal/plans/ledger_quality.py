@@ -13,6 +13,7 @@ from afterdeal.plans.ledger import deal_blocks, deal_years, practice_blocks
 from afterdeal.plans.sheets import by_year, mapped_sheets
 from afterdeal.sources.layout import SHEET_YEARS
 from afterdeal.sources.portfolio import Portfolio
+from afterdeal.sources.sinks import write_table
 
 SERIES_KEY = ["practice", "measure"]
 
@@ -40,6 +41,34 @@ def ledger_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fill_ledger_gaps(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the ledger with the months missing inside each series filled in on a straight line.
+
+    ``gap_months`` is the length of the gap that a month was filled in, and 0 for a reported
+    figure. The table ``completed_ledger`` lies apart from the reported one.
+    """
+    series = to_series(practice_blocks(Portfolio.read(spark, data_dir)), SERIES_KEY, "amounts")
+    start, end, month = F.col("start"), F.col("end"), F.col("month")
+    months = F.transform("series", lambda x, i: F.when(x.isNotNull(), F.col("first_month") + i))
+    on_line = F.col("low") + (F.col("high") - F.col("low")) * (month - start) / (end - start)
+    completed = (
+        series.transform(with_evaluated, reported=F.array_compact(months))
+        .select("*", F.posexplode("reported").alias("place", "start"))
+        .withColumn("end", F.coalesce(F.get("reported", F.col("place") + 1), start + 1))
+        .select(*SERIES_KEY, start, end, amount_in(start).alias("low"), amount_in(end).alias("high"))
+        .withColumn("month", F.explode(F.sequence(start, end - 1)))
+        .select(
+            *SERIES_KEY,
+            month_start(month).alias("month_start"),
+            F.when(month == start, F.col("low")).otherwise(on_line).alias("amount"),
+            F.when(month == start, 0).otherwise(end - start - 1).alias("gap_months"),
+        )
+    )
+    return write_table(completed, output_dir, "completed_ledger")
+
+
 def ledger_outliers(
     spark: SparkSession, data_dir: str, max_score: float = 3.5, min_months: int = 12
 ) -> DataFrame:

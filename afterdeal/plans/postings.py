@@ -61,7 +61,8 @@ def ledger_table(spark: SparkSession, output_dir: str) -> KeyedTable:
         "practice string, measure string, month_start date, amount double, "
         "posting_id bigint, origin string, posted_at timestamp_ntz"
     )
-    return KeyedTable(spark, f"{output_dir}/ledger", schema, LEDGER_KEY)
+    partition = "concat(measure, '-', year(month_start))"
+    return KeyedTable(spark, f"{output_dir}/ledger", schema, LEDGER_KEY, partition)
 
 
 def start_ledger(ledger: KeyedTable, figures: DataFrame) -> None:
@@ -75,12 +76,15 @@ def start_ledger(ledger: KeyedTable, figures: DataFrame) -> None:
 
 
 def apply_postings(ledger: KeyedTable, feed: DataFrame) -> None:
-    """Merge any part of the feed into the stored ledger, in any order and any number of times."""
+    """Merge any part of the feed into the stored ledger, in any order and any number of times.
+
+    Only the measures and years that it reports on are read.
+    """
     booking = F.struct(*BOOKING_ORDER)
     latest = F.max(F.struct(*BOOKING_ORDER, "amount")).alias("latest")
     posted = valid_postings(feed).groupBy(LEDGER_KEY).agg(latest).select(*LEDGER_KEY, "latest.*")
     posted = materialize(posted)
-    stored = ledger.read().join(posted, LEDGER_KEY, "left_semi")
+    stored = ledger.read(near=posted).join(posted, LEDGER_KEY, "left_semi")
     held = stored.select(*LEDGER_KEY, booking.alias("held"), "origin")
     origin = F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted")
     ledger.merge(

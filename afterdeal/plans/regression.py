@@ -13,14 +13,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterdeal.domain import COHORT_BEFORE, FEATURES, SHOCK_START, TARGETS
+from afterdeal.domain import COHORT_BEFORE, FEATURES, SHOCK_START, TARGETS, YEAR_PAIR
 from afterdeal.functions.distributions import student_t_two_sided
 from afterdeal.operators.least_squares import Model
 from afterdeal.operators.skew import lookup
 from afterdeal.operators.tallies import COPIES, expand
 from afterdeal.plans.deals import unique_deals
 from afterdeal.plans.growth import cohort_entries, stored_drivers, to_drivers, to_matrix
-from afterdeal.sources.layout import SHEET_YEARS
+from afterdeal.sources.layout import SHEET_YEARS, STANDARD_LAYOUT, Layout
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.sources.sinks import write_exports
 from afterdeal.workspace import concurrently, materialize, small_frame
@@ -46,11 +46,11 @@ def read_matrix(spark: SparkSession, data_dir: str, cohort_before: date) -> Data
     return to_matrix(stored_drivers(Portfolio.read(spark, data_dir), cohort_before))
 
 
-def fit_growth(matrix: DataFrame) -> DataFrame:
+def fit_growth(matrix: DataFrame, model: Model = GROWTH_MODEL) -> DataFrame:
     """One coefficient per target and term, with the matrix's ``n_rows``."""
-    equations = GROWTH_MODEL.equations(matrix)
+    equations = model.equations(matrix)
     if equations:
-        rows = [(*row, equations.n_rows) for row in GROWTH_MODEL.labelled(equations.solve())]
+        rows = [(*row, equations.n_rows) for row in model.labelled(equations.solve())]
     else:
         rows = []
         log.warning(
@@ -60,10 +60,10 @@ def fit_growth(matrix: DataFrame) -> DataFrame:
     return small_frame(matrix.sparkSession, rows, f"{COEFFICIENTS}, n_rows bigint")
 
 
-def importance_exports(fit: DataFrame) -> dict[str, DataFrame]:
-    """The seven coefficients of each target, by export name."""
+def importance_exports(fit: DataFrame, targets: tuple[str, ...]) -> dict[str, DataFrame]:
+    """The coefficients of each target, by export name."""
     coefficients = fit.drop("n_rows")
-    return {f"importance_{name}": coefficients.where(F.col("target") == name) for name in TARGETS}
+    return {f"importance_{name}": coefficients.where(F.col("target") == name) for name in targets}
 
 
 def driver_importance(
@@ -71,14 +71,19 @@ def driver_importance(
     data_dir: str,
     output_dir: str | None = None,
     cohort_before: date = COHORT_BEFORE,
+    features: tuple[str, ...] = FEATURES,
+    targets: tuple[str, ...] = TARGETS,
+    year_pair: tuple[int, int] = YEAR_PAIR,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
-    """Regress EBITDA growth on six standardized deal attributes, and export the coefficients.
+    """Regress EBITDA growth on standardized deal attributes, and export the coefficients.
 
-    Collinear terms get the coefficients of smallest norm. An empty matrix gives a warning
-    and empty exports.
+    Any columns of ``model_matrix`` can be ``features`` and ``targets``. Collinear terms get the
+    coefficients of smallest norm. An empty matrix gives a warning and empty exports.
     """
-    fit = fit_growth(read_matrix(spark, data_dir, cohort_before))
-    write_exports(importance_exports(fit), output_dir)
+    drivers = stored_drivers(Portfolio.read(spark, data_dir, layout), cohort_before, year_pair)
+    fit = fit_growth(to_matrix(drivers), Model(features, targets))
+    write_exports(importance_exports(fit, targets), output_dir)
     return fit.drop("n_rows")
 
 
@@ -173,7 +178,7 @@ def driver_importance_by_horizon(spark: SparkSession, data_dir: str) -> DataFram
     entries = materialize(cohort_entries(Portfolio.read(spark, data_dir), max(cutoffs.values())))
 
     def fit(horizon: int) -> DataFrame:
-        drivers = to_drivers(entries.where(F.col("first_date") < cutoffs[horizon]), horizon)
+        drivers = to_drivers(entries.where(F.col("first_date") < cutoffs[horizon]), (1, horizon))
         return fit_growth(to_matrix(drivers)).select(F.lit(horizon).alias("horizon"), "*")
 
     fits = concurrently(spark, (partial(fit, horizon) for horizon in cutoffs))

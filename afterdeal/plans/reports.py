@@ -1,13 +1,15 @@
 """The standard analysis from end to end: nine CSV reports, from tables or from raw files."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterdeal.domain import COHORT_BEFORE, SHOCK_START
+from afterdeal.operators.least_squares import Model
 from afterdeal.operators.tallies import expand
 from afterdeal.plans.deals import audited_dates, cohort_deals, practice_links
 from afterdeal.plans.growth import (
@@ -17,14 +19,21 @@ from afterdeal.plans.growth import (
     to_drivers,
     to_matrix,
 )
-from afterdeal.plans.intake import delivery_folder, store_portfolio
+from afterdeal.plans.intake import open_delivery, store_portfolio
 from afterdeal.plans.regression import fit_growth, importance_exports
+from afterdeal.plans.scenarios import SENSITIVITY_SCENARIOS, Scenario
 from afterdeal.plans.sheets import mapped_sheets, measure_exports
 from afterdeal.plans.variance import variance_report
-from afterdeal.sources.files import FileSet
+from afterdeal.sources.layout import STANDARD_LAYOUT, Layout
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.sources.sinks import write_exports
-from afterdeal.workspace import concurrently, materialize, materialize_all, output_folder
+from afterdeal.workspace import (
+    concurrently,
+    materialize,
+    materialize_all,
+    output_folder,
+    write_file,
+)
 
 
 @dataclass(frozen=True)
@@ -35,52 +44,37 @@ class Reports:
     fit: DataFrame
 
 
-def write_reports(
-    portfolio: Portfolio,
-    output_dir: str,
-    cohort_before: date = COHORT_BEFORE,
-    years_before: date = SHOCK_START,
-) -> Reports:
-    """Write the nine standard reports. The cells, the largest table, are scanned only once."""
+def write_reports(portfolio: Portfolio, output_dir: str, scenario: Scenario = Scenario()) -> Reports:
+    """Write the standard reports. The cells, the largest table, are scanned only once."""
     spark = portfolio.deals.sparkSession
     mapped, links, cohort = materialize_all(
-        mapped_sheets(portfolio), practice_links(portfolio), cohort_deals(portfolio, cohort_before)
+        mapped_sheets(portfolio),
+        practice_links(portfolio),
+        cohort_deals(portfolio, scenario.cohort_before),
     )
 
     def write_tables() -> dict[str, DataFrame]:
         reports = {
             "acquisition_dates": expand(audited_dates(portfolio)),
             **measure_exports(mapped),
-            "ebitda_variance": variance_report(portfolio, links, mapped, years_before),
-            "growth_metrics": growth_report(portfolio, cohort, mapped),
+            "growth_metrics": growth_report(portfolio, cohort, mapped, scenario.year_pair),
         }
         return write_exports(reports, output_dir)
 
+    def write_variance() -> dict[str, DataFrame]:
+        rows = variance_report(portfolio, links, mapped, scenario.years_before, scenario.year_range)
+        return write_exports({"ebitda_variance": rows}, output_dir)
+
     def write_models() -> Reports:
-        drivers = materialize(to_drivers(entries_with_figures(portfolio, cohort, mapped)))
-        fit = fit_growth(to_matrix(drivers))
-        reports = {"correlation_extract": extract_report(drivers), **importance_exports(fit)}
+        entries = entries_with_figures(portfolio, cohort, mapped)
+        drivers = materialize(to_drivers(entries, scenario.year_pair))
+        fit = fit_growth(to_matrix(drivers), Model(scenario.features, scenario.targets))
+        reports = {"correlation_extract": extract_report(drivers)}
+        reports |= importance_exports(fit, scenario.targets)
         return Reports(write_exports(reports, output_dir), fit)
 
-    tables, models = concurrently(spark, [write_tables, write_models])
-    return Reports(tables | models.exports, models.fit)
-
-
-def analyze_delivery(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    cohort_before: date = COHORT_BEFORE,
-    years_before: date = SHOCK_START,
-) -> Reports:
-    """Run the whole analysis on a folder tree of workbooks and crosswalks.
-
-    ``tables`` in ``output_dir`` receives the parsed inputs and the validation report, and
-    can be the ``data_dir`` of other jobs. ``reports`` receives the nine exports. Every
-    output is replaced whole, so a run that was stopped is simply started again.
-    """
-    portfolio = store_portfolio(FileSet.in_folder(spark, input_dir), f"{output_dir}/tables")
-    return write_reports(portfolio, f"{output_dir}/reports", cohort_before, years_before)
+    tables, variance, models = concurrently(spark, [write_tables, write_variance, write_models])
+    return Reports(tables | variance | models.exports, models.fit)
 
 
 def export_reports(
@@ -89,10 +83,12 @@ def export_reports(
     output_dir: str | None = None,
     cohort_before: date = COHORT_BEFORE,
     years_before: date = SHOCK_START,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Write the nine standard reports from the stored tables, and count what the files hold."""
-    portfolio, folder = Portfolio.read(spark, data_dir), output_folder(spark, output_dir)
-    exports = write_reports(portfolio, folder, cohort_before, years_before).exports
+    portfolio, folder = Portfolio.read(spark, data_dir, layout), output_folder(spark, output_dir)
+    scenario = Scenario(cohort_before=cohort_before, years_before=years_before)
+    exports = write_reports(portfolio, folder, scenario).exports
 
     def count(name: str, rows: DataFrame) -> DataFrame:
         deals = F.count_distinct("deal_id") if "deal_id" in rows.columns else F.lit(None)
@@ -112,10 +108,53 @@ def analysis_from_files(
     input_dir: str | None = None,
     cohort_before: date = COHORT_BEFORE,
     years_before: date = SHOCK_START,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Run the whole analysis on raw files, and return the two growth regressions.
 
-    The files are those below ``input_dir``, or else those packed in ``source_files``.
+    The files are those below ``input_dir``, or else those packed in ``source_files``. ``tables``
+    in ``output_dir`` receives the parsed inputs and the validation report, and can be the
+    ``data_dir`` of other jobs. ``reports`` receives the nine exports. Every output is replaced
+    whole, so a run that was stopped is simply started again.
+    """
+    files, folder = open_delivery(spark, data_dir, input_dir), output_folder(spark, output_dir)
+    portfolio = store_portfolio(files, f"{folder}/tables", layout)
+    scenario = Scenario(cohort_before=cohort_before, years_before=years_before)
+    return write_reports(portfolio, f"{folder}/reports", scenario).fit
+
+
+def analysis_scenarios(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    input_dir: str | None = None,
+    scenarios: Sequence[Scenario] = SENSITIVITY_SCENARIOS,
+) -> DataFrame:
+    """Run the whole analysis under several sets of settings, to see which conclusions hold.
+
+    Each one's settings and exports replace those in ``scenarios/<name>`` of ``output_dir``. The
+    files are parsed once for all scenarios that find the same tables in them, into
+    ``tables/<name of the first>``, which also lists the rejected files.
     """
-    delivery, folder = delivery_folder(spark, data_dir, input_dir), output_folder(spark, output_dir)
-    return analyze_delivery(spark, delivery, folder, cohort_before, years_before).fit
+    if not scenarios or len({scenario.name for scenario in scenarios}) < len(scenarios):
+        raise ValueError("Give one scenario or more, each with a name of its own.")
+    files, folder = open_delivery(spark, data_dir, input_dir), output_folder(spark, output_dir)
+
+    def parsing(scenario: Scenario) -> Layout:
+        """The layout without the settings that only apply to tables already parsed."""
+        return replace(scenario.layout, overviews=0, year_figures=STANDARD_LAYOUT.year_figures)
+
+    parsed = {parsing(s): f"{folder}/tables/{s.name}" for s in reversed(scenarios)}
+    for layout, tables_dir in parsed.items():
+        store_portfolio(files, tables_dir, layout)
+
+    def analyze(scenario: Scenario) -> DataFrame:
+        own_dir = f"{folder}/scenarios/{scenario.name}"
+        write_file(spark, f"{own_dir}/settings.json", scenario.to_json().encode())
+        portfolio = Portfolio.read(spark, parsed[parsing(scenario)], scenario.layout)
+        reports = write_reports(portfolio, own_dir, scenario)
+        n_rows = F.lit(reports.exports["ebitda_variance"].count()).cast("bigint")
+        name = F.lit(scenario.name).alias("scenario")
+        return reports.fit.select(name, "*", n_rows.alias("n_variance_rows"))
+
+    return reduce(DataFrame.union, concurrently(spark, (partial(analyze, s) for s in scenarios)))

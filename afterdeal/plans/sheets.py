@@ -12,19 +12,20 @@ from afterdeal.operators.split_window import SplitWindow, group_sum, sum_before
 from afterdeal.operators.tallies import COPIES, expand, tally
 from afterdeal.plans.deals import priced_deals
 from afterdeal.sources.layout import (
-    OVERVIEW_SHEETS,
     PRICE_CELL,
     SHEET_MEASURES,
     SHEET_YEARS,
+    STANDARD_LAYOUT,
     YEAR_FIGURES,
     YEAR_TABLE,
+    Layout,
 )
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.sources.sinks import write_exports
 from afterdeal.workspace import materialize
 
 
-def practice_sheets(sheets: DataFrame, overviews: int = OVERVIEW_SHEETS) -> DataFrame:
+def practice_sheets(sheets: DataFrame, overviews: int = STANDARD_LAYOUT.overviews) -> DataFrame:
     """The visible sheets of each workbook that follow its leading visible overviews.
 
     Taking away the few overviews spares ranking all sheets of a large workbook in one task.
@@ -34,16 +35,16 @@ def practice_sheets(sheets: DataFrame, overviews: int = OVERVIEW_SHEETS) -> Data
     return visible.join(never_broadcast(leading), SHEET_KEY, "left_anti")
 
 
-def with_figures(sheets: DataFrame, cells: DataFrame) -> DataFrame:
+def with_figures(sheets: DataFrame, cells: DataFrame, area: CellRange = YEAR_FIGURES) -> DataFrame:
     """Add ``figures``: the numbers of each sheet's five-year table, row after row.
 
     Text is never parsed, and the whole array is null for a sheet without any number.
     """
-    numbers = cells.where(YEAR_FIGURES.holds_cell() & F.col("num_value").isNotNull())
+    numbers = cells.where(area.holds_cell() & F.col("num_value").isNotNull())
     places = ", ".join(
         f"max(num_value) FILTER (WHERE row_idx = {row} AND col_idx = {col})"
-        for row in YEAR_FIGURES.rows
-        for col in YEAR_FIGURES.cols
+        for row in area.rows
+        for col in area.cols
     )
     figures = numbers.groupBy(SHEET_KEY).agg(F.expr(f"array({places})").alias("figures"))
     return sheets.join(figures, SHEET_KEY, "left")
@@ -61,18 +62,22 @@ def by_year(sheets: DataFrame) -> DataFrame:
     return years.withColumns(measures).drop("figures")
 
 
-def sheet_series(sheets: DataFrame, cells: DataFrame) -> DataFrame:
+def sheet_series(sheets: DataFrame, cells: DataFrame, layout: Layout) -> DataFrame:
     """Five yearly rows for every practice sheet, whether or not it belongs to a deal."""
-    return by_year(with_figures(practice_sheets(sheets), cells)).drop("sheet_pos")
+    return by_year(_sheet_figures(sheets, cells, layout)).drop("sheet_pos")
 
 
 def mapped_sheets(portfolio: Portfolio) -> DataFrame:
     """A tally of practice sheets with their figures and the deal that the crosswalk names."""
     assigned = portfolio.sheet_map.where(F.col("deal_id").isNotNull())
-    sheets = with_figures(practice_sheets(portfolio.sheets), portfolio.cells)
+    sheets = _sheet_figures(portfolio.sheets, portfolio.cells, portfolio.layout)
     return lookup(tally(assigned, *SHEET_KEY, "deal_id"), sheets, SHEET_KEY)
 
 
+def _sheet_figures(sheets: DataFrame, cells: DataFrame, layout: Layout) -> DataFrame:
+    return with_figures(practice_sheets(sheets, layout.overviews), cells, layout.figures)
+
+
 def measure_exports(mapped: DataFrame) -> dict[str, DataFrame]:
     """One report per measure, by export name, with a column for each year."""
     sheets = expand(mapped)
@@ -88,54 +93,65 @@ def measure_exports(mapped: DataFrame) -> dict[str, DataFrame]:
 
 
 def select_practice_sheets(
-    spark: SparkSession, data_dir: str, overviews: int = OVERVIEW_SHEETS
+    spark: SparkSession, data_dir: str, overviews: int = STANDARD_LAYOUT.overviews
 ) -> DataFrame:
     """Pick each workbook's practice sheets: the visible ones after the overviews."""
     return practice_sheets(Portfolio.read(spark, data_dir).sheets, overviews)
 
 
-def extract_sheet_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_sheet_series(
+    spark: SparkSession, data_dir: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """Extract five years of figures from every practice sheet, before any is given a deal."""
-    portfolio = Portfolio.read(spark, data_dir)
-    return sheet_series(portfolio.sheets, portfolio.cells)
+    portfolio = Portfolio.read(spark, data_dir, layout)
+    return sheet_series(portfolio.sheets, portfolio.cells, portfolio.layout)
 
 
-def sheet_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_metrics(
+    spark: SparkSession, data_dir: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """Extract five years of revenue, actual and expected EBITDA per sheet, with its deal.
 
     Every crosswalk entry gives five rows, even for an empty sheet. Zeros stay.
     """
-    years = by_year(expand(mapped_sheets(Portfolio.read(spark, data_dir))))
+    years = by_year(expand(mapped_sheets(Portfolio.read(spark, data_dir, layout))))
     return years.select(*SHEET_KEY, "deal_id", "rel_year", *SHEET_MEASURES)
 
 
 def sheet_metrics_wide(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Export the sheets' revenue, actual and expected EBITDA with one column per year."""
-    exports = measure_exports(materialize(mapped_sheets(Portfolio.read(spark, data_dir))))
+    exports = measure_exports(materialize(mapped_sheets(Portfolio.read(spark, data_dir, layout))))
     return reduce(DataFrame.union, write_exports(exports, output_dir).values())
 
 
-def modeled_ebitda(spark: SparkSession, data_dir: str) -> DataFrame:
+def modeled_ebitda(
+    spark: SparkSession, data_dir: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """List five years of actual sheet EBITDA for every priced entry of a deal with a sheet."""
-    portfolio = Portfolio.read(spark, data_dir)
+    portfolio = Portfolio.read(spark, data_dir, layout)
     entries = priced_deals(portfolio).groupBy("deal_id").agg(F.count("*").alias("n_entries"))
     sheets = lookup(mapped_sheets(portfolio), entries, ["deal_id"])
     years = by_year(expand(sheets.withColumn(COPIES, F.col(COPIES) * F.col("n_entries"))))
     return years.select("deal_id", "rel_year", F.col("ebitda").alias("modeled_ebitda"))
 
 
-def implied_multiple(spark: SparkSession, data_dir: str) -> DataFrame:
+def implied_multiple(
+    spark: SparkSession, data_dir: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """Divide the price on each practice sheet by each year's expected EBITDA.
 
     An expectation of zero counts as missing.
     """
-    portfolio = Portfolio.read(spark, data_dir)
+    portfolio = Portfolio.read(spark, data_dir, layout)
     prices = portfolio.cells.where(PRICE_CELL.holds_cell()).select(
         *SHEET_KEY, F.col("num_value").alias("price")
     )
-    sheets = with_figures(practice_sheets(portfolio.sheets), portfolio.cells)
+    sheets = _sheet_figures(portfolio.sheets, portfolio.cells, portfolio.layout)
     return by_year(sheets.join(prices, SHEET_KEY, "left")).select(
         *SHEET_KEY,
         "rel_year",
@@ -145,13 +161,15 @@ def implied_multiple(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flatten_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_series(
+    spark: SparkSession, data_dir: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """Chain the EBITDA of all sheets of a priced deal, year by year, into one ordered list.
 
     The list is returned as one row per element. Positions are computed from each sheet's
     place among the deal's sheets, so no list is ever built in memory.
     """
-    portfolio = Portfolio.read(spark, data_dir)
+    portfolio = Portfolio.read(spark, data_dir, layout)
     priced = priced_deals(portfolio).select("deal_id").distinct()
     sheets = lookup(mapped_sheets(portfolio), priced, ["deal_id"], "left_semi")
     window = SplitWindow(["deal_id"], ["workbook", "sheet_pos", "sheet"])

@@ -9,16 +9,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from afterdeal.domain import SHOCK_START
+from afterdeal.domain import SHOCK_START, YEAR_PAIR, YEAR_RANGE
 from afterdeal.functions.dates import anniversary
 from afterdeal.functions.finance import cents, plan_variance
 from afterdeal.operators.ranks import exact_median
 from afterdeal.operators.skew import first_per_group, lookup
-from afterdeal.operators.tallies import COPIES, expand, join_tallies, tally
-from afterdeal.plans.alignment import year_parts
+from afterdeal.operators.tallies import COPIES, expand, join_tallies, measure_expansion, tally
+from afterdeal.operators.year_blocks import reported_months, to_blocks
 from afterdeal.plans.deals import dated_deals, practice_links
+from afterdeal.plans.growth import check_year_pair
 from afterdeal.plans.sheets import by_year, mapped_sheets
-from afterdeal.sources.layout import SHEET_YEARS
+from afterdeal.sources.layout import STANDARD_LAYOUT, Layout
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.sources.sinks import write_export
 from afterdeal.workspace import materialize
@@ -27,11 +28,17 @@ DEAL_YEAR = ["deal_id", "year_no"]
 
 
 def variance_report(
-    portfolio: Portfolio, links: DataFrame, mapped: DataFrame, years_before: date
+    portfolio: Portfolio,
+    links: DataFrame,
+    mapped: DataFrame,
+    years_before: date,
+    year_range: tuple[int, int],
 ) -> DataFrame:
-    """The rows of ``ebitda_variance`` in report order."""
-    shown = ["practice", "ebitda", "expected_ebitda"]
-    rows = expand(_variance_tally(portfolio, links, mapped, years_before, shown), DEAL_YEAR)
+    """The rows of ``ebitda_variance`` in report order. Their number is logged before any is made."""
+    years, shown = range(year_range[0], year_range[1] + 1), ["practice", "ebitda", "expected_ebitda"]
+    tallied = materialize(_variance_tally(portfolio, links, mapped, years_before, years, shown))
+    n_rows = measure_expansion(tallied, "deal_id", "ebitda_variance")
+    rows = expand(tallied, DEAL_YEAR, n_rows=n_rows)
     report = rows.select("practice", *DEAL_YEAR, "ebitda", "expected_ebitda")
     return report.withColumns(plan_variance(to_cents=False))
 
@@ -41,6 +48,7 @@ def _variance_tally(
     links: DataFrame,
     mapped: DataFrame,
     years_before: date,
+    years: Sequence[int],
     shown: Sequence[str],
 ) -> DataFrame:
     """The variance report as a tally of deal_id, year_no and the ``shown`` columns.
@@ -52,14 +60,9 @@ def _variance_tally(
     def factor(rows: DataFrame, column: str) -> DataFrame:
         return tally(rows, "deal_id", _year_no(), *([column] if column in shown else []))
 
-    ledger_years = (
-        year_parts(portfolio, links, ["ebitda"])
-        .where(F.col("rel_year").between(0, SHEET_YEARS - 1))
-        .select("practice", "deal_id", "rel_year")
-        .distinct()
-    )
+    ledger_years = _reported_years(portfolio, links).where((F.col("rel_year") + 1).isin(*years))
     completed = (
-        links.withColumn("year_no", F.explode(F.sequence(F.lit(1), F.lit(SHEET_YEARS))))
+        links.withColumn("year_no", F.explode(F.lit(list(years))))
         .where(_ended_before(years_before))
         .groupBy(DEAL_YEAR)
         .agg(F.sum(F.col(COPIES) * F.col("n_revenue_lines")).alias("n_audit_rows"))
@@ -74,6 +77,16 @@ def _variance_tally(
     return report
 
 
+def _reported_years(portfolio: Portfolio, links: DataFrame) -> DataFrame:
+    """Each practice, deal_id and rel_year with any monthly EBITDA. No amount leaves the scan."""
+    reported = reported_months(to_blocks(portfolio.named_lines("ebitda")), ["practice"])
+    rel_year, deal_month = F.col("year") - F.year("deal_date"), F.expr("1 << (month(deal_date) - 1)")
+    before = F.when(F.col("months") % deal_month > 0, rel_year - 1)
+    after = F.when(F.col("months") >= deal_month, rel_year)
+    years = F.explode(F.array(before, after)).alias("rel_year")
+    return lookup(reported, links, ["practice"]).select("practice", "deal_id", years).distinct()
+
+
 def deal_shortfalls(portfolio: Portfolio, years_before: date = SHOCK_START) -> DataFrame:
     """One row per deal and completed year, summed over its distinct sheets."""
     years = (
@@ -105,33 +118,45 @@ def ebitda_variance(
     data_dir: str,
     output_dir: str | None = None,
     years_before: date = SHOCK_START,
+    year_range: tuple[int, int] = YEAR_RANGE,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
-    """Export actual against expected EBITDA per practice, for completed years one to five.
+    """Export actual against expected EBITDA per practice, for the completed years of a range.
 
     The monthly EBITDA only decides which years a practice has; both figures come from the
     deal's sheets. A deal with several practices, sheets or entries has a row for each
     combination of them. ``deal_variance`` has exactly one per deal and year.
     """
-    portfolio = Portfolio.read(spark, data_dir)
+    portfolio = Portfolio.read(spark, data_dir, layout)
     links, mapped = practice_links(portfolio), mapped_sheets(portfolio)
-    report = variance_report(portfolio, links, mapped, years_before)
+    report = variance_report(portfolio, links, mapped, years_before, year_range)
     return write_export(report, output_dir, "ebitda_variance")
 
 
 def ebitda_change(
-    spark: SparkSession, data_dir: str, years_before: date = SHOCK_START
+    spark: SparkSession,
+    data_dir: str,
+    years_before: date = SHOCK_START,
+    year_pair: tuple[int, int] = YEAR_PAIR,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
-    """Compare each year-three row of the variance report with its deal's year-one rows."""
-    portfolio = Portfolio.read(spark, data_dir)
+    """Compare each year-three row of the variance report with its deal's year-one rows.
+
+    With another ``year_pair``, the columns ``_1y`` and ``_3y`` hold its first and second year.
+    """
+    check_year_pair(year_pair)
+    portfolio = Portfolio.read(spark, data_dir, layout)
     links, mapped = practice_links(portfolio), mapped_sheets(portfolio)
-    report = _variance_tally(portfolio, links, mapped, years_before, ["ebitda"])
-    report = materialize(report.where(F.col("year_no").isin(1, 3)))
+    report = _variance_tally(portfolio, links, mapped, years_before, year_pair, ["ebitda"])
+    report = materialize(report)
 
-    def year(number: int) -> DataFrame:
+    def year(number: int, name: str) -> DataFrame:
         rows = report.where(F.col("year_no") == number)
-        return rows.select("deal_id", F.col("ebitda").alias(f"ebitda_{number}y"), COPIES)
+        return rows.select("deal_id", F.col("ebitda").alias(name), COPIES)
 
-    pairs = expand(join_tallies(year(3), year(1), ["deal_id"]))
+    later, earlier = year(year_pair[1], "ebitda_3y"), year(year_pair[0], "ebitda_1y")
+    tallied = join_tallies(later, earlier, ["deal_id"])
+    pairs = expand(tallied, n_rows=measure_expansion(tallied, "deal_id", "ebitda_change"))
     return pairs.withColumn("diff_ebitda", F.col("ebitda_3y") - F.col("ebitda_1y"))
 
 

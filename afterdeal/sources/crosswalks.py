@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from afterdeal.functions.text import folder_prefix, parse_id
-from afterdeal.sources.layout import CROSSWALK_ID_HEADER, CROSSWALK_SHEET_HEADER, SUMMARIES_FILE
+from afterdeal.sources.layout import CROSSWALK_ID_HEADER, CROSSWALK_SHEET_HEADER
 
 RECORD_SCHEMA = pa.schema(
     {
@@ -41,10 +41,10 @@ def parse_crosswalks(files: DataFrame) -> DataFrame:
     return files.mapInArrow(parse, from_arrow_schema(RECORD_SCHEMA))
 
 
-def assignments(records: DataFrame) -> DataFrame:
+def assignments(records: DataFrame, summaries_file: str) -> DataFrame:
     """The workbook, sheet and deal_id of every record with a valid id."""
     return records.select(
-        F.concat(folder_prefix("file_path"), F.lit(SUMMARIES_FILE)).alias("workbook"),
+        F.concat(folder_prefix("file_path"), F.lit(summaries_file)).alias("workbook"),
         "sheet",
         parse_id(F.col("id_text")).alias("deal_id"),
     ).where(F.col("deal_id").isNotNull())

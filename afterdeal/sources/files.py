@@ -28,27 +28,28 @@ _CONTENT = "file_path string, file_bytes binary"
 # A delivery is usually a folder of folders, which one pass then lists completely.
 _LEVELS_PER_PASS = 2
 
+# An unpacked name ends with a mark for what it is, so that even an empty one or ".." is a plain
+# name, and a file never meets a folder of its name. A long name continues in subfolders.
+_FOLDER_MARK, _FILE_MARK, _CONTINUED_MARK = "+", "=", "-"
+_NAME_CHARACTERS = 60
+
 
 @dataclass(frozen=True)
 class FileSet:
     """Files by relative ``file_path``.
 
-    ``listing`` has the ``size_bytes`` of each. ``read`` takes a condition on the path and
-    returns the ``file_bytes`` of the files that meet it, spread over all cores.
+    ``entries`` has the ``size_bytes`` of each, and whatever else ``load`` needs in order to
+    turn some of them into ``file_path`` and ``file_bytes``.
     """
 
-    listing: DataFrame
-    read: Callable[[Column], DataFrame]
+    entries: DataFrame
+    load: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def in_table(cls, archive: DataFrame) -> "FileSet":
         """The files held in a table of ``file_path`` and ``file_bytes``."""
-
-        def read(which: Column) -> DataFrame:
-            return spread(archive.where(which), "file_path")
-
-        size = F.length("file_bytes").cast("bigint").alias("size_bytes")
-        return cls(archive.select("file_path", size), read)
+        entries = archive.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
+        return cls(entries, lambda some: spread(some.select(archive.columns), "file_path"))
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "FileSet":
@@ -62,20 +63,41 @@ class FileSet:
             listing = materialize(listing)
             if listing.where(F.col("size_bytes").isNull()).isEmpty():
                 break
+        entries, read = listing.withColumn("location", F.col("file_path")), partial(_read_files, root)
+        return cls(entries, lambda some: spread(some).mapInArrow(read, _CONTENT))
+
+    @classmethod
+    def unpacked(cls, archive: DataFrame, folder: str) -> "FileSet":
+        """The files of a table, written out as a tree that no path can lead out of ``folder``."""
+        spark = archive.sparkSession
+        make_folder(spark, folder)
+        write = partial(_write_files, qualified_path(spark, folder))
+        spread(archive, "file_path").mapInArrow(write, "file_path string").count()
+        tree = cls.in_folder(spark, folder)
+        return cls(tree.entries.withColumn("file_path", _unescape(F.col("location"))), tree.load)
+
+    @property
+    def listing(self) -> DataFrame:
+        return self.entries.select("file_path", "size_bytes")
+
+    def read(self, which: Column) -> DataFrame:
+        """The ``file_bytes`` of the files whose path meets a condition, spread over all cores."""
+        return self.load(self.entries.where(which))
+
 
-        def read(which: Column) -> DataFrame:
-            paths = spread(listing.where(which))
-            return paths.mapInArrow(partial(_read_files, root), _CONTENT)
+def _escape(path: str) -> str:
+    def fitted(name: str) -> str:
+        starts = range(0, len(name), _NAME_CHARACTERS)
+        return f"{_CONTINUED_MARK}/".join(name[at : at + _NAME_CHARACTERS] for at in starts)
 
-        return cls(listing, read)
+    names = path.replace("%", "%25").replace("\0", "%00").split("/")
+    return f"{_FOLDER_MARK}/".join(map(fitted, names)) + _FILE_MARK
 
 
-def unpack_files(archive: DataFrame, folder: str) -> int:
-    """Write a table of ``file_path`` and ``file_bytes`` out below ``folder``; count the files."""
-    make_folder(archive.sparkSession, folder)
-    root = qualified_path(archive.sparkSession, folder)
-    files = spread(archive, "file_path")
-    return files.mapInArrow(partial(_write_files, root), "file_path string").count()
+def _unescape(location: Column) -> Column:
+    marks = rf"[{_CONTINUED_MARK}]/|[{_FOLDER_MARK}](?=/)|[{_FILE_MARK}]\z"
+    path = F.replace(F.regexp_replace(location, marks, ""), F.lit("%00"), F.lit("\0"))
+    return F.replace(path, F.lit("%25"), F.lit("%"))
 
 
 def _connect(root: str) -> fs.FileSystem:
@@ -100,17 +122,15 @@ def _open_folders(root: str, batches: Batches) -> Batches:
 def _read_files(root: str, batches: Batches) -> Batches:
     tree = _connect(root)
     for batch in batches:
-        for path in batch["file_path"].to_pylist():
-            with tree.open_input_stream(path, compression=None) as stream:
+        for path, location in zip(batch["file_path"].to_pylist(), batch["location"].to_pylist()):
+            with tree.open_input_stream(location, compression=None) as stream:
                 yield pa.record_batch({"file_path": [path], "file_bytes": [stream.read()]})
 
 
 def _write_files(root: str, batches: Batches) -> Batches:
     tree = _connect(root)
     for batch in batches:
-        for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-            if {"", ".", ".."} & set(path.split("/")):
-                raise ValueError(f"{path!r} is no plain path inside the delivery.")
+        for path, content in zip(map(_escape, batch["file_path"].to_pylist()), batch["file_bytes"]):
             if folder := posixpath.dirname(path):
                 tree.create_dir(folder)
             with tree.open_output_stream(path, compression=None) as stream:

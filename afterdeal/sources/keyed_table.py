@@ -1,57 +1,61 @@
 """A Parquet table that takes inserts, updates and deletes by key."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from afterdeal.operators.skew import lookup, with_group_values
 from afterdeal.workspace import matching_paths, small_frame
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# In the order in which those of one version are written, which is also that of their names.
+_CHANGES, _COMPACTED, _SNAPSHOT = "changes", "compacted", "snapshot"
+
+BUCKETS = 8
+
+
+def bucket_of(column: str, buckets: int = BUCKETS) -> str:
+    """A ``partition`` by the hash of one column."""
+    return f"pmod(xxhash64({column}), {buckets})"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A snapshot and the numbered sets of changes since, each in a folder of its own.
 
-    A merge writes only the rows that changed. A folder counts once Spark has marked it
-    complete, so a stopped write is invisible, and writing a version again replaces it.
-    There must be one writer at a time. Folders older than the latest snapshot are no
-    longer read and may be expired.
+    A merge writes only the rows that changed. ``partition`` is an SQL expression of the keys,
+    fixed for the life of the table; a partition is read, and compacted after ``compact_every``
+    changes, without touching any other. A folder counts once Spark has marked it complete, so a
+    stopped write is invisible, and writing a version again replaces it. There must be one writer
+    at a time. What a snapshot or compaction has superseded is no longer read and may be expired.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 16
+    partition: str | None = None
+    compact_every: int = 16
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return self._next_version() > 0
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot, versions = self._history()
-        rows = small_frame(self.spark, [], self.schema)
-        if snapshot is not None:
-            rows = self.spark.read.schema(self.schema).parquet(self._folder(snapshot, _SNAPSHOT))
-        if not versions:
-            return rows
-        changes = self.changes(*versions)
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        ranked = changes.withColumn("_age", F.rank().over(newest_first))
-        alive = ranked.where((F.col("_age") == 1) & ~F.col("_deleted"))
-        untouched = rows.join(changes, list(self.keys), "left_anti")
-        return untouched.select(rows.columns).union(alive.select(rows.columns))
-
-    def changes(self, *versions: int) -> DataFrame:
-        """The rows merged in these versions, with ``_version`` and ``_deleted``."""
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
-        return reader.parquet(*(self._folder(version, _CHANGES) for version in versions))
+        return bool(self._complete())
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or only those in the partitions that the rows ``near`` fall in."""
+        live = self._live()
+        if near is not None and self.partition:
+            wanted = near.selectExpr(f"concat('part=', {self.partition})").distinct().collect()
+            live = {name: live.get(name, []) for (name,) in wanted}
+        return self._current(chain.from_iterable(live.values()))
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows merged in one version, with ``_version`` and ``_deleted``."""
+        return self._open([self._folder(version, _CHANGES)])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -72,9 +76,13 @@ class KeyedTable:
             (F.lit(False) if deleted is None else deleted).alias("_deleted"),
         )
         self._write(changes, version, _CHANGES)
-        _, versions = self._history()
-        if len(versions) >= self.snapshot_every:
-            self._write(self.read(), versions[-1], _SNAPSHOT)
+        live = self._live().values()
+        due = [folders for folders in live if sum(map(_has_changes, folders)) >= self.compact_every]
+        if due:
+            # The last deletions stay, so that a partition without rows is still written.
+            deletions = self._open([folders[-1] for folders in due]).where("_deleted")
+            current = self._current(chain.from_iterable(due))
+            self._write(deletions.unionByName(current, True), version, _COMPACTED)
 
     @property
     def _columns(self) -> list[str]:
@@ -83,18 +91,50 @@ class KeyedTable:
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}.{kind}"
 
+    def _open(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, _version bigint, _deleted boolean"
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _current(self, folders: Iterable[str]) -> DataFrame:
+        folders = list(folders)
+        settled = self._open([folder for folder in folders if not _has_changes(folder)])
+        rows = settled.where("_deleted IS NULL").select(self._columns)
+        if not (changed := list(filter(_has_changes, folders))):
+            return rows
+        latest = changes = self._open(changed)
+        if len(set(map(posixpath.dirname, changed))) > 1:
+            latest = with_group_values(changes, self.keys, self._columns, _last=F.max("_version"))
+            latest = latest.where("_version = _last")
+        untouched = lookup(rows, changes.select(*self.keys).distinct(), self.keys, "left_anti")
+        return untouched.select(rows.columns).union(latest.where("NOT _deleted").select(rows.columns))
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        rows = rows.withColumn("part", F.expr(self.partition or "0"))
+        if self.partition:
+            rows = rows.hint("rebalance", "part")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy("part")
         writer.mode("overwrite").parquet(self._folder(version, kind))
 
-    def _complete(self, kind: str) -> list[int]:
-        markers = matching_paths(self.spark, self.path, f"*.{kind}/_SUCCESS")
-        return [int(posixpath.basename(posixpath.dirname(m)).split(".")[0]) for m in markers]
+    def _complete(self) -> list[str]:
+        return [*map(posixpath.dirname, matching_paths(self.spark, self.path, "*/_SUCCESS"))]
 
-    def _history(self) -> tuple[int | None, list[int]]:
-        """The version of the latest snapshot, if any, and those of the changes after it."""
-        snapshot = max(self._complete(_SNAPSHOT), default=None)
-        return snapshot, [v for v in self._complete(_CHANGES) if snapshot is None or v > snapshot]
+    def _live(self) -> dict[str, list[str]]:
+        """For each partition, the folder of its last whole state, if any, and those of later changes."""
+        complete, live = set(self._complete()), {}
+        since = max((folder for folder in complete if folder.endswith(_SNAPSHOT)), default="")
+        for folder in matching_paths(self.spark, self.path, "*/part=*"):
+            written, name = posixpath.split(folder)
+            if written in complete and written >= since:
+                live[name] = [*live.get(name, []), folder] if _has_changes(folder) else [folder]
+        return live
 
     def _next_version(self) -> int:
-        return max(self._complete(_SNAPSHOT) + self._complete(_CHANGES), default=-1) + 1
+        versions = (posixpath.basename(folder).split(".")[0] for folder in self._complete())
+        return max(map(int, versions), default=-1) + 1
+
+
+def _has_changes(partition_folder: str) -> bool:
+    return posixpath.dirname(partition_folder).endswith(_CHANGES)

@@ -3,79 +3,47 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from afterdeal.operators.grids import CellRange, Field, SheetTable, column_index
+from afterdeal.operators.grids import CellRange, Field, SheetTable
 
 
 @dataclass(frozen=True)
 class Requirement:
-    """A sheet that files of one name must have, and where on it each label must stand."""
+    """A sheet that files of one name must have, where its labels stand, and the areas read."""
 
     file: str
     sheet: str
     labels: Mapping[str, CellRange]
+    areas: tuple[CellRange, ...]
 
     @classmethod
     def for_table(cls, file: str, table: SheetTable) -> "Requirement":
         labels = {field.header: table.headers for field in table.fields.values()}
-        return cls(file, table.sheet, labels)
-
-
-# The three files of every delivered folder.
-REGISTER_FILE = "register.xlsx"
-SUMMARIES_FILE = "summaries.xlsx"
-CROSSWALK_FILE = "crosswalk.csv"
-
-# The register. Row 5 of the deal master is a filled-in example, not a deal.
-DEAL_TABLE = SheetTable(
-    sheet="Deal master",
-    headers=CellRange.of("C4:W4"),
-    body=CellRange.of("C6:W166"),
-    fields={
-        "deal_id": Field("Acquisition #", "id"),
-        "deal_name": Field("Practices in deal", "text"),
-        "deal_date": Field("Deal date", "date"),
-        "total_consideration": Field("Total consideration"),
-        "multiple_paid": Field("Multiple paid"),
-        "chairs": Field("# chairs / surgeries"),
-        "revenue_split": Field("Revenue split at acq."),
-        "multiple_5y": Field("5Y multiple"),
-        "sites": Field("Sites in deal"),
-        "earn_out_period": Field("Earn out period"),
-        "deferred_payment": Field("Deferred payment"),
-    },
-)
-NAME_TABLE = SheetTable(
-    sheet="Name map",
-    headers=CellRange.of("A4:FA4"),
-    body=CellRange.of("A5:FA145"),
-    fields={"practice": Field("REVENUE", "text"), "deal_id": Field("Deal ID", "id")},
-)
-DEAL_MASTER = Requirement.for_table(REGISTER_FILE, DEAL_TABLE)
-NAME_MAP = Requirement.for_table(REGISTER_FILE, NAME_TABLE)
-
-# The monthly sheet of a summary workbook stacks one block per measure. The first row of
-# a block has its label above the practice names, and the months above the figures.
-MONTHLY_DATA = Requirement(
-    file=SUMMARIES_FILE,
-    sheet="Monthly data",
-    labels={
-        "REVENUE": CellRange.of("B4"),
-        "GROSS PROFIT": CellRange.of("B155"),
-        "EBITDA": CellRange.of("B307"),
-    },
-)
-MONTHLY_BLOCKS = {
-    "revenue": CellRange.of("B4:EY145"),
-    "gross_profit": CellRange.of("B155:EY296"),
-    "ebitda": CellRange.of("B307:EY448"),
+        return cls(file, table.sheet, labels, (table.headers, table.body))
+
+
+# The headers of the two tables of a register.
+DEAL_FIELDS = {
+    "deal_id": Field("Acquisition #", "id"),
+    "deal_name": Field("Practices in deal", "text"),
+    "deal_date": Field("Deal date", "date"),
+    "total_consideration": Field("Total consideration"),
+    "multiple_paid": Field("Multiple paid"),
+    "chairs": Field("# chairs / surgeries"),
+    "revenue_split": Field("Revenue split at acq."),
+    "multiple_5y": Field("5Y multiple"),
+    "sites": Field("Sites in deal"),
+    "earn_out_period": Field("Earn out period"),
+    "deferred_payment": Field("Deferred payment"),
 }
-PRACTICE_COLUMN = column_index("B")
-REPORTED_DATE_COLUMN = column_index("C")
-FIRST_MONTH_COLUMN = column_index("E")
+NAME_FIELDS = {"practice": Field("REVENUE", "text"), "deal_id": Field("Deal ID", "id")}
+
+# The first row of a monthly block has its label above the practice names, and the months
+# above the figures. Its columns are counted from that of the names.
+BLOCK_LABELS = {"revenue": "REVENUE", "gross_profit": "GROSS PROFIT", "ebitda": "EBITDA"}
+PRACTICE_COLUMN, REPORTED_DATE_COLUMN, FIRST_MONTH_COLUMN = 0, 1, 3
 
-# Practice sheets follow this many visible overviews. Each has a table of the five years
-# after the deal, whose figure columns hold these measures.
-OVERVIEW_SHEETS = 12
+# A practice sheet has a table of the five years after the deal, whose figure columns hold
+# these measures.
 YEAR_TABLE = CellRange.of("B8:E13")
 YEAR_FIGURES = CellRange.of("C9:E13")
 SHEET_MEASURES = ("revenue", "ebitda", "expected_ebitda")
@@ -86,3 +54,79 @@ PRICE_CELL = CellRange.of("F5")
 # The headers of a crosswalk.
 CROSSWALK_SHEET_HEADER = "Name"
 CROSSWALK_ID_HEADER = "Deal ID"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The three files of a delivered folder, and the sheets and ranges that are read in them.
+
+    The row between a deal master's headers and its rows is a filled-in example, not a deal.
+    Practice sheets are the visible ones that follow ``overviews`` visible others.
+    """
+
+    register_file: str = "register.xlsx"
+    summaries_file: str = "summaries.xlsx"
+    crosswalk_file: str = "crosswalk.csv"
+    deal_sheet: str = "Deal master"
+    deal_headers: str = "C4:W4"
+    deal_rows: str = "C6:W166"
+    name_sheet: str = "Name map"
+    name_headers: str = "A4:FA4"
+    name_rows: str = "A5:FA145"
+    monthly_sheet: str = "Monthly data"
+    revenue_block: str = "B4:EY145"
+    gross_profit_block: str = "B155:EY296"
+    ebitda_block: str = "B307:EY448"
+    overviews: int = 12
+    year_figures: str = "C9:E13"
+
+    def __post_init__(self):
+        if (len(self.figures.rows), len(self.figures.cols)) != (SHEET_YEARS, len(SHEET_MEASURES)):
+            raise ValueError("year_figures must span five rows and three columns.")
+
+    @property
+    def file_names(self) -> list[str]:
+        return [self.register_file, self.summaries_file, self.crosswalk_file]
+
+    @property
+    def deal_table(self) -> SheetTable:
+        headers, body = CellRange.of(self.deal_headers), CellRange.of(self.deal_rows)
+        return SheetTable(self.deal_sheet, headers, body, DEAL_FIELDS)
+
+    @property
+    def name_table(self) -> SheetTable:
+        headers, body = CellRange.of(self.name_headers), CellRange.of(self.name_rows)
+        return SheetTable(self.name_sheet, headers, body, NAME_FIELDS)
+
+    @property
+    def blocks(self) -> dict[str, CellRange]:
+        """The range of each measure on the monthly sheet."""
+        addresses = (self.revenue_block, self.gross_profit_block, self.ebitda_block)
+        return dict(zip(BLOCK_LABELS, map(CellRange.of, addresses)))
+
+    @property
+    def figures(self) -> CellRange:
+        return CellRange.of(self.year_figures)
+
+    @property
+    def deal_master(self) -> Requirement:
+        return Requirement.for_table(self.register_file, self.deal_table)
+
+    @property
+    def name_map(self) -> Requirement:
+        return Requirement.for_table(self.register_file, self.name_table)
+
+    @property
+    def monthly_data(self) -> Requirement:
+        labels = {
+            BLOCK_LABELS[measure]: CellRange(area.rows[:1], area.cols[:1])
+            for measure, area in self.blocks.items()
+        }
+        return Requirement(self.summaries_file, self.monthly_sheet, labels, (*self.blocks.values(),))
+
+    @property
+    def requirements(self) -> list[Requirement]:
+        return [self.deal_master, self.name_map, self.monthly_data]
+
+
+STANDARD_LAYOUT = Layout()

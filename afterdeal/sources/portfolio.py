@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from afterdeal.domain import DEAL_ATTRIBUTES
 from afterdeal.operators.year_blocks import pack_month_columns
 from afterdeal.sources.keyed_table import KeyedTable
+from afterdeal.sources.layout import STANDARD_LAYOUT, Layout
 
 # The monthly tables are not listed: their month columns are taken from the files.
 SCHEMAS = {
@@ -31,7 +32,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def workbook_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
-    """The form of ``sheets`` or ``cells`` in which single workbooks can be replaced."""
+    """How jobs store ``sheets`` and ``cells``, so that single workbooks can be replaced."""
     return KeyedTable(spark, f"{folder}/{name}", SCHEMAS[name], ["workbook"])
 
 
@@ -46,14 +47,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class Portfolio:
     """A group's deals, monthly figures and practice sheets. Tables are opened on first use."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], layout: Layout = STANDARD_LAYOUT):
         """``open_table`` returns a table by name; ``spark.table`` reads them from a catalog."""
         self._table = cache(open_table)
+        self.layout = layout
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Portfolio":
+    def read(
+        cls, spark: SparkSession, data_dir: str, layout: Layout = STANDARD_LAYOUT
+    ) -> "Portfolio":
         """The portfolio stored as Parquet tables in ``data_dir``."""
-        return cls(lambda name: read_table(spark, data_dir, name))
+        return cls(lambda name: read_table(spark, data_dir, name), layout)
 
     @property
     def deals(self) -> DataFrame:

@@ -6,55 +6,69 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterdeal.functions.text import file_name
-from afterdeal.operators.grids import SheetTable, read_sheet_table
+from afterdeal.operators.grids import SHEET_KEY, SheetTable, read_sheet_table
+from afterdeal.operators.skew import broadcast_if_small
 from afterdeal.operators.year_blocks import by_month
 from afterdeal.sources.files import FileSet
 from afterdeal.sources.layout import (
-    DEAL_TABLE,
     FIRST_MONTH_COLUMN,
-    MONTHLY_BLOCKS,
-    MONTHLY_DATA,
-    NAME_TABLE,
     PRACTICE_COLUMN,
-    REGISTER_FILE,
     REPORTED_DATE_COLUMN,
+    STANDARD_LAYOUT,
+    Layout,
     Requirement,
 )
-from afterdeal.sources.xlsx import cells_of, parse_workbooks, sheets_of
-from afterdeal.workspace import materialize
+from afterdeal.sources.sinks import write_table
+from afterdeal.sources.xlsx import Selection, cells_of, parse_workbooks, sheets_of
+
+ALL_CELLS = (Selection(),)
 
 _LINE = ["workbook", "row_idx", "measure", "practice", "reported_date"]
 
 
 class Workbooks:
-    """A set of workbooks, parsed once when it is created."""
+    """All sheets and the selected cells of some workbooks, parsed once into a Parquet table.
+
+    A damaged sheet has no cells. Damage to a sheet that is not selected goes unnoticed.
+    """
 
-    def __init__(self, files: DataFrame):
+    def __init__(
+        self,
+        files: DataFrame,
+        selections: Sequence[Selection] = ALL_CELLS,
+        layout: Layout = STANDARD_LAYOUT,
+    ):
         """``files`` has the ``file_path`` and ``file_bytes`` of each workbook."""
-        self._parts = materialize(parse_workbooks(files))
+        self._layout = layout
+        self._parts = sound = write_table(parse_workbooks(files, selections), None, "parts")
+        damaged = self._parts.where("fault IS NOT NULL AND sheet IS NOT NULL").select(SHEET_KEY)
+        if damaged.count():
+            sound = sound.join(broadcast_if_small(damaged), SHEET_KEY, "left_anti")
         self.sheets = sheets_of(self._parts)
-        self.cells = cells_of(self._parts)
+        self.cells = cells_of(sound)
 
     @classmethod
-    def among(cls, files: FileSet, *names: str) -> "Workbooks":
-        """The workbooks with one of these file names, or all ``.xlsx`` files if none is given."""
-        path = F.col("file_path")
-        return cls(files.read(file_name(path).isin(*names) if names else path.endswith(".xlsx")))
+    def for_requirement(cls, files: FileSet, needed: Requirement, layout: Layout) -> "Workbooks":
+        """Only the one sheet of the files that must have it."""
+        selection = Selection(needed.file, needed.sheet, needed.areas)
+        return cls(files.read(file_name("file_path") == needed.file), [selection], layout)
 
     def paths(self) -> DataFrame:
         """Every ``workbook`` of the set, readable or not."""
         return self._parts.select("workbook").distinct()
 
-    def unreadable(self) -> DataFrame:
-        """The file_path, status and detail of each file that is no workbook."""
-        return self._parts.where(F.col("fault").isNotNull()).select(
-            F.col("workbook").alias("file_path"),
-            F.lit("unreadable").alias("status"),
-            F.col("fault").alias("detail"),
+    def unreadable(self, sheet_matters: Column | bool = True) -> DataFrame:
+        """The file_path, status and detail of each file that is no workbook or has a damaged sheet."""
+        faulty = self._parts.where(F.isnotnull("fault") & (F.isnull("sheet") | sheet_matters))
+        return faulty.groupBy(F.col("workbook").alias("file_path")).agg(
+            F.lit("unreadable").alias("status"), F.min("fault").alias("detail")
         )
 
     def faults(self, requirements: Sequence[Requirement]) -> DataFrame:
-        """The unreadable files, and those that lack a sheet or header required of them."""
+        """The unreadable files, and those that lack a sheet or header required of them.
+
+        Nothing reads the other sheets of a register, so damage to them is no fault.
+        """
         sheet, has_name = F.col("sheet"), file_name("workbook").isin
         sheets = {f"sheet '{r.sheet}'": (r.file, sheet == r.sheet) for r in requirements}
         headers = {
@@ -83,15 +97,18 @@ class Workbooks:
             .where(F.size("lacking") > 0)
             .select("workbook", status, F.concat(F.lit("lacks "), F.array_join("lacking", ", ")))
         )
-        return self.unreadable().union(incomplete)
+        unreadable = self.unreadable(on_required_sheet | ~has_name(self._layout.register_file))
+        is_listed = F.col("workbook") == F.col("file_path")
+        return unreadable.union(incomplete.join(unreadable, is_listed, "left_anti"))
 
     def deal_master(self) -> DataFrame:
         """The priced deals of all registers, with their workbook and row_idx."""
-        return self._register_table(DEAL_TABLE).where(F.col("total_consideration").isNotNull())
+        return self._register_table(self._layout.deal_table).dropna(subset="total_consideration")
 
     def name_map(self) -> DataFrame:
         """The name map entries of all registers that have a practice or an id."""
-        return self._register_table(NAME_TABLE).dropna(how="all", subset=list(NAME_TABLE.fields))
+        table = self._layout.name_table
+        return self._register_table(table).dropna(how="all", subset=list(table.fields))
 
     def monthly_figures(self) -> DataFrame:
         """One row per number that stands under a month in a monthly block."""
@@ -114,16 +131,24 @@ class Workbooks:
         )
 
     def _register_table(self, table: SheetTable) -> DataFrame:
-        return read_sheet_table(self.cells.where(file_name("workbook") == REGISTER_FILE), table)
+        is_register = file_name("workbook") == self._layout.register_file
+        return read_sheet_table(self.cells.where(is_register), table)
+
+    def _block_column(self, offset: int) -> Column:
+        """The column that lies ``offset`` to the right of the names in a row's block."""
+        blocks = self._layout.blocks.items()
+        return F.coalesce(*(F.when(F.col("measure") == m, a.cols[0] + offset) for m, a in blocks))
 
     def _block_rows(self) -> DataFrame:
         """Each row of a monthly block with its ``practice``, and its ``dates`` and ``numbers``."""
+        monthly, blocks = self._layout.monthly_data, self._layout.blocks
         cells = self.cells.where(
-            (file_name("workbook") == MONTHLY_DATA.file) & (F.col("sheet") == MONTHLY_DATA.sheet)
+            (file_name("workbook") == monthly.file) & (F.col("sheet") == monthly.sheet)
         )
-        measure = F.coalesce(*(F.when(a.holds_cell(), name) for name, a in MONTHLY_BLOCKS.items()))
-        label = F.coalesce(*(F.when(_is_label(MONTHLY_DATA, t), t) for t in MONTHLY_DATA.labels))
-        practice = F.when(F.col("col_idx") == PRACTICE_COLUMN, F.col("text_value"))
+        measure = F.coalesce(*(F.when(area.holds_cell(), name) for name, area in blocks.items()))
+        label = F.coalesce(*(F.when(_is_label(monthly, text), text) for text in monthly.labels))
+        is_name = F.col("col_idx") == self._block_column(PRACTICE_COLUMN)
+        practice = F.when(is_name, F.col("text_value"))
 
         def filled(column: str) -> Column:
             return F.collect_list(F.when(F.isnotnull(column), F.struct("col_idx", column)))
@@ -145,7 +170,7 @@ class Workbooks:
 
         def month_over(column: Column) -> Column:
             month = F.trunc(F.try_element_at("dates", column), "month")
-            return F.when(column >= FIRST_MONTH_COLUMN, month)
+            return F.when(column >= self._block_column(FIRST_MONTH_COLUMN), month)
 
         def figure(number: Column) -> Column:
             return F.struct(
@@ -155,15 +180,15 @@ class Workbooks:
             )
 
         is_header = F.col("n_labels") > 0
-        width = max(area.cols.stop for area in MONTHLY_BLOCKS.values())
+        width = max(area.cols.stop for area in self._layout.blocks.values())
         months = F.when(is_header, F.transform(F.sequence(F.lit(0), F.lit(width)), month_over))
-        reported = F.try_element_at("dates", F.lit(REPORTED_DATE_COLUMN))
+        reported = F.try_element_at("dates", self._block_column(REPORTED_DATE_COLUMN))
         figures = F.filter(F.transform("numbers", figure), lambda f: f["month_start"].isNotNull())
         # The layout limits these windows to a few hundred rows per workbook.
         return (
             self._block_rows()
             .withColumn("n_headers", F.sum("n_labels").over(Window.partitionBy("workbook")))
-            .where(F.col("n_headers") == len(MONTHLY_BLOCKS))
+            .where(F.col("n_headers") == len(self._layout.blocks))
             .withColumn("months", F.max(months).over(Window.partitionBy("workbook", "measure")))
             .where(~is_header)
             .withColumn("reported_date", F.when(F.col("measure") == "revenue", reported))

@@ -1,18 +1,21 @@
 """XLSX workbooks as tables of sheets and typed cells.
 
 A workbook is a zip archive and cannot be split, so the work is shared out by file. Python
-only unzips it and copies the stored values out of its XML. Spark expressions decide what
-they mean: which are dates, numbers or text.
+only unzips the sheets that a job needs and streams their stored values out of the XML. Spark
+expressions decide what they mean: which are dates, numbers or text.
 """
 
 import io
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import date
-from functools import cache
+from functools import cache, reduce
 from itertools import islice
+from operator import or_
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from afterdeal.operators.grids import column_index
+from afterdeal.operators.grids import CellRange, column_index
 
 # The built-in number formats that show a date.
 DATE_FORMAT_IDS = (14, 15, 16, 17, 22)
@@ -52,6 +55,9 @@ _PART = pa.schema(
 )
 _CELLS_PER_PART = 20_000
 
+# The largest sheet that the format allows.
+_WHOLE_SHEET = CellRange.of("A1:XFD1048576")
+
 # What damaged, encrypted or foreign content raises while it is unzipped and parsed.
 _DAMAGE = (
     BadZipFile,
@@ -66,21 +72,30 @@ _DAMAGE = (
 )
 
 
-def parse_workbooks(files: DataFrame) -> DataFrame:
-    """Turn files into *parts*: runs of one sheet's stored cells, at least one per sheet.
+@dataclass(frozen=True)
+class Selection:
+    """Cells to read: ``areas`` of the ``sheet`` in the ``file`` of these names. None means any."""
+
+    file: str | None = None
+    sheet: str | None = None
+    areas: tuple[CellRange, ...] = (_WHOLE_SHEET,)
+
+    def applies_to(self, path: str, sheet: str) -> bool:
+        return self.file in (None, posixpath.basename(path)) and self.sheet in (None, sheet)
+
 
-    A file that is damaged anywhere gives only a single row, with its ``fault``.
+def parse_workbooks(files: DataFrame, selections: Sequence[Selection]) -> DataFrame:
+    """Turn files into *parts*: part 0 of every sheet, and further ones with runs of its cells.
+
+    A task holds one part and a workbook's shared strings at a time. A damaged file gives a
+    single row with its ``fault``. A damaged sheet ends with such a row, which voids its cells.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-                try:
-                    parts = pa.RecordBatch.from_pylist(list(_parts(path, content.as_py())), _PART)
-                except _DAMAGE as error:
-                    fault = {"workbook": path, "fault": f"no readable XLSX workbook: {error!r}"}
-                    parts = pa.RecordBatch.from_pylist([fault], _PART)
-                yield parts
+                parts = _parts(path, content.as_py(), selections)
+                yield from _batched(_or_fault(parts, "no readable XLSX workbook", workbook=path))
 
     return files.mapInArrow(parse, from_arrow_schema(_PART))
 
@@ -137,7 +152,26 @@ def _serial_date(serial: Column) -> Column:
     return F.when(in_calendar, F.date_from_unix_date(days.try_cast("int")))
 
 
-def _parts(path: str, content: bytes) -> Iterator[dict]:
+def _or_fault(parts: Iterator[dict], problem: str, **place: str) -> Iterator[dict]:
+    try:
+        yield from parts
+    except _DAMAGE as error:
+        yield {**place, "fault": f"{problem}: {error!r}"}
+
+
+def _batched(parts: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """Send small parts together, but never hold much more than one full part."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += 1 + len(part.get("cells", ())) + len(part.get("formats", ()))
+        if size >= _CELLS_PER_PART:
+            yield pa.RecordBatch.from_pylist(held, _PART)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, _PART)
+
+
+def _parts(path: str, content: bytes, selections: Sequence[Selection]) -> Iterator[dict]:
     archive = ZipFile(io.BytesIO(content))
 
     def xml(member: str | None) -> ElementTree.Element:
@@ -154,30 +188,46 @@ def _parts(path: str, content: bytes) -> Iterator[dict]:
 
     main = links("")["officeDocument"]
     book, members = xml(main), links(main)
-    strings = [_rich_text(item) for item in xml(members.get("sharedStrings")).iterfind("{*}si")]
-    styles = xml(members.get("styles"))
+    texts, styles = (xml(selections and members.get(kind)) for kind in ("sharedStrings", "styles"))
+    strings = [_rich_text(item) for item in texts.iterfind("{*}si")]
+    texts.clear()
     codes = {f.get("numFmtId"): f.get("formatCode") for f in styles.iterfind("{*}numFmts/*")}
     format_ids = [style.get("numFmtId", "0") for style in styles.iterfind("{*}cellXfs/*")]
     date_systems = {settings.get("date1904") for settings in book.iterfind("{*}workbookPr")}
-    shared = {
-        "workbook": path,
+    typing = {
         "from_1904": not date_systems.isdisjoint({"1", "true"}),
         "formats": [(int(format_id), codes.get(format_id)) for format_id in format_ids],
     }
+
+    def runs(tab: ElementTree.Element, areas: list[CellRange], sheet: dict) -> Iterator[dict]:
+        (link,) = (value for name, value in tab.items() if name.endswith("}id"))
+        cells = _first_in(areas, _stored_cells(archive.open(members[link]), strings))
+        for part_no, run in enumerate(iter(lambda: list(islice(cells, _CELLS_PER_PART)), []), 1):
+            yield {**sheet, **typing, "part_no": part_no, "cells": run}
+
     tabs = book.findall("{*}sheets/{*}sheet")
-    if not tabs:
-        raise ValueError("it has no sheets")
+    if not tabs or len({tab.attrib["name"] for tab in tabs}) < len(tabs):
+        raise ValueError("it has no sheets, or several of one name")
     for position, tab in enumerate(tabs):
-        (link,) = (value for name, value in tab.items() if name.endswith("}id"))
-        sheet = {
-            "sheet_pos": position,
-            "sheet": tab.attrib["name"],
-            "sheet_state": tab.get("state", "visible"),
-        }
-        cells = _stored_cells(archive.open(members[link]), strings)
-        runs = list(iter(lambda: list(islice(cells, _CELLS_PER_PART)), [])) or [[]]
-        for part_no, run in enumerate(runs):
-            yield {**shared, **sheet, "part_no": part_no, "cells": run}
+        sheet, state = {"workbook": path, "sheet": tab.get("name")}, tab.get("state", "visible")
+        yield {**sheet, "sheet_pos": position, "sheet_state": state, "part_no": 0}
+        if chosen := [s for s in selections if s.applies_to(path, sheet["sheet"])]:
+            areas = [area for selection in chosen for area in selection.areas]
+            problem = f"sheet '{sheet['sheet']}' is damaged"
+            yield from _or_fault(runs(tab, areas, sheet), problem, **sheet)
+
+
+def _first_in(areas: list[CellRange], cells: Iterator[tuple]) -> Iterator[tuple]:
+    """The cells that lie in ``areas``. Of those with one address, the first counts."""
+    columns = [(area.rows, (1 << area.cols.stop) - (1 << area.cols.start)) for area in areas]
+    taken, last_row, wanted = defaultdict(int), None, 0
+    for cell in cells:
+        row, column = cell[:2]
+        if row != last_row:
+            last_row, wanted = row, reduce(or_, (bits for rows, bits in columns if row in rows), 0)
+        if column in _WHOLE_SHEET.cols and (bit := 1 << column) & ~taken[row] & wanted:
+            taken[row] |= bit
+            yield cell
 
 
 def _stored_cells(sheet_xml: io.BufferedIOBase, strings: list[str]) -> Iterator[tuple]:

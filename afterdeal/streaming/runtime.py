@@ -6,14 +6,15 @@ is repeated replaces itself.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import posixpath
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from afterdeal.operators.skew import broadcast_if_small
 from afterdeal.sources.portfolio import SCHEMAS, read_table
-from afterdeal.workspace import is_local, matching_paths, small_frame
+from afterdeal.workspace import is_local, matching_paths, materialize, own_session, small_frame
 
 # Stored history is replayed in at least this many batches, none much larger than this.
 REPLAY_BATCHES = 3
@@ -23,41 +24,66 @@ REPLAY_ROWS_PER_BATCH = 1_000_000_000
 ANY_FILE_AGE = "36500d"
 
 
+def stream_session(spark: SparkSession) -> SparkSession:
+    """The session to start a stateful stream in: on one machine, no more partitions than cores.
+
+    Each state partition writes files in every batch, and Spark never merges small ones. The
+    caller's settings are left alone.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if is_local(spark) and int(spark.conf.get(setting)) > cores:
+        return own_session(spark, {setting: str(cores)})
+    return spark
+
+
 def feed_stream(
     spark: SparkSession, data_dir: str, output_dir: str, landing_dir: str | None = None
 ) -> DataFrame:
     """Postings as a stream: the Parquet files that land in ``landing_dir``.
 
-    Without one, the stored table ``ledger_feed`` is replayed, as for a backfill. It is copied
-    only once for each ``output_dir``, so that a resumed replay sees the same files.
+    Without one, the stored table ``ledger_feed`` is replayed, as for a backfill. Each run adds
+    those of its files that are new or have changed since the last.
     """
-    reader = spark.readStream.schema(SCHEMAS["ledger_feed"])
     if landing_dir:
+        reader = stream_session(spark).readStream.schema(SCHEMAS["ledger_feed"])
         return reader.option("maxFileAge", ANY_FILE_AGE).parquet(landing_dir)
+    marks = (f"_metadata.file_{mark}" for mark in ("path", "size", "modification_time"))
+    feed = read_table(spark, data_dir, "ledger_feed").withColumn("source", F.struct(*marks))
+    return replay_new(feed, "source", f"{output_dir}/replayed_feed").drop("source")
 
-    feed, replay_dir = read_table(spark, data_dir, "ledger_feed"), f"{output_dir}/replayed_feed"
-    n_rows = feed.count()
-    n_batches = max(REPLAY_BATCHES, n_rows // REPLAY_ROWS_PER_BATCH)
-    if not matching_paths(spark, replay_dir, "_SUCCESS"):
-        writer = feed.write.option("maxRecordsPerFile", math.ceil(n_rows / n_batches))
-        writer.mode("overwrite").parquet(replay_dir)
-    n_files = len(matching_paths(spark, replay_dir, "part-*"))
-    return reader.option("maxFilesPerTrigger", max(1, n_files // n_batches)).parquet(replay_dir)
+
+def replay_new(
+    rows: DataFrame, source: str, replay_dir: str, rows_per_batch: int = REPLAY_ROWS_PER_BATCH
+) -> DataFrame:
+    """Land in ``replay_dir`` the rows whose ``source`` it has not had, and stream all it holds.
+
+    What has landed is never rewritten, so a resumed stream sees the same files.
+    """
+    spark = rows.sparkSession
+    landed = [*map(posixpath.dirname, matching_paths(spark, replay_dir, "*/_SUCCESS"))]
+    if landed:
+        seen = spark.read.schema(rows.schema).parquet(*landed).select(source).distinct()
+        rows = rows.join(broadcast_if_small(materialize(seen)), source, "left_anti")
+    n_rows = rows.count()
+    n_batches = max(REPLAY_BATCHES, n_rows // rows_per_batch)
+    if n_rows or not landed:
+        landed.append(f"{replay_dir}/{len(landed):010d}")
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(n_rows / n_batches))
+        writer.mode("overwrite").parquet(landed[-1])
+    n_files = len(matching_paths(spark, landed[-1], "part-*"))
+    reader = stream_session(spark).readStream.schema(rows.schema)
+    reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=max(1, n_files // n_batches))
+    return reader.parquet(replay_dir, recursiveFileLookup=True)
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each ``key`` once, however late it is repeated. Rows that share a key must be equal.
 
-    Each task drops its own repeats first, so that a row which is sent over and over does
-    not flood the one task that remembers it.
+    Repeats are first dropped within each split of the input, so that a row which is sent over
+    and over does not flood the one task that remembers it.
     """
-
-    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from rows.aggregate([]).to_batches()
-
-    return stream.mapInArrow(drop_repeats, stream.schema).dropDuplicates(list(key))
+    marked = stream.withColumn("_split", F.spark_partition_id())
+    return marked.dropDuplicates([*key, "_split"]).drop("_split").dropDuplicates(list(key))
 
 
 def run_stream(
@@ -79,30 +105,13 @@ def run_stream(
         .foreachBatch(store_batch)
         .trigger(**trigger)
     )
-    with _state_partitions_to_suit(updates.sparkSession):
-        query = writer.start()
+    query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _state_partitions_to_suit(spark: SparkSession) -> Iterator[None]:
-    """On one machine, start a stream with no more state partitions than cores.
-
-    Each of them writes files in every batch, and Spark never merges small ones.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    if is_local(spark):
-        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
-
-
 def append_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     """Add a batch to a Parquet table, as a partition of its own."""
     rows.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")

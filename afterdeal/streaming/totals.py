@@ -1,7 +1,8 @@
 """Streaming jobs that keep yearly totals, and alerts on them, current as figures are posted.
 
 Deals, names and plans are read when a job starts. After they change, replay the feed into
-a new ``output_dir`` to restate the rows stored earlier.
+a new ``output_dir`` to restate the rows stored earlier. All tables are kept in ``buckets`` by
+practice or deal, and a batch reads only those that it touches. A folder keeps its first number.
 """
 
 from functools import partial
@@ -11,36 +12,57 @@ from pyspark.sql import functions as F
 
 from afterdeal.functions.arrays import array_count, array_total
 from afterdeal.functions.finance import plan_variance
-from afterdeal.operators.skew import broadcast_if_small
+from afterdeal.operators.skew import lookup
 from afterdeal.plans.deals import owned_practices
 from afterdeal.plans.postings import BLOCK_KEY, latest_by_month, valid_postings
 from afterdeal.plans.sheets import by_year, mapped_sheets
-from afterdeal.sources.keyed_table import KeyedTable
+from afterdeal.sources.keyed_table import BUCKETS, KeyedTable, bucket_of
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.streaming.runtime import feed_stream, run_stream
-from afterdeal.workspace import materialize, output_folder
+from afterdeal.workspace import matching_paths, materialize, output_folder, write_file
 
 _DEAL_YEAR = ["deal_id", "rel_year"]
 
 
 def practice_totals_table(
-    spark: SparkSession, output_dir: str, name: str = "practice_annual_totals"
+    spark: SparkSession,
+    output_dir: str,
+    name: str = "practice_annual_totals",
+    buckets: int = BUCKETS,
 ) -> KeyedTable:
     """The table that ``stream_annual_rollup`` keeps."""
     schema = (
         "practice string, deal_id bigint, measure string, rel_year int, amount double, n_months int"
     )
     keys = ["practice", "deal_id", "measure", "rel_year"]
-    return KeyedTable(spark, f"{output_dir}/{name}", schema, keys)
+    return KeyedTable(spark, f"{output_dir}/{name}", schema, keys, bucket_of("deal_id", buckets))
 
 
-def alerts_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def alerts_table(spark: SparkSession, output_dir: str, buckets: int = BUCKETS) -> KeyedTable:
     """The table of open alerts that ``stream_shortfall_alerts`` keeps."""
     schema = (
         "deal_id bigint, year_no int, ebitda double, expected_ebitda double, delta double, "
         "delta_pct double"
     )
-    return KeyedTable(spark, f"{output_dir}/shortfall_alerts", schema, ["deal_id", "year_no"])
+    path, keys = f"{output_dir}/shortfall_alerts", ["deal_id", "year_no"]
+    return KeyedTable(spark, path, schema, keys, bucket_of("deal_id", buckets))
+
+
+def _fixed_buckets(spark: SparkSession, folder: str, buckets: int) -> int:
+    """The number of buckets that the tables in ``folder`` were begun with."""
+    if markers := matching_paths(spark, folder, "_buckets=*"):
+        return int(markers[0].rpartition("=")[2])
+    write_file(spark, f"{folder}/_buckets={buckets}", b"")
+    return buckets
+
+
+def _in_buckets(rows: DataFrame, key: str, buckets: int) -> KeyedTable:
+    """``rows`` stored for this run, so that a batch can look up some keys without reading all."""
+    spark = rows.sparkSession
+    schema = rows.schema.toNullable().toDDL()
+    table = KeyedTable(spark, output_folder(spark), schema, [key], bucket_of(key, buckets))
+    table.replace(rows)
+    return table
 
 
 def _two_year_spans(postings: DataFrame) -> DataFrame:
@@ -58,7 +80,7 @@ def _two_year_spans(postings: DataFrame) -> DataFrame:
     )
 
 
-def _merge_totals(table: KeyedTable, owners: DataFrame, spans: DataFrame, batch_id: int) -> None:
+def _merge_totals(table: KeyedTable, owners: KeyedTable, spans: DataFrame, batch_id: int) -> None:
     months = F.slice("amounts", F.month("deal_date"), 12)
     total = {
         "rel_year": F.col("year") - F.year("deal_date"),
@@ -66,7 +88,8 @@ def _merge_totals(table: KeyedTable, owners: DataFrame, spans: DataFrame, batch_
         "n_months": array_count(months),
     }
     # The stream saves its state only if the batch is computed, which a join may never do.
-    totals = owners.join(materialize(spans), "practice").withColumns(total)
+    spans = materialize(spans)
+    totals = lookup(owners.read(near=spans), spans, ["practice"]).withColumns(total)
     table.merge(totals, batch_id, deleted=F.col("n_months") == 0)
 
 
@@ -76,14 +99,16 @@ def stream_annual_rollup(
     output_dir: str | None = None,
     landing_dir: str | None = None,
     interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep each practice's totals by year since acquisition current as figures are posted.
 
     The latest posting of a month counts. A total goes once all its figures are withdrawn.
     """
     folder = output_folder(spark, output_dir)
-    table = practice_totals_table(spark, folder)
-    owners = broadcast_if_small(materialize(owned_practices(Portfolio.read(spark, data_dir))))
+    buckets = _fixed_buckets(spark, folder, buckets)
+    table = practice_totals_table(spark, folder, buckets=buckets)
+    owners = _in_buckets(owned_practices(Portfolio.read(spark, data_dir)), "practice", buckets)
     spans = _two_year_spans(valid_postings(feed_stream(spark, data_dir, folder, landing_dir)))
     run_stream(spans, partial(_merge_totals, table, owners), folder, "annual_rollup", interval)
     return table.read()
@@ -95,6 +120,7 @@ def stream_shortfall_alerts(
     output_dir: str | None = None,
     landing_dir: str | None = None,
     interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Raise an alert as soon as a deal's fully posted year falls short of expected EBITDA.
 
@@ -102,30 +128,31 @@ def stream_shortfall_alerts(
     is retracted if a restatement closes the gap or a withdrawal reopens the year.
     """
     portfolio, folder = Portfolio.read(spark, data_dir), output_folder(spark, output_dir)
-    totals = practice_totals_table(spark, folder, "ebitda_totals")
-    alerts = alerts_table(spark, folder)
-    owners = materialize(owned_practices(portfolio))
-    plans = materialize(
+    buckets = _fixed_buckets(spark, folder, buckets)
+    totals = practice_totals_table(spark, folder, "ebitda_totals", buckets)
+    alerts = alerts_table(spark, folder, buckets)
+    owners = _in_buckets(owned_practices(portfolio), "practice", buckets)
+    expected = (
         by_year(mapped_sheets(portfolio))
         .groupBy(_DEAL_YEAR)
         .agg(F.sum("expected_ebitda").alias("expected_ebitda"))
         .where(F.col("expected_ebitda") > 0)
-        .join(owners.groupBy("deal_id").agg(F.count("*").alias("n_practices")), "deal_id")
+        .join(owners.read().groupBy("deal_id").agg(F.count("*").alias("n_practices")), "deal_id")
     )
-    owners = broadcast_if_small(owners)
+    plans = _in_buckets(expected, "deal_id", buckets)
 
     def update_alerts(spans: DataFrame, batch_id: int) -> None:
         _merge_totals(totals, owners, spans, batch_id)
         touched = totals.changes(batch_id).select(_DEAL_YEAR).distinct()
         posted = (
-            totals.read()
+            totals.read(near=touched)
             .where(F.col("n_months") == 12)
             .join(touched, _DEAL_YEAR, "left_semi")
             .groupBy(_DEAL_YEAR)
             .agg(F.sum("amount").alias("ebitda"), F.count("*").alias("n_complete"))
         )
         years = (
-            touched.join(plans, _DEAL_YEAR)
+            touched.join(plans.read(near=touched), _DEAL_YEAR)
             .join(posted, _DEAL_YEAR, "left")
             .withColumns({"year_no": F.col("rel_year") + 1, **plan_variance(to_cents=True)})
         )

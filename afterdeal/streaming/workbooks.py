@@ -1,66 +1,24 @@
 """A streaming job that extracts practice sheets from workbooks as they land in a folder."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterdeal.functions.text import file_name
 from afterdeal.plans.sheets import sheet_series
-from afterdeal.sources.files import FileSet, unpack_files
-from afterdeal.sources.layout import SUMMARIES_FILE
+from afterdeal.sources.files import FileSet
+from afterdeal.sources.layout import STANDARD_LAYOUT, Layout
 from afterdeal.sources.portfolio import read_table
 from afterdeal.sources.workbooks import Workbooks
-from afterdeal.streaming.runtime import (
-    ANY_FILE_AGE,
-    REPLAY_BATCHES,
-    append_batch,
-    read_appended,
-    run_stream,
-)
-from afterdeal.workspace import output_folder, qualified_path
+from afterdeal.sources.xlsx import Selection
+from afterdeal.streaming.runtime import append_batch, read_appended, replay_new, run_stream
+from afterdeal.workspace import output_folder
 
 SERIES_SCHEMA = (
     "workbook string, sheet string, rel_year int, revenue double, ebitda double, "
     "expected_ebitda double"
 )
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILES_PER_BATCH = 100_000
 
-# A replay escapes the names that Spark would hide or refuse, as in a URL.
-_PATH_ESCAPES = {"%": "%25", r"\+": "%2B", ":": "%3A", "(^|/)_": "$1%5F", r"(^|/)\.": "$1%2E"}
-
-
-def arriving_workbooks(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
-    """The ``file_path`` and ``file_bytes`` of each summary workbook that lands in a folder tree.
-
-    Files must appear whole. Spark passes over folders whose names begin with ``_`` or ``.``,
-    so an upload can be prepared in one and then renamed.
-    """
-    root = qualified_path(spark, landing_dir)
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, pathGlobFilter=SUMMARIES_FILE)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .load(root)
-    )
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def replayed_workbooks(packed: DataFrame, landing_dir: str) -> DataFrame:
-    """A table of summary workbooks as a stream, as if they landed in a few batches."""
-    path = F.col("file_path")
-    for pattern, escaped in _PATH_ESCAPES.items():
-        path = F.regexp_replace(path, pattern, escaped)
-    n_files = unpack_files(packed.withColumn("file_path", path), landing_dir)
-    files_per_batch = min(_FILES_PER_BATCH, max(1, math.ceil(n_files / REPLAY_BATCHES)))
-    files = arriving_workbooks(packed.sparkSession, landing_dir, files_per_batch)
-    return files.withColumn("file_path", F.url_decode("file_path"))
-
 
 def stream_workbook_series(
     spark: SparkSession,
@@ -68,29 +26,40 @@ def stream_workbook_series(
     output_dir: str | None = None,
     landing_dir: str | None = None,
     interval: str | None = None,
+    staging_folder: str | None = None,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Append the five-year figures of arriving summary workbooks to ``sheet_series``.
 
-    Files that are no workbook go to ``rejected_workbooks``. Without ``landing_dir``, the
-    workbooks packed in the table ``source_files`` are replayed.
+    As in the batch loaders, every path counts, once. Files must appear whole, so uploads can be
+    prepared in a top-level ``staging_folder``, which is passed over. Damaged files go to
+    ``rejected_workbooks``. Without ``landing_dir``, those packed in ``source_files`` are replayed.
     """
     folder = output_folder(spark, output_dir)
-    is_summary = file_name("file_path") == SUMMARIES_FILE
-    if landing_dir:
-        files = arriving_workbooks(spark, landing_dir, _FILES_PER_BATCH)
-    else:
-        packed = read_table(spark, data_dir, "source_files").where(is_summary)
-        files = replayed_workbooks(packed, f"{folder}/replayed_workbooks")
+    has_landed = file_name("file_path") == layout.summaries_file
+    if staging_folder:
+        has_landed &= ~F.col("file_path").startswith(f"{staging_folder.strip('/')}/")
 
-    def extract(batch: DataFrame, batch_id: int) -> None:
-        books = Workbooks(batch)
-        append_batch(sheet_series(books.sheets, books.cells), f"{folder}/sheet_series", batch_id)
-        append_batch(books.unreadable(), f"{folder}/rejected_workbooks", batch_id)
+    def catch_up() -> None:
+        # Spark's file source hides some names and all empty files, so the stream is one of entries.
+        if landing_dir:
+            files = FileSet.in_folder(spark, landing_dir)
+        else:
+            files = FileSet.in_table(read_table(spark, data_dir, "source_files"))
 
-    run_stream(files, extract, folder, "workbook_series", interval)
-    # Spark's stream passes over empty files, so they are listed as a batch of their own.
-    landed = FileSet.in_folder(spark, landing_dir) if landing_dir else FileSet.in_table(packed)
-    empty = landed.listing.where(is_summary & (F.col("size_bytes") == 0)).drop("size_bytes")
-    reason = {"status": F.lit("unreadable"), "detail": F.lit("the file is empty")}
-    append_batch(empty.withColumns(reason), f"{folder}/rejected_workbooks", batch_id=-1)
+        def extract(batch: DataFrame, batch_id: int) -> None:
+            books = Workbooks(files.load(batch), [Selection(areas=(layout.figures,))])
+            series = sheet_series(books.sheets, books.cells, layout)
+            append_batch(series, f"{folder}/sheet_series", batch_id)
+            append_batch(books.unreadable(), f"{folder}/rejected_workbooks", batch_id)
+
+        entries = files.entries.where(has_landed)
+        arrivals = replay_new(entries, "file_path", f"{folder}/arrivals", _FILES_PER_BATCH)
+        run_stream(arrivals, extract, folder, "workbook_series")
+
+    if interval:
+        ticks = spark.readStream.format("rate").load()
+        run_stream(ticks, lambda *_: catch_up(), output_folder(spark), "ticks", interval)
+    else:
+        catch_up()
     return read_appended(spark, f"{folder}/sheet_series", SERIES_SCHEMA)

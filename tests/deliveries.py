@@ -11,12 +11,12 @@ from zipfile import ZipFile, is_zipfile
 
 import pyarrow.parquet as pq
 
-from afterdeal.sources.layout import DEAL_TABLE
+from afterdeal.sources.layout import DEAL_FIELDS
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
-DEAL_HEADERS = [field.header for field in DEAL_TABLE.fields.values()]
+DEAL_HEADERS = [field.header for field in DEAL_FIELDS.values()]
 BLOCKS = {
     3: ("REVENUE", "revenue"), 154: ("GROSS PROFIT", "gross_profit"), 306: ("EBITDA", "ebitda")
 }

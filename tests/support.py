@@ -1,5 +1,6 @@
 """Comparing results, and evaluating the SQL definitions."""
 
+from collections import Counter
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -8,6 +9,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from afterdeal.definitions import definition
 from afterdeal.operators import hot_keys, skew
@@ -83,3 +85,9 @@ def final_plan(frame) -> str:
     """The physical plan as adaptive execution left it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_task_share(frame) -> float:
+    """The share of the rows that the busiest task of the last stage has."""
+    tasks = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()

@@ -1,16 +1,20 @@
 """Reading workbooks and crosswalks. The damaged files here are made up for the tests."""
 
+import io
 from collections import Counter
 from datetime import date
+from zipfile import ZipFile
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from afterdeal.operators.grids import CellRange
 from afterdeal.plans import intake
-from afterdeal.sources.files import unpack_files
+from afterdeal.sources.files import FileSet
+from afterdeal.sources.layout import Layout
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.sources.workbooks import Workbooks
+from afterdeal.sources.xlsx import Selection, parse_workbooks
 from tests.deliveries import BLOCKS, DEAL_HEADERS, PlainDelivery, xlsx, zipped
 from tests.portfolios import write_portfolio
 from tests.support import tuples
@@ -18,6 +22,7 @@ from tests.support import tuples
 MASTER_HEADERS = {(3, 2 + i): header for i, header in enumerate(DEAL_HEADERS)}
 NAME_HEADERS = {(3, 0): "Deal ID", (3, 156): "REVENUE"}
 BLOCK_LABELS = {(top, 1): label for top, (label, _) in BLOCKS.items()}
+DAMAGED_SHEET = '<row><c t="s"><v>5</v></c></row>'
 
 
 def parse(spark, *contents: bytes) -> Workbooks:
@@ -100,22 +105,32 @@ def test_a_large_sheet_is_listed_once_and_read_whole(spark):
     assert books.cells.select("row_idx").distinct().count() == 45_000
 
 
-def test_a_workbook_that_is_damaged_anywhere_gives_only_a_fault(spark):
+def test_a_file_that_is_no_workbook_gives_only_a_fault(spark):
     sound = xlsx({"S": {(0, 0): 1}})
-    damaged = [
-        b"",
-        b"plain text",
-        sound[:-40],
-        zipped({"other.txt": "no workbook"}),
-        xlsx({}),
-        xlsx({"Fine": {(0, 0): 1}, "Broken": "<row><c>"}),
-        xlsx({"S": '<row><c t="s"><v>5</v></c></row>'}),
-    ]
+    archive = ZipFile(io.BytesIO(xlsx({"S": {(0, 0): 1}, "Twin": {(0, 0): 2}})))
+    twins = zipped({n: archive.read(n).replace(b'"Twin"', b'"S"') for n in archive.namelist()})
+    damaged = [b"", b"plain text", sound[:-40], zipped({"a.txt": "no workbook"}), xlsx({}), twins]
     books = parse(spark, sound, *damaged)
     assert [row[0] for row in tuples(books.sheets) + tuples(books.cells)] == ["book0", "book0"]
     assert books.unreadable().count() == len(damaged)
 
 
+def test_a_damaged_sheet_loses_all_its_cells_and_no_others(spark):
+    fails_late = "<row><c><v>1</v></c></row>" * 25_000 + DAMAGED_SHEET
+    books = parse(spark, xlsx({"Late": fails_late, "Cut": "<row><c>", "Fine": {(0, 0): 1}}))
+    assert [row[2] for row in tuples(books.sheets)] == ["Late", "Cut", "Fine"]
+    assert [row[1] for row in tuples(books.cells)] == ["Fine"]
+    assert [row[2].split(":")[0] for row in tuples(books.unreadable())] == ["sheet 'Cut' is damaged"]
+
+
+def test_only_selected_cells_leave_the_parser(spark):
+    book = xlsx({"A": {(0, 0): 1, (1, 1): 2, (1, 2): 3}, "B": {(1, 1): 4}})
+    files = spark.createDataFrame([("x/book", book)], "file_path string, file_bytes binary")
+    one_cell = Selection("book", "A", (CellRange.of("B2"),))
+    for selections, expected in [((), []), ([one_cell], [("2",)])]:
+        assert tuples(parse_workbooks(files, selections).select(F.explode("cells.stored"))) == expected
+
+
 def test_every_file_of_a_folder_tree_counts(spark, tmp_path):
     book = xlsx({"A & <B>": {}, " x ": {}}, states={" x ": "veryHidden"})
     paths = [".old/_a.xlsx", "a/b/c/50% [x]: {y}*.xlsx", "top.xlsx", "\N{TOOTH} +/a#?.xlsx"]
@@ -144,11 +159,19 @@ def test_loading_a_workbook_again_replaces_its_cells_and_no_others(spark, tmp_pa
     assert tuples(Portfolio.read(spark, out).cells) == tuples(cells)
 
 
-def test_unpacking_never_writes_outside_its_folder(spark, tmp_path):
-    packed = spark.createDataFrame([("../out.txt", b"x")], "file_path string, file_bytes binary")
-    with pytest.raises(PythonException, match="no plain path"):
-        unpack_files(packed, str(tmp_path / "tree"))
-    assert not (tmp_path / "out.txt").exists()
+def test_any_path_is_unpacked_inside_its_folder_and_read_back(spark, tmp_path):
+    paths = ["../out.txt", "/abs", "a//notes.txt", "a", "a/", "", "./x-/+=", "%00\0", "é" * 300]
+    files = sorted((path, path.encode()) for path in paths)
+    packed = spark.createDataFrame(files, "file_path string, file_bytes binary")
+    assert tuples(FileSet.unpacked(packed, str(tmp_path / "tree")).read(F.lit(True))) == files
+    assert [path.name for path in tmp_path.iterdir()] == ["tree"]
+
+
+def test_a_plain_table_is_taken_over_when_a_workbook_is_added(spark, tmp_path):
+    files = [("new.xlsx", xlsx({"S": {(0, 0): 2}}))]
+    data_dir = write_portfolio(tmp_path, cells=[("old.xlsx", "S", 0, 0, 1.0)], source_files=files)
+    cells = intake.ingest_workbook_cells(spark, data_dir, data_dir)
+    assert [row[0] for row in tuples(cells)] == ["new.xlsx", "old.xlsx"]
 
 
 def test_deal_master_takes_only_its_range_and_the_right_kinds(spark, tmp_path):
@@ -178,7 +201,7 @@ def test_deal_master_takes_only_its_range_and_the_right_kinds(spark, tmp_path):
 
 def test_name_map_needs_only_its_own_sheet(spark, tmp_path):
     body = {(4, 0): 1, (4, 156): " Elm ", (5, 0): "2", (6, 156): "Ash", (144, 0): 3, (145, 0): 4}
-    files = {"a/register.xlsx": xlsx({"Name map": NAME_HEADERS | body})}
+    files = {"a/register.xlsx": xlsx({"Name map": NAME_HEADERS | body, "Notes": DAMAGED_SHEET})}
     rows = [row[1:] for row in run(intake.load_name_map, spark, tmp_path, files)]
     assert rows == [(4, " Elm ", 1), (6, "Ash", None), (144, None, 3)]
 
@@ -202,6 +225,27 @@ def test_monthly_blocks_take_numbers_under_dates(spark, tmp_path):
     ]
 
 
+def test_another_layout_and_a_repeated_cell_address(spark, tmp_path):
+    def label(row: int, text: str) -> str:
+        return f'<c r="A{row}" t="inlineStr"><is><t>{text}</t></is></c>'
+
+    month, figure = '<c r="D1" s="1"><v>43831</v></c>', '<c r="D2"><v>{}</v></c>'
+    rows = [label(1, "REVENUE") + month * 2, label(2, "Elm") + figure.format(5) + figure.format(6)]
+    rows += [label(3, "GROSS PROFIT"), label(5, "EBITDA")]
+    book = xlsx({"Months": "".join(f"<row>{row}</row>" for row in rows)})
+    layout = Layout(
+        summaries_file="m.xlsx",
+        monthly_sheet="Months",
+        revenue_block="A1:D2",
+        gross_profit_block="A3:D4",
+        ebitda_block="A5:D6",
+    )
+    data_dir = write_portfolio(tmp_path, source_files=[("m.xlsx", book)])
+    assert tuples(intake.load_monthly_blocks(spark, data_dir, layout=layout)) == [
+        ("m.xlsx", 1, 3, "revenue", "Elm", None, date(2020, 1, 1), 5.0)
+    ]
+
+
 def test_crosswalks_are_read_by_header_and_bad_records_quarantined(spark, tmp_path):
     valid = '12.0,"x,\r\n""y""", Elm \r\n\r\n007,,\r\n,,Ash\r\n5\r\n5\r\n'
     valid += '9223372036854775807,,"a\nb"\r\n'
@@ -225,9 +269,10 @@ def test_crosswalks_are_read_by_header_and_bad_records_quarantined(spark, tmp_pa
 
 
 def test_validation_names_the_first_fault_of_each_file(spark, tmp_path):
+    register = {"Deal master": MASTER_HEADERS, "Name map": NAME_HEADERS, "Notes": DAMAGED_SHEET}
     files = {
         "a/crosswalk.csv": (b"Deal ID,Name", "ok"),
-        "a/register.xlsx": (xlsx({"Deal master": MASTER_HEADERS, "Name map": NAME_HEADERS}), "ok"),
+        "a/register.xlsx": (xlsx(register), "ok"),
         "a/summaries.xlsx": (xlsx({"Monthly data": BLOCK_LABELS}), "ok"),
         "b/crosswalk.csv": (b"", "missing_header"),
         "b/register.xlsx": (xlsx({"Deal master": {}}), "missing_sheet"),
@@ -236,6 +281,9 @@ def test_validation_names_the_first_fault_of_each_file(spark, tmp_path):
         "c/d/crosswalk.csv": (b"\xff", "unreadable"),
         "c/d/register.xlsx": (None, "missing_file"),
         "c/d/summaries.xlsx": (b"", "unreadable"),
+        "e/crosswalk.csv": (None, "missing_file"),
+        "e/register.xlsx": (xlsx(register | {"Name map": DAMAGED_SHEET}), "unreadable"),
+        "e/summaries.xlsx": (xlsx({"Elm": DAMAGED_SHEET}), "unreadable"),
     }
     present = {path: content for path, (content, _) in files.items() if content is not None}
     report = run(intake.validate_source_files, spark, tmp_path, present)

@@ -1,7 +1,6 @@
 """The general operators against brute force, on data in which one key dominates."""
 
 import random
-from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -9,9 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from afterdeal.operators import skew
+from afterdeal.operators import skew, tallies
 from afterdeal.operators.components import connected_components
 from afterdeal.operators.hot_keys import HotKeys
+from afterdeal.operators.kmeans import cluster_points
+from afterdeal.operators.near_names import sharing_a_half
 from afterdeal.operators.neighbours import nearest_neighbours
 from afterdeal.operators.ranks import clamp, exact_median, median_bounds
 from afterdeal.operators.scaling import Moments, column_moments, standardize
@@ -28,7 +29,15 @@ from afterdeal.operators.tallies import expand, join_tallies, tally
 from afterdeal.plans.linkage import suggest_name_matches
 from afterdeal.plans.pricing import COMPARED_TERMS, comparable_deals
 from tests.portfolios import write_portfolio
-from tests.support import assert_same_rows, defined, final_plan, settings, to_pandas, tuples
+from tests.support import (
+    assert_same_rows,
+    defined,
+    final_plan,
+    largest_task_share,
+    settings,
+    to_pandas,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -41,11 +50,6 @@ def lopsided(scattered):
     )
 
 
-def largest_task_share(frame) -> float:
-    tasks = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())
-    return max(tasks.values()) / tasks.total()
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_joining_tallies_equals_joining_rows(scattered, how):
     left = scattered.createDataFrame(
@@ -99,6 +103,35 @@ def test_a_join_on_a_hot_key_is_spread_over_the_tasks(lopsided, hot_side):
     assert largest_task_share(joined) < 0.4
 
 
+def test_identical_rows_of_a_hot_key_are_spread_too(lopsided):
+    rows, partners = lopsided.select("key"), lopsided.where("id IN (1, 4, 8)").drop("value")
+    joined = HotKeys.find("key", rows, partners).join_repeats(rows, partners)
+    assert_same_rows(joined, rows.join(partners, "key"))
+    assert largest_task_share(joined) < 0.4
+
+
+def test_an_expansion_is_logged_and_sized_before_it_is_made(spark, monkeypatch, caplog):
+    monkeypatch.setattr(tallies, "ROWS_PER_TASK", 10_000)
+    tallied = spark.createDataFrame([(1, 90_000), (2, 5), (None, 1)], "key int, copies long")
+    with caplog.at_level("INFO", "afterdeal"):
+        n_rows = tallies.measure_expansion(tallied, "key", "report")
+    assert "report has 90006 rows. The most by key: {1: 90000, 2: 5, None: 1}" in caplog.text
+    assert largest_task_share(expand(tallied, ["key"], n_rows=n_rows)) < 0.25
+
+
+def test_clustering_stays_in_the_jvm(spark):
+    points = spark.range(40).select(F.array(F.col("id") % 2 * 9.0, F.col("id") / 99).alias("point"))
+    clustered = cluster_points(points, dimensions=2, k=2)
+    assert tuples(clustered.groupBy("cluster", F.col("point")[0]).count()) == [(0, 0, 20), (1, 9, 20)]
+    assert "Arrow" not in final_plan(clustered)
+
+
+def test_a_long_name_without_a_near_match_is_not_expanded(spark):
+    asked = spark.createDataFrame([("ab" * 50_000,), ("elm street",), ("x",)], "name string")
+    known = spark.createDataFrame([("ba" * 50_000,), ("Elms  Street",), ("",)], "name string")
+    assert tuples(sharing_a_half(asked, known)) == [("elm street",), ("x",)]
+
+
 def test_only_a_small_table_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
     for width, is_broadcast in {1: True, 500: False}.items():

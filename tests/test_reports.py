@@ -2,17 +2,19 @@
 
 from datetime import date
 
+import numpy as np
 import pandas as pd
 import pytest
 
-from afterdeal.plans import alignment, growth, reports, variance
+from afterdeal.plans import alignment, growth, intake, regression, reports, variance
 from afterdeal.plans.ledger import monthly_ledger
+from afterdeal.plans.scenarios import SENSITIVITY_SCENARIOS, Scenario
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.sources.sinks import write_export
-from tests.deliveries import PlainDelivery
+from tests.deliveries import PlainDelivery, xlsx
 from tests.fits import coefficients, matrix_of
 from tests.portfolios import HARD_NAMES, deal, line, workbook_tables, write_portfolio
-from tests.support import assert_same_rows, defined, tuples
+from tests.support import assert_same_rows, defined, final_plan, to_pandas, tuples
 
 
 @pytest.fixture(scope="module")
@@ -130,3 +132,41 @@ def test_analysis_from_files_equals_the_analysis_of_plainly_read_tables(
     assert_same_rows(
         monthly_ledger(spark, str(out / "tables")), defined("monthly_ledger", plain_dir)
     )
+
+
+def test_a_reloaded_workbook_joins_the_analysed_tables_and_a_new_run_starts_afresh(
+    spark, sample_dir, tmp_path
+):
+    out, extra = str(tmp_path / "out"), tmp_path / "extra"
+    extra.mkdir()
+    (extra / "one.xlsx").write_bytes(xlsx({"S": {(0, 0): 1}}))
+    fit = to_pandas(reports.analysis_from_files(spark, sample_dir, out))
+    n_cells = Portfolio.read(spark, f"{out}/tables").cells.count()
+    assert intake.ingest_workbook_cells(spark, "", f"{out}/tables", str(extra)).count() == n_cells + 1
+    assert_same_rows(reports.analysis_from_files(spark, sample_dir, out), fit)
+    assert len(fit) == 14 and Portfolio.read(spark, f"{out}/tables").cells.count() == n_cells
+
+
+def test_each_scenario_equals_the_single_jobs_with_its_settings(spark, sample_dir, tmp_path):
+    fits = to_pandas(reports.analysis_scenarios(spark, sample_dir, str(tmp_path)))
+    (tables,) = map(str, (tmp_path / "tables").iterdir())
+    for scenario in SENSITIVITY_SCENARIOS:
+        folder, layout = tmp_path / "scenarios" / scenario.name, scenario.layout
+        assert Scenario.from_json((folder / "settings.json").read_text()) == scenario
+        assert all((folder / f"importance_{target}").is_dir() for target in scenario.targets)
+        when = (scenario.cohort_before, scenario.year_pair)
+        matrix = to_pandas(growth.model_matrix(spark, tables, *when, layout)).assign(const=1.0)
+        terms, targets = ["const", *scenario.features], list(scenario.targets)
+        own = fits[fits.scenario == scenario.name]
+        found = own.pivot(index="term", columns="target", values="coefficient").loc[terms, targets]
+        assert found.values == pytest.approx(np.linalg.lstsq(matrix[terms], matrix[targets])[0])
+        assert set(own.n_rows) == {len(matrix)}
+    sizes = fits.groupby("scenario").n_variance_rows.max()
+    assert sizes["years"] == variance.ebitda_variance(spark, tables, year_range=(2, 4)).count()
+    assert sizes["years"] < sizes["base"] == sizes["terms"]
+    alone = regression.driver_importance(spark, tables, features=terms[1:], targets=targets)
+    assert_same_rows(alone, own[alone.columns])
+
+
+def test_wide_lines_cross_no_shuffle_to_meet_few_links(spark, two_deals):
+    assert "Exchange hash" not in final_plan(alignment.align_to_acquisition(spark, two_deals))

@@ -32,6 +32,13 @@ def test_command_line_passes_options_and_saves_the_result(spark, tmp_path):
     assert tuples(spark.read.parquet(saved)) == [(1,)]
 
 
+def test_command_line_reads_lists_and_layouts(tmp_path):
+    (tmp_path / "layout.json").write_text('{"overviews": 3}')
+    options = ["--year-pair", "2", "4", "--targets", "sites", "--layout", f"{tmp_path}/layout.json"]
+    parsed = cli.build_parser().parse_args(["driver_importance", ".", *options])
+    assert (parsed.year_pair, parsed.targets, parsed.layout.overviews) == ([2, 4], ["sites"], 3)
+
+
 def test_checkpoints_and_default_outputs_go_to_the_shared_folder(spark):
     shared = shared_folder(spark)
     assert shared == spark.conf.get("spark.checkpoint.dir", shared).rstrip("/")

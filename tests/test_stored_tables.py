@@ -1,5 +1,7 @@
 """Tables that take changes, and applying postings to them."""
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,21 +9,22 @@ from afterdeal.plans import postings
 from afterdeal.plans.ledger import practice_blocks, practice_months
 from afterdeal.sources.keyed_table import KeyedTable
 from afterdeal.sources.portfolio import Portfolio
-from tests.support import assert_same_rows, defined, to_pandas, tuples
+from tests.portfolios import write_portfolio
+from tests.support import assert_same_rows, defined, largest_task_share, to_pandas, tuples
 
 SCHEMA = "key int, value string"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], snapshot_every=3)
+    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], "key % 2", compact_every=3)
 
 
 def merge(table, rows, version=None):
     table.merge(table.spark.createDataFrame(rows, SCHEMA), version, deleted=F.isnull("value"))
 
 
-def test_inserts_updates_and_deletes_across_snapshots(table, tmp_path):
+def test_inserts_updates_and_deletes_across_compactions(table, tmp_path):
     assert tuples(table.read()) == []
     steps = [
         {1: "a", 2: "b"}, {1: None, 9: None}, {2: "c", 3: "d"}, {1: "e"}, {}, {3: None}, {2: "f"}
@@ -31,7 +34,8 @@ def test_inserts_updates_and_deletes_across_snapshots(table, tmp_path):
         merge(table, list(changes.items()))
         expected |= changes
         assert tuples(table.read()) == sorted(item for item in expected.items() if item[1])
-    assert len(list(tmp_path.glob("table/*.snapshot"))) == 2
+    compacted = sorted(tmp_path.glob("table/*.compacted/part=*"))
+    assert [path.name for path in compacted] == ["part=1", "part=0"]
 
     table.replace(table.spark.createDataFrame([(7, "g")], SCHEMA))
     assert tuples(table.read()) == [(7, "g")]
@@ -39,8 +43,8 @@ def test_inserts_updates_and_deletes_across_snapshots(table, tmp_path):
 
 def test_an_unfinished_write_is_invisible_and_a_repeated_one_counts_once(table, tmp_path):
     merge(table, [(1, "a")], version=0)
-    stopped = tmp_path / "table" / "0000000001.changes"
-    stopped.mkdir()
+    stopped = tmp_path / "table" / "0000000001.changes" / "part=1"
+    stopped.mkdir(parents=True)
     (stopped / "part-0.parquet").write_text("half written")
     assert tuples(table.read()) == [(1, "a")]
     for _ in range(2):
@@ -48,6 +52,37 @@ def test_an_unfinished_write_is_invisible_and_a_repeated_one_counts_once(table,
     assert tuples(table.read()) == [(1, "a"), (2, "b")]
 
 
+def test_an_emptied_partition_stays_empty_and_others_are_not_read(table):
+    for changes in ([(1, "a"), (2, "b")], [(1, "c")], [(1, None)]):
+        merge(table, changes)
+    assert tuples(table.read()) == [(2, "b")]
+    near_one = table.read(near=table.spark.createDataFrame([(1, None)], SCHEMA))
+    assert [path.split("/")[-3:-1] for path in near_one.inputFiles()] == [
+        ["0000000002.compacted", "part=1"]
+    ]
+
+
+def test_one_large_key_that_was_replaced_is_read_by_many_tasks(scattered, tmp_path):
+    table = KeyedTable(scattered, str(tmp_path), "key int, value bigint", ["key"])
+    for first in (0, 1000):
+        table.merge(scattered.range(first, first + 1000).selectExpr("7 AS key", "id AS value"))
+    assert tuples(table.read()) == [(7, value) for value in range(1000, 2000)]
+    assert largest_task_share(table.read()) < 0.4
+
+
+def test_one_posting_opens_only_its_measure_and_year(spark, tmp_path):
+    ledger = postings.ledger_table(spark, str(tmp_path))
+    figures = [("Elm", "ebitda", date(year, 1, 1), 1.0) for year in (2018, 2019)]
+    postings.start_ledger(ledger, spark.createDataFrame(figures, [*postings.LEDGER_KEY, "amount"]))
+    # Made unreadable on purpose, so that opening the other year would fail.
+    for path in tmp_path.glob("ledger/*/part=ebitda-2018/*.parquet"):
+        path.write_text("not Parquet")
+    feed = [(1, datetime(2020, 1, 1), "Elm", date(2019, 1, 9), "ebitda", 5.0)]
+    data_dir = write_portfolio(tmp_path / "data", ledger_feed=feed)
+    postings.apply_postings(ledger, Portfolio.read(spark, data_dir).ledger_feed)
+    assert tuples(ledger.changes(1).select("amount", "origin")) == [(5.0, "updated")]
+
+
 def test_postings_may_be_applied_in_any_order_and_again(spark, awkward_dir, tmp_path):
     portfolio = Portfolio.read(spark, awkward_dir)
     ledger, feed = postings.ledger_table(spark, str(tmp_path)), portfolio.ledger_feed

@@ -1,14 +1,16 @@
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from afterdeal.streaming import feed, runtime, totals, workbooks
 from tests.deliveries import PlainDelivery, xlsx
 from tests.portfolios import deal, workbook_tables, write_portfolio, write_rows
-from tests.support import assert_same_rows, defined, tuples
+from tests.support import assert_same_rows, defined, settings, tuples
 
 
 def stop_once(monkeypatch, module, job, *arguments):
@@ -38,15 +40,27 @@ def stop_once(monkeypatch, module, job, *arguments):
         (totals, "stream_shortfall_alerts"),
     ],
 )
-def test_a_stopped_stream_resumes_without_loss_or_repeats(
+def test_a_stopped_stream_resumes_on_a_grown_feed_without_loss_or_repeats(
     spark, awkward_dir, tmp_path, monkeypatch, module, name
 ):
-    job = getattr(module, name)
-    stop_once(monkeypatch, module, job, spark, awkward_dir, str(tmp_path))
-    assert_same_rows(job(spark, awkward_dir, str(tmp_path)), defined(name, awkward_dir))
+    job, data_dir = getattr(module, name), str(shutil.copytree(awkward_dir, tmp_path / "data"))
+    postings = pq.read_table(f"{data_dir}/ledger_feed.parquet")
+    pq.write_table(postings[:500], f"{data_dir}/ledger_feed.parquet")
+    stop_once(monkeypatch, module, job, spark, data_dir, str(tmp_path))
+    pq.write_table(postings, f"{data_dir}/ledger_feed.parquet")
+    monkeypatch.setattr(runtime, "REPLAY_BATCHES", 1)
+    assert_same_rows(job(spark, data_dir, str(tmp_path)), defined(name, awkward_dir))
     assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]*"))) >= 3
 
 
+def test_a_stream_leaves_the_settings_of_its_caller_alone(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "99", "spark.sql.ansi.enabled": "false"}):
+        own = runtime.stream_session(spark)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "99"
+    assert own.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+    assert own.conf.get("spark.sql.ansi.enabled") == "false"
+
+
 class LiveFeed:
     """One deal of two practices with a plan of 300, and a folder in which postings land."""
 
@@ -132,7 +146,8 @@ def test_workbooks_are_picked_up_as_they_land(spark, tmp_path):
     def deliver(path, content):
         (landing / path).parent.mkdir(parents=True, exist_ok=True)
         (landing / path).write_bytes(content)
-        return tuples(workbooks.stream_workbook_series(spark, "", str(out), str(landing)))
+        job = workbooks.stream_workbook_series
+        return tuples(job(spark, "", str(out), str(landing), staging_folder="uploads"))
 
     sheets = {f"Overview {i}": {(8, 2): 9} for i in range(13)}
     sheets["Elm"] = {(8, 2): 1, (8, 3): "2", (8, 4): date(2020, 1, 1), (12, 4): 0}
@@ -143,12 +158,14 @@ def test_workbooks_are_picked_up_as_they_land(spark, tmp_path):
         (4, None, None, 0.0),
     ]
     first, second = (
-        [(f"{f}/summaries.xlsx", "Elm", *year) for year in years] for f in ("a +%20", "c/d")
+        [(f"{f}/summaries.xlsx", "Elm", *year) for year in years] for f in ("a +%20", "c/_d/.e")
     )
 
+    (landing / "uploads").mkdir(parents=True)
+    (landing / "uploads" / "summaries.xlsx").write_bytes(book)
     assert deliver("a +%20/summaries.xlsx", book) == first
     assert deliver("b/summaries.xlsx", book[:100]) == first
-    assert deliver("c/d/summaries.xlsx", book) == first + second
+    assert deliver("c/_d/.e/summaries.xlsx", book) == first + second
     rejected = spark.read.parquet(str(out / "rejected_workbooks"))
     assert tuples(rejected.select("file_path")) == [("b/summaries.xlsx",)]
 
