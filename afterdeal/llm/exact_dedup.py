@@ -15,7 +15,13 @@ from pyspark.sql.types import StructType
 
 from afterdeal.operators.hot_keys import HotKeys
 from afterdeal.operators.skew import broadcast_if_small, lookup, with_group_values
-from afterdeal.streaming.runtime import ANY_FILE_AGE, append_batch, read_appended, run_stream
+from afterdeal.streaming.runtime import (
+    ANY_FILE_AGE,
+    append_batch,
+    read_appended,
+    run_stream,
+    stream_session,
+)
 from afterdeal.workspace import materialize, output_folder, own_session
 
 _STATE_ON_DISK = {
@@ -69,7 +75,8 @@ class DedupStream:
 
     def catch_up(self, interval: str | None = None) -> "DedupStream":
         """Process all files not seen yet. With an ``interval``, keep looking for more."""
-        reader = own_session(self.spark, _STATE_ON_DISK).readStream.schema(self.schema)
+        session = own_session(stream_session(self.spark), _STATE_ON_DISK)
+        reader = session.readStream.schema(self.schema)
         reader = reader.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=self.batch_bytes)
         # Only as a pattern may the path of a stream name a single file.
         folder, slash, name = self.source.rstrip("/").rpartition("/")
