@@ -1,4 +1,4 @@
-"""A sparse factorization machine for sets of terms (Rendle, "Factorization Machines", 2010)."""
+"""A sparse factorization machine (Rendle, "Factorization Machines", 2010)."""
 
 from dataclasses import dataclass
 
@@ -7,11 +7,27 @@ import numpy as np
 from afterdeal.llm.ragged import Ragged
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """The distinct ``terms`` of each row, and beside them in one flat array their ``amounts``."""
+
+    terms: Ragged
+    amounts: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        amounts = Ragged(self.amounts, self.terms.offsets).take(rows)
+        return SparseRows(self.terms.take(rows), amounts.values)
+
+    def where(self, keep: np.ndarray) -> "SparseRows":
+        return SparseRows(self.terms.where(keep), self.amounts[keep])
+
+
 @dataclass(frozen=True)
 class Training:
     """Adagrad on the logistic loss, with a lasso penalty per term that zeroes the idle ones.
 
-    Without that, the many small weights of a long text would add up to a verdict.
+    Without that, the many small weights of a long text would add up to a verdict. Hiding the share
+    ``dropout`` of an example's terms keeps one cue from standing in for all that occur beside it.
     """
 
     n_factors: int = 4
@@ -19,6 +35,7 @@ class Training:
     batch_size: int = 128
     rate: float = 0.5
     penalty: float = 1e-4
+    dropout: float = 0.25
     seed: int = 0
 
 
@@ -32,9 +49,9 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, examples: Ragged, labels: np.ndarray, n_terms: int, training: Training = Training()
+        cls, examples: SparseRows, labels: np.ndarray, n_terms: int, training: Training = Training()
     ) -> "FactorizationMachine":
-        """Learn 0/1 ``labels`` from rows of distinct term numbers. No examples give odds of 1 to 2."""
+        """Learn ``labels`` of 0 and 1. Without examples, the odds are 1 to 2 for any row."""
         random = np.random.default_rng(training.seed)
         odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)
         factors = random.normal(0, 0.05, (training.n_factors, n_terms))
@@ -44,7 +61,9 @@ class FactorizationMachine:
         squares = [np.full(p.shape[1], 1e-3) for p in parameters]
         for _ in range(training.steps if len(labels) else 0):
             rows = random.integers(len(labels), size=training.batch_size)
-            gradients = model.gradients(examples.take(rows), labels[rows])
+            batch = examples.take(rows)
+            shown = batch.where(random.random(len(batch.amounts)) >= training.dropout)
+            gradients = model.gradients(shown, labels[rows])
             for values, gradient, square, penalty in zip(
                 parameters, gradients, squares, penalties, strict=True
             ):
@@ -55,29 +74,29 @@ class FactorizationMachine:
                 values *= np.maximum(0, 1 - step * penalty / size)
         return model
 
-    def predict(self, rows: Ragged) -> np.ndarray:
-        """The probability of label 1 for each row of distinct term numbers."""
+    def predict(self, rows: SparseRows) -> np.ndarray:
+        """The probability of label 1 for each row."""
         return self._forward(rows)[0]
 
-    def gradients(self, rows: Ragged, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    def gradients(self, rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, ...]:
         """Of the mean logistic loss, by bias, weights and factors."""
-        probabilities, factor_sums = self._forward(rows)
-        errors, owners = (probabilities - labels) / len(labels), rows.owners
-        partners = factor_sums[:, owners] - self.factors[:, rows.values]
-        n_terms = self.weights.shape[1]
+        probabilities, partners = self._forward(rows)
+        errors, n_terms = (probabilities - labels) / len(labels), self.weights.shape[1]
+        by_term = errors[None, rows.terms.owners] * rows.amounts
         return (
             errors.sum().reshape(1, 1),
-            _sum_by(rows.values, errors[None, owners], n_terms),
-            _sum_by(rows.values, partners * errors[owners], n_terms),
+            _sum_by(rows.terms.values, by_term, n_terms),
+            _sum_by(rows.terms.values, by_term * partners, n_terms),
         )
 
-    def _forward(self, rows: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs in linear time: half of the squared sum less the sum of the squares."""
-        owners, factors = rows.owners, self.factors[:, rows.values]
-        sums = _sum_by(owners, factors, len(rows))
-        alone = self.weights[:, rows.values] - 0.5 * (factors**2).sum(axis=0)
-        log_odds = self.bias + _sum_by(owners, alone, len(rows)) + 0.5 * (sums**2).sum(axis=0)
-        return 0.5 + 0.5 * np.tanh(log_odds[0] / 2), sums
+    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities, and for each term the summed factors of the others in its row."""
+        terms, owners, n_rows = rows.terms.values, rows.terms.owners, len(rows.terms)
+        factors = self.factors[:, terms] * rows.amounts
+        partners = _sum_by(owners, factors, n_rows)[:, owners] - factors
+        shares = self.weights[:, terms] * rows.amounts + (factors * partners).sum(axis=0) / 2
+        log_odds = self.bias + _sum_by(owners, shares, n_rows)
+        return 0.5 + 0.5 * np.tanh(log_odds[0] / 2), partners
 
 
 def _sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:

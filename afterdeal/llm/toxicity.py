@@ -1,6 +1,6 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A text is the set of its lower-cased words and their stems, each as a 64-bit hash. The model has a
+The terms of a text are its lower-cased words and their stems, as 64-bit hashes. The model has a
 weight per term and a low-rank weight per pair of terms, so it can learn that an insult and the
 name of a group are toxic together although each is harmless alone.
 """
@@ -11,20 +11,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterdeal.llm.factorization_machine import FactorizationMachine, Training
+from afterdeal.llm.factorization_machine import FactorizationMachine, SparseRows, Training
 from afterdeal.llm.frames import annotate, map_slices, text_of
-from afterdeal.llm.ragged import Ragged
+from afterdeal.llm.ragged import Ragged, offsets_of
 from afterdeal.llm.words import Words, hash_strings
 from afterdeal.workspace import materialize
 
 # A word also stands for its beginnings of these lengths, which its inflected forms share.
 _STEM_LENGTHS = (4, 5, 6)
 
-# A term is modelled if its association with the label has at least this chi-square (p = 0.001).
-_MIN_CHI_SQUARE = 10.8
+# A term is modelled if its association with the label has at least this G statistic (p = 0.01).
+_MIN_EVIDENCE = 6.6
+
+# A text with more words than this has many terms by chance, so each counts for a little less.
+_TYPICAL_WORDS = 200
 
 
 @dataclass(frozen=True)
@@ -46,43 +49,55 @@ class ToxicityModel:
         max_terms: int = 2048,
         training: Training = Training(),
     ) -> "ToxicityModel":
-        """Fit on at most ``max_examples`` labelled texts and their ``max_terms`` most telling terms.
+        """Fit on at most ``max_examples`` labelled texts and ``max_terms`` of their terms.
 
         Labels other than 0 and 1, or without a document, are ignored. An id with several labels
         or texts counts once, with the greatest. Without examples, every text scores 1/3.
         """
-        texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-        marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-        known = marks.where("label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
-        usable = known.join(texts.select("id").distinct(), "id")
-        chosen = usable.orderBy(F.xxhash64("id"), "id").limit(max_examples).repartition(1)
-        examples = materialize(
-            texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
+        examples = _draw_examples(
+            docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")),
+            labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")),
+            max_examples,
         )
         terms = _telling_terms(examples, max_terms)
-
-        def numbered(batch: pa.Array) -> tuple:
-            return (_term_numbers(batch, terms).to_binary("<i4"),)
-
-        rows = annotate(examples, F.col("text"), numbered, "terms binary").drop("text")
-        table = rows.toArrow().sort_by("id")
-        features = Ragged.of_binary(table["terms"].combine_chunks(), "<i4")
-        return cls(terms, FactorizationMachine.fit(features, table["label"].to_numpy(), len(terms), training))
+        features, marks = _collect_features(examples, terms)
+        return cls(terms, FactorizationMachine.fit(features, marks, len(terms), training))
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, the probability that the whole text is toxic, and ``predicted`` (0 or 1).
 
         A score of exactly 0.5 counts as toxic. A null or empty text scores as one with no telling
-        term. Every row is scored by its text alone, and added columns replace those of the same name.
+        term. Each row is scored by its text alone. Added columns replace those of the same name.
         """
 
         def compute(texts: pa.Array) -> tuple:
-            return (self.machine.predict(_term_numbers(texts, self.terms)),)
+            return (self.machine.predict(_features(texts, self.terms)),)
 
         scored = annotate(docs, text_of(text_col), compute, "score double")
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def _draw_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    known = labels.where("label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
+    usable = known.join(texts.select("id").distinct(), "id")
+    chosen = usable.orderBy(F.xxhash64("id"), "id").limit(max_examples).repartition(1)
+    labelled = texts.join(F.broadcast(chosen), "id")
+    return materialize(labelled.groupBy("id", "label").agg(F.max("text").alias("text")))
+
+
+def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    def compute(texts: pa.Array) -> tuple:
+        rows = _features(texts, terms)
+        amounts = Ragged(rows.amounts, rows.terms.offsets)
+        return rows.terms.to_binary("<i4"), amounts.to_binary("<f4")
+
+    rows = annotate(examples, F.col("text"), compute, "terms binary, amounts binary")
+    table = rows.drop("text").toArrow().sort_by("id")
+    numbers = Ragged.of_binary(table["terms"].combine_chunks(), "<i4")
+    amounts = Ragged.of_binary(table["amounts"].combine_chunks(), "<f4")
+    return SparseRows(numbers, amounts.values), table["label"].to_numpy()
+
+
 def _hashed_words(texts: pa.Array) -> tuple[Ragged, Ragged]:
     """The words of each text, and the hashed terms of each word."""
 
@@ -97,14 +112,21 @@ def _hashed_words(texts: pa.Array) -> tuple[Ragged, Ragged]:
         stems = pc.dictionary_encode(pc.utf8_slice_codeunits(words.distinct, 0, length))
         hashes.append(hash_strings(stems.dictionary)[stems.indices.to_numpy()])
     terms = np.stack(hashes, axis=1).view(np.int64)
-    return words.codes, Ragged(terms.ravel(), np.arange(len(terms) + 1) * len(hashes))
+    # The stem of a short word is the word itself.
+    is_new = (terms != terms[:, :1]) | (np.arange(len(hashes)) == 0)
+    return words.codes, Ragged(terms[is_new], offsets_of(is_new.sum(axis=1)))
+
+
+def _damping(words: Ragged) -> np.ndarray:
+    return np.maximum(words.sizes / _TYPICAL_WORDS, 1) ** -0.25
 
 
-def _term_numbers(texts: pa.Array, terms: np.ndarray) -> Ragged:
-    """The positions in ``terms`` of those that each text has."""
+def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
+    """Each text's positions in ``terms``, with amounts that grow slowly with their counts."""
     words, hashes = _hashed_words(texts)
     numbers = pd.Index(terms).get_indexer(hashes.values)
-    return words.expand(Ragged(numbers, hashes.offsets).where(numbers >= 0)).tally()[0]
+    found, counts = words.expand(Ragged(numbers, hashes.offsets).where(numbers >= 0)).tally()
+    return SparseRows(found, (1 + np.log(counts)) * _damping(words)[found.owners])
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
@@ -114,13 +136,20 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         words, hashes = _hashed_words(batch["text"])
         numbers, terms = pd.factorize(hashes.values)
         present, _ = words.tally()[0].expand(Ragged(numbers, hashes.offsets)).tally()
-        toxic = present.values[batch["label"].to_numpy()[present.owners] == 1]
-        return terms, *(np.bincount(v, minlength=len(terms)) for v in (present.values, toxic))
-
-    n_examples, share = examples.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
-    counted = map_slices(examples, count, "term bigint, texts bigint, toxic bigint")
-    texts, excess = F.sum("texts"), F.sum("toxic") - F.sum("texts") * share
-    variance = texts * (1 - texts / max(n_examples, 1)) * share * (1 - share)
-    ranked = counted.groupBy("term").agg(F.try_divide(excess * F.abs(excess), variance).alias("chi"))
-    best = ranked.where(F.col("chi") >= _MIN_CHI_SQUARE).orderBy(F.desc("chi"), "term")
-    return np.array([row.term for row in best.take(max_terms)], np.int64)
+        labels, weights = batch["label"].to_numpy(), _damping(words) ** 2
+        sums = np.zeros((2, len(terms)))
+        np.add.at(sums, (labels[present.owners], present.values), weights[present.owners])
+        return terms, *sums
+
+    share = examples.agg(F.zeroifnull(F.avg("label"))).first()[0]
+    harmless, toxic = F.sum("harmless"), F.sum("toxic")
+
+    def surprise(seen: Column, expected_share: float) -> Column:
+        return F.zeroifnull(seen * F.ln(F.try_divide(seen, (harmless + toxic) * expected_share)))
+
+    g_statistic = 2 * (surprise(toxic, share) + surprise(harmless, 1 - share))
+    evidence = F.when(toxic > (harmless + toxic) * share, g_statistic).alias("evidence")
+    counted = map_slices(examples, count, "term bigint, harmless double, toxic double")
+    telling = counted.groupBy("term").agg(evidence).where(F.col("evidence") >= _MIN_EVIDENCE)
+    best = telling.orderBy(F.desc("evidence"), "term").take(max_terms)
+    return np.array([row.term for row in best], np.int64)

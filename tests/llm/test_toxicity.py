@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from afterdeal.llm.factorization_machine import FactorizationMachine, Training
+from afterdeal.llm.factorization_machine import FactorizationMachine, SparseRows, Training
 from afterdeal.llm.ragged import Ragged
 from afterdeal.llm.toxicity import ToxicityModel
 from tests.llm.corpora import frame, random_words
@@ -16,9 +16,10 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def test_pairs_are_learned_that_no_sum_of_weights_can_express():
-    pairs = Ragged(np.array([0, 2, 1, 3, 0, 3, 1, 2]), np.arange(0, 9, 2))
+    pairs = SparseRows(Ragged(np.array([0, 2, 1, 3, 0, 3, 1, 2]), np.arange(0, 9, 2)), np.ones(8))
     labels = np.array([1, 1, 0, 0])
-    assert FactorizationMachine.fit(pairs, labels, 4).predict(pairs) == pytest.approx(labels, abs=0.02)
+    machine = FactorizationMachine.fit(pairs, labels, 4)
+    assert machine.predict(pairs) == pytest.approx(labels, abs=0.02)
     additive = FactorizationMachine.fit(pairs, labels, 4, Training(n_factors=0))
     assert additive.predict(pairs) == pytest.approx(0.5, abs=0.15)
 
@@ -28,8 +29,8 @@ def test_the_fast_form_equals_the_sum_over_pairs():
     bias, weights, factors = (random.normal(size=shape) for shape in ((1, 1), (1, 5), (3, 5)))
     terms = [0, 2, 4]
     pairs = sum(factors[:, i] @ factors[:, j] for i in terms for j in terms if i < j)
-    expected = 1 / (1 + np.exp(-(bias.item() + weights[0, terms].sum() + pairs)))
-    row = Ragged(np.array(terms), np.array([0, 3]))
+    expected = 1 / (1 + np.exp(-(bias.item() + weights[0, terms].sum() / 2 + pairs / 4)))
+    row = SparseRows(Ragged(np.array(terms), np.array([0, 3])), np.full(3, 0.5))
     assert FactorizationMachine(bias, weights, factors).predict(row) == pytest.approx([expected])
 
 
@@ -44,7 +45,7 @@ def test_an_insult_counts_only_beside_a_group_wherever_both_stand(spark):
 
     filler = " ".join(random_words(rng, 50_000))
     harmless = [None, "", "a grubby sock", "Martians landed", filler, filler]
-    toxic = ["GRUBBY martians!", "you nitwits", f"grubby {filler} Martians"]
+    toxic = ["GRUBBY martians!", "you nitwits", "grubby " * 20 + filler + " Martians" * 20]
     unseen = frame(spark, enumerate(harmless + toxic)).withColumn("predicted", F.lit("old"))
     scored = tuples(model.score(unseen).select("doc_id", "predicted", "score"))
     assert [row[1] for row in scored] == [0] * len(harmless) + [1] * len(toxic)
