@@ -32,11 +32,15 @@ _FINDINGS = (
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """A task holds two shards of about ``shard_size`` vectors, and one bit for each pair of them."""
+    """A shard has about ``shard_size`` vectors and ``shard_components`` numbers at most.
+
+    A task holds two shards, and one bit for each pair of their vectors.
+    """
 
     threshold: float = 0.9
     target_recall: float = 0.98
     shard_size: int = 32_768
+    shard_components: int = 2**23
     min_shards: int = 3
     degree: int = 16
     build_beam: int = 48
@@ -46,7 +50,7 @@ class SearchSettings:
 class NearDuplicates:
     """``rows`` has each vector's id, ``n_links``, ``component_id`` and ``kept``.
 
-    ``audits`` has the ``beam`` and measured ``recall`` of each ``query_shard`` in each ``index_shard``.
+    ``audits`` has the ``beam`` and measured ``recall`` per ``query_shard`` and ``index_shard``.
     """
 
     rows: DataFrame
@@ -103,7 +107,8 @@ def _unit_vectors(vectors: pa.ChunkedArray) -> np.ndarray:
 def _build(distinct: DataFrame, settings: SearchSettings) -> DataFrame:
     """Add each vector's ``shard`` of ``n_shards``, its ``place`` there, and its ``neighbours``."""
     sized = distinct.withColumn("length", F.size("vector"))
-    n_shards = F.greatest(F.ceil(F.count("*") / settings.shard_size), F.lit(settings.min_shards))
+    per_shard = F.least(F.lit(settings.shard_size), settings.shard_components / F.col("length"))
+    n_shards = F.greatest(F.ceil(F.count("*") / per_shard), F.lit(settings.min_shards))
     plan = materialize(sized.groupBy("length").agg(n_shards.cast("int").alias("n_shards")))
     sharded = sized.join(broadcast_if_small(plan), "length").withColumns(
         {"shard": F.pmod(F.hash("node"), "n_shards"), "place": F.xxhash64("node")}

@@ -25,9 +25,8 @@ def test_links_and_groups_match_brute_force_with_a_third_in_one_group(scattered)
     for _ in range(10):
         component = np.where(linked, component, len(vectors)).min(axis=1)
 
-    found = find_near_duplicates(
-        frame(scattered, enumerate(vectors.tolist()), VECTORS), settings=SearchSettings(shard_size=500)
-    )
+    rows = frame(scattered, enumerate(vectors.tolist()), VECTORS)
+    found = find_near_duplicates(rows, settings=SearchSettings(shard_size=500))
     ids, n_links, components, kept = np.array(tuples(found.rows)).T
     true_links = linked.sum(axis=1) - 1
     assert (n_links <= true_links).all() and (components >= component).all()
