@@ -6,7 +6,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from afterdeal.llm.frames import PerWorker, slices
 from afterdeal.llm.ragged import Ragged, offsets_of, spans
@@ -42,13 +41,14 @@ class CorpusStatistics:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(_BYTES + 1, np.int64)
-            for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
-                words = tokenizer.get().words(texts)
+            columns = (batch["text"] for batch in batches)
+            for some in (column[part] for column in columns for part in slices(column)):
+                words = tokenizer.get().words(some)
                 holders = np.bincount(words.codes.tally()[0].values, minlength=len(words.distinct))
                 np.add.at(counts, _slots(words), holders)
-                counts[_DOCUMENTS] += len(texts)
+                counts[_DOCUMENTS] += len(some)
                 counts[_WORDS] += len(words.codes.values)
-                counts[_BYTES] += len(Ragged.of_binary(texts).values)
+                counts[_BYTES] += len(Ragged.of_binary(some).values)
             if counts[_DOCUMENTS]:
                 parts = [part.tobytes() for part in np.array_split(counts, _PARTS)]
                 yield pa.record_batch({"part": np.arange(_PARTS), "counts": parts})
@@ -61,7 +61,8 @@ class CorpusStatistics:
             yield pa.record_batch({"part": [key[0].as_py()], "counts": [total.tobytes()]})
 
         schema = "part bigint, counts binary"
-        sums = texts.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema)
+        counted = texts.select("text").mapInArrow(count, schema)
+        sums = counted.groupBy("part").applyInArrow(add, schema)
         packed = b"".join(part for _, part in sorted(sums.collect()))
         counts = np.frombuffer(packed, np.int64) if packed else np.zeros(_BYTES + 1, np.int64)
         n_documents, n_words, n_bytes = counts[_TERM_SLOTS:].tolist()
@@ -78,7 +79,8 @@ class InvertedIndex:
         term, document, n_documents = self._terms_of.values, self._terms_of.owners, len(words.codes)
         relative_length = words.codes.sizes * (corpus.n_documents / max(corpus.n_words, 1))
         damping = _K1 * (1 - _B + _B * relative_length)
-        weight = corpus.idf[_slots(words)][term] * repeats * (_K1 + 1) / (repeats + damping[document])
+        saturated = repeats * (_K1 + 1) / (repeats + damping[document])
+        weight = corpus.idf[_slots(words)][term] * saturated
 
         holders = np.bincount(term, minlength=len(words.distinct))
         is_dense = holders > _DENSE_SHARE * n_documents

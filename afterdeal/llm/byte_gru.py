@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Fills a window after the end of its text, and leaves the state as it is. UTF-8 never has this byte.
+# Fills a window after its text, and leaves the state as it is. UTF-8 never has this byte.
 PAD = 0xFF
 
 _RESET, _KEEP, _CANDIDATE = range(3)
@@ -70,7 +70,7 @@ class ByteGru:
             clip = max(1, np.sqrt(sum((g**2).sum() for g in gradients)))
             rate = training.rate * min(1, 2 * (1 - step / (training.steps + 1)))
             rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for values, gradient, (mean, square) in zip(parameters, gradients, moments, strict=True):
+            for values, gradient, (mean, square) in zip(parameters, gradients, moments):
                 mean += 0.1 * (gradient / clip - mean)
                 square += 0.01 * ((gradient / clip) ** 2 - square)
                 values -= rate * mean / (np.sqrt(square) + 1e-6)

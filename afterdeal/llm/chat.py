@@ -76,13 +76,15 @@ class ChatTemplate:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
     def parse(self, formatted: str) -> Iterator[tuple[str, str]]:
-        """The role and text of each turn of a formatted conversation, or of whole turns from one."""
+        """The role and text of each turn of a formatted conversation, or of a run of its turns."""
         free = rf"(?:(?!{'|'.join(map(re.escape, self.markers))}).)*+"
 
+        def part(content: str | Slot) -> str:
+            is_marker = isinstance(content, str)
+            return re.escape(content) if is_marker else f"(?P<{content.value}>{free})"
+
         def pattern(segments: tuple[Segment, ...]) -> re.Pattern:
-            contents = (segment.content for segment in segments)
-            parts = (re.escape(c) if isinstance(c, str) else f"(?P<{c.value}>{free})" for c in contents)
-            return re.compile("".join(parts), re.DOTALL)
+            return re.compile("".join(part(segment.content) for segment in segments), re.DOTALL)
 
         patterns = list(zip([*self.turns, None], map(pattern, self._all_turns), strict=True))
         at = len(self.opening) if formatted.startswith(self.opening) else 0
@@ -91,7 +93,8 @@ class ChatTemplate:
             role, found = next(matches, (None, None))
             if not found:
                 raise ValueError(f"No turn begins at character {at}.")
-            yield self.unescape(found["role"]) if role is None else role, self.unescape(found["text"])
+            role = self.unescape(found["role"]) if role is None else role
+            yield role, self.unescape(found["text"])
             at = found.end()
 
     @property

@@ -144,7 +144,8 @@ class CountTransducer:
         """Asks the tokenizer which run ``char`` continues, so that its Unicode version holds."""
         if char not in self._classes:
             text, self._classes[char] = char.decode(errors="replace"), _Piece.SPACES
-            for member, kind in (("a", _Piece.LETTERS), ("1", _Piece.DIGITS), ("!", _Piece.SYMBOLS)):
+            runs = {"a": _Piece.LETTERS, "1": _Piece.DIGITS, "!": _Piece.SYMBOLS}
+            for member, kind in runs.items():
                 if len(self._splitter.pre_tokenize_str(member + text)) == 1:
                     self._classes[char] = kind
         return self._classes[char]

@@ -70,7 +70,7 @@ class DedupStream:
 
     @classmethod
     def of_frame(cls, docs: DataFrame, **options) -> "DedupStream":
-        """A stream over any DataFrame, which is stored first so that its rows can be found again."""
+        """A stream over any DataFrame, which is stored first so that its rows have locators."""
         work_dir = output_folder(docs.sparkSession)
         docs.write.parquet(f"{work_dir}/documents", compression="zstd")
         return cls(docs.sparkSession, f"{work_dir}/documents", docs.schema, work_dir, **options)
@@ -116,7 +116,7 @@ class DedupStream:
         )
 
     def _events(self, docs: DataFrame) -> DataFrame:
-        """A row for each arrival, and one with ``copies`` for each entry of the state that changed."""
+        """A row for each arrival, and one with ``copies`` for each changed entry of the state."""
         # Both kinds are derived from this one small shuffle, so the texts are read once.
         arrivals = self._located(docs).select("digest", "id", "locator").repartition("locator")
         by_digest = arrivals.withColumn("seen_at", F.current_timestamp()).groupBy("digest")
@@ -160,7 +160,9 @@ class DedupStream:
             return by_digest
         suspects = self._fetch(_row_masks(lookup(arrivals, collided, ["digest"], "left_semi")))
         copies, keeper = _group_values()
-        by_bytes = with_group_values(suspects, ["content"], ["locator"], copies=copies, keeper=keeper)
+        by_bytes = with_group_values(
+            suspects, ["content"], spread_by=["locator"], copies=copies, keeper=keeper
+        )
         sound = lookup(by_digest, collided, ["digest"], "left_anti")
         return sound.unionByName(by_bytes.select(sound.columns))
 

@@ -8,7 +8,7 @@ from afterdeal.operators.skew import with_group_values
 
 
 def label_groups(rows: DataFrame) -> DataFrame:
-    """To rows with ``id``, ``ROW_KEY`` and their group's ``root``, add ``component_id`` and ``kept``.
+    """Add ``component_id`` and ``kept`` to rows with ``id``, ``ROW_KEY`` and a group's ``root``.
 
     The component is the group's smallest id, or null if it has none. One row with that id is kept.
     """

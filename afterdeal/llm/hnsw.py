@@ -32,7 +32,8 @@ class Hnsw:
         sizes = [len(vectors)]
         while sizes[-1] >= 2 * degree:
             sizes.append(sizes[-1] // degree)
-        layers = [np.full((n, degree if k else 2 * degree), -1, np.int32) for k, n in enumerate(sizes)]
+        widths = [2 * degree] + [degree] * (len(sizes) - 1)
+        layers = [np.full(shape, -1, np.int32) for shape in zip(sizes, widths, strict=True)]
         graph, first = cls(vectors, layers), 1
         for level in reversed(range(len(sizes))):
             while first < sizes[level]:
@@ -84,12 +85,13 @@ class Hnsw:
         return nodes, np.where(nodes >= 0, 1 - distances, -np.inf)
 
     def _insert(self, new: np.ndarray, top: int, degree: int, beam: int) -> None:
-        """Add nodes to the layers up to ``top``. Each may link to old nodes and to the other new ones."""
+        """Add nodes to the layers up to ``top``. They link to old nodes and to each other."""
         queries, entries = self.vectors[new], np.zeros((len(new), 1), np.int32)
         among_new = queries @ queries.T
         np.fill_diagonal(among_new, -np.inf)
         for level in reversed(range(len(self.layers))):
-            entries, cosines = self._search_layer(level, queries, entries, 1 if level > top else beam)
+            width = 1 if level > top else beam
+            entries, cosines = self._search_layer(level, queries, entries, width)
             if level <= top:
                 candidates = np.hstack([entries, np.tile(new, (len(new), 1))])
                 chosen = self._diverse(candidates, np.hstack([cosines, among_new]), beam, degree)
@@ -123,7 +125,7 @@ class Hnsw:
     def _diverse(
         self, candidates: np.ndarray, cosines: np.ndarray, n_weighed: int, n_kept: int
     ) -> np.ndarray:
-        """Going outwards, keep a candidate unless it is closer to one already kept than to the node."""
+        """Going outwards, keep each candidate that is closer to the node than to any kept."""
         order = np.argsort(-cosines, axis=1)[:, :n_weighed]
         candidates, cosines = (np.take_along_axis(a, order, axis=1) for a in (candidates, cosines))
         vectors = self.vectors[candidates]

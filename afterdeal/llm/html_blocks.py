@@ -42,7 +42,7 @@ _ENDED_BY = {
 class TagPath:
     """All elements that are reached from the root through the same tags and names.
 
-    A nameless ``div`` that holds blocks has a path of its own, as nothing else tells it from others.
+    A nameless ``div`` that holds blocks has its own path, since nothing else sets it apart.
     """
 
     tag: str
@@ -132,7 +132,7 @@ class _Reader:
             while (inner := self._open[-1].box.path.tag) in ("p", *_ENDED_BY.get(tag, ())):
                 self.end(inner)
             self.end_block()
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         hidden = tag in _UNSHOWN or "hidden" in values or values.get("aria-hidden") == "true"
         hidden = hidden or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
         outer = self._open[-1]

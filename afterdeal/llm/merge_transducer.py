@@ -88,7 +88,7 @@ class MergeTransducer:
         return dict(barred)
 
     def _followers(self, token: int | None, byte: int, before_rank: int) -> int:
-        """The tokens beginning with ``byte`` that no earlier merge joins to the end of ``token``."""
+        """The tokens beginning with ``byte`` that no merge before a rank joins to ``token``."""
         allowed = self._usable[byte]
         while token is not None:
             for rank, tokens in self._barred.get((token, byte), ()):

@@ -34,7 +34,7 @@ class RangeSearch:
         self._clumps = Ragged.of_owners(members, forest.root[members], len(exact))
 
     def links(self, queries: np.ndarray, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Blocks of distinct ``(query, node)`` whose cosine in double precision reaches the threshold."""
+        """Blocks of distinct ``(query, node)`` whose exact cosine reaches the threshold."""
         for first in range(0, len(queries), SEARCH_BATCH):
             batch = queries[first : first + SEARCH_BATCH]
             nodes, cosines = self._graph.nearest(batch.astype(np.float32), beam)

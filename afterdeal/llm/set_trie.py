@@ -19,7 +19,7 @@ _FIRST_STEP = 16
 
 @dataclass(frozen=True)
 class WeightedSets:
-    """Rows of ascending ``tokens``, each worth its ``weight``. ``sizes`` also count unshared members."""
+    """Rows of ascending ``tokens`` with their ``weights``. ``sizes`` include unshared members."""
 
     tokens: Ragged
     weights: np.ndarray

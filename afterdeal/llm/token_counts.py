@@ -66,8 +66,8 @@ def _state_maps(transducer: CountTransducer, chunks: np.ndarray) -> tuple[np.nda
         exits, counts[chunk, slot] = transducer.run(entries[chunk, slot], chunks[chunk])
         chunk, slot, exits = (a[chunk + 1 < len(chunks)] for a in (chunk, slot, exits))
         listed = entries[chunk + 1] == exits[:, None]
-        is_new = ~listed.any(axis=1)
-        target = np.where(is_new, np.count_nonzero(entries[chunk + 1], axis=1), listed.argmax(axis=1))
+        is_new, free_slot = ~listed.any(axis=1), np.count_nonzero(entries[chunk + 1], axis=1)
+        target = np.where(is_new, free_slot, listed.argmax(axis=1))
         leads_to[chunk, slot] = target
         if target.max(initial=0) == entries.shape[1]:
             one_more = ((0, 0), (0, 1))

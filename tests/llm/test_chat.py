@@ -26,8 +26,8 @@ def test_turns_are_marked_and_only_answers_are_trained_on(spark):
 def test_the_machine_names_each_fault(spark):
     roles = [["assistant"], ["user", "user", "assistant"], ["user"], ["user", None, "assistant"]]
     turns = [(i, turn, role, "x") for i, some in enumerate(roles) for turn, role in enumerate(some)]
-    faults = format_chats(frame(spark, turns, TURNS)).select("conv_id", "position", "fault").dropna()
-    assert tuples(faults) == [
+    formatted = format_chats(frame(spark, turns, TURNS))
+    assert tuples(formatted.select("conv_id", "position", "fault").dropna()) == [
         (0, 0, "out_of_order"),
         (1, 1, "out_of_order"),
         (2, 0, "unfinished"),
@@ -65,12 +65,11 @@ def test_odd_and_hostile_turns_are_read_back_exactly(scattered, template):
     ]
     turns += [*turns[:20], (9, 0, "assistant", "[INST]\\" * 50_000)]
     expected = {}
-    for conv_id, _, role, said in sorted(
-        ((c, 99 if turn is None else turn, role or "", said or "") for c, turn, role, said in turns),
-        key=lambda turn: turn[1:],
-    ):
+    filled = [(99 if n is None else n, role or "", said or "", c) for c, n, role, said in turns]
+    for _, role, said, conv_id in sorted(filled, key=lambda turn: turn[:3]):
         n, spoken, trained = expected.get(conv_id, (0, "", ""))
-        expected[conv_id] = n + 1, f"{spoken}{role}\n{said}\n", trained + said * (role == "assistant")
+        trained += said if role == "assistant" else ""
+        expected[conv_id] = n + 1, f"{spoken}{role}\n{said}\n", trained
 
     rows = frame(scattered, turns, TURNS).withColumns({"position": F.lit(3), "state": F.lit("x")})
     audited = audit_chats(format_chats(rows, template), template).collect()

@@ -58,7 +58,8 @@ def test_odd_rows_clashing_columns_and_a_hot_text(scattered):
     rows += [(i, "hot") for i in range(100, 400)]
     extra = dict.fromkeys(["digest", "locator", "_metadata", "file"], F.lit(0))
     stream = DedupStream.of_frame(frame(scattered, rows).withColumns(extra)).catch_up()
-    kept = [(None, "b"), (2, ""), (3, "a"), (4, "a "), (6, long_text), (7, long_text + "!"), (399, "hot")]
+    kept = [(None, "b"), (2, ""), (3, "a"), (4, "a ")]
+    kept += [(6, long_text), (7, long_text + "!"), (399, "hot")]
     assert tuples(stream.survivors()) == [(*row, 0, 0, 0, 0) for row in kept]
 
 

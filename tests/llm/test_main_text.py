@@ -26,7 +26,7 @@ MENU = "".join(f"<li><a href='/{word}'>{word}</a>" for word in ("Home", "News",
         f"<div class='user-comments'><p>{PROSE * 9}</p></div><div class=cookieBar>{PROSE}</div>",
         f"<div><ul>{MENU}</ul></div><div>Buy now</div><div><div>{ARTICLE}</div></div>"
         "<div><span>All rights reserved.</span></div>",
-        f"<div><div>Site name</div><div>{ARTICLE}</div><div><p>About us.</p><p>Jobs</p></div></div>",
+        f"<div><div>Site</div><div>{ARTICLE}</div><div><p>About us.</p><p>Jobs</p></div></div>",
         f"<table><tr><td class=l><p>Weather: fine<td class=c>{ARTICLE}</table>Imprint",
         f"<form><div class=has-sidebar>{ARTICLE}</div><select><option>A, b.</select></form>",
         f"<main><article>{ARTICLE}<div class=ad>{PROSE}</div><ol>{MENU}</ol>"
@@ -40,7 +40,8 @@ def test_the_article_is_found_in_any_layout(page):
 
 def test_punctuation_decides_between_paths_of_equal_length():
     tags = " ".join(["word"] * 18)
-    assert main_text(f"<div><p>{PROSE}<p>{PROSE}</div><dl><dd>{tags}<dd>{tags}</dl>") == f"{PROSE} {PROSE}"
+    page = f"<div><p>{PROSE}<p>{PROSE}</div><dl><dd>{tags}<dd>{tags}</dl>"
+    assert main_text(page) == f"{PROSE} {PROSE}"
 
 
 @pytest.mark.parametrize(

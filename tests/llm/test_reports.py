@@ -85,7 +85,8 @@ def test_piece_checksums(spark, sample_dir):
 
 
 def test_languages_of_held_out_documents(spark, sample_dir):
-    rows = to_pandas(reports.document_languages(spark, sample_dir)).merge(table(sample_dir, "documents"))
+    docs = table(sample_dir, "documents")
+    rows = to_pandas(reports.document_languages(spark, sample_dir)).merge(docs)
     assert list(rows.held_out) == [zlib.crc32(str(i).encode()) % 4 == 2 for i in rows.doc_id]
     assert (rows.lang_pred == rows.lang)[rows.held_out].mean() > 0.98
     assert rows.score.between(0, 1).all()
