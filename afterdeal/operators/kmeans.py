@@ -54,11 +54,11 @@ def _squared_distance(centre: Column) -> Column:
 def _assign(points: DataFrame, **centres: np.ndarray) -> DataFrame:
     """Add a column per set of centres, with the index of the one nearest to each point."""
 
+    def rank(centre: Column, index: Column) -> Column:
+        return F.struct(_squared_distance(centre), index.alias("index"))
+
     def nearest(options: np.ndarray) -> Column:
-        ranked = F.transform(
-            array_literal(options), lambda centre, i: F.struct(_squared_distance(centre), i.alias("i"))
-        )
-        return F.array_min(ranked)["i"]
+        return F.array_min(F.transform(array_literal(options), rank))["index"]
 
     return points.withColumns({name: nearest(options) for name, options in centres.items()})
 

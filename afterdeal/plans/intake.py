@@ -32,7 +32,7 @@ from afterdeal.workspace import (
 def open_delivery(
     spark: SparkSession, data_dir: str, input_dir: str | None, needed: Column | bool = True
 ) -> FileSet:
-    """The tree ``input_dir``, or else a new one with the ``needed`` files of the packed delivery."""
+    """The tree ``input_dir``, or else a new one with the ``needed`` files of ``source_files``."""
     if input_dir:
         return FileSet.in_folder(spark, input_dir)
     packed = read_table(spark, data_dir, "source_files").where(F.lit(needed))

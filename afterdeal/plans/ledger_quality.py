@@ -57,7 +57,7 @@ def fill_ledger_gaps(
         series.transform(with_evaluated, reported=F.array_compact(months))
         .select("*", F.posexplode("reported").alias("place", "start"))
         .withColumn("end", F.coalesce(F.get("reported", F.col("place") + 1), start + 1))
-        .select(*SERIES_KEY, start, end, amount_in(start).alias("low"), amount_in(end).alias("high"))
+        .withColumns({"low": amount_in(start), "high": amount_in(end)})
         .withColumn("month", F.explode(F.sequence(start, end - 1)))
         .select(
             *SERIES_KEY,

@@ -34,8 +34,9 @@ def variance_report(
     years_before: date,
     year_range: tuple[int, int],
 ) -> DataFrame:
-    """The rows of ``ebitda_variance`` in report order. Their number is logged before any is made."""
-    years, shown = range(year_range[0], year_range[1] + 1), ["practice", "ebitda", "expected_ebitda"]
+    """The rows of ``ebitda_variance`` in report order. Their number is logged beforehand."""
+    years = range(year_range[0], year_range[1] + 1)
+    shown = ["practice", "ebitda", "expected_ebitda"]
     tallied = materialize(_variance_tally(portfolio, links, mapped, years_before, years, shown))
     n_rows = measure_expansion(tallied, "deal_id", "ebitda_variance")
     rows = expand(tallied, DEAL_YEAR, n_rows=n_rows)
@@ -80,7 +81,8 @@ def _variance_tally(
 def _reported_years(portfolio: Portfolio, links: DataFrame) -> DataFrame:
     """Each practice, deal_id and rel_year with any monthly EBITDA. No amount leaves the scan."""
     reported = reported_months(to_blocks(portfolio.named_lines("ebitda")), ["practice"])
-    rel_year, deal_month = F.col("year") - F.year("deal_date"), F.expr("1 << (month(deal_date) - 1)")
+    rel_year = F.col("year") - F.year("deal_date")
+    deal_month = F.expr("1 << (month(deal_date) - 1)")
     before = F.when(F.col("months") % deal_month > 0, rel_year - 1)
     after = F.when(F.col("months") >= deal_month, rel_year)
     years = F.explode(F.array(before, after)).alias("rel_year")

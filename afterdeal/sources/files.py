@@ -63,7 +63,8 @@ class FileSet:
             listing = materialize(listing)
             if listing.where(F.col("size_bytes").isNull()).isEmpty():
                 break
-        entries, read = listing.withColumn("location", F.col("file_path")), partial(_read_files, root)
+        entries = listing.withColumn("location", F.col("file_path"))
+        read = partial(_read_files, root)
         return cls(entries, lambda some: spread(some).mapInArrow(read, _CONTENT))
 
     @classmethod

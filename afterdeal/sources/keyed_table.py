@@ -108,7 +108,7 @@ class KeyedTable:
             latest = with_group_values(changes, self.keys, self._columns, _last=F.max("_version"))
             latest = latest.where("_version = _last")
         untouched = lookup(rows, changes.select(*self.keys).distinct(), self.keys, "left_anti")
-        return untouched.select(rows.columns).union(latest.where("NOT _deleted").select(rows.columns))
+        return latest.where("NOT _deleted").select(rows.columns).unionByName(untouched)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         rows = rows.withColumn("part", F.expr(self.partition or "0"))
@@ -122,7 +122,7 @@ class KeyedTable:
         return [*map(posixpath.dirname, matching_paths(self.spark, self.path, "*/_SUCCESS"))]
 
     def _live(self) -> dict[str, list[str]]:
-        """For each partition, the folder of its last whole state, if any, and those of later changes."""
+        """Per partition, the folder of its last whole state, if any, and those of later changes."""
         complete, live = set(self._complete()), {}
         since = max((folder for folder in complete if folder.endswith(_SNAPSHOT)), default="")
         for folder in matching_paths(self.spark, self.path, "*/part=*"):

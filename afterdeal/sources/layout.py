@@ -122,7 +122,8 @@ class Layout:
             BLOCK_LABELS[measure]: CellRange(area.rows[:1], area.cols[:1])
             for measure, area in self.blocks.items()
         }
-        return Requirement(self.summaries_file, self.monthly_sheet, labels, (*self.blocks.values(),))
+        areas = tuple(self.blocks.values())
+        return Requirement(self.summaries_file, self.monthly_sheet, labels, areas)
 
     @property
     def requirements(self) -> list[Requirement]:

@@ -58,7 +58,7 @@ class Workbooks:
         return self._parts.select("workbook").distinct()
 
     def unreadable(self, sheet_matters: Column | bool = True) -> DataFrame:
-        """The file_path, status and detail of each file that is no workbook or has a damaged sheet."""
+        """The file_path, status and detail of each file that is damaged, or has such a sheet."""
         faulty = self._parts.where(F.isnotnull("fault") & (F.isnull("sheet") | sheet_matters))
         return faulty.groupBy(F.col("workbook").alias("file_path")).agg(
             F.lit("unreadable").alias("status"), F.min("fault").alias("detail")

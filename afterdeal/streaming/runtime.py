@@ -71,8 +71,8 @@ def replay_new(
         writer = rows.write.option("maxRecordsPerFile", math.ceil(n_rows / n_batches))
         writer.mode("overwrite").parquet(landed[-1])
     n_files = len(matching_paths(spark, landed[-1], "part-*"))
-    reader = stream_session(spark).readStream.schema(rows.schema)
-    reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=max(1, n_files // n_batches))
+    reader = stream_session(spark).readStream.schema(rows.schema).option("maxFileAge", ANY_FILE_AGE)
+    reader = reader.option("maxFilesPerTrigger", max(1, n_files // n_batches))
     return reader.parquet(replay_dir, recursiveFileLookup=True)
 
 

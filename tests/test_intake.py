@@ -120,7 +120,8 @@ def test_a_damaged_sheet_loses_all_its_cells_and_no_others(spark):
     books = parse(spark, xlsx({"Late": fails_late, "Cut": "<row><c>", "Fine": {(0, 0): 1}}))
     assert [row[2] for row in tuples(books.sheets)] == ["Late", "Cut", "Fine"]
     assert [row[1] for row in tuples(books.cells)] == ["Fine"]
-    assert [row[2].split(":")[0] for row in tuples(books.unreadable())] == ["sheet 'Cut' is damaged"]
+    (fault,) = books.unreadable().collect()
+    assert fault.detail.startswith("sheet 'Cut' is damaged")
 
 
 def test_only_selected_cells_leave_the_parser(spark):
@@ -128,7 +129,8 @@ def test_only_selected_cells_leave_the_parser(spark):
     files = spark.createDataFrame([("x/book", book)], "file_path string, file_bytes binary")
     one_cell = Selection("book", "A", (CellRange.of("B2"),))
     for selections, expected in [((), []), ([one_cell], [("2",)])]:
-        assert tuples(parse_workbooks(files, selections).select(F.explode("cells.stored"))) == expected
+        parts = parse_workbooks(files, selections)
+        assert tuples(parts.select(F.explode("cells.stored"))) == expected
 
 
 def test_every_file_of_a_folder_tree_counts(spark, tmp_path):

@@ -122,7 +122,8 @@ def test_an_expansion_is_logged_and_sized_before_it_is_made(spark, monkeypatch,
 def test_clustering_stays_in_the_jvm(spark):
     points = spark.range(40).select(F.array(F.col("id") % 2 * 9.0, F.col("id") / 99).alias("point"))
     clustered = cluster_points(points, dimensions=2, k=2)
-    assert tuples(clustered.groupBy("cluster", F.col("point")[0]).count()) == [(0, 0, 20), (1, 9, 20)]
+    sizes = clustered.groupBy("cluster", F.col("point")[0]).count()
+    assert tuples(sizes) == [(0, 0, 20), (1, 9, 20)]
     assert "Arrow" not in final_plan(clustered)
 
 

@@ -142,7 +142,8 @@ def test_a_reloaded_workbook_joins_the_analysed_tables_and_a_new_run_starts_afre
     (extra / "one.xlsx").write_bytes(xlsx({"S": {(0, 0): 1}}))
     fit = to_pandas(reports.analysis_from_files(spark, sample_dir, out))
     n_cells = Portfolio.read(spark, f"{out}/tables").cells.count()
-    assert intake.ingest_workbook_cells(spark, "", f"{out}/tables", str(extra)).count() == n_cells + 1
+    cells = intake.ingest_workbook_cells(spark, "", f"{out}/tables", str(extra))
+    assert cells.count() == n_cells + 1
     assert_same_rows(reports.analysis_from_files(spark, sample_dir, out), fit)
     assert len(fit) == 14 and Portfolio.read(spark, f"{out}/tables").cells.count() == n_cells
 

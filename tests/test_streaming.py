@@ -57,7 +57,8 @@ def test_a_stream_leaves_the_settings_of_its_caller_alone(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "99", "spark.sql.ansi.enabled": "false"}):
         own = runtime.stream_session(spark)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "99"
-    assert own.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    assert own.conf.get("spark.sql.shuffle.partitions") == str(cores)
     assert own.conf.get("spark.sql.ansi.enabled") == "false"
 
 

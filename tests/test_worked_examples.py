@@ -14,7 +14,7 @@ START = date(2015, 1, 1)
 
 @pytest.fixture(scope="module")
 def run(spark, tmp_path_factory):
-    """Elm has three years of figures and a sheet, Ash half a year. Oak and Fir were never bought."""
+    """Elm has three years of figures and a sheet, Ash half a year. Oak and Fir have no deal."""
     years = [(1200.0, 120.0, 100.0), (2400.0, 300.0, 0.0), (2400.0, 480.0, 900.0)]
     tables = workbook_tables("book", {"Elm": years})
     tables["cells"].append(("book", "Elm", 4, 5, 450.0))
@@ -116,7 +116,11 @@ def test_sheets_against_the_ledger(run):
 def test_a_confirmation_opens_no_version(run):
     first, third, fourth = (datetime(2020, 1, day) for day in (1, 3, 4))
     versions = [row[3:] for row in run("restatement_history")]
-    assert versions == [(1, 0, 5, first, third), (2, 2, 7, third, fourth), (3, 3, None, fourth, None)]
+    assert versions == [
+        (1, 0, 5, first, third),
+        (2, 2, 7, third, fourth),
+        (3, 3, None, fourth, None),
+    ]
 
 
 def test_the_scorecard_has_every_deal(run):
