@@ -4,6 +4,7 @@ import html
 import re
 import zlib
 from hashlib import sha256
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -93,8 +94,10 @@ def test_languages_of_held_out_documents(spark, sample_dir):
 
 
 def test_toxicity_of_held_out_documents(spark, sample_dir):
-    rows = to_pandas(reports.toxicity_scores(spark, sample_dir)).merge(table(sample_dir, "labels"))
+    # The usual sample holds out only six toxic documents, too few to measure a precision.
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    rows = to_pandas(reports.toxicity_scores(spark, larger)).merge(table(larger, "labels"))
     assert list(rows.held_out) == [zlib.crc32(str(i).encode()) % 5 == 0 for i in rows.doc_id]
     unseen = rows[rows.held_out]
     caught = (unseen.predicted & unseen.toxic).sum()
-    assert caught >= 0.75 * unseen.toxic.sum() and caught >= 0.9 * unseen.predicted.sum()
+    assert caught >= 0.9 * unseen.toxic.sum() and caught >= 0.95 * unseen.predicted.sum()
