@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
@@ -18,6 +18,8 @@ from afterdeal.workspace import materialize
 SLICE_BYTES = 4 * 2**20
 _BYTES_PER_ROW = 256
 
+_MOST_TASKS = 4096
+
 ROW_KEY = "_row_key"
 
 T = TypeVar("T")
@@ -68,6 +70,16 @@ def annotate(
     return rows.withColumns({name: result[name] for name in fields.names})
 
 
+def by_bucket(rows: DataFrame, column: str, n_buckets: int) -> GroupedData:
+    """Group rows by a ``column`` that numbers buckets of bounded size from 0.
+
+    Each bucket has a task of its own. Beyond ``_MOST_TASKS`` and the session's number of shuffle
+    partitions, each task works through equally many, one at a time.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(n_buckets, max(partitions, _MOST_TASKS)), column).groupBy(column)
+
+
 def with_row_key(rows: DataFrame, id_col: str) -> DataFrame:
     """Add ``ROW_KEY``, a 64-bit integer that no two rows share.
 

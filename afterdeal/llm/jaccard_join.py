@@ -22,12 +22,18 @@ from afterdeal.llm.ragged import Ragged, offsets_of
 from afterdeal.llm.set_trie import SetTrie, WeightedSets
 from afterdeal.llm.shingles import ShingleSets
 from afterdeal.operators.components import connected_components
-from afterdeal.operators.skew import broadcast_if_small, lookup, never_broadcast, with_group_values
+from afterdeal.operators.skew import (
+    broadcast_if_small,
+    lookup,
+    never_broadcast,
+    spread,
+    with_group_values,
+)
 from afterdeal.workspace import materialize
 
-# A trie holds about this many tokens, and takes as many from visitors at a time. Each set counts
-# for some more than it has, which also bounds the number of sets.
-TRIE_TOKENS = 1_000_000
+# A trie holds one task's share of all tokens, within these bounds, and takes as many from visitors
+# at a time. Each set counts for some more than it has, which also bounds the number of sets.
+MIN_TRIE_TOKENS, MAX_TRIE_TOKENS = 25_000, 1_000_000
 _TOKENS_PER_SET = 250
 
 # One in this many sets of a divided home also probes a second trie of it, to connect the tries.
@@ -85,7 +91,7 @@ class SimilarTexts:
 
 
 def _ordered_sets(shingles: ShingleSets, ratio: Fraction) -> DataFrame:
-    """The sets that share enough to match at all: ``node, size, tokens, weights, prefix``."""
+    """The sets that share enough to match at all: ``node, size, tokens, weights, reaches, load``."""
     merged = shingles.shared.repartition("node").groupBy("node", "token")
     entries = merged.agg(F.sum("weight").alias("weight"))
     sets = entries.groupBy("node").agg(
@@ -119,7 +125,10 @@ def _connect(sets: DataFrame, ratio: Fraction) -> DataFrame:
     prefixes = sets.select("*", F.posexplode("reaches").alias("at", "reach")).select(
         "node", "size", "load", "reach", F.col("tokens")[F.col("at")].alias("token")
     )
-    homes = materialize(_homes(prefixes))
+    n_tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = (sets.agg(F.sum("load")).first()[0] or 0) // n_tasks
+    capacity = min(max(share, MIN_TRIE_TOKENS), MAX_TRIE_TOKENS)
+    homes = materialize(_homes(prefixes, capacity))
     sets = never_broadcast(sets.drop("reaches", "load"))
 
     residents = homes.select("node", "trie", *_roles(stored=True, probes=True))
@@ -133,7 +142,7 @@ def _connect(sets: DataFrame, ratio: Fraction) -> DataFrame:
     visits = materialize(_visits(prefixes, grouped))
     if visits.isEmpty():
         return roots
-    abroad = _join_tries(lookup(_seat(visits, grouped), sets, ["node"]), ratio)
+    abroad = _join_tries(lookup(_seat(visits, grouped, capacity), sets, ["node"]), ratio)
     return connected_components(abroad.union(roots))
 
 
@@ -141,11 +150,11 @@ def _roles(stored: bool, probes: bool) -> tuple[Column, Column]:
     return F.lit(stored).alias("stored"), F.lit(probes).alias("probes")
 
 
-def _homes(prefixes: DataFrame) -> DataFrame:
+def _homes(prefixes: DataFrame, capacity: int) -> DataFrame:
     """A set lives with the smallest node that shares a prefix token. Large homes are divided."""
     led = with_group_values(prefixes.drop("size", "reach"), ["token"], ["node"], home=F.min("node"))
     homed = led.groupBy("node", "load").agg(F.min("home").alias("home"))
-    sized = with_group_values(homed, ["home"], ["node"], tries=F.ceil(F.sum("load") / TRIE_TOKENS))
+    sized = with_group_values(homed, ["home"], ["node"], tries=F.ceil(F.sum("load") / capacity))
 
     def trie(draw: Column) -> Column:
         return F.struct("home", F.pmod(draw, "tries").alias("part"))
@@ -184,9 +193,9 @@ def _visits(prefixes: DataFrame, grouped: DataFrame) -> DataFrame:
     return routed.where(promising).selectExpr("node", "rank.root", "load", "host AS trie").distinct()
 
 
-def _seat(visits: DataFrame, grouped: DataFrame) -> DataFrame:
+def _seat(visits: DataFrame, grouped: DataFrame, capacity: int) -> DataFrame:
     """Divide a trie's visitors into turns of bounded size, and seat its stored sets in each."""
-    sized = with_group_values(visits, ["trie"], ["node"], turns=F.ceil(F.sum("load") / TRIE_TOKENS))
+    sized = with_group_values(visits, ["trie"], ["node"], turns=F.ceil(F.sum("load") / capacity))
     visitors = sized.select("trie", F.pmod(F.hash("node"), "turns").alias("turn"), "node", "root")
     hosts = lookup(visitors.select("trie", "turn").distinct(), grouped, ["trie"])
     return visitors.select("*", *_roles(stored=False, probes=True)).union(
@@ -208,4 +217,5 @@ def _join_tries(seated: DataFrame, ratio: Fraction) -> DataFrame:
             SetTrie(sets, stored, ratio).link(probes, forest)
         return pa.table({"node": roots, "other": roots[group[forest.root[first]]]})
 
-    return seated.groupBy("trie", "turn").applyInArrow(join, "node bigint, other bigint")
+    tries = spread(seated, "trie", "turn").groupBy("trie", "turn")
+    return tries.applyInArrow(join, "node bigint, other bigint")

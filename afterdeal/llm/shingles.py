@@ -15,14 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterdeal.llm.frames import PerWorker, map_slices
+from afterdeal.llm.frames import PerWorker, by_bucket, map_slices
 from afterdeal.llm.ragged import Ragged, offsets_of, run_starts
 from afterdeal.llm.words import Words, hash_strings, scramble
 from afterdeal.workspace import materialize
 
 # Postings are gathered by shingle in buckets of about this many.
 BUCKET_POSTINGS = 1_500_000
-_BUCKETS_PER_TASK = 4
 
 # A shingle is hot if this many documents of one batch have it, and it is among this many most
 # frequent of those. Its postings are spread over all buckets. Overlaps never depend on either.
@@ -116,9 +115,7 @@ def _shared(texts: DataFrame, n_words: int, hot: PerWorker[pd.Series], n_buckets
         return _form_tokens(hashes, np.repeat(nodes, runs), hot.get())
 
     dealt = map_slices(texts, deal, "bucket int, hashes binary, nodes binary, runs binary")
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_buckets, max(cores, n_buckets // _BUCKETS_PER_TASK))
-    buckets = dealt.repartitionById(n_tasks, "bucket").groupBy("bucket")
+    buckets = by_bucket(dealt, "bucket", n_buckets)
     return buckets.applyInArrow(gather, "node bigint, token bigint, weight bigint")
 
 

@@ -35,7 +35,8 @@ def brute_force(sets: list[set], threshold: Fraction) -> list[int]:
 def test_hashed_shingles_overlap_as_the_shingles_do(texts, n):
     hashed = [set(row) for row in shingles.hash_shingles(strings(texts), n).to_lists().to_pylist()]
     plain = [shingle_set(text, n) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [len(a & b) for a in hashed for b in hashed]
+    assert overlaps == [len(a & b) for a in plain for b in plain]
 
 
 @settings(deadline=None, max_examples=300)
@@ -45,7 +46,8 @@ def test_hashed_shingles_overlap_as_the_shingles_do(texts, n):
 )
 def test_the_trie_connects_what_brute_force_does(rows, threshold):
     members = [
-        {(token, k) for token in tokens for k in range(1 + token % 3)} | {(i, -1 - k) for k in range(own)}
+        {(token, k) for token in tokens for k in range(1 + token % 3)}
+        | {(i, -1 - k) for k in range(own)}
         for i, (tokens, own) in enumerate(rows)
     ]
     values = np.array([token for tokens, _ in rows for token in sorted(tokens)])
@@ -81,7 +83,7 @@ def tangled_texts() -> list[str]:
 def test_groups_equal_brute_force_however_the_work_is_divided(
     scattered, monkeypatch, threshold, n_words, trie_tokens
 ):
-    monkeypatch.setattr(jaccard_join, "TRIE_TOKENS", trie_tokens)
+    monkeypatch.setattr(jaccard_join, "MAX_TRIE_TOKENS", trie_tokens)
     monkeypatch.setattr(shingles, "BUCKET_POSTINGS", 3000)
     monkeypatch.setattr(shingles, "MAX_HOT_SHINGLES", 60)
     texts = tangled_texts()
@@ -94,14 +96,14 @@ def test_groups_equal_brute_force_however_the_work_is_divided(
 
 def test_odd_rows_ties_and_clashing_columns(spark):
     long_text = " ".join(random_words(random.Random(0), 50_000))
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two  Words"), (None, "two\twords"), (5, "two wordsÉ")]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two  Words"), (None, "two\twords")]
     rows += [(6, "a b c d e f g h"), (7, "a b c d e f g"), (8, "same"), (8, "same"), (8, "other")]
-    rows += [(9, long_text), (10, "new " + long_text), (11, "two wordsé")]
+    rows += [(9, long_text), (10, "new " + long_text), (5, "two wordsÉ"), (11, "two wordsé")]
     docs = frame(spark, rows).withColumns(dict.fromkeys(["id", "node", "_row_key"], F.lit(0)))
     found = SimilarTexts.find(docs)
     assert [row[:3] for row in tuples(found.components())] == [
-        *((None, 1, 4), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 5), (6, 4, 6), (7, 3, 6)),
-        *[(8, 1, 8)] * 3,
+        *((None, 1, 4), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 5)),
+        *((6, 4, 6), (7, 3, 6), (8, 1, 8), (8, 1, 8), (8, 1, 8)),
         *((9, 49_996, 9), (10, 49_997, 9), (11, 1, 11)),
     ]
     survivors = tuples(found.survivors())
