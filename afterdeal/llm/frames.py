@@ -77,7 +77,8 @@ def by_bucket(rows: DataFrame, column: str, n_buckets: int) -> GroupedData:
     partitions, each task works through equally many, one at a time.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(min(n_buckets, max(partitions, _MOST_TASKS)), column).groupBy(column)
+    n_tasks = min(n_buckets, max(partitions, _MOST_TASKS))
+    return rows.repartitionById(n_tasks, column).groupBy(column)
 
 
 def with_row_key(rows: DataFrame, id_col: str) -> DataFrame:

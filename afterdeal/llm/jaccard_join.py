@@ -57,7 +57,7 @@ class SimilarTexts:
         id_col: str = "doc_id",
         text_col: str = "text",
     ) -> "SimilarTexts":
-        """Link texts whose sets of ``n_words``-word shingles have a Jaccard index of ``threshold`` or more.
+        """Link texts whose sets of shingles have a Jaccard index of ``threshold`` or more.
 
         Whole texts are compared, and a tie with the threshold links. A text with fewer words is one
         shingle; a null text or one without words has none and links with nothing. Every row counts,
@@ -67,7 +67,9 @@ class SimilarTexts:
         if not 0 < ratio <= 1 or n_words < 1:
             raise ValueError("The threshold must lie in (0, 1], and a shingle needs a word.")
         named = docs.select(
-            F.col(id_col).alias("id"), text_of(text_col).alias("text"), F.struct("*").alias("document")
+            F.col(id_col).alias("id"),
+            text_of(text_col).alias("text"),
+            F.struct("*").alias("document"),
         )
         keyed = with_row_key(named, "id")
         shingles = ShingleSets.of(keyed.select(F.col(ROW_KEY).alias("node"), "text"), n_words)
@@ -79,15 +81,15 @@ class SimilarTexts:
         return cls(keyed, labelled, id_col)
 
     def components(self) -> DataFrame:
-        """Each row's id, ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept``."""
-        return self._labelled.select(
-            F.col("id").alias(self._id_col), F.col("size").alias("n_shingles"), "component_id", "kept"
-        )
+        """Each row's id, ``n_shingles``, ``component_id`` (its group's least id) and ``kept``."""
+        rows = self._labelled.select("id", "size", "component_id", "kept")
+        return rows.withColumnsRenamed({"size": "n_shingles", "id": self._id_col})
 
     def survivors(self) -> DataFrame:
         """One row with the smallest id of each group, with all its columns."""
         dropped = materialize(self._labelled.where("NOT kept").select(ROW_KEY))
-        return self._docs.join(broadcast_if_small(dropped), ROW_KEY, "left_anti").select("document.*")
+        kept = self._docs.join(broadcast_if_small(dropped), ROW_KEY, "left_anti")
+        return kept.select("document.*")
 
 
 def _ordered_sets(shingles: ShingleSets, ratio: Fraction) -> DataFrame:
@@ -174,9 +176,8 @@ def _visits(prefixes: DataFrame, grouped: DataFrame) -> DataFrame:
     of one group never meet each other here.
     """
     ranked = with_group_values(grouped, ["root"], ["node"], members=F.count("*"))
-    entries = materialize(
-        prefixes.join(ranked.select("node", "trie", F.struct("members", "root").alias("rank")), "node")
-    )
+    ranked = ranked.select("node", "trie", F.struct("members", "root").alias("rank"))
+    entries = materialize(prefixes.join(ranked, "node"))
     seekers = entries.groupBy("token", "rank").agg(
         F.min("size").alias("size"),
         F.max("reach").alias("reach"),
@@ -190,7 +191,8 @@ def _visits(prefixes: DataFrame, grouped: DataFrame) -> DataFrame:
     promising = "size <= host_reach AND host_size <= reach AND NOT trie <=> host"
     routes = lookup(seekers, hosts, ["token"]).where(f"rank < host_rank AND {promising}")
     routed = lookup(entries, routes.drop("size", "reach", "trie"), ["token", "rank"])
-    return routed.where(promising).selectExpr("node", "rank.root", "load", "host AS trie").distinct()
+    visits = routed.where(promising).selectExpr("node", "rank.root", "load", "host AS trie")
+    return visits.distinct()
 
 
 def _seat(visits: DataFrame, grouped: DataFrame, capacity: int) -> DataFrame:
@@ -204,10 +206,11 @@ def _seat(visits: DataFrame, grouped: DataFrame, capacity: int) -> DataFrame:
 
 
 def _join_tries(seated: DataFrame, ratio: Fraction) -> DataFrame:
-    """Edges ``(node, other)`` that span the links found between the ``root``s of each trie's sets."""
+    """Edges ``(node, other)`` between ``root`` values that span the links found in each trie."""
 
     def join(members: pa.Table) -> pa.Table:
-        tokens, weights = (Ragged.of_lists(members[c].combine_chunks()) for c in ("tokens", "weights"))
+        tokens = Ragged.of_lists(members["tokens"].combine_chunks())
+        weights = Ragged.of_lists(members["weights"].combine_chunks())
         stored, probes = (np.flatnonzero(members[c].to_numpy()) for c in ("stored", "probes"))
         roots, first, group = np.unique(members["root"], return_index=True, return_inverse=True)
         forest = Forest(len(members))

@@ -3,7 +3,7 @@
 A shingle that only one document has adds to the size of its set but to no overlap, so it need
 only be counted. Shingles that exactly the same documents have are interchangeable, so they become
 one *token* whose weight is their number. A pair of near copies thus shrinks to a handful of
-tokens, with every intersection unchanged. Tokens sort by how many documents have them, rarest first.
+tokens, with every intersection unchanged. Tokens sort by their frequency, rarest first.
 """
 
 from dataclasses import dataclass
@@ -31,7 +31,7 @@ MAX_HOT_SHINGLES = 1_000_000
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """``sizes`` has every ``node`` with its set's ``size``; ``shared`` has ``node, token, weight``."""
+    """``sizes`` has each ``node`` and its ``size``, and ``shared`` has ``node, token, weight``."""
 
     sizes: DataFrame
     shared: DataFrame
@@ -42,11 +42,13 @@ class ShingleSets:
         survey = materialize(_survey(texts, n_words))
         sizes = survey.where("is_node").selectExpr("key AS node", "count AS size")
         frequent = survey.where("NOT is_node").groupBy("key").agg(F.sum("count").alias("count"))
-        hot = frequent.orderBy(F.desc("count"), "key").limit(MAX_HOT_SHINGLES).repartition(1).toArrow()
+        hottest = frequent.orderBy(F.desc("count"), "key").limit(MAX_HOT_SHINGLES)
+        hot = hottest.repartition(1).toArrow()
         holders = pd.Series(hot["count"].to_numpy(), hot["key"].to_numpy().view(np.uint64))
         n_postings = sizes.agg(F.sum("size")).first()[0] or 0
         n_buckets = 1 + n_postings // BUCKET_POSTINGS
-        return cls(sizes, _shared(texts, n_words, PerWorker(texts.sparkSession, holders), n_buckets))
+        shared = _shared(texts, n_words, PerWorker(texts.sparkSession, holders), n_buckets)
+        return cls(sizes, shared)
 
 
 def hash_shingles(texts: pa.Array, n_words: int) -> Ragged:
