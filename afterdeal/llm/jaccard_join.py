@@ -93,7 +93,7 @@ class SimilarTexts:
 
 
 def _ordered_sets(shingles: ShingleSets, ratio: Fraction) -> DataFrame:
-    """The sets that share enough to match at all: ``node, size, tokens, weights, reaches, load``."""
+    """The sets that share enough to match: ``node, size, tokens, weights, reaches, load``."""
     merged = shingles.shared.repartition("node").groupBy("node", "token")
     entries = merged.agg(F.sum("weight").alias("weight"))
     sets = entries.groupBy("node").agg(

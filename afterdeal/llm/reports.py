@@ -13,6 +13,7 @@ from afterdeal.llm.packing import pack_sequences
 from afterdeal.llm.token_counts import count_tokens
 from afterdeal.llm.toxicity import ToxicityModel
 from afterdeal.llm.vocabulary import tokenizer_path
+from afterdeal.operators.skew import spread
 from afterdeal.sources.portfolio import read_table, table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -23,7 +24,7 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _on_all_cores(spark, data_dir, "documents")
     codec = BpeCodec.compile(docs, tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
     return codec.round_trip(docs).select(
         "doc_id",
@@ -35,14 +36,14 @@ def bpe_round_trip(
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it has more than 512 tokens."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _on_all_cores(spark, data_dir, "documents")
     counted = count_tokens(docs, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
-    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    pages = extract_main_text(_on_all_cores(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", "n_chars")
 
 
@@ -59,12 +60,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that chains of 75% common five-word shingles connect."""
-    return SimilarTexts.find(read_table(spark, data_dir, "documents")).components()
+    return SimilarTexts.find(_on_all_cores(spark, data_dir, "documents")).components()
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, and whether it was held out from training."""
-    docs = language_model(spark, data_dir).identify(read_table(spark, data_dir, "documents"))
+    docs = language_model(spark, data_dir).identify(_on_all_cores(spark, data_dir, "documents"))
     return docs.select("doc_id", _language_test_fold().alias("held_out"), "lang_pred", "score")
 
 
@@ -72,13 +73,13 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2048 tokens."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _on_all_cores(spark, data_dir, "documents")
     return pack_with_checksums(docs, tokenizer_dir).drop("ids")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether it was held out from training."""
-    docs = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    docs = toxicity_model(spark, data_dir).score(_on_all_cores(spark, data_dir, "documents"))
     return docs.select("doc_id", _toxicity_test_fold().alias("held_out"), "score", "predicted")
 
 
@@ -103,6 +104,13 @@ def pack_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     )
 
 
+def _on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table, shared out if it is too small for its own splits to keep every core busy."""
+    rows = read_table(spark, data_dir, name)
+    has_few_splits = rows.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    return spread(rows) if has_few_splits else rows
+
+
 def _language_test_fold() -> Column:
     return _in_fold(2, n_folds=4)
 
