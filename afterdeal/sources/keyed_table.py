@@ -105,17 +105,17 @@ class KeyedTable:
             return rows
         latest = changes = self._open(changed)
         if len(set(map(posixpath.dirname, changed))) > 1:
-            latest = with_group_values(changes, self.keys, self._columns, _last=F.max("_version"))
-            latest = latest.where("_version = _last")
+            latest = with_group_values(changes, self.keys, self._columns, _newest=F.max("_version"))
+            latest = latest.where("_version = _newest")
         untouched = lookup(rows, changes.select(*self.keys).distinct(), self.keys, "left_anti")
         return latest.where("NOT _deleted").select(rows.columns).unionByName(untouched)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows = rows.withColumn("part", F.expr(self.partition or "0"))
+        writer = rows.write
         if self.partition:
-            rows = rows.hint("rebalance", "part")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy("part")
+            parted = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+            writer = parted.write.option("partitionOverwriteMode", "static").partitionBy("part")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self._folder(version, kind))
 
     def _complete(self) -> list[str]:
@@ -125,7 +125,9 @@ class KeyedTable:
         """Per partition, the folder of its last whole state, if any, and those of later changes."""
         complete, live = set(self._complete()), {}
         since = max((folder for folder in complete if folder.endswith(_SNAPSHOT)), default="")
-        for folder in matching_paths(self.spark, self.path, "*/part=*"):
+        whole = [f"{folder}/" for folder in sorted(complete)]
+        parts = matching_paths(self.spark, self.path, "*/part=*") if self.partition else whole
+        for folder in parts:
             written, name = posixpath.split(folder)
             if written in complete and written >= since:
                 live[name] = [*live.get(name, []), folder] if _has_changes(folder) else [folder]
