@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from afterdeal.llm.bm25 import CorpusStatistics, InvertedIndex
-from afterdeal.llm.frames import ROW_KEY, PerWorker, text_of, with_row_key
+from afterdeal.llm.frames import ROW_KEY, PerWorker, by_bucket, text_of, with_row_key
 from afterdeal.llm.ragged import Ragged, offsets_of, spans
 from afterdeal.llm.vocabulary import ID_FORMAT
 from afterdeal.llm.word_bpe import WordBpe
@@ -25,7 +25,6 @@ _PIECES = (
 
 # Each document counts for this much more than its text, which bounds a shard of tiny ones.
 _BYTES_PER_DOCUMENT = 512
-_SHARDS_PER_TASK = 8
 
 
 def pack_sequences(
@@ -68,9 +67,8 @@ def pack_sequences(
 
     schema = StructType([StructField(id_col, rows.schema["id"].dataType), *StructType.fromDDL(_PIECES)])
     n_shards = 1 + (measured.n_bytes + measured.n_documents * _BYTES_PER_DOCUMENT) // shard_bytes
-    n_tasks = min(n_shards, max(spark.sparkContext.defaultParallelism, n_shards // _SHARDS_PER_TASK))
     sharded = rows.withColumn("shard", F.pmod(F.xxhash64(ROW_KEY), F.lit(n_shards)).cast("int"))
-    return sharded.repartitionById(n_tasks, "shard").groupBy("shard").applyInArrow(pack_shard, schema)
+    return by_bucket(sharded, "shard", n_shards).applyInArrow(pack_shard, schema)
 
 
 def fill_windows(
