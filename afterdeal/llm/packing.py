@@ -36,7 +36,7 @@ def pack_sequences(
     text_col: str = "text",
     shard_bytes: int = 6 * 2**20,
 ) -> DataFrame:
-    """Cut each document's ids, followed by ``end_id``, into the pieces of ``window``-long sequences.
+    """Cut each document's ids and a final ``end_id`` into the pieces of sequences of ``window``.
 
     Returns per piece the document's id, ``start`` within the document, ``length``, ``ids`` as
     little-endian 32-bit integers, ``doc_tokens``, ``sequence_id`` and ``offset`` within that.
@@ -47,8 +47,8 @@ def pack_sequences(
     """
     if window < 1:
         raise ValueError("A window holds at least one token.")
-    spark = docs.sparkSession
-    rows = with_row_key(docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")), "id")
+    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    spark, rows = docs.sparkSession, with_row_key(texts, "id")
     tokenizer = PerWorker(spark, WordBpe(tokenizer_file))
     measured = CorpusStatistics.measure(rows, tokenizer)
     corpus = PerWorker(spark, measured)
@@ -65,7 +65,8 @@ def pack_sequences(
         columns += [ids.sizes[document], key[0].as_py() << 32 | sequence, offset]
         return pa.table(columns, names=schema.names)
 
-    schema = StructType([StructField(id_col, rows.schema["id"].dataType), *StructType.fromDDL(_PIECES)])
+    id_field = StructField(id_col, rows.schema["id"].dataType)
+    schema = StructType([id_field, *StructType.fromDDL(_PIECES)])
     n_shards = 1 + (measured.n_bytes + measured.n_documents * _BYTES_PER_DOCUMENT) // shard_bytes
     sharded = rows.withColumn("shard", F.pmod(F.xxhash64(ROW_KEY), F.lit(n_shards)).cast("int"))
     return by_bucket(sharded, "shard", n_shards).applyInArrow(pack_shard, schema)
