@@ -3,8 +3,8 @@
 Large-star and small-star steps alternate until every component is a star around its
 smallest node (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Long
 chains take a logarithmic number of iterations, and nodes of high degree are salted.
-Between iterations each task merges the edges that it happens to hold, which saves most
-iterations in practice.
+Between iterations each task merges a bounded share of the edges, which saves most iterations
+in practice.
 """
 
 from collections.abc import Iterator
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from afterdeal.operators.skew import with_group_values
 from afterdeal.workspace import materialize
 
+EDGES_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Given edges ``(node, other)`` of 64-bit ids, return ``(node, root)``.
@@ -24,11 +26,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``root`` is the smallest node of the component. Roots have no row of their own.
     """
     while True:
-        distinct = edges.select("node", "other").where("node <> other").distinct()
-        edges = materialize(distinct.mapInArrow(_merge_batches, "node bigint, other bigint"))
+        edges = materialize(edges.select("node", "other").where("node <> other"))
+        shares = edges.coalesce(1 + edges.count() // EDGES_PER_TASK)
+        edges = materialize(shares.mapInArrow(_merge_batches, "node bigint, other bigint"))
         if _all_stars(edges):
             return edges.distinct().withColumnRenamed("other", "root")
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges)).distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -60,14 +63,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by stars that connect the same nodes."""
+    held, n_held = [], 0
     for batch in batches:
-        nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
-        a, b = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while np.any(root[a] != root[b]):
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while np.any(root != root[root]):
-                root = root[root]
-        is_leaf = nodes != nodes[root]
-        yield pa.record_batch({"node": nodes[is_leaf], "other": nodes[root][is_leaf]})
+        held, n_held = [*held, batch], n_held + len(batch)
+        if n_held >= EDGES_PER_TASK:
+            yield _stars(pa.Table.from_batches(held))
+            held, n_held = [], 0
+    if n_held:
+        yield _stars(pa.Table.from_batches(held))
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    """Stars that connect the same nodes as ``edges`` do."""
+    nodes, ends = np.unique(np.concatenate(edges.columns), return_inverse=True)
+    a, b = np.split(ends, 2)
+    root = np.arange(len(nodes))
+    while np.any(root[a] != root[b]):
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while np.any(root != root[root]):
+            root = root[root]
+    is_leaf = nodes != nodes[root]
+    return pa.record_batch({"node": nodes[is_leaf], "other": nodes[root][is_leaf]})

@@ -64,16 +64,14 @@ def with_group_values(
     key are dropped.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    salt_bit = F.expr("shiftleft(1L, _salt)")
     groups = salted.groupBy(*keys).agg(
-        F.bit_or(salt_bit).alias("_used"),
+        F.expr("bit_or(shiftleft(1L, _salt))").alias("_used"),
+        F.min("_salt").alias("_first"),
+        F.max("_salt").alias("_last"),
         *(value.alias(name) for name, value in aggregates.items()),
     )
-    per_salt = (
-        groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        .where(F.col("_used").bitwiseAND(salt_bit) != 0)
-        .drop("_used")
-    )
+    used = F.filter(F.sequence("_first", "_last"), lambda salt: F.getbit("_used", salt) == 1)
+    per_salt = groups.select(*keys, *aggregates, F.explode(used).alias("_salt"))
     return salted.join(per_salt, [*keys, "_salt"]).drop("_salt")
 
 

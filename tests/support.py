@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from afterdeal.definitions import definition
-from afterdeal.operators import hot_keys, skew
+from afterdeal.operators import components, hot_keys, skew
 
 
 @cache
@@ -76,6 +76,7 @@ def as_if_large(spark):
         "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
     }
     with settings(spark, limits), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(components, "EDGES_PER_TASK", 50)
         patch.setattr(hot_keys, "HOT_FROM_ROWS", 3)
         patch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
         yield
