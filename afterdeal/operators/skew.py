@@ -32,11 +32,15 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Measure whether ``rows`` are few enough to be broadcast."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure ``rows``, and mark them to be broadcast if they are small and shuffled if not."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else never_broadcast(rows)
+    return F.broadcast(rows) if is_small(rows) else never_broadcast(rows)
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

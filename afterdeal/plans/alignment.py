@@ -5,6 +5,7 @@ lines, names and deals each count, as in all standard reports.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from afterdeal.operators.tallies import COPIES, expand
 from afterdeal.operators.year_blocks import split_at_anniversary, sum_blocks, to_blocks, to_months
 from afterdeal.plans.deals import practice_links
 from afterdeal.sources.portfolio import Portfolio
-from afterdeal.workspace import materialize
+from afterdeal.workspace import concurrently, materialize
 
 
 def year_parts(portfolio: Portfolio, links: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -53,8 +54,10 @@ def align_to_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     portfolio = Portfolio.read(spark, data_dir)
     lines, links = portfolio.named_lines(*MEASURES), _dated(practice_links(portfolio))
     # Repeating the narrow links instead of the joined lines spares those a second shuffle.
-    links = materialize(expand(links, number_as="link_no"))
-    linked = HotKeys.find("practice", lines, links).join_repeats(lines, links)
+    repeat_links = partial(materialize, expand(links, number_as="link_no"))
+    count_practices = partial(HotKeys.find, "practice", lines, portfolio.name_map)
+    links, by_practice = concurrently(spark, [repeat_links, count_practices])
+    linked = by_practice.join_repeats(lines, links)
     rel_month = months_apart("deal_date", "month_start")
     return to_months(to_blocks(linked), ["amounts"]).select(
         "practice",

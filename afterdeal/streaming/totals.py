@@ -1,10 +1,11 @@
 """Streaming jobs that keep yearly totals, and alerts on them, current as figures are posted.
 
 Deals, names and plans are read when a job starts. After they change, replay the feed into
-a new ``output_dir`` to restate the rows stored earlier. All tables are kept in ``buckets`` by
+a new ``output_dir`` to restate the rows stored earlier. Large tables are kept in ``buckets`` by
 practice or deal, and a batch reads only those that it touches. A folder keeps its first number.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from afterdeal.functions.arrays import array_count, array_total
 from afterdeal.functions.finance import plan_variance
-from afterdeal.operators.skew import lookup
+from afterdeal.operators.skew import is_small, lookup
 from afterdeal.plans.deals import owned_practices
 from afterdeal.plans.postings import BLOCK_KEY, latest_by_month, valid_postings
 from afterdeal.plans.sheets import by_year, mapped_sheets
@@ -23,6 +24,9 @@ from afterdeal.workspace import matching_paths, materialize, output_folder, writ
 
 _DEAL_YEAR = ["deal_id", "rel_year"]
 
+# Gives the rows of a fixed table that those of a batch can match.
+_Matches = Callable[[DataFrame], DataFrame]
+
 
 def practice_totals_table(
     spark: SparkSession,
@@ -56,13 +60,15 @@ def _fixed_buckets(spark: SparkSession, folder: str, buckets: int) -> int:
     return buckets
 
 
-def _in_buckets(rows: DataFrame, key: str, buckets: int) -> KeyedTable:
-    """``rows`` stored for this run, so that a batch can look up some keys without reading all."""
-    spark = rows.sparkSession
+def _fixed_table(rows: DataFrame, key: str, buckets: int) -> _Matches:
+    """Keep ``rows`` for this run: to be broadcast if they are few, and else in buckets."""
+    spark, rows = rows.sparkSession, materialize(rows)
+    if is_small(rows):
+        return lambda _: F.broadcast(rows)
     schema = rows.schema.toNullable().toDDL()
     table = KeyedTable(spark, output_folder(spark), schema, [key], bucket_of(key, buckets))
     table.replace(rows)
-    return table
+    return table.read
 
 
 def _two_year_spans(postings: DataFrame) -> DataFrame:
@@ -80,7 +86,7 @@ def _two_year_spans(postings: DataFrame) -> DataFrame:
     )
 
 
-def _merge_totals(table: KeyedTable, owners: KeyedTable, spans: DataFrame, batch_id: int) -> None:
+def _merge_totals(table: KeyedTable, owners: _Matches, spans: DataFrame, batch_id: int) -> None:
     months = F.slice("amounts", F.month("deal_date"), 12)
     total = {
         "rel_year": F.col("year") - F.year("deal_date"),
@@ -89,7 +95,7 @@ def _merge_totals(table: KeyedTable, owners: KeyedTable, spans: DataFrame, batch
     }
     # The stream saves its state only if the batch is computed, which a join may never do.
     spans = materialize(spans)
-    totals = lookup(owners.read(near=spans), spans, ["practice"]).withColumns(total)
+    totals = lookup(owners(spans), spans, ["practice"]).withColumns(total)
     table.merge(totals, batch_id, deleted=F.col("n_months") == 0)
 
 
@@ -108,7 +114,7 @@ def stream_annual_rollup(
     folder = output_folder(spark, output_dir)
     buckets = _fixed_buckets(spark, folder, buckets)
     table = practice_totals_table(spark, folder, buckets=buckets)
-    owners = _in_buckets(owned_practices(Portfolio.read(spark, data_dir)), "practice", buckets)
+    owners = _fixed_table(owned_practices(Portfolio.read(spark, data_dir)), "practice", buckets)
     spans = _two_year_spans(valid_postings(feed_stream(spark, data_dir, folder, landing_dir)))
     run_stream(spans, partial(_merge_totals, table, owners), folder, "annual_rollup", interval)
     return table.read()
@@ -131,15 +137,16 @@ def stream_shortfall_alerts(
     buckets = _fixed_buckets(spark, folder, buckets)
     totals = practice_totals_table(spark, folder, "ebitda_totals", buckets)
     alerts = alerts_table(spark, folder, buckets)
-    owners = _in_buckets(owned_practices(portfolio), "practice", buckets)
+    owned = owned_practices(portfolio)
+    owners = _fixed_table(owned, "practice", buckets)
     expected = (
         by_year(mapped_sheets(portfolio))
         .groupBy(_DEAL_YEAR)
         .agg(F.sum("expected_ebitda").alias("expected_ebitda"))
         .where(F.col("expected_ebitda") > 0)
-        .join(owners.read().groupBy("deal_id").agg(F.count("*").alias("n_practices")), "deal_id")
+        .join(owned.groupBy("deal_id").agg(F.count("*").alias("n_practices")), "deal_id")
     )
-    plans = _in_buckets(expected, "deal_id", buckets)
+    plans = _fixed_table(expected, "deal_id", buckets)
 
     def update_alerts(spans: DataFrame, batch_id: int) -> None:
         _merge_totals(totals, owners, spans, batch_id)
@@ -152,7 +159,7 @@ def stream_shortfall_alerts(
             .agg(F.sum("amount").alias("ebitda"), F.count("*").alias("n_complete"))
         )
         years = (
-            touched.join(plans.read(near=touched), _DEAL_YEAR)
+            touched.join(plans(touched), _DEAL_YEAR)
             .join(posted, _DEAL_YEAR, "left")
             .withColumns({"year_no": F.col("rel_year") + 1, **plan_variance(to_cents=True)})
         )
