@@ -162,8 +162,9 @@ class _Reader:
         if not outer.holds_blocks and outer.path.tag == "div" and not outer.path.names:
             outer.path, outer.holds_blocks = replace(outer.path), True
             self.page.paths.append(outer.path)
-        names = " ".join(values[name] for name in ("role", "id", "class") if name in values)
-        key = (tag, re.sub(r"\d+", "", names), outer.path)
+        # Numbered ids name elements of one kind, whereas numbers in classes tell kinds apart.
+        names = (values.get("role"), re.sub(r"\d+", "", values.get("id", "")), values.get("class"))
+        key = (tag, " ".join(filter(None, names)), outer.path)
         if key not in self._paths:
             self._paths[key] = TagPath(*key)
             self.page.paths.append(self._paths[key])

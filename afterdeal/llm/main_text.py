@@ -127,16 +127,17 @@ def _smooth(
 ) -> dict[TagPath, float]:
     """A score passes whole to all inside the path's parent, and fades with each level beyond.
 
-    An element that only wraps one block is no level. Nothing passes through the root, or across
-    the edge of furniture or of a marked article.
+    An element that only wraps one block is no level. Nothing crosses the edge of furniture or of
+    a marked article, and the root shares only among blocks that lie in no box.
     """
     root, scores, best = page.paths[0], defaultdict(float, fused), max(fused.values(), default=0)
     n_blocks = _sum_below(page, Counter(block.path for block in page.blocks))
-    inner = [p for p in page.paths[1:] if p.parent is not root and priors[p] == priors[p.parent]]
+    inner = [path for path in page.paths[1:] if priors[path] == priors[path.parent]]
     for path in reversed(inner):
-        passed = scores[path] * (_PER_LEVEL if n_blocks[path] > 1 else 1)
-        scores[path.parent] = max(scores[path.parent], passed, fused.get(path, 0))
+        share = 0 if path.parent is root else _PER_LEVEL if n_blocks[path] > 1 else 1
+        scores[path.parent] = max(scores[path.parent], share * scores[path], fused.get(path, 0))
     for path in inner:
-        is_box = path.tag in ("div", "td") and scores[path.parent] < best
-        scores[path] = max(scores[path], scores[path.parent] * (_PER_LEVEL if is_box else 1))
+        into_box = 0 if path.parent is root else _PER_LEVEL if scores[path.parent] < best else 1
+        share = into_box if path.tag in ("div", "td") else 1
+        scores[path] = max(scores[path], share * scores[path.parent])
     return scores

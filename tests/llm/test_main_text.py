@@ -27,12 +27,14 @@ MENU = "".join(f"<li><a href='/{word}'>{word}</a>" for word in ("Home", "News",
         f"<div><ul>{MENU}</ul></div><div>Buy now</div><div><div>{ARTICLE}</div></div>"
         "<div><span>All rights reserved.</span></div>",
         f"<div><div>Site</div><div>{ARTICLE}</div><div><p>About us.</p><p>Jobs</p></div></div>",
+        f"<div>Site</div><ul class=top>{MENU}</ul>{ARTICLE}<div>All rights reserved.</div>",
+        f"<div class=col-8>{ARTICLE}</div><div class=col-4><p>About us.<p>Jobs</div>",
         f"<table><tr><td class=l><p>Weather: fine<td class=c>{ARTICLE}</table>Imprint",
         f"<form><div class=has-sidebar>{ARTICLE}</div><select><option>A, b.</select></form>",
         f"<main><article>{ARTICLE}<div class=ad>{PROSE}</div><ol>{MENU}</ol>"
         f"<form><p>{PROSE}</form></article></main><div><p>{PROSE * 3}</p></div>",
     ],
-    ids=["semantic", "named", "anonymous", "columns", "table", "wrapped", "interrupted"],
+    ids="semantic named anonymous columns bare grid table wrapped interrupted".split(),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == TEXT
