@@ -44,7 +44,9 @@ class Reports:
     fit: DataFrame
 
 
-def write_reports(portfolio: Portfolio, output_dir: str, scenario: Scenario) -> Reports:
+def write_reports(
+    portfolio: Portfolio, output_dir: str, scenario: Scenario = Scenario()
+) -> Reports:
     """Write the standard reports. The cells, the largest table, are scanned only once."""
     spark = portfolio.deals.sparkSession
     mapped, links, cohort = materialize_all(
