@@ -10,11 +10,12 @@ from dataclasses import dataclass
 from enum import Enum
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterdeal.llm.frames import text_of
-from afterdeal.operators.split_window import SplitWindow, group_sum, previous, sum_before
+from afterdeal.operators.hot_keys import HotKeys
+from afterdeal.operators.split_window import SplitWindow, following, previous, sum_before
 
 _ESCAPE = "\\"
 
@@ -122,40 +123,62 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     Returns a row for each turn: ``conv_id``, ``position`` from 0, ``segments`` as an array of
     ``(text, loss)``, their concatenation ``formatted``, and ``fault``. That is null,
     ``unknown_role``, ``out_of_order``, or ``unfinished`` on a turn that may not be the last but is.
-    Faulty turns are formatted like any other. No conversation has to fit in one task.
+    Faulty turns are formatted like any other. An ordinary conversation is shuffled once. The few
+    with very many turns are shared among tasks, and are marked as ``divided``.
 
     Null texts and roles count as empty, and rows without a ``conv_id`` form one conversation.
     Rows without a ``turn`` come last, ties are ordered by role and text, and a repeated row is a
     further turn. No rows give no rows.
     """
-    keyed = turns.select(
-        F.struct("conv_id").alias("conversation"),
+    filled = turns.select(
+        "conv_id",
         F.struct(F.col("turn").isNull().alias("missing"), "turn").alias("turn"),
         text_of("role").alias("role"),
         text_of("text").alias("text"),
     )
-    window = SplitWindow(["conversation"], ["turn", "role", "text"])
-    stepped = window.apply(
-        window.cut(keyed),
-        position=sum_before(F.lit(1)),
-        n_turns=group_sum(F.lit(1)),
-        state=previous(F.col("role")),
-    )
-    emitted = stepped.select(
-        "conversation.conv_id",
+    emitted = _stepped(filled).select(
+        "conv_id",
         "position",
         _segments(template).alias("segments"),
         _fault(template).alias("fault"),
+        "divided",
     )
     return emitted.withColumn("formatted", F.array_join("segments.text", ""))
 
 
+def _stepped(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``position``, the ``state`` before it, the ``next_role`` and ``divided``."""
+    # Unlike the id its hash is never null, so the rows without an id can count as long too.
+    key = F.xxhash64("conv_id")
+    long_keys = HotKeys.find("key", turns.select(key.alias("key"))).in_rows
+    is_long, order = key.isin(list(long_keys)), ["turn", "role", "text"]
+
+    whole = Window.partitionBy("conv_id").orderBy(*order)
+    ordinary = turns.where(~is_long).select(
+        "*",
+        (F.row_number().over(whole) - 1).cast("bigint").alias("position"),
+        F.lag("role").over(whole).alias("state"),
+        F.lead("role").over(whole).alias("next_role"),
+        F.lit(False).alias("divided"),
+    )
+    if not long_keys:
+        return ordinary
+    ranged = SplitWindow(["conversation"], order)
+    divided = ranged.apply(
+        ranged.cut(turns.where(is_long).withColumn("conversation", F.struct("conv_id"))),
+        position=sum_before(F.lit(1)),
+        state=previous(F.col("role")),
+        next_role=following(F.col("role")),
+    )
+    return ordinary.union(divided.withColumn("divided", F.lit(True)).select(ordinary.columns))
+
+
 def _fault(template: ChatTemplate) -> Column:
     role, state = F.col("role"), F.col("state")
     allowed = F.when(state.isNull(), role.isin(*template.first_roles))
-    for last, following in template.next_roles.items():
-        allowed = allowed.when(state == last, role.isin(*following))
-    is_last = F.col("position") == F.col("n_turns") - 1
+    for last, successors in template.next_roles.items():
+        allowed = allowed.when(state == last, role.isin(*successors))
+    is_last = F.col("next_role").isNull()
     return (
         F.when(~role.isin(*template.turns), "unknown_role")
         .when(~allowed.otherwise(False), "out_of_order")

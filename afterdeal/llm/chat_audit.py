@@ -36,8 +36,12 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> Data
         while some := list(islice(rows, 10_000)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    turns = formatted.select("conv_id", "position", "segments", "fault").repartition("conv_id")
-    return turns.sortWithinPartitions("conv_id", "position").mapInArrow(audit, schema)
+    def audited(some: DataFrame) -> DataFrame:
+        turns = some.select("conv_id", "position", "segments", "fault").repartition("conv_id")
+        return turns.sortWithinPartitions("conv_id", "position").mapInArrow(audit, schema)
+
+    # Taken by themselves, freshly formatted conversations that lie together need no shuffle.
+    return audited(formatted.where("NOT divided")).union(audited(formatted.where("divided")))
 
 
 def _digests(turns: Iterable[dict], template: ChatTemplate) -> dict:

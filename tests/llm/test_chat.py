@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from afterdeal.llm.chat import INSTRUCT, ChatTemplate, Segment, Slot, format_chats
 from afterdeal.llm.chat_audit import audit_chats
+from afterdeal.workspace import materialize
 from tests.llm.corpora import frame
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -87,6 +88,26 @@ def test_one_long_conversation_is_formatted_by_many_tasks(scattered):
     assert len({row.task for row in rows}) > 1
 
 
+def test_ordinary_conversations_are_formatted_and_audited_with_one_shuffle(spark):
+    turns = [(i // 2, i % 2, ("user", "assistant")[i % 2], "x") for i in range(40)]
+    stored = materialize(frame(spark, turns, TURNS))
+    assert final_plan(audit_chats(format_chats(stored))).count("Exchange") == 1
+
+
+def test_long_and_ordinary_conversations_are_audited_alike_once_stored(spark, tmp_path):
+    lengths = {None: 301, 1: 400, 2: 3, 3: 4}
+    roles = ("user", "assistant")
+    turns = [(c, i, roles[i % 2], f"{c} {i}") for c, n in lengths.items() for i in range(n)]
+    formatted = format_chats(frame(spark, turns, TURNS))
+    assert tuples(formatted.where("divided").select("conv_id").distinct()) == [(None,), (1,)]
+    formatted.repartition(5).write.parquet(str(tmp_path / "chats"))
+    fresh = tuples(audit_chats(formatted))
+    assert fresh == tuples(audit_chats(spark.read.parquet(str(tmp_path / "chats"))))
+    assert [(row[0], row[1], row[-1]) for row in fresh] == [
+        (conv_id, n, "unfinished" if n % 2 else None) for conv_id, n in lengths.items()
+    ]
+
+
 def test_no_turns_give_no_rows(spark):
     assert tuples(audit_chats(format_chats(frame(spark, [], TURNS)))) == []
 
