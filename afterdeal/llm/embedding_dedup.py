@@ -5,13 +5,14 @@ its graph once. Every two shards then meet in a task, where each queries the oth
 audited beam. A task reports link counts and spanning edges, never the pairs themselves.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterdeal.llm.forest import Forest
@@ -22,7 +23,7 @@ from afterdeal.llm.ragged import Ragged, offsets_of
 from afterdeal.llm.range_search import RangeSearch
 from afterdeal.operators.components import connected_components
 from afterdeal.operators.skew import broadcast_if_small, lookup, with_group_values
-from afterdeal.workspace import materialize
+from afterdeal.workspace import materialize, materialize_all
 
 _FINDINGS = (
     "node bigint, other bigint, links bigint, "
@@ -70,26 +71,26 @@ def find_near_duplicates(
     or its id is null. A group is named by its smallest id, and exactly one row of it is kept.
     Other columns are ignored, and no rows give no rows.
     """
-    vector = F.col(vector_col)
-    is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
-    usable = F.when(is_finite & F.exists(vector, lambda x: x != 0), vector)
-    rows = with_row_key(embeddings.select(F.col(id_col).alias("id"), usable.alias("vector")), "id")
-    collapsed = materialize(
-        with_group_values(rows, ["vector"], [ROW_KEY], node=F.min(ROW_KEY), copies=F.count("*"))
+    vector = _if_linkable(F.col(vector_col))
+    rows = with_row_key(embeddings.select(F.col(id_col).alias("id"), vector.alias("vector")), "id")
+    node, copies = F.min(ROW_KEY).alias("node"), F.count("*").alias("copies")
+    distinct, members = materialize_all(
+        rows.where("vector IS NOT NULL").groupBy("vector").agg(node, copies),
+        rows.select("id", ROW_KEY, _digest(F.col("vector")).alias("digest")),
     )
-    distinct = collapsed.where(F.col(ROW_KEY) == F.col("node")).select("node", "copies", "vector")
+    collapsed = with_group_values(members, ["digest"], [ROW_KEY], node=node, copies=copies)
     findings = materialize(_search(_build(distinct, settings), settings))
 
     found = findings.where("node IS NOT NULL")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     facts = links.join(connected_components(found), "node", "left")
-    linkable = lookup(collapsed.drop("vector"), facts, ["node"], "left").select(
+    linkable = lookup(collapsed, facts, ["node"], "left").select(
         "id",
         ROW_KEY,
         F.coalesce("root", "node").alias("root"),
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
     )
-    alone = rows.where("vector IS NULL").select("id", ROW_KEY, ROW_KEY, F.lit(0))
+    alone = members.where("digest IS NULL").select("id", ROW_KEY, ROW_KEY, F.lit(0))
     labelled = label_groups(linkable.union(alone))
     return NearDuplicates(
         rows=labelled.select(F.col("id").alias(id_col), "n_links", "component_id", "kept"),
@@ -97,6 +98,21 @@ def find_near_duplicates(
     )
 
 
+def _if_linkable(vector: Column) -> Column:
+    """The vector, or null if it has no direction. Spark ranks NaN above infinity."""
+    low, high = F.array_min(vector), F.array_max(vector)
+    # A search that finds nothing gives null, not false, if a component is null.
+    is_complete = F.array_contains(vector, math.inf).isNotNull()
+    is_finite = (low > -math.inf) & (high < math.inf)
+    return F.when(is_complete & is_finite & ((low != 0) | (high != 0)), vector)
+
+
+def _digest(vector: Column) -> Column:
+    """A 128-bit hash, by which a row finds its equals without its vector being shuffled."""
+    halves = (F.xxhash64(F.lit(seed), vector).alias(f"half_{seed}") for seed in range(2))
+    return F.when(vector.isNotNull(), F.struct(*halves))
+
+
 def _unit_vectors(vectors: pa.ChunkedArray) -> np.ndarray:
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     # Scaling by a power of two is exact, and keeps the squares from overflowing.

@@ -71,5 +71,15 @@ def test_odd_rows_and_clashing_columns(spark):
     ]
 
 
+def test_signed_zeros_are_equal_and_no_infinity_links(spark):
+    vectors = [[-1.0, 0.0], [-1.0, -0.0], [-2.0, 0.1]]
+    vectors += [[float("-inf"), 0.0], [float("inf"), None], [-1.0, None]] * 2
+    rows = frame(spark, enumerate(vectors), "vec_id bigint, embedding array<float>")
+    assert tuples(find_near_duplicates(rows).rows) == [
+        *((i, 2, 0, i == 0) for i in range(3)),
+        *((i, 0, i, True) for i in range(3, 9)),
+    ]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert tuples(find_near_duplicates(frame(spark, [], VECTORS)).rows) == []
