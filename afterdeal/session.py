@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Write a few partitions of a table at once instead of sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # One analysis compiles several hundred classes, and its reports have many in common.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to a session, and a class loader for each would compile them all again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of each column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

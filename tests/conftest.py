@@ -20,7 +20,6 @@ def spark():
             # Many tiny jobs run fastest with small pages, few files and little compiling.
             "spark.buffer.pageSize": "1m",
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m "
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:MetaspaceSize=400m",
