@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterdeal.llm.frames import PerWorker, by_bucket, map_slices
+from afterdeal.llm.frequent import most_frequent
 from afterdeal.llm.ragged import Ragged, offsets_of, run_starts
 from afterdeal.llm.words import Words, hash_strings, scramble
 from afterdeal.workspace import materialize
@@ -42,8 +43,7 @@ class ShingleSets:
         survey = materialize(_survey(texts, n_words))
         sizes = survey.where("is_node").selectExpr("key AS node", "count AS size")
         frequent = survey.where("NOT is_node").groupBy("key").agg(F.sum("count").alias("count"))
-        hottest = frequent.orderBy(F.desc("count"), "key").limit(MAX_HOT_SHINGLES)
-        hot = hottest.repartition(1).toArrow()
+        hot = most_frequent(frequent, "count", MAX_HOT_SHINGLES)
         holders = pd.Series(hot["count"].to_numpy(), hot["key"].to_numpy().view(np.uint64))
         n_postings = sizes.agg(F.sum("size")).first()[0] or 0
         n_buckets = 1 + n_postings // BUCKET_POSTINGS
