@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterdeal.llm.frames import PerWorker, annotate, map_slices, text_of
+from afterdeal.llm.frequent import most_frequent
 from afterdeal.llm.lexicon import MAX_WORD_BYTES, Lexicon
 from afterdeal.llm.ragged import Ragged
 from afterdeal.llm.vocabulary import ID_FORMAT
 from afterdeal.llm.word_bpe import WordBpe
-from afterdeal.workspace import output_folder, qualified_path, write_file
+from afterdeal.workspace import materialize, output_folder, qualified_path, write_file
 
 
 @dataclass(frozen=True)
@@ -42,14 +43,13 @@ class BpeCodec:
         text_col: str = "text",
         lexicon_words: int = 100_000,
     ) -> "BpeCodec":
-        """A codec with a lexicon of the ``lexicon_words`` most frequent words of all ``docs``."""
+        """A codec with a lexicon of up to ``lexicon_words`` words that ``docs`` repeat most."""
         spark, bpe = docs.sparkSession, WordBpe(tokenizer_file)
         tokenizer = PerWorker(spark, bpe)
         counts = _word_counts(docs.select(text_of(text_col).alias("text")), tokenizer)
         short = counts.where(F.octet_length("word") <= MAX_WORD_BYTES)
-        frequent = short.orderBy(F.desc("uses"), "word").limit(lexicon_words)
-        # Merging the tasks' lists behind a shuffle keeps all but the winners on the cluster.
-        words = frequent.repartition(1).toArrow()["word"].combine_chunks()
+        repeated = materialize(short.where("uses > 1"))
+        words = most_frequent(repeated, "uses", lexicon_words)["word"].combine_chunks()
         ids = bpe.merge(words).to_lists().to_pylist()
         entries = zip(words.cast(pa.binary()).to_pylist(), map(tuple, ids), strict=True)
 
