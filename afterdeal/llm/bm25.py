@@ -15,6 +15,9 @@ from afterdeal.llm.words import Words, hash_strings
 # The usual constants of BM25, for saturating repeats and for normalizing length.
 _K1, _B = 1.2, 0.75
 
+# Weights are multiples of this, so their sums are exact in any order and equal texts tie.
+_WEIGHT_STEP = 2.0**-30
+
 # Document frequencies are kept per hash of a word, in a table of this fixed size.
 _TERM_SLOTS = 2**20
 
@@ -75,12 +78,8 @@ class InvertedIndex:
     """For each word of a shard, the documents that have it and its BM25 weight in each."""
 
     def __init__(self, words: Words, corpus: CorpusStatistics):
-        self._terms_of, repeats = words.codes.tally()
+        self._terms_of, weight = weighted_terms(words, corpus)
         term, document, n_documents = self._terms_of.values, self._terms_of.owners, len(words.codes)
-        relative_length = words.codes.sizes * (corpus.n_documents / max(corpus.n_words, 1))
-        damping = _K1 * (1 - _B + _B * relative_length)
-        saturated = repeats * (_K1 + 1) / (repeats + damping[document])
-        weight = corpus.idf[_slots(words)][term] * saturated
 
         holders = np.bincount(term, minlength=len(words.distinct))
         is_dense = holders > _DENSE_SHARE * n_documents
@@ -99,10 +98,20 @@ class InvertedIndex:
         """The score of every document of the shard for a query of all of the seed's words."""
         terms = self._terms_of[seed]
         rows = self._dense_row[terms]
-        scores = self._dense[rows[rows >= 0]].sum(axis=0)
+        scores = self._dense[rows[rows >= 0]].sum(axis=0, dtype=float)
         postings = spans(self._starts[terms], self._sizes[terms])
         return scores + np.bincount(self._documents[postings], self._weights[postings], len(scores))
 
 
+def weighted_terms(words: Words, corpus: CorpusStatistics) -> tuple[Ragged, np.ndarray]:
+    """The distinct words of each document, and beside them their BM25 weights."""
+    terms, repeats = words.codes.tally()
+    relative_length = words.codes.sizes * (corpus.n_documents / max(corpus.n_words, 1))
+    damping = _K1 * (1 - _B + _B * relative_length)
+    saturated = repeats * (_K1 + 1) / (repeats + damping[terms.owners])
+    weights = corpus.idf[_slots(words)][terms.values] * saturated
+    return terms, (np.ceil(weights / _WEIGHT_STEP) * _WEIGHT_STEP).astype(np.float32)
+
+
 def _slots(words: Words) -> np.ndarray:
     return (hash_strings(words.distinct) % _TERM_SLOTS).astype(np.int64)

@@ -30,10 +30,10 @@ def text_of(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Runs of rows of about ``SLICE_BYTES``. A longer row is never cut."""
+def slices(values: pa.Array, n_bytes: int | None = None) -> Iterator[slice]:
+    """Runs of rows of about ``n_bytes``, or else ``SLICE_BYTES``. A longer row is never cut."""
     sizes = pc.binary_length(values).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // SLICE_BYTES)).tolist()
+    starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // (n_bytes or SLICE_BYTES))).tolist()
     return map(slice, starts, [*starts[1:], len(values)])
 
 

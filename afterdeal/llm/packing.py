@@ -1,8 +1,9 @@
 """Training sequences made of related documents, found by lexical retrieval.
 
-Documents are dealt into shards of bounded size, each with a BM25 index. A sequence opens with a
-seed, whose best unused neighbours fill it. The document that overflows is cut, and its rest is
-the next seed. So only the last sequence of a shard needs padding.
+A sequence opens with a seed, whose best unused BM25 neighbours in the whole corpus fill it. The
+document that overflows is cut, and its rest is the next seed. So sequences form a chain, of which
+only the last needs padding. A corpus of one index shard is one chain, made in one task. In a larger
+one several chains grow side by side, and their seeds are sent to all shards together.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from afterdeal.llm.bm25 import CorpusStatistics, InvertedIndex
-from afterdeal.llm.frames import ROW_KEY, PerWorker, by_bucket, text_of, with_row_key
+from afterdeal.llm.corpus_index import CorpusIndex, Shard
+from afterdeal.llm.frames import ROW_KEY, PerWorker, by_bucket, slices, text_of, with_row_key
 from afterdeal.llm.ragged import Ragged, offsets_of, spans
 from afterdeal.llm.vocabulary import ID_FORMAT
 from afterdeal.llm.word_bpe import WordBpe
+from afterdeal.llm.words import Words
 
 _PIECES = (
     "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -26,6 +29,13 @@ _PIECES = (
 # Each document counts for this much more than its text, which bounds a shard of tiny ones.
 _BYTES_PER_DOCUMENT = 512
 
+# More chains need fewer passes over the index, but each ends in padding and enlarges a pass.
+_SEQUENCES_PER_CHAIN = 128
+_MOST_CHAINS = 1024
+
+# A seed fetches this many more neighbours than it is likely to need, as other chains take some.
+_SPARE_NEIGHBOURS = 128
+
 
 def pack_sequences(
     docs: DataFrame,
@@ -53,29 +63,94 @@ def pack_sequences(
     measured = CorpusStatistics.measure(rows, tokenizer)
     corpus = PerWorker(spark, measured)
 
-    def pack_shard(key: tuple, shard: pa.Table) -> pa.Table:
-        shard, bpe = shard.sort_by(ROW_KEY), tokenizer.get()
-        words = bpe.words(shard["text"].combine_chunks())
+    def encode(texts: pa.Array) -> tuple[Words, Ragged]:
+        bpe = tokenizer.get()
+        words = bpe.words(texts)
         ids = words.codes.expand(bpe.merge(words.distinct))
-        ids = Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.sizes + 1))
-        pieces = fill_windows(ids.sizes.tolist(), InvertedIndex(words, corpus.get()).scores, window)
+        ended = np.insert(ids.values, ids.offsets[1:], end_id)
+        return words, Ragged(ended, offsets_of(ids.sizes + 1))
+
+    def cut(doc_ids: pa.Array, ids: Ragged, pieces: Iterator[tuple]) -> pa.Table:
         document, start, length, sequence, offset = np.array(list(pieces)).T
-        cut = Ragged(ids.values[spans(ids.offsets[document] + start, length)], offsets_of(length))
-        columns = [shard["id"].take(document), start, length, cut.to_binary(ID_FORMAT)]
-        columns += [ids.sizes[document], key[0].as_py() << 32 | sequence, offset]
-        return pa.table(columns, names=schema.names)
+        parts = Ragged(ids.values[spans(ids.offsets[document] + start, length)], offsets_of(length))
+        columns = [doc_ids.take(document), start, length, parts.to_binary(ID_FORMAT)]
+        return pa.table([*columns, ids.sizes[document], sequence, offset], names=schema.names)
+
+    def pack_all(table: pa.Table) -> pa.Table:
+        table = table.sort_by(ROW_KEY)
+        words, ids = encode(table["text"].combine_chunks())
+        pieces = fill_windows(ids.sizes.tolist(), InvertedIndex(words, corpus.get()).scores, window)
+        return cut(table["id"], ids, pieces)
+
+    def index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], shard_bytes):
+                words, ids = encode(batch["text"][part])
+                shard = Shard.build(batch[ROW_KEY][part].to_numpy(), ids.sizes, words, corpus.get())
+                yield pa.record_batch({"shard": [shard.to_bytes()]})
+
+    def cut_placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[part] for batch in batches for part in slices(batch["text"])):
+            _, ids = encode(some["text"])
+            places = zip(ids.sizes.tolist(), some["chain"].to_pylist(), some["at"].to_pylist())
+            pieces = (
+                (document, start, length, chain << 32 | sequence, offset)
+                for document, (size, chain, at) in enumerate(places)
+                for start, length, sequence, offset in _pieces(size, at, window)
+            )
+            yield from cut(some["id"], ids, pieces).to_batches()
 
     id_field = StructField(id_col, rows.schema["id"].dataType)
     schema = StructType([id_field, *StructType.fromDDL(_PIECES)])
     n_shards = 1 + (measured.n_bytes + measured.n_documents * _BYTES_PER_DOCUMENT) // shard_bytes
-    sharded = rows.withColumn("shard", F.pmod(F.xxhash64(ROW_KEY), F.lit(n_shards)).cast("int"))
-    return by_bucket(sharded, "shard", n_shards).applyInArrow(pack_shard, schema)
+    if n_shards == 1:
+        whole = rows.withColumn("shard", F.lit(0))
+        return by_bucket(whole, "shard", 1).applyInArrow(pack_all, schema)
+    index = CorpusIndex(rows.drop("id").mapInArrow(index_shards, "shard binary"))
+    n_chains = max(n_shards, int(index.lengths.sum()) // (window * _SEQUENCES_PER_CHAIN))
+    chain, at = grow_chains(index, min(n_chains, _MOST_CHAINS), window)
+    places = spark.createDataFrame(pa.table({ROW_KEY: index.keys, "chain": chain, "at": at}))
+    return rows.join(places.hint("shuffle_hash"), ROW_KEY).mapInArrow(cut_placed, schema)
+
+
+def grow_chains(index: CorpusIndex, n_chains: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The chain of each document, and the position of its first token in that.
+
+    Chains take turns, each filling its open sequence with the best documents that are unused by
+    then. A seed whose fetched neighbours run out keeps its sequence open and asks again.
+    """
+    lengths, unused = index.lengths, np.ones(len(index.keys), bool)
+    chains, positions = np.zeros((2, len(unused)), np.int64)
+    seeds, placed = np.zeros((2, n_chains), np.int64)
+    fresh = (document for document in np.argsort(index.keys) if unused[document])
+
+    def place(document: int, chain: int) -> bool:
+        """Append a document to a chain, and tell whether it reaches the end of a sequence."""
+        room = window - placed[chain] % window
+        unused[document], chains[document], positions[document] = False, chain, placed[chain]
+        placed[chain] += lengths[document]
+        if room == window or lengths[document] > room:
+            seeds[chain] = document
+        return lengths[document] >= room
+
+    while True:
+        for chain in range(n_chains):
+            while placed[chain] % window == 0 and (document := next(fresh, None)) is not None:
+                place(document, chain)
+        if not unused.any():
+            return chains, positions
+        depth = _SPARE_NEIGHBOURS + int(window / lengths[unused].mean())
+        neighbours = index.neighbours(seeds, unused, depth)
+        for chain in range(n_chains):
+            for document in neighbours[chain][unused[neighbours[chain]]]:
+                if place(document, chain):
+                    break
 
 
 def fill_windows(
     lengths: list[int], scores_for: Callable[[int], np.ndarray], window: int
 ) -> Iterator[tuple[int, int, int, int, int]]:
-    """The pieces ``(document, start, length, sequence, offset)`` of one shard."""
+    """The pieces ``(document, start, length, sequence, offset)`` of a single chain."""
     used = np.zeros(len(lengths), bool)
     seed, scores, placed = 0, None, 0
     for _ in lengths:
@@ -85,11 +160,19 @@ def fill_windows(
             scores = scores_for(seed) if scores is None else scores
             scores[used] = -1
             document = int(scores.argmax())
-        used[document], start = True, 0
-        while start < lengths[document]:
-            sequence, offset = divmod(placed, window)
+        used[document] = True
+        for start, length, sequence, offset in _pieces(lengths[document], placed, window):
             if offset == 0:
                 seed, scores = document, None
-            length = min(lengths[document] - start, window - offset)
             yield document, start, length, sequence, offset
-            start, placed = start + length, placed + length
+        placed += lengths[document]
+
+
+def _pieces(size: int, at: int, window: int) -> Iterator[tuple[int, int, int, int]]:
+    """``(start, length, sequence, offset)`` of ``size`` tokens from position ``at`` of a chain."""
+    start = 0
+    while start < size:
+        sequence, offset = divmod(at + start, window)
+        length = min(size - start, window - offset)
+        yield start, length, sequence, offset
+        start += length

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from afterdeal.llm import packing
 from afterdeal.llm.bm25 import CorpusStatistics, InvertedIndex
 from afterdeal.llm.frames import PerWorker
 from afterdeal.llm.packing import fill_windows, pack_sequences
@@ -76,5 +77,32 @@ def test_documents_on_one_topic_share_sequences(spark):
     assert pieces.select("sequence_id", F.col("doc_id") % 3).distinct().count() == 12
 
 
+@pytest.mark.parametrize("spare", [1, 128])
+def test_neighbours_are_the_best_unused_documents_of_all_shards(spark, monkeypatch, spare):
+    monkeypatch.setattr(packing, "_SPARE_NEIGHBOURS", spare, raising=False)
+    rng, bpe = random.Random(0), WordBpe(PATH)
+    vocabulary = "cat dog horse cow red green blue pink one two six ten".split()
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(12))) for _ in range(30)] * 2
+    docs = frame(spark, enumerate(texts))
+    corpus = CorpusStatistics.measure(docs, PerWorker(spark, bpe))
+    whole = InvertedIndex(bpe.words(strings(texts)), corpus)
+    pieces = pack_sequences(docs, PATH, window=30, shard_bytes=6000)
+    chains = defaultdict(list)
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
+        if piece.offset == 0:
+            seed_scores = whole.scores(piece.doc_id)
+        if piece.start == 0:
+            scores = seed_scores if piece.offset else np.zeros(len(texts))
+            chains[piece.sequence_id >> 32].append((piece.doc_id, scores))
+
+    # In some order of turns, each choice of each chain must be the best of all that are left.
+    unused = np.ones(len(texts), bool)
+    for _ in texts:
+        for chain in filter(None, chains.values()):
+            if chain[0][0] == np.where(unused, chain[0][1], -1).argmax():
+                unused[chain.pop(0)[0]] = False
+    assert len(chains) > 1 and not unused.any()
+
+
 def test_no_documents_give_no_pieces(spark):
     assert tuples(pack_sequences(frame(spark, []), PATH)) == []
