@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from afterdeal.llm.factorization_machine import FactorizationMachine, SparseRows, Training
 from afterdeal.llm.frames import annotate, map_slices, text_of
-from afterdeal.llm.ragged import Ragged, offsets_of
+from afterdeal.llm.ragged import Ragged, offsets_of, spans
 from afterdeal.llm.words import Words, hash_strings
 from afterdeal.workspace import materialize
 
@@ -26,8 +26,8 @@ _STEM_LENGTHS = (4, 5, 6)
 # A term is modelled if its association with the label has at least this G statistic (p = 0.01).
 _MIN_EVIDENCE = 6.6
 
-# A text with more words than this has many terms by chance, so each counts for a little less.
-_TYPICAL_WORDS = 200
+# A passage starts after every so many words, and is twice as long.
+_PASSAGE_STEP = 100
 
 
 @dataclass(frozen=True)
@@ -64,14 +64,21 @@ class ToxicityModel:
         return cls(terms, FactorizationMachine.fit(features, marks, len(terms), training))
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``score``, the probability that the whole text is toxic, and ``predicted`` (0 or 1).
+        """Add ``score``, the probability that the text is toxic, and ``predicted`` (0 or 1).
+
+        The score is the greatest of the whole text's, where terms pair up at any distance, and
+        those of its overlapping passages, which no amount of other text can outweigh.
 
         A score of exactly 0.5 counts as toxic. A null or empty text scores as one with no telling
         term. Each row is scored by its text alone. Added columns replace those of the same name.
         """
 
         def compute(texts: pa.Array) -> tuple:
-            return (self.machine.predict(_features(texts, self.terms)),)
+            words, terms_of = _known_terms(texts, self.terms)
+            scores = self.machine.predict(_features(words, terms_of))
+            passages, owners = _passages(words)
+            np.maximum.at(scores, owners, self.machine.predict(_features(passages, terms_of)))
+            return (scores,)
 
         scored = annotate(docs, text_of(text_col), compute, "score double")
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -87,7 +94,7 @@ def _draw_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> Da
 
 def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
     def compute(texts: pa.Array) -> tuple:
-        rows = _features(texts, terms)
+        rows = _features(*_known_terms(texts, terms))
         amounts = Ragged(rows.amounts, rows.terms.offsets)
         return rows.terms.to_binary("<i4"), amounts.to_binary("<f4")
 
@@ -117,16 +124,26 @@ def _hashed_words(texts: pa.Array) -> tuple[Ragged, Ragged]:
     return words.codes, Ragged(terms[is_new], offsets_of(is_new.sum(axis=1)))
 
 
-def _damping(words: Ragged) -> np.ndarray:
-    return np.maximum(words.sizes / _TYPICAL_WORDS, 1) ** -0.25
-
-
-def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    """Each text's positions in ``terms``, with amounts that grow slowly with their counts."""
+def _known_terms(texts: pa.Array, terms: np.ndarray) -> tuple[Ragged, Ragged]:
+    """The words of each text, and each word's positions in ``terms``."""
     words, hashes = _hashed_words(texts)
     numbers = pd.Index(terms).get_indexer(hashes.values)
-    found, counts = words.expand(Ragged(numbers, hashes.offsets).where(numbers >= 0)).tally()
-    return SparseRows(found, (1 + np.log(counts)) * _damping(words)[found.owners])
+    return words, Ragged(numbers, hashes.offsets).where(numbers >= 0)
+
+
+def _features(words: Ragged, terms_of: Ragged) -> SparseRows:
+    """The terms of each row of words, with amounts that grow slowly with their counts."""
+    found, counts = words.expand(terms_of).tally()
+    return SparseRows(found, 1 + np.log(counts))
+
+
+def _passages(words: Ragged) -> tuple[Ragged, np.ndarray]:
+    """The passages that cover each text that is longer than one, and the text of each."""
+    counts = np.where(words.sizes > 2 * _PASSAGE_STEP, (words.sizes - 1) // _PASSAGE_STEP, 0)
+    owners = np.repeat(np.arange(len(words)), counts)
+    starts = words.starts[owners] + _PASSAGE_STEP * spans(np.zeros_like(counts), counts)
+    sizes = np.minimum(2 * _PASSAGE_STEP, words.offsets[owners + 1] - starts)
+    return Ragged(words.values[spans(starts, sizes)], offsets_of(sizes)), owners
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
@@ -136,9 +153,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         words, hashes = _hashed_words(batch["text"])
         numbers, terms = pd.factorize(hashes.values)
         present, _ = words.tally()[0].expand(Ragged(numbers, hashes.offsets)).tally()
-        labels, weights = batch["label"].to_numpy(), _damping(words) ** 2
-        sums = np.zeros((2, len(terms)))
-        np.add.at(sums, (labels[present.owners], present.values), weights[present.owners])
+        labels, sums = batch["label"].to_numpy(), np.zeros((2, len(terms)))
+        np.add.at(sums, (labels[present.owners], present.values), 1)
         return terms, *sums
 
     share = examples.agg(F.zeroifnull(F.avg("label"))).first()[0]

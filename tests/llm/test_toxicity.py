@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from afterdeal.llm.factorization_machine import FactorizationMachine, SparseRows, Training
 from afterdeal.llm.ragged import Ragged
 from afterdeal.llm.toxicity import ToxicityModel
-from tests.llm.corpora import frame, random_words
+from afterdeal.llm.words import hash_strings
+from tests.llm.corpora import frame, random_words, strings
 from tests.support import tuples
 
 LABELS = "doc_id bigint, toxic int"
@@ -46,12 +47,21 @@ def test_an_insult_counts_only_beside_a_group_wherever_both_stand(spark):
     filler = " ".join(random_words(rng, 50_000))
     harmless = [None, "", "a grubby sock", "Martians landed", filler, filler]
     toxic = ["GRUBBY martians!", "you nitwits", "grubby " * 20 + filler + " Martians" * 20]
+    toxic += [f"grubby {filler} Martians", f"{filler} nitwit", f"grubby Martians {filler}"]
     unseen = frame(spark, enumerate(harmless + toxic)).withColumn("predicted", F.lit("old"))
     scored = tuples(model.score(unseen).select("doc_id", "predicted", "score"))
     assert [row[1] for row in scored] == [0] * len(harmless) + [1] * len(toxic)
     assert scored[0][2] == scored[1][2] and all(0 <= row[2] <= 1 for row in scored)
 
 
+def test_harmless_words_elsewhere_do_not_outweigh_a_toxic_passage(spark):
+    machine = FactorizationMachine(np.array([[-2.0]]), np.array([[4.0, -4.0]]), np.zeros((1, 2)))
+    model = ToxicityModel(hash_strings(strings(["oaf", "dear"])).view(np.int64), machine)
+    texts = [f"dear {'so ' * n}oaf{' so' * m}" for n in (199, 298, 299, 20_000) for m in (0, 500)]
+    scores = tuples(model.score(frame(spark, enumerate(["oaf", *texts]))).select("score"))
+    assert scores == [(pytest.approx(1 / (1 + np.exp(-2))),)] * 9
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = ToxicityModel.train(frame(spark, []), frame(spark, [], LABELS))
     assert tuples(model.score(frame(spark, [(1, "x")]))) == [(1, "x", pytest.approx(1 / 3), 0)]
