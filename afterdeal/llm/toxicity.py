@@ -2,9 +2,11 @@
 
 The terms of a text are its lower-cased words and their stems, as 64-bit hashes. The model has a
 weight per term and a low-rank weight per pair of terms, so it can learn that an insult and the
-name of a group are toxic together although each is harmless alone.
+name of a group are toxic together although each is harmless alone. Any number of terms can be
+modelled: each that bears on the label in either direction, by itself or together with another.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +31,9 @@ _MIN_EVIDENCE = 6.6
 # A passage starts after every so many words, and is twice as long.
 _PASSAGE_STEP = 100
 
+# Pairs are counted for this many terms and examples at a time.
+_BLOCK = 512
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -46,10 +51,9 @@ class ToxicityModel:
         text_col: str = "text",
         label_col: str = "toxic",
         max_examples: int = 30_000,
-        max_terms: int = 2048,
         training: Training = Training(),
     ) -> "ToxicityModel":
-        """Fit on at most ``max_examples`` labelled texts and ``max_terms`` of their terms.
+        """Fit on at most ``max_examples`` labelled texts and all of their telling terms.
 
         Labels other than 0 and 1, or without a document, are ignored. An id with several labels
         or texts counts once, with the greatest. Without examples, every text scores 1/3.
@@ -59,7 +63,10 @@ class ToxicityModel:
             labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")),
             max_examples,
         )
-        terms = _telling_terms(examples, max_terms)
+        return cls._fit(examples, _telling_terms(examples, training), training)
+
+    @classmethod
+    def _fit(cls, examples: DataFrame, terms: np.ndarray, training: Training) -> "ToxicityModel":
         features, marks = _collect_features(examples, terms)
         return cls(terms, FactorizationMachine.fit(features, marks, len(terms), training))
 
@@ -146,26 +153,86 @@ def _passages(words: Ragged) -> tuple[Ragged, np.ndarray]:
     return Ragged(words.values[spans(starts, sizes)], offsets_of(sizes)), owners
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that toxic texts have more often than chance explains, strongest first."""
+def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
+    """The terms that go with a label more often than chance explains, alone or in a pair."""
+    share = examples.agg(F.zeroifnull(F.avg("label"))).first()[0]
+    harmless, toxic = F.col("harmless"), F.col("toxic")
+
+    def surprise(seen: Column, expected_share: float) -> Column:
+        return F.zeroifnull(seen * F.ln(F.try_divide(seen, (harmless + toxic) * expected_share)))
+
+    evidence = 2 * (surprise(toxic, share) + surprise(harmless, 1 - share))
+    counted = materialize(_term_sums(examples, F.lit(1.0)).select("term", evidence.alias("g")))
+    alone = counted.where(F.col("g") >= _MIN_EVIDENCE).toArrow().sort_by("term")
+    # Chance alone takes the best of n terms about this far, and the best of their pairs twice that.
+    by_chance = 2 * np.log(max(counted.count(), 2))
+
+    # Pairs are held against a model of sure terms only, as lucky ones would explain them away.
+    sure = alone["term"].to_numpy()[alone["g"].to_numpy() >= by_chance]
+    while True:
+        scored = materialize(ToxicityModel._fit(examples, sure, training).score(examples))
+        paired = _paired_terms(scored, 2 * by_chance)
+        if np.isin(paired, sure).all():
+            return np.union1d(alone["term"].to_numpy(), sure)
+        sure = np.union1d(sure, paired)
+
+
+def _term_sums(examples: DataFrame, weight: Column) -> DataFrame:
+    """For each term, the total ``weight`` of the ``harmless`` and ``toxic`` texts that have it."""
 
     def count(batch: pa.RecordBatch) -> tuple:
         words, hashes = _hashed_words(batch["text"])
         numbers, terms = pd.factorize(hashes.values)
         present, _ = words.tally()[0].expand(Ragged(numbers, hashes.offsets)).tally()
-        labels, sums = batch["label"].to_numpy(), np.zeros((2, len(terms)))
-        np.add.at(sums, (labels[present.owners], present.values), 1)
+        labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
+        sums = np.zeros((2, len(terms)))
+        np.add.at(sums, (labels[present.owners], present.values), weights[present.owners])
         return terms, *sums
 
-    share = examples.agg(F.zeroifnull(F.avg("label"))).first()[0]
-    harmless, toxic = F.sum("harmless"), F.sum("toxic")
-
-    def surprise(seen: Column, expected_share: float) -> Column:
-        return F.zeroifnull(seen * F.ln(F.try_divide(seen, (harmless + toxic) * expected_share)))
-
-    g_statistic = 2 * (surprise(toxic, share) + surprise(harmless, 1 - share))
-    evidence = F.when(toxic > (harmless + toxic) * share, g_statistic).alias("evidence")
-    counted = map_slices(examples, count, "term bigint, harmless double, toxic double")
-    telling = counted.groupBy("term").agg(evidence).where(F.col("evidence") >= _MIN_EVIDENCE)
-    best = telling.orderBy(F.desc("evidence"), "term").take(max_terms)
-    return np.array([row.term for row in best], np.int64)
+    weighted = examples.select("text", "label", weight.alias("weight"))
+    counted = map_slices(weighted, count, "term bigint, harmless double, toxic double")
+    return counted.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("harmless", "toxic")))
+
+
+def _paired_terms(scored: DataFrame, min_evidence: float) -> np.ndarray:
+    """Both terms of each pair whose texts are toxic more or less often than their scores say."""
+    # A pair's G statistic is at most the deviance of either term's texts of one label, so
+    # leaving out the terms with less loses no pair.
+    likelihood = F.when(F.col("label") == 1, F.col("score")).otherwise(1 - F.col("score"))
+    deviances = _term_sums(scored, -2 * F.ln(F.greatest(likelihood, F.lit(1e-300))))
+    possible = deviances.where(F.greatest("harmless", "toxic") >= float(min_evidence))
+    terms = np.sort(possible.select("term").toArrow()["term"].to_numpy())
+    if not len(terms):
+        return terms
+    features, labels = _collect_features(scored, terms)
+    scores = scored.select("id", "score").toArrow().sort_by("id")["score"].to_numpy()
+
+    def surprise(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-6))
+
+    telling = np.zeros(len(terms), bool)
+    for start, counts, expected in _pair_counts(features.terms, labels, scores, len(terms)):
+        harmless, toxic = counts
+        evidence = 2 * (surprise(toxic, expected) + surprise(harmless, harmless + toxic - expected))
+        telling[start + np.concatenate(np.nonzero(np.triu(evidence >= min_evidence, 1)))] = True
+    return terms[telling]
+
+
+def _pair_counts(
+    present: Ragged, labels: np.ndarray, scores: np.ndarray, n_terms: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per block of terms its start, and by pair the texts of each label and their summed scores.
+
+    A block's terms are paired with all terms from its start on.
+    """
+    for start in range(0, n_terms, _BLOCK):
+        sums = np.zeros((3, min(_BLOCK, n_terms - start), n_terms - start), np.float32)
+        for label in (0, 1):
+            texts = np.flatnonzero(labels == label)
+            for rows in np.split(texts, range(_BLOCK, len(texts), _BLOCK)):
+                some, has = present.take(rows), np.zeros((len(rows), n_terms), np.float32)
+                has[some.owners, some.values] = 1
+                block, others = has[:, start : start + _BLOCK].T, has[:, start:]
+                sums[label] += block @ others
+                sums[2] += (block * scores[rows].astype(np.float32)) @ others
+        yield start, sums[:2], sums[2]

@@ -25,6 +25,29 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express():
     assert additive.predict(pairs) == pytest.approx(0.5, abs=0.15)
 
 
+@pytest.mark.parametrize(
+    "cases",
+    [
+        {"red imp": 1, "blue elf": 1, "red elf": 0, "blue imp": 0},
+        {"oaf": 1, "no oaf": 0, "no": 0, "": 0},
+    ],
+    ids=["balanced pairs", "denied insult"],
+)
+def test_training_finds_terms_that_matter_only_in_a_pair(spark, cases):
+    rng, cues = random.Random(0), [*cases] * 150
+    docs = frame(spark, enumerate(" ".join([cue, *random_words(rng, 10)]) for cue in cues))
+    model = ToxicityModel.train(docs, frame(spark, enumerate(map(cases.get, cues)), LABELS))
+    scored = model.score(frame(spark, enumerate(cases)))
+    assert dict(tuples(scored.select("text", "predicted"))) == cases
+
+
+def test_thousands_of_telling_terms_are_all_modelled(spark):
+    texts = [" ".join(map(str, range(3000))), ""] * 6
+    labels = frame(spark, enumerate([1, 0] * 6), LABELS)
+    model = ToxicityModel.train(frame(spark, enumerate(texts)), labels, training=Training(steps=5))
+    assert len(model.terms) == 3000
+
+
 def test_the_fast_form_equals_the_sum_over_pairs():
     random = np.random.default_rng(0)
     bias, weights, factors = (random.normal(size=shape) for shape in ((1, 1), (1, 5), (3, 5)))
