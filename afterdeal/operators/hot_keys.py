@@ -5,6 +5,7 @@ run without further shuffles. It also puts all rows of a key in one task. So the
 many rows are found first, from the key column alone, and are treated apart.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -22,6 +23,15 @@ MAX_HOT_KEYS = 1000
 # A join divides a hot key into this many parts; adaptive execution can split them further.
 _PARTS = 128
 
+# An aggregate holds all its groups in memory, where a line of monthly figures takes twenty times
+# its shuffled size. Adaptive execution goes by that size, so tasks are sized by rows instead.
+ROWS_PER_TASK = 20_000
+
+
+def tasks_for(n_rows: int) -> int:
+    """How many tasks it takes to give each at most about ``ROWS_PER_TASK``."""
+    return max(1, math.ceil(n_rows / ROWS_PER_TASK))
+
 
 @dataclass(frozen=True)
 class HotKeys:

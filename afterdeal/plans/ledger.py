@@ -4,6 +4,7 @@ Unlike in the standard reports, a line that was pasted twice or a name that is m
 twice counts once here.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from afterdeal.domain import MEASURES
 from afterdeal.functions.arrays import array_count, array_total
 from afterdeal.functions.dates import month_label, months_apart, relative_year
-from afterdeal.operators.hot_keys import HotKeys
+from afterdeal.operators.hot_keys import HotKeys, tasks_for
 from afterdeal.operators.year_blocks import (
     by_month,
     split_at_anniversary,
@@ -31,6 +32,9 @@ LEDGER_KEY = ["practice", "measure", "month_start"]
 # A deal's date and price travel with its id, which saves joining them on again.
 DEAL = ["deal_id", "deal_date", "total_consideration"]
 
+# Practices are stored in groups, each with a file per measure and year and this many writing tasks.
+_TASKS_PER_GROUP = 8
+
 
 def practice_blocks(portfolio: Portfolio, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One block of ``amounts`` per practice, measure and year, partitioned by practice."""
@@ -47,6 +51,20 @@ def practice_months(blocks: DataFrame) -> DataFrame:
     return to_months(blocks, ["amounts"]).select(*LEDGER_KEY, F.col("amounts").alias("amount"))
 
 
+def months_to_store(portfolio: Portfolio) -> DataFrame:
+    """All ``practice_months``, arranged for a table that is partitioned by measure and year.
+
+    They are shuffled while still blocks. Each partition gets few files, and is divided so that
+    the rows that a task must sort for writing do not grow with the ledger.
+    """
+    n_groups = math.ceil(tasks_for(portfolio.named_lines(*MEASURES).count()) / _TASKS_PER_GROUP)
+    group = F.pmod(F.xxhash64("practice"), F.lit(n_groups))
+    file = F.col("year") * len(MEASURES) + F.array_position(F.lit(list(MEASURES)), F.col("measure"))
+    task = (group * _TASKS_PER_GROUP + file % _TASKS_PER_GROUP).cast("int")
+    blocks = practice_blocks(portfolio).repartitionById(n_groups * _TASKS_PER_GROUP, task)
+    return practice_months(blocks)
+
+
 def owned_blocks(portfolio: Portfolio, measures: Sequence[str]) -> DataFrame:
     """One block per dated deal, practice and year, with an array per measure.
 

@@ -17,7 +17,7 @@ from afterdeal.operators.skew import never_broadcast
 from afterdeal.operators.split_window import SplitWindow, following, previous, sum_before
 from afterdeal.operators.year_blocks import by_month, split_at_anniversary
 from afterdeal.plans.deals import owned_practices
-from afterdeal.plans.ledger import LEDGER_KEY, practice_blocks, practice_months
+from afterdeal.plans.ledger import LEDGER_KEY, months_to_store, practice_blocks, practice_months
 from afterdeal.sources.keyed_table import KeyedTable
 from afterdeal.sources.portfolio import Portfolio
 from afterdeal.sources.sinks import write_table
@@ -65,38 +65,75 @@ def ledger_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/ledger", schema, LEDGER_KEY, partition)
 
 
-def start_ledger(ledger: KeyedTable, figures: DataFrame) -> None:
-    """Reset the stored ledger to ``figures``, none of which came from a posting."""
-    unposted = {
-        "posting_id": F.lit(None).cast("bigint"),
-        "posted_at": F.lit(None).cast("timestamp_ntz"),
-        "origin": F.lit("kept"),
-    }
-    ledger.replace(figures.withColumns(unposted))
+def start_ledger(ledger: KeyedTable, figures: DataFrame, arranged: bool = False) -> None:
+    """Reset the stored ledger to ``figures``, one per key, none of which came from a posting.
+
+    Figures that are already ``arranged`` by measure and year are not shuffled again.
+    """
+    ledger.replace(_as_unposted(figures), arranged)
 
 
 def apply_postings(ledger: KeyedTable, feed: DataFrame) -> None:
     """Merge any part of the feed into the stored ledger, in any order and any number of times.
 
-    Only the measures and years that it reports on are read.
+    Only the measures and years that it reports on are read. Of the figures that no posting has
+    touched, only a bit for each month is shuffled.
     """
     booking = F.struct(*BOOKING_ORDER)
     latest = F.max(F.struct(*BOOKING_ORDER, "amount")).alias("latest")
     posted = valid_postings(feed).groupBy(LEDGER_KEY).agg(latest).select(*LEDGER_KEY, "latest.*")
     posted = materialize(posted)
-    stored = ledger.read(near=posted).join(posted, LEDGER_KEY, "left_semi")
-    held = stored.select(*LEDGER_KEY, booking.alias("held"), "origin")
-    origin = F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted")
+    starting, booked = _starting_and_booked(ledger, near=posted)
+    held = booked.select(*LEDGER_KEY, booking.alias("held"), "origin")
+    started = _in_blocks(starting).groupBy(BLOCK_KEY).agg(F.bit_or("month_bit").alias("months"))
+    had_figure = (F.col("origin") == "updated") | (F.getbit("months", "month") == 1)
     ledger.merge(
         posted.join(held, LEDGER_KEY, "left")
         .where(F.col("held.posting_id").isNull() | (booking > F.col("held")))
-        .withColumn("origin", origin)
+        .transform(_in_blocks)
+        .join(never_broadcast(started), BLOCK_KEY, "left")
+        .withColumn("origin", F.when(had_figure, "updated").otherwise("inserted"))
     )
 
 
 def current_figures(ledger: KeyedTable) -> DataFrame:
-    """The stored ledger without its withdrawn figures."""
-    return ledger.read().where(F.col("amount").isNotNull()).drop("posted_at")
+    """The stored ledger without its withdrawn figures.
+
+    The starting figures meet the postings that replace them as blocks, not month by month.
+    """
+    starting, booked = _starting_and_booked(ledger)
+    replaced = F.when(F.col("origin") == "kept", 0).otherwise(F.col("month_bit"))
+    remaining = by_month(
+        "if(getbit(bit_or(replaced), {month}) = 0, max(if(month = {month}, amount, NULL)), NULL)"
+    )
+    rows = _in_blocks(starting.unionByName(booked)).withColumn("replaced", replaced)
+    kept = _as_unposted(practice_months(rows.groupBy(BLOCK_KEY).agg(remaining.alias("amounts"))))
+    return booked.where(F.col("amount").isNotNull()).unionByName(kept).drop("posted_at")
+
+
+def _starting_and_booked(
+    ledger: KeyedTable, near: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The starting figures still stored, and the postings in force, which take precedence."""
+    settled, current = ledger.settled_and_current(near)
+    is_kept = F.col("origin") == "kept"
+    return settled.where(is_kept), current.where(~is_kept)
+
+
+def _as_unposted(figures: DataFrame) -> DataFrame:
+    return figures.withColumns(
+        {
+            "posting_id": F.lit(None).cast("bigint"),
+            "posted_at": F.lit(None).cast("timestamp_ntz"),
+            "origin": F.lit("kept"),
+        }
+    )
+
+
+def _in_blocks(figures: DataFrame) -> DataFrame:
+    """Add the ``year``, and the ``month`` in it both as a number from 0 and as a bit."""
+    place = {"year": F.year("month_start"), "month": F.month("month_start") - 1}
+    return figures.withColumns(place).withColumn("month_bit", F.expr("shiftleft(1, month)"))
 
 
 def annual_totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -165,7 +202,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     portfolio, folder = Portfolio.read(spark, data_dir), output_folder(spark, output_dir)
     ledger = ledger_table(spark, folder)
-    start_ledger(ledger, practice_months(practice_blocks(portfolio)))
+    start_ledger(ledger, months_to_store(portfolio), arranged=True)
     checked = portfolio.ledger_feed.withColumn("fault", posting_fault())
     write_table(checked.where(F.col("fault").isNotNull()).distinct(), folder, "rejected_postings")
     apply_postings(ledger, portfolio.ledger_feed)

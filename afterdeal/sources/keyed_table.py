@@ -47,19 +47,23 @@ class KeyedTable:
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or only those in the partitions that the rows ``near`` fall in."""
-        live = self._live()
-        if near is not None and self.partition:
-            wanted = near.selectExpr(f"concat('part=', {self.partition})").distinct().collect()
-            live = {name: live.get(name, []) for (name,) in wanted}
-        return self._current(chain.from_iterable(live.values()))
+        return self._current(self._folders_near(near))
+
+    def settled_and_current(self, near: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows of each partition's last snapshot or compaction, and those that ``read`` gives.
+
+        The former need no join with the changes, and so no shuffle.
+        """
+        folders = self._folders_near(near)
+        return self._settled(folders), self._current(folders)
 
     def changes(self, version: int) -> DataFrame:
         """The rows merged in one version, with ``_version`` and ``_deleted``."""
         return self._open([self._folder(version, _CHANGES)])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows.select(self._columns), self._next_version(), _SNAPSHOT)
+    def replace(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Make ``rows`` the whole table. They are shuffled by partition unless ``arranged`` so."""
+        self._write(rows.select(self._columns), self._next_version(), _SNAPSHOT, arranged)
 
     def merge(
         self, rows: DataFrame, version: int | None = None, deleted: Column | None = None
@@ -97,10 +101,20 @@ class KeyedTable:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
+    def _folders_near(self, near: DataFrame | None) -> list[str]:
+        live = self._live()
+        if near is not None and self.partition:
+            wanted = near.selectExpr(f"concat('part=', {self.partition})").distinct().collect()
+            live = {name: live.get(name, []) for (name,) in wanted}
+        return list(chain.from_iterable(live.values()))
+
+    def _settled(self, folders: Sequence[str]) -> DataFrame:
+        settled = self._open([folder for folder in folders if not _has_changes(folder)])
+        return settled.where("_deleted IS NULL").select(self._columns)
+
     def _current(self, folders: Iterable[str]) -> DataFrame:
         folders = list(folders)
-        settled = self._open([folder for folder in folders if not _has_changes(folder)])
-        rows = settled.where("_deleted IS NULL").select(self._columns)
+        rows = self._settled(folders)
         if not (changed := list(filter(_has_changes, folders))):
             return rows
         latest = changes = self._open(changed)
@@ -110,10 +124,11 @@ class KeyedTable:
         untouched = lookup(rows, changes.select(*self.keys).distinct(), self.keys, "left_anti")
         return latest.where("NOT _deleted").select(rows.columns).unionByName(untouched)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str, arranged: bool = False) -> None:
         writer = rows.write
         if self.partition:
-            parted = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+            parted = rows.withColumn("part", F.expr(self.partition))
+            parted = parted if arranged else parted.hint("rebalance", "part")
             writer = parted.write.option("partitionOverwriteMode", "static").partitionBy("part")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self._folder(version, kind))
