@@ -37,26 +37,32 @@ def tasks_for(n_rows: int) -> int:
 class HotKeys:
     """The values of a key ``column`` that are hot in some rows, and in their join partners.
 
-    Results never depend on which values these are.
+    Results never depend on which values these are, nor on ``n_rows``, which sizes the tasks.
     """
 
     column: str
     in_rows: tuple
     in_partners: tuple
+    n_rows: int = 0
 
     @classmethod
     def find(cls, column: str, rows: DataFrame, partners: DataFrame | None = None) -> "HotKeys":
-        """Count the keys of both tables in one aggregate."""
+        """Count the rows of both tables, by key and in all, in one aggregate."""
         keys = rows.select(column, F.lit(False).alias("is_partner"))
         if partners is not None:
             keys = keys.union(partners.select(column, F.lit(True)))
-        counts = keys.dropna().groupBy(column, "is_partner").count()
-        large = counts.where(F.col("count") >= HOT_FROM_ROWS)
-        hot = large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        per_key = [column, "is_partner"]
+        counts = keys.dropna().groupingSets([per_key, ["is_partner"]], *per_key).count()
+        is_total = F.col(column).isNull()
+        large = counts.where(is_total | (F.col("count") >= HOT_FROM_ROWS))
+        found = large.orderBy(is_total.desc(), F.desc("count")).take(MAX_HOT_KEYS + 2)
+        totals = {row["is_partner"]: row["count"] for row in found if row[column] is None}
+        hot = found[len(totals) :][:MAX_HOT_KEYS]
         return cls(
             column,
             in_rows=tuple(row[column] for row in hot if not row["is_partner"]),
             in_partners=tuple(row[column] for row in hot if row["is_partner"]),
+            n_rows=totals.get(False, 0),
         )
 
     def reduce(self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -66,10 +72,10 @@ class HotKeys:
         first, across the cluster, and only what is left of them is brought together.
         """
         if not self.in_rows:
-            return aggregate(rows.repartition(self.column))
+            return aggregate(self._partition(rows))
         is_hot = self._is_among(self.in_rows)
-        ordinary = aggregate(rows.where(~is_hot).repartition(self.column))
-        return ordinary.union(aggregate(rows.where(is_hot)).repartition(self.column))
+        ordinary = aggregate(self._partition(rows.where(~is_hot)))
+        return ordinary.union(self._partition(aggregate(rows.where(is_hot))))
 
     def reduce_and_join(
         self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame], partners: DataFrame
@@ -110,6 +116,12 @@ class HotKeys:
             )
         return rows.join(never_broadcast(partners), keys).drop(*keys[1:])
 
+    def _partition(self, rows: DataFrame) -> DataFrame:
+        if (n_tasks := tasks_for(self.n_rows)) == 1:
+            return rows.repartition(self.column)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(max(n_tasks, cores), self.column)
+
     def _is_among(self, hot: tuple) -> Column:
         key = F.col(self.column)
         return key.isNotNull() & key.isin(list(hot))

@@ -3,11 +3,14 @@
 import re
 from datetime import date, datetime
 
-from afterdeal.plans import ledger, postings
+import pytest
+
+from afterdeal.operators import hot_keys
+from afterdeal.plans import ledger, ledger_quality, postings
 from afterdeal.sources.keyed_table import KeyedTable
 from afterdeal.sources.portfolio import Portfolio
 from tests.portfolios import line, write_portfolio
-from tests.support import tuples
+from tests.support import assert_same_rows, defined, largest_task_share, tuples
 
 
 def record_calls(monkeypatch, owner, name: str) -> list[tuple]:
@@ -59,3 +62,25 @@ def test_postings_keep_their_origin_across_a_compaction(spark, tmp_path):
     assert tuples(current) == [
         (1, 3.0, "updated"), (3, 1.0, "kept"), (4, 4.0, "inserted"), (12, 5.0, "updated")
     ]
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 20, raising=False)
+    return spark
+
+
+@pytest.mark.parametrize("n_hot", [0, 200])
+def test_more_rows_are_aggregated_by_more_tasks(small_tasks, n_hot):
+    for n_keys in (100, 400):
+        rows = small_tasks.range(-n_hot, n_keys).selectExpr("greatest(id, 0) AS key")
+        by_key = hot_keys.HotKeys.find("key", rows)
+        counts = by_key.reduce(rows, lambda some: some.groupBy("key").count())
+        assert tuples(counts) == [(0, n_hot + 1), *((key, 1) for key in range(1, n_keys))]
+        assert largest_task_share(counts) * n_keys < 40
+
+
+def test_gaps_are_filled_in_bounded_tasks(small_tasks, awkward_dir, tmp_path):
+    completed = ledger_quality.fill_ledger_gaps(small_tasks, awkward_dir, str(tmp_path))
+    assert_same_rows(completed, defined("fill_ledger_gaps", awkward_dir))
+    assert len(completed.inputFiles()) > 8
