@@ -84,3 +84,9 @@ def test_gaps_are_filled_in_bounded_tasks(small_tasks, awkward_dir, tmp_path):
     completed = ledger_quality.fill_ledger_gaps(small_tasks, awkward_dir, str(tmp_path))
     assert_same_rows(completed, defined("fill_ledger_gaps", awkward_dir))
     assert len(completed.inputFiles()) > 8
+
+
+def test_gaps_are_found_in_bounded_tasks(small_tasks, awkward_dir):
+    gaps = ledger_quality.ledger_gaps(small_tasks, awkward_dir)
+    assert_same_rows(gaps, defined("ledger_gaps", awkward_dir))
+    assert largest_task_share(gaps) < 0.25
