@@ -90,3 +90,9 @@ def test_gaps_are_found_in_bounded_tasks(small_tasks, awkward_dir):
     gaps = ledger_quality.ledger_gaps(small_tasks, awkward_dir)
     assert_same_rows(gaps, defined("ledger_gaps", awkward_dir))
     assert largest_task_share(gaps) < 0.25
+
+
+def test_outliers_are_found_in_bounded_tasks(small_tasks, awkward_dir):
+    outliers = ledger_quality.ledger_outliers(small_tasks, awkward_dir)
+    assert_same_rows(outliers, defined("ledger_outliers", awkward_dir))
+    assert largest_task_share(outliers) < 0.25
