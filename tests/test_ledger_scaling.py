@@ -96,3 +96,11 @@ def test_outliers_are_found_in_bounded_tasks(small_tasks, awkward_dir):
     outliers = ledger_quality.ledger_outliers(small_tasks, awkward_dir)
     assert_same_rows(outliers, defined("ledger_outliers", awkward_dir))
     assert largest_task_share(outliers) < 0.25
+
+
+def test_totals_are_refreshed_from_blocks_of_bounded_tasks(small_tasks, awkward_dir, monkeypatch):
+    comparisons = record_calls(monkeypatch, postings, "changed_totals")
+    changes = postings.incremental_annual_refresh(small_tasks, awkward_dir)
+    assert_same_rows(changes, defined("incremental_annual_refresh", awkward_dir))
+    [(_, blocks, _, _)] = comparisons
+    assert largest_task_share(blocks) < 0.25
