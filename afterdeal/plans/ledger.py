@@ -121,11 +121,9 @@ def monthly_ledger(spark: SparkSession, data_dir: str, output_dir: str | None =
     A series that continues on a second line, in any workbook, is joined up. Names are
     taken exactly as they are written.
     """
-    partitions = ["measure", "year"]
-    # Rebalancing gives each partition few files, and splits those too large for one task.
-    blocks = practice_blocks(Portfolio.read(spark, data_dir)).hint("rebalance", *partitions)
-    ledger = practice_months(blocks).withColumn("year", F.year("month_start"))
-    return write_table(ledger, output_dir, "monthly_ledger", partitions).drop("year")
+    figures = months_to_store(Portfolio.read(spark, data_dir))
+    ledger = figures.withColumn("year", F.year("month_start"))
+    return write_table(ledger, output_dir, "monthly_ledger", ["measure", "year"]).drop("year")
 
 
 def deal_monthly_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

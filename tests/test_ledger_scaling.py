@@ -1,7 +1,9 @@
 """What the ledger's jobs shuffle, and what they give to one task, as the ledger grows."""
 
 import re
+from collections import Counter
 from datetime import date, datetime
+from posixpath import dirname
 
 import pytest
 
@@ -104,3 +106,9 @@ def test_totals_are_refreshed_from_blocks_of_bounded_tasks(small_tasks, awkward_
     assert_same_rows(changes, defined("incremental_annual_refresh", awkward_dir))
     [(_, blocks, _, _)] = comparisons
     assert largest_task_share(blocks) < 0.25
+
+
+def test_a_large_measure_and_year_is_stored_by_several_tasks(small_tasks, awkward_dir, tmp_path):
+    stored = ledger.monthly_ledger(small_tasks, awkward_dir, str(tmp_path))
+    assert_same_rows(stored, defined("monthly_ledger", awkward_dir))
+    assert max(Counter(map(dirname, stored.inputFiles())).values()) == 2
