@@ -13,6 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Working arrays take about a hundred bytes for each value, so batches are cut to this many.
+_VALUES_AT_ONCE = 2**17
+
 
 @dataclass(frozen=True)
 class PeriodEffect:
@@ -60,7 +63,7 @@ def period_effects(panel: DataFrame) -> list[PeriodEffect]:
 
 def _equation_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What a batch of entities adds to the equations, for each pair of periods they share."""
-    for batch in batches:
+    for batch in _bounded(batches):
         series = batch["values"]
         row = series.value_parent_indices().to_numpy()
         values = series.flatten().to_numpy(zero_copy_only=False)
@@ -87,6 +90,15 @@ def _equation_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
+def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same entities in batches of about ``_VALUES_AT_ONCE`` values. No series is cut."""
+    for batch in batches:
+        sizes = batch["values"].value_lengths().fill_null(0).to_numpy()
+        _, starts = np.unique((np.cumsum(sizes) - sizes) // _VALUES_AT_ONCE, return_index=True)
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 def _connected(adjacent: np.ndarray) -> np.ndarray:
     """Which periods a chain of steps connects, given those that one step connects."""
     while not np.array_equal(further := adjacent @ adjacent, adjacent):

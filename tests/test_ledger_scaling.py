@@ -1,13 +1,16 @@
 """What the ledger's jobs shuffle, and what they give to one task, as the ledger grows."""
 
 import re
+import tracemalloc
 from collections import Counter
 from datetime import date, datetime
 from posixpath import dirname
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from afterdeal.operators import hot_keys
+from afterdeal.operators import fixed_effects, hot_keys
 from afterdeal.plans import ledger, ledger_quality, postings
 from afterdeal.sources.keyed_table import KeyedTable
 from afterdeal.sources.portfolio import Portfolio
@@ -112,3 +115,18 @@ def test_a_large_measure_and_year_is_stored_by_several_tasks(small_tasks, awkwar
     stored = ledger.monthly_ledger(small_tasks, awkward_dir, str(tmp_path))
     assert_same_rows(stored, defined("monthly_ledger", awkward_dir))
     assert max(Counter(map(dirname, stored.inputFiles())).values()) == 2
+
+
+def test_period_effects_need_no_more_memory_for_a_larger_batch():
+    def peak_bytes(n_entities: int) -> int:
+        values = pa.array(list(np.random.default_rng(0).random((n_entities, 100))))
+        batch = pa.record_batch({"first_period": np.zeros(n_entities, int), "values": values})
+        tracemalloc.start()
+        try:
+            terms = fixed_effects._equation_terms(iter([batch, batch[:0]]))
+            assert sum(part["n_entities"].to_numpy().sum() for part in terms) == 100 * n_entities
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(20_000) < 1.5 * peak_bytes(4_000)
