@@ -15,13 +15,18 @@ from afterdeal.definitions import definition
 from afterdeal.operators import components, hot_keys, skew
 
 
-@cache
 def defined(name: str, data_dir: str) -> pa.Table:
     """What the SQL definition ``name`` gives on the tables in ``data_dir``."""
+    return evaluated(definition(name), data_dir)
+
+
+@cache
+def evaluated(sql: str, data_dir: str) -> pa.Table:
+    """What a DuckDB query gives on the tables in ``data_dir``."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
-        return pa.table(connection.sql(definition(name)))
+        return pa.table(connection.sql(sql))
 
 
 def to_pandas(rows) -> pd.DataFrame:
