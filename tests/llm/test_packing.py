@@ -3,14 +3,16 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from afterdeal.llm import packing
+from afterdeal.llm import corpus_index, packing
 from afterdeal.llm.bm25 import CorpusStatistics, InvertedIndex
 from afterdeal.llm.frames import PerWorker
 from afterdeal.llm.packing import fill_windows, pack_sequences
+from afterdeal.llm.ragged import Ragged, offsets_of
 from afterdeal.llm.reports import WORD_TOKENIZER
 from afterdeal.llm.vocabulary import tokenizer_path
 from afterdeal.llm.word_bpe import WordBpe
@@ -104,5 +106,37 @@ def test_neighbours_are_the_best_unused_documents_of_all_shards(spark, monkeypat
     assert len(chains) > 1 and not unused.any()
 
 
+@pytest.mark.parametrize("n_documents", [255, 600])
+def test_a_shard_scores_its_unused_documents_as_the_plain_index_does(n_documents):
+    rng = random.Random(0)
+    vocabulary, frequencies = random_words(rng, 500), [1 / rank for rank in range(1, 501)]
+    docs = [rng.choices(vocabulary, frequencies, k=rng.randrange(40)) for _ in range(n_documents)]
+    words = WordBpe(PATH).words(strings([" ".join(some) for some in docs]))
+    idf = np.random.default_rng(0).random(2**20, np.float32)
+    corpus, keys = CorpusStatistics(n_documents, 20 * n_documents, 0, idf), np.arange(n_documents)
+    expected = np.array(list(map(InvertedIndex(words, corpus).scores, keys)))
+    shard = corpus_index.Shard.build(keys, words.codes.sizes, words, corpus)
+    each = [terms for _, terms in shard.terms_of(keys >= 0)]
+    numbers, terms = pd.factorize(np.concatenate(each))
+    queries = Ragged(numbers, offsets_of(list(map(len, each))))
+    for unused in (keys >= 0, keys % 3 == 1, keys == 7, words.codes.sizes == 0):
+        assert np.array_equal(shard.scores(pd.Index(terms), queries, unused), expected[:, unused])
+
+
+def test_used_up_shards_are_no_longer_searched(spark, monkeypatch):
+    sent, map_pickled = [], corpus_index._map_pickled
+
+    def counted(shards, compute):
+        sent.append(shards.count())
+        return map_pickled(shards, compute)
+
+    monkeypatch.setattr(corpus_index, "_map_pickled", counted)
+    vocabulary = "cat dog horse cow red green blue pink one two six ten".split()
+    rows = [(i - 2**63, " ".join(vocabulary[: 1 + i % 12])) for i in range(120)]
+    pieces = pack_sequences(frame(spark, rows).coalesce(1), PATH, window=25, shard_bytes=8000)
+    assert pieces.agg(F.sum("length")).first()[0] == sum(2 + i % 12 for i in range(120))
+    assert 2 * sent[-1] < sent[0]
+
+
 def test_no_documents_give_no_pieces(spark):
     assert tuples(pack_sequences(frame(spark, []), PATH)) == []
