@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -138,5 +139,33 @@ def test_used_up_shards_are_no_longer_searched(spark, monkeypatch):
     assert 2 * sent[-1] < sent[0]
 
 
+@pytest.mark.parametrize("results_at_once", [2, 16])
+def test_many_seeds_are_answered_exactly_in_little_memory(spark, monkeypatch, results_at_once):
+    monkeypatch.setattr(corpus_index, "_RESULTS_AT_ONCE", results_at_once)
+    rng, bpe, keys = random.Random(0), WordBpe(PATH), np.arange(1200)
+    vocabulary = random_words(rng, 3000)
+    texts = strings([" ".join(rng.sample(vocabulary, size)) for size in range(600)] * 2)
+    idf = np.random.default_rng(0).random(2**20, np.float32)
+    corpus = CorpusStatistics(len(keys), 300 * len(keys), 0, idf)
+    shards = (
+        corpus_index.Shard.build(some, some, bpe.words(texts.take(some)), corpus)
+        for some in np.split(keys, 8)
+    )
+    rows = [(shard.to_bytes(), int(shard.keys[0])) for shard in shards]
+    index = corpus_index.CorpusIndex(frame(spark, rows, "shard binary, first_key bigint"))
+
+    tracemalloc.start()
+    try:
+        found = index.neighbours(np.arange(1024), index.keys % 7 > 0, 128)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    whole = InvertedIndex(bpe.words(texts), corpus)
+    for seed, key in enumerate(index.keys[:1024]):
+        ranked = np.argsort(-whole.scores(key), kind="stable")
+        assert np.array_equal(index.keys[found[seed]], ranked[ranked % 7 > 0][:128])
+    assert peak < 16 * 2**20
+
+
 def test_no_documents_give_no_pieces(spark):
     assert tuples(pack_sequences(frame(spark, []), PATH)) == []
