@@ -167,5 +167,67 @@ def test_many_seeds_are_answered_exactly_in_little_memory(spark, monkeypatch, re
     assert peak < 16 * 2**20
 
 
+def shards_of(texts: list[str], n_shards: int) -> tuple[list, InvertedIndex]:
+    """Shards with all their documents marked, and the plain index of the same texts."""
+    bpe, keys = WordBpe(PATH), np.arange(len(texts))
+    words, idf = bpe.words(strings(texts)), 1 + np.random.default_rng(0).random(2**20, np.float32)
+    corpus = CorpusStatistics(len(texts), len(words.codes.values), 0, idf)
+    shards = (
+        corpus_index.Shard.build(some, some, bpe.words(strings(texts).take(some)), corpus)
+        for some in np.split(keys, n_shards)
+    )
+    return [(shard, shard.keys >= 0) for shard in shards], InvertedIndex(words, corpus)
+
+
+def seed_terms(shards: list, seeds: np.ndarray) -> Ragged:
+    each = [terms for shard, _ in shards for _, terms in shard.terms_of(np.isin(shard.keys, seeds))]
+    return Ragged(np.concatenate(each), offsets_of(list(map(len, each))))
+
+
+def best_keys(whole: InvertedIndex, seeds: np.ndarray, depth: int) -> np.ndarray:
+    return np.ravel([np.argsort(-whole.scores(seed), kind="stable")[:depth] for seed in seeds])
+
+
+def test_documents_are_not_scored_for_seeds_that_have_enough_better_ones(monkeypatch):
+    rng, scored, scores = random.Random(0), [], corpus_index.Queries.scores
+    vocabulary = random_words(rng, 600)
+    texts = [" ".join(rng.sample(vocabulary, int(400 * 0.997**i))) for i in range(2100)]
+    shards, whole = shards_of(texts, 7)
+
+    def counted(*arguments):
+        scored.append(scores(*arguments))
+        return scored[-1]
+
+    monkeypatch.setattr(corpus_index.Queries, "scores", counted)
+    # The last seeds are short or empty, so any document can be among their best.
+    seeds = np.append(np.arange(60), [900, 1500, 1900, 2099])
+    _, keys, _ = corpus_index.best_matches(seed_terms(shards, seeds), shards, 20)
+    assert np.array_equal(keys, best_keys(whole, seeds, 20))
+    assert 2 * sum(some.size for some in scored) < len(seeds) * len(texts)
+
+
+def test_a_shard_of_very_many_words_and_repeats_finds_the_same_neighbours():
+    rng = random.Random(0)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=9)) for _ in range(150_000)]
+    texts = [" ".join(rng.sample(vocabulary, 9000) + ["cat"] * 20 * i) for i in range(40)]
+    (shards, whole), seeds = shards_of(texts, 1), np.arange(40)
+    _, keys, scores = corpus_index.best_matches(seed_terms(shards, seeds), shards, 5)
+    assert np.array_equal(keys, best_keys(whole, seeds, 5))
+    assert np.array_equal(scores[-5:], whole.scores(39)[keys[-5:]])
+
+
+def test_a_shard_of_many_short_copies_is_searched_in_little_memory():
+    shards, whole = shards_of(["cat dog", "cat dog", "red cow", ""] * 5000, 1)
+    seeds = np.arange(500)
+    tracemalloc.start()
+    try:
+        _, keys, _ = corpus_index.best_matches(seed_terms(shards, seeds), shards, 20)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(keys, best_keys(whole, seeds, 20))
+    assert peak < 16 * 2**20
+
+
 def test_no_documents_give_no_pieces(spark):
     assert tuples(pack_sequences(frame(spark, []), PATH)) == []
