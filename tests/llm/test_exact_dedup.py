@@ -1,3 +1,6 @@
+import os
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -63,6 +66,19 @@ def test_odd_rows_clashing_columns_and_a_hot_text(scattered):
     assert tuples(stream.survivors()) == [(*row, 0, 0, 0, 0) for row in kept]
 
 
+def test_no_state_database_stays_open_after_catching_up(spark):
+    descriptors = Path(f"/proc/{spark._jvm.java.lang.ProcessHandle.current().pid()}/fd")
+
+    def locks() -> set[str]:
+        files = map(os.path.realpath, descriptors.iterdir())
+        return {file for file in files if "StateStoreId" in file and file.endswith("LOCK")}
+
+    before = locks()
+    stream = DedupStream.of_frame(frame(spark, [(1, "same"), (2, "same")])).catch_up()
+    assert locks() <= before
+    assert tuples(stream.survivors()) == [(2, "same")]
+
+
 def test_no_documents_give_no_rows(spark):
     stream = DedupStream.of_frame(frame(spark, [])).catch_up()
     assert tuples(stream.decisions()) == tuples(stream.survivors()) == []

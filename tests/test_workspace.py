@@ -30,3 +30,17 @@ def test_a_jvm_that_cannot_release_memory_is_left_alone(spark, monkeypatch, capl
     with caplog.at_level("DEBUG", workspace.log.name):
         workspace.release_memory(spark)
     assert "keeps its freed memory" in caplog.text
+
+
+def test_executors_collect_their_garbage(spark):
+    jvm = spark._jvm
+    held = jvm.java.lang.Object()
+    garbage = jvm.java.lang.ref.WeakReference(held)
+    # Having outlived one full collection, the object is only freed by another.
+    jvm.java.lang.System.gc()
+    spark.sparkContext._gateway.detach(held)
+    for _ in range(10):
+        workspace.release_executor_memory(spark)
+        if garbage.refersTo(None):
+            break
+    assert garbage.refersTo(None)
