incremental_annual_refresh: stop reshuffling the whole ledger

Symptom: The job shuffled 402 MB to refresh the totals of 0.09 GB of input.
Evidence: The stored yearly blocks had lost their partitioning and were all shuffled again twice (86 and 101 MB), and finding the touched totals shuffled every posted month twice (41 MB).
Fix: Blocks meet their deals in the tasks that sum them, which now take half as many lines each to leave room for the join; only blocks near a posting are shuffled again, and touched totals come from each year's first and last posted month. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 821 -> 684 s, shuffle 4.14 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.11 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 370 -> 210 MB; at 6 GB of input CPU 2927 -> 2261 s, shuffle 25.13 -> 12.26 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 6.67 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 648 -> 732 s, shuffle 4.06 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.11 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 370 -> 210 MB.

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterdeal.operators.skew import broadcast_if_small, never_broadcast
+from afterdeal.operators.skew import broadcast_if_small, never_broadcast, spread
 from afterdeal.operators.tallies import expand, tally
 
 # A key is hot if it has this many rows and is among this many largest. Any other key thus
@@ -95,6 +95,21 @@ class HotKeys:
         numbered = expand(tally(rows.where(is_hot), *rows.columns), number_as="_repeat")
         return ordinary.union(self.join(numbered, partners.where(is_hot)).drop("_repeat"))
 
+    def join_in_place(self, rows: DataFrame, partners: DataFrame) -> DataFrame:
+        """``join`` for ``partners`` that are partitioned by the key and have few rows for each.
+
+        Only those of hot keys move again. Their join gives far more rows than it takes, so it is
+        shared out here and not left to adaptive execution, which goes by its input.
+        """
+        if not self.in_rows:
+            return self.join(rows, partners)
+        is_hot, keys = self._is_among(self.in_rows), [self.column, "_part"]
+        ordinary = rows.where(~is_hot).join(never_broadcast(partners.where(~is_hot)), self.column)
+        divided = rows.where(is_hot).withColumn("_part", self._own_part(rows, self.in_rows))
+        repeated = partners.where(is_hot).withColumn("_part", self._every_part(self.in_rows))
+        hot = spread(divided, *keys).join(never_broadcast(repeated), keys)
+        return ordinary.union(hot.drop("_part"))
+
     def join(self, rows: DataFrame, partners: DataFrame) -> DataFrame:
         """An inner join in which a side's hot keys are divided, and repeated on the other side.
 

@@ -6,6 +6,7 @@ twice counts once here.
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +37,20 @@ DEAL = ["deal_id", "deal_date", "total_consideration"]
 _TASKS_PER_GROUP = 8
 
 
-def practice_blocks(portfolio: Portfolio, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One block of ``amounts`` per practice, measure and year, partitioned by practice."""
+def practice_blocks(
+    portfolio: Portfolio, measures: Sequence[str] = MEASURES, task_factor: int = 1
+) -> DataFrame:
+    """One block of ``amounts`` per practice, measure and year, partitioned by practice.
+
+    ``task_factor`` multiplies the tasks, for a caller whose next step needs memory in them too.
+    """
 
     def consolidate(lines: DataFrame) -> DataFrame:
         return sum_blocks(to_blocks(lines.distinct()), ["practice", "measure"], ["amounts"])
 
     lines = portfolio.named_lines(*measures)
-    return HotKeys.find("practice", lines).reduce(lines, consolidate)
+    by_practice = HotKeys.find("practice", lines)
+    return replace(by_practice, n_rows=by_practice.n_rows * task_factor).reduce(lines, consolidate)
 
 
 def practice_months(blocks: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from afterdeal.functions.arrays import array_total
 from afterdeal.functions.dates import months_apart, relative_year
 from afterdeal.functions.finance import cents
 from afterdeal.operators.hot_keys import HotKeys
-from afterdeal.operators.skew import never_broadcast
+from afterdeal.operators.skew import lookup, never_broadcast
 from afterdeal.operators.split_window import SplitWindow, following, previous, sum_before
 from afterdeal.operators.year_blocks import by_month, split_at_anniversary
 from afterdeal.plans.deals import owned_practices
@@ -147,12 +147,20 @@ def changed_totals(
 ) -> DataFrame:
     """How ``feed`` changes the ``totals`` of the ledger ``blocks``.
 
-    Only the deal-years that a posting falls into are summed again.
+    Only the deal-years that a posting falls into are summed again, so the blocks of others may
+    be left out. A block that is listed several times counts once.
     """
-    postings = valid_postings(feed)
+    postings = valid_postings(feed).withColumn("year", F.year("month_start"))
     rel_year = relative_year(months_apart("deal_date", "month_start")).alias("rel_year")
-    posted_months = postings.select(LEDGER_KEY).distinct()
-    touched = posted_months.join(owners, "practice").select("deal_id", "measure", rel_year)
+    # A calendar year meets at most two deal-years: those of its first and last posted month.
+    ends = postings.groupBy(BLOCK_KEY).agg(
+        F.min("month_start").alias("first_month"), F.max("month_start").alias("last_month")
+    )
+    touched = (
+        ends.join(owners, "practice")
+        .withColumn("month_start", F.explode(F.array("first_month", "last_month")))
+        .select("deal_id", "measure", rel_year)
+    )
     touched = materialize(touched.distinct())
 
     first_year = F.year("deal_date") + F.col("rel_year")
@@ -162,12 +170,9 @@ def changed_totals(
         .select(*BLOCK_KEY, "deal_id", "deal_date")
         .distinct()
     )
-    posted = (
-        postings.withColumn("year", F.year("month_start"))
-        .groupBy(BLOCK_KEY)
-        .agg(latest_by_month().alias("posted"))
-    )
+    posted = postings.groupBy(BLOCK_KEY).agg(latest_by_month().alias("posted"))
     overlaid = by_month("nvl2(posted[{month}], posted[{month}].amount, amounts[{month}])")
+    blocks = blocks.select(*BLOCK_KEY, "amounts").dropDuplicates(BLOCK_KEY)
     stored = needed.join(never_broadcast(blocks), BLOCK_KEY, "left")
     updated = stored.join(never_broadcast(posted), BLOCK_KEY, "left")
     recomputed = _annual_totals(updated.withColumn("amounts", overlaid))
@@ -194,6 +199,26 @@ def _annual_totals(owned: DataFrame) -> DataFrame:
     return totals.where(F.col("amount").isNotNull())
 
 
+def _posted_years(feed: DataFrame) -> DataFrame:
+    """The first and last calendar year that each practice has a posting for."""
+    year = F.year("month_start")
+    by_practice = valid_postings(feed).groupBy("practice")
+    return by_practice.agg(F.min(year).alias("first_year"), F.max(year).alias("last_year"))
+
+
+def _with_open_years(owners: DataFrame, posted_years: DataFrame) -> DataFrame:
+    """Add the calendar years, ``open_from`` to ``open_to``, of the totals that postings may change.
+
+    They are those of the whole deal, and null if none of its practices has a posting. A
+    deal-year reaches into the calendar year before or after that of a posting.
+    """
+    by_deal = lookup(owners, posted_years, ["practice"]).groupBy("deal_id")
+    open_years = by_deal.agg(
+        (F.min("first_year") - 1).alias("open_from"), (F.max("last_year") + 1).alias("open_to")
+    )
+    return lookup(owners, open_years, ["deal_id"], "left")
+
+
 def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the monthly ledger, and merge posted, restated and withdrawn figures into it.
 
@@ -217,11 +242,17 @@ def incremental_annual_refresh(
     A posting that only confirms a figure changes nothing.
     """
     portfolio, folder = Portfolio.read(spark, data_dir), output_folder(spark, output_dir)
-    blocks, owners = materialize_all(practice_blocks(portfolio), owned_practices(portfolio))
+    feed = portfolio.ledger_feed
+    owners, posted_years = materialize_all(owned_practices(portfolio), _posted_years(feed))
+    owners = owners.drop("total_consideration")
+    # Stored blocks would have to be shuffled again, so they meet their deals where they are summed.
+    blocks = practice_blocks(portfolio, task_factor=2)
+    by_practice = HotKeys.find("practice", owners)
+    owned = materialize(by_practice.join_in_place(_with_open_years(owners, posted_years), blocks))
     totals = annual_totals_table(spark, folder)
-    owned = HotKeys.find("practice", blocks, owners).join(blocks, owners)
     totals.replace(_annual_totals(owned))
-    changes = changed_totals(totals.read(), blocks, owners, portfolio.ledger_feed)
+    open_blocks = owned.where(F.col("year").between(F.col("open_from"), F.col("open_to")))
+    changes = changed_totals(totals.read(), open_blocks, owners, feed)
     changes = write_table(changes, folder, "deal_annual_changes")
     apply_changes(totals, changes)
     return changes

@@ -14,7 +14,7 @@ from afterdeal.operators import fixed_effects, hot_keys
 from afterdeal.plans import ledger, ledger_quality, postings
 from afterdeal.sources.keyed_table import KeyedTable
 from afterdeal.sources.portfolio import Portfolio
-from tests.portfolios import line, write_portfolio
+from tests.portfolios import deal, line, write_portfolio
 from tests.support import assert_same_rows, defined, largest_task_share, tuples
 
 
@@ -111,6 +111,57 @@ def test_totals_are_refreshed_from_blocks_of_bounded_tasks(small_tasks, awkward_
     assert largest_task_share(blocks) < 0.25
 
 
+def test_a_refresh_shuffles_lines_and_only_the_blocks_near_postings(
+    scattered, tmp_path, monkeypatch, capsys
+):
+    names = [f"Practice {i}" for i in range(20)]
+    months = [date(year, month, 9) for year in (2015, 2016) for month in range(1, 13)]
+    data_dir = write_portfolio(
+        tmp_path / "data",
+        deals=[deal(i + 1, date(2013, 7, 1)) for i in range(len(names))],
+        name_map=[(name, i + 1) for i, name in enumerate(names)],
+        revenue_wide=[line(name, date(2013, 1, 1), [1.0] * 96) for name in names],
+        ledger_feed=[
+            (i, datetime(2020, 1, 1), names[7], month, "revenue", 2.0)
+            for i, month in enumerate(months)
+        ],
+    )
+    stored = record_calls(monkeypatch, postings, "materialize")
+    comparisons = record_calls(monkeypatch, postings, "changed_totals")
+    changes = postings.incremental_annual_refresh(scattered, data_dir)
+    assert [row[2:5] for row in tuples(changes)] == [(1, 12, 18), (2, 12, 24), (3, 12, 18)]
+    [(_, blocks, _, _)] = comparisons
+    assert tuples(blocks.select("practice", "year")) == [(names[7], y) for y in range(2014, 2018)]
+    assert max(largest_shuffle(frame.select("*"), capsys) for (frame,) in stored) <= len(names)
+
+
+def test_a_refresh_counts_silent_and_shared_practices_once(scattered, tmp_path):
+    booked = datetime(2020, 1, 1)
+    restated = (1, booked, "Elm", date(2019, 1, 9), "revenue", 5.0)
+    data_dir = write_portfolio(
+        tmp_path / "data",
+        deals=[deal(i, date(2018, month, 1)) for i, month in ((1, 7), (2, 1), (3, 12))],
+        name_map=[("Elm", 1), ("Elm", 1), ("Elm", 2), ("Elm", 3), ("Ash", 1), (None, 1)],
+        revenue_wide=[line(name, date(2018, 1, 1), [1.0] * 24) for name in ("Elm", "Ash", None)],
+        ledger_feed=[
+            restated,
+            restated,
+            (2, booked, "Elm", date(2019, 2, 9), "revenue", None),
+            (3, booked, "Elm", date(2019, 3, 9), "ebitda", 7.0),
+            (4, booked, None, date(2019, 3, 9), "revenue", 9.0),
+            (5, booked, "Ash", None, "revenue", 9.0),
+        ],
+    )
+    assert tuples(postings.incremental_annual_refresh(scattered, data_dir)) == [
+        (1, "ebitda", 0, None, 7.0, "insert"),
+        (1, "revenue", 0, 24.0, 27.0, "update"),
+        (2, "ebitda", 1, None, 7.0, "insert"),
+        (2, "revenue", 1, 12.0, 15.0, "update"),
+        (3, "ebitda", 0, None, 7.0, "insert"),
+        (3, "revenue", 0, 12.0, 15.0, "update"),
+    ]
+
+
 def test_a_large_measure_and_year_is_stored_by_several_tasks(small_tasks, awkward_dir, tmp_path):
     stored = ledger.monthly_ledger(small_tasks, awkward_dir, str(tmp_path))
     assert_same_rows(stored, defined("monthly_ledger", awkward_dir))

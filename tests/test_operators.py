@@ -103,6 +103,16 @@ def test_a_join_on_a_hot_key_is_spread_over_the_tasks(lopsided, hot_side):
     assert largest_task_share(joined) < 0.4
 
 
+def test_a_join_in_place_divides_only_the_hot_keys(lopsided):
+    rows = lopsided.where("id < 200").drop("value")
+    partners = lopsided.groupBy("key").count()
+    joined = HotKeys("key", (0,), ()).join_in_place(rows, partners)
+    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert_same_rows(joined, rows.join(partners, "key"))
+        assert largest_task_share(joined) < 0.4
+        assert final_plan(joined).count("SortMergeJoin") == 2
+
+
 def test_identical_rows_of_a_hot_key_are_spread_too(lopsided):
     rows, partners = lopsided.select("key"), lopsided.where("id IN (1, 4, 8)").drop("value")
     joined = HotKeys.find("key", rows, partners).join_repeats(rows, partners)
