restatement_history: version ordinary practices in one shuffle

Symptom: The job wrote 147 MB of shuffle and read 187 MB for a feed of 0.02 GB.
Evidence: Every posting was shuffled four times: to drop repeats (40 MB, read twice to sample range bounds), into ranges (40 MB), and once for each of the two split windows (42 and 24 MB).
Fix: Only hot practices are still cut into ranges. All others are shuffled once by figure, and both windows share that sort, in which a repeated delivery opens no version. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 510 -> 418 s, shuffle 1.45 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.65 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 1690 -> 976 s, shuffle 8.92 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 4.07 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 436 -> 201 MB; with hot keys, at 1 GB of input CPU 504 -> 487 s, shuffle 1.37 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.66 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 117 MB.

@@ -65,6 +65,11 @@ class HotKeys:
             n_rows=totals.get(False, 0),
         )
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones."""
+        is_hot = self._is_among(self.in_rows)
+        return rows.where(~is_hot), rows.where(is_hot)
+
     def reduce(self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply ``aggregate``, whose groupings all include the key, and partition by the key.
 

@@ -73,6 +73,13 @@ class SplitWindow:
             {name: step.finish(F.col(name), within) for name, step in steps}
         )
 
+    def apply_uncut(self, rows: DataFrame, **functions: SplitFunction) -> DataFrame:
+        """``apply`` for groups that each fit in a task. Successive calls share one shuffle."""
+        whole = Window.partitionBy(*self.group).orderBy(*self.order)
+        return rows.withColumns(
+            {name: step.finish(F.lit(None), whole) for name, step in functions.items()}
+        )
+
 
 def sum_before(value: Column) -> SplitFunction:
     """The sum of ``value`` over the earlier rows of the group; 0 for its first row."""

@@ -5,6 +5,8 @@ booked before it, and a null amount withdraws the figure. The time of booking de
 the id, and never the order of arrival.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -266,16 +268,31 @@ def restatement_history(
     A posting opens a version unless it repeats the amount before it. ``valid_to`` is
     exclusive, and null for the current version.
     """
-    postings = valid_postings(Portfolio.read(spark, data_dir).ledger_feed).distinct()
-    window = SplitWindow(LEDGER_KEY, BOOKING_ORDER)
+    postings = valid_postings(Portfolio.read(spark, data_dir).ledger_feed)
+    # Adding zero turns a negative zero into a plain one.
+    postings = postings.withColumn("amount", F.col("amount") + 0.0)
+    ordinary, hot = HotKeys.find("practice", postings).split(postings)
+    window = SplitWindow(LEDGER_KEY, [*BOOKING_ORDER, "amount"])
+    # A repeated delivery sorts next to its original, and so opens no version. Those of hot
+    # practices are dropped beforehand, since any number of them would share one slice.
+    openings = _openings(ordinary, window.apply_uncut)
+    hot_openings = materialize(_openings(window.cut(hot.distinct()), window.apply))
+    history = _versions(openings, window.apply_uncut).union(_versions(hot_openings, window.apply))
+    return write_table(history, output_dir, "restatement_history")
+
+
+def _openings(postings: DataFrame, over_window: Callable[..., DataFrame]) -> DataFrame:
     # Wrapped in a struct, a withdrawal differs from having no predecessor at all.
     figure = F.struct("amount")
-    compared = window.apply(window.cut(postings), before=previous(figure))
-    openings = materialize(compared.where(~F.col("before").eqNullSafe(figure)).drop("before"))
-    versions = window.apply(
+    compared = over_window(postings, before=previous(figure))
+    return compared.where(~F.col("before").eqNullSafe(figure)).drop("before")
+
+
+def _versions(openings: DataFrame, over_window: Callable[..., DataFrame]) -> DataFrame:
+    versions = over_window(
         openings, n_earlier=sum_before(F.lit(1)), valid_to=following(F.col("posted_at"))
     )
-    history = versions.select(
+    return versions.select(
         *LEDGER_KEY,
         (F.col("n_earlier") + 1).cast("int").alias("version_no"),
         "posting_id",
@@ -283,4 +300,3 @@ def restatement_history(
         F.col("posted_at").alias("valid_from"),
         "valid_to",
     )
-    return write_table(history, output_dir, "restatement_history")

@@ -11,11 +11,12 @@ import pyarrow as pa
 import pytest
 
 from afterdeal.operators import fixed_effects, hot_keys
+from afterdeal.operators.split_window import SplitWindow
 from afterdeal.plans import ledger, ledger_quality, postings
 from afterdeal.sources.keyed_table import KeyedTable
 from afterdeal.sources.portfolio import Portfolio
 from tests.portfolios import deal, line, write_portfolio
-from tests.support import assert_same_rows, defined, largest_task_share, tuples
+from tests.support import assert_same_rows, defined, final_plan, largest_task_share, tuples
 
 
 def record_calls(monkeypatch, owner, name: str) -> list[tuple]:
@@ -162,6 +163,46 @@ def test_a_refresh_counts_silent_and_shared_practices_once(scattered, tmp_path):
     ]
 
 
+def revenue_posting(posting_id, practice, amount):
+    return posting_id, datetime(2020, 1, 1), practice, date(2019, 3, 9), "revenue", amount
+
+
+def test_the_history_of_ordinary_practices_takes_one_shuffle(spark, tmp_path, monkeypatch):
+    feed = [revenue_posting(i, f"Practice {i % 9}", float(i)) for i in range(90)]
+    data_dir = write_portfolio(tmp_path / "data", ledger_feed=feed)
+    cuts = record_calls(monkeypatch, SplitWindow, "cut")
+    writes = record_calls(monkeypatch, postings, "write_table")
+    history = postings.restatement_history(spark, data_dir)
+    assert_same_rows(history, defined("restatement_history", data_dir))
+    assert sum(rows.count() for _, rows in cuts) == 0
+    [(written, _, _)] = writes
+    assert final_plan(written).count("Exchange hashpartitioning(practice") == 1
+
+
+def test_the_history_of_one_hot_figure_is_shared_out(scattered, tmp_path):
+    feed = [revenue_posting(i, "Hub", float(i // 2)) for i in range(800)]
+    feed += [feed[0]] * 800 + [revenue_posting(800, "Elm", 1.0)]
+    data_dir = write_portfolio(tmp_path / "data", ledger_feed=feed)
+    history = postings.restatement_history(scattered, data_dir)
+    assert_same_rows(history, defined("restatement_history", data_dir))
+    written = [scattered.read.parquet(path).count() for path in history.inputFiles()]
+    assert max(written) < 0.4 * sum(written)
+
+
+@pytest.mark.parametrize("hot_from_rows", [1, 1000])
+def test_repeats_and_odd_postings_open_no_extra_version(
+    spark, tmp_path, monkeypatch, hot_from_rows
+):
+    monkeypatch.setattr(hot_keys, "HOT_FROM_ROWS", hot_from_rows)
+    amounts = [(1, None), (2, None), (3, -0.0), (4, 0.0), (5, 7.0), (5, 8.0), (6, None)]
+    feed = [revenue_posting(i, "", amount) for i, amount in amounts] * 2
+    feed += [revenue_posting(7, None, 1.0), (8, datetime(2020, 1, 1), "", None, "revenue", 1.0)]
+    history = postings.restatement_history(spark, write_portfolio(tmp_path, ledger_feed=feed))
+    assert [(row[3], row[4], repr(row[5])) for row in tuples(history)] == [
+        (1, 1, "None"), (2, 3, "0.0"), (3, 5, "7.0"), (4, 5, "8.0"), (5, 6, "None")
+    ]
+
+
 def test_a_large_measure_and_year_is_stored_by_several_tasks(small_tasks, awkward_dir, tmp_path):
     stored = ledger.monthly_ledger(small_tasks, awkward_dir, str(tmp_path))
     assert_same_rows(stored, defined("monthly_ledger", awkward_dir))
